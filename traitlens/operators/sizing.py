@@ -1,0 +1,42 @@
+"""How large a table is, and what follows from that for broadcasts and parallelism."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+WORD_LIST_LIMIT_SETTING = "spark.traitlens.wordListBroadcastBytes"
+DEFAULT_WORD_LIST_LIMIT = 32 * 2**20
+
+# Spark makes no file split smaller than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 2**19
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """A table's size as Spark derives it from the files behind it; huge if Spark can't tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that grows with the data is within the session's broadcast threshold."""
+    return size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def word_list_fits_broadcast(word_list: DataFrame) -> bool:
+    """Whether a word list is within its own limit, set higher because it spares every token."""
+    limit = word_list.sparkSession.conf.get(WORD_LIST_LIMIT_SETTING, str(DEFAULT_WORD_LIST_LIMIT))
+    return size_in_bytes(word_list) <= int(limit)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for work whose cost Spark can't tell from the size of its rows."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be read by all cores. A larger one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows
+    if _WORTH_SPREADING_BYTES < size_in_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows

@@ -1,0 +1,21 @@
+"""A Spark session with settings that suit the jobs. Every job also runs on any other session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Per-vlogger stream state has no expiry, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. The master and the shared folder come from ``spark-submit``."""
+    chosen = {**SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("traitlens").config(map=chosen).getOrCreate()

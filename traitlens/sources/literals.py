@@ -1,0 +1,23 @@
+"""Tables made from Python values."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of results whose size depends on the number of features, never on the data's.
+
+    NaN, which is how NumPy says "undefined", becomes null.
+    """
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    arrays = [
+        pa.array(column, field.type, from_pandas=True)
+        for column, field in zip(columns, fields, strict=True)
+    ]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct)

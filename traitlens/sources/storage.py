@@ -1,0 +1,66 @@
+"""The cluster's shared folder, and intermediate tables kept in it."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session without that
+    setting gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="traitlens-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/traitlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job stores its results: the chosen folder, or a new one if none was chosen."""
+    return chosen.rstrip("/") if chosen else new_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for several later passes.
+
+    They go to the shared folder as Parquet, so they outlive any executor, later passes read
+    only the columns they need, and their size is known. The new folder is removed when the
+    application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI, on the default file system unless it names another."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
