@@ -6,6 +6,9 @@ from numbers import Integral
 
 NULL_DOUBLE = "CAST(NULL AS double)"
 
+# A dollar sign is escaped because Spark would replace ${name} by the setting of that name.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quote(name: str) -> str:
     """A column name, whatever characters it holds."""
@@ -22,7 +25,7 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, Integral):
         return str(value)
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"

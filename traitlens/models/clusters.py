@@ -37,7 +37,8 @@ def cluster_rows(
         members = points.selectExpr("*", "0 AS cluster")
     else:
         vectors = points.withColumn("features", array_to_vector("point"))
-        k_means = KMeans(k=k, maxIter=iterations, seed=seed, predictionCol="cluster")
+        # The block solver fails when it is given fewer than k starting centres.
+        k_means = KMeans(k=k, maxIter=iterations, seed=seed, solver="row", predictionCol="cluster")
         members = k_means.fit(vectors).transform(vectors)
     centres = _centres(members, len(features))
     # K-means can leave a cluster empty, above all where many points are equal.

@@ -9,6 +9,7 @@ from traitlens.models.spec import TRAIT_SPEC
 from traitlens.operators import profiling
 from traitlens.operators.features import assemble_features, audit_ids, entity_table
 from traitlens.operators.joins import natural_join
+from traitlens.operators.reshape import column_range
 from traitlens.schema import FEATURES, ID, SCORES
 from traitlens.sources.outputs import replace_table
 from traitlens.sources.storage import output_folder
@@ -51,6 +52,21 @@ def split_train_test(spark: SparkSession, data_dir: str, output: str | None = No
     return gaps.selectExpr("*", "n_missing_features = 0 AS complete")
 
 
+def filled_feature_table(spark: SparkSession, data_dir: str, fill: float = 0.0) -> DataFrame:
+    """Give the feature table with the gaps in its text features filled, for gap-shy tools.
+
+    Such a gap means that a vlogger said no word of some kind. Missing scores and measurements are
+    unknown rather than zero, and stay null.
+    """
+    table = modelling_table(spark, data_dir)
+    return table.fillna(fill, column_range(table, "sum_i", "prop_positive"))
+
+
+def complete_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rated vloggers without a missing feature: the rows that selection is based on."""
+    return modelling_table(spark, data_dir).where(TRAIT_SPEC.rated).dropna(subset=FEATURES)
+
+
 def natural_join_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach scores to every vlogger row on the columns that both tables share, repeats and all."""
     tables = Tables(spark, data_dir)

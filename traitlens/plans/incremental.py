@@ -1,11 +1,12 @@
 """Jobs that merge deliveries into stored tables, one period of ``modified_at`` at a time.
 
 Each merge is a run of its own that finds all it needs in the stored table. Given the same
-``output`` again, a job resumes with the first period that was not merged to the end.
+``output`` again, a job merges only the periods that are unfinished or have gained late files.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +26,30 @@ from traitlens.sources.tables import Tables
 _NO_ORIGIN = {"modified_at": "timestamp(NULL)", "file_path": "string(NULL)", "line_no": "int(NULL)"}
 
 
-def periods(files: DataFrame, unit: str) -> Iterator[tuple[str, DataFrame]]:
-    """Split files by UTC ``week``, ``month``, ``quarter`` or ``year``, named by its first day.
+class Period(NamedTuple):
+    """The files that were written in one period, which is known by its first day."""
+
+    start: str
+    n_files: int
+    files: DataFrame
+
+    @property
+    def batch(self) -> str:
+        """A name that changes when a late file joins the period."""
+        return f"{self.start}_{self.n_files}-files"
+
+
+def periods(files: DataFrame, unit: str) -> Iterator[Period]:
+    """Split files by UTC ``week``, ``month``, ``quarter`` or ``year``, oldest first.
 
     Each part is a plain time range, so Parquet statistics let the scan skip the other parts.
     """
-    start = f"string(trunc({utc_day('modified_at')}, {literal(unit)})) AS start"
-    moments = files.selectExpr(start, "unix_micros(modified_at) AS moment")
-    spans = aggregate(moments, ["start"], earliest="min(moment)", latest="max(moment)")
-    for name, earliest, latest in sorted(spans.collect()):
-        within = f"modified_at BETWEEN timestamp_micros({earliest}) AND timestamp_micros({latest})"
-        yield name, files.where(within)
+    first_day = f"string(trunc({utc_day('modified_at')}, {literal(unit)}))"
+    moments = files.selectExpr(f"{first_day} AS start", "unix_micros(modified_at) AS moment")
+    spans = aggregate(moments, ["start"], n="count(*)", first="min(moment)", last="max(moment)")
+    for start, n_files, first, last in sorted(spans.collect()):
+        within = f"modified_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        yield Period(start, n_files, files.where(within))
 
 
 def current_scores(spark: SparkSession, folder: str) -> MergedTable:
@@ -46,25 +60,29 @@ def current_scores(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/current_scores", schema, [ID], latest)
 
 
+def score_quarantine(spark: SparkSession, folder: str) -> BatchLog:
+    """The delivered lines that could not be merged into the stored ratings."""
+    return BatchLog(spark, f"{folder}/current_scores_quarantine", QUARANTINE_SCHEMA)
+
+
 def merge_score_files(side_files: DataFrame, folder: str, batch: str) -> None:
     """Merge one delivery of score files into the stored ratings, and quarantine its bad lines."""
     spark = side_files.sparkSession
     lines = score_lines(side_files)
-    quarantine = BatchLog(spark, f"{folder}/current_scores_quarantine", QUARANTINE_SCHEMA)
-    quarantine.apply(bad_lines(lines), batch)
+    score_quarantine(spark, folder).apply(bad_lines(lines), batch)
     ratings = typed_records(lines, SCORE_FILE, keep=["modified_at"])
     current_scores(spark, folder).apply(ratings, batch)
 
 
 def upsert_trait_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "quarter"
+    spark: SparkSession, data_dir: str, output: str | None = None, unit: str = "quarter"
 ) -> DataFrame:
     """Merge delivered new and corrected ratings into ``current_scores``; the latest one wins."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     stored = current_scores(spark, folder)
     stored.apply(tables["trait_scores"].selectExpr("*", *named(_NO_ORIGIN)), "start")
-    for batch, files in periods(tables["side_files"].where("kind = 'scores'"), period):
-        merge_score_files(files, folder, batch)
+    for period in periods(tables["side_files"].where("kind = 'scores'"), unit):
+        merge_score_files(period.files, folder, period.batch)
     origin = named({"source_file": "file_path", "source_line": "line_no"})
     return stored.read().selectExpr(ID, *SCORES, *origin)
 
@@ -77,12 +95,12 @@ def current_transcripts(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def upsert_latest_transcripts(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "quarter"
+    spark: SparkSession, data_dir: str, output: str | None = None, unit: str = "quarter"
 ) -> DataFrame:
     """Keep one readable transcript per id in ``current_transcripts``; a late file never wins."""
     stored = current_transcripts(spark, output_folder(spark, output))
-    for batch, files in periods(Tables(spark, data_dir)["transcripts"], period):
-        stored.apply(files.where("text IS NOT NULL"), batch)
+    for period in periods(Tables(spark, data_dir)["transcripts"], unit):
+        stored.apply(period.files.where("text IS NOT NULL"), period.batch)
     return stored.read()
 
 
@@ -93,13 +111,21 @@ def emotion_counts(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def refresh_emotion_profiles(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, output: str | None = None, unit: str = "month"
 ) -> DataFrame:
-    """Add each month's transcripts to ``emotion_counts``, without reading earlier texts again."""
+    """Add each month's transcripts to ``emotion_counts``, without reading other months again.
+
+    A month that has gained late files is counted anew, and what it added before is taken back.
+    """
     tables = Tables(spark, data_dir)
     stored = emotion_counts(spark, output_folder(spark, output))
     weights = sentiment.word_weights(tables.word_lists())
-    for batch, files in periods(tables["transcripts"], period):
-        stored.apply(sentiment.hit_counts(files, weights), batch)
+    negated = named({name: f"-{name}" for name in sentiment.hit_counters()})
+    merged = stored.applied_batches()
+    for period in periods(tables["transcripts"], unit):
+        counts = sentiment.hit_counts(period.files, weights)
+        if any(batch.startswith(period.start) for batch in merged):
+            counts = counts.unionByName(stored.read_batches(period.start).selectExpr(ID, *negated))
+        stored.apply(counts, period.batch)
     profiles = stored.read().selectExpr(ID, "n_hits", *named(sentiment.emotion_columns()))
     return in_population(profiles, tables["vloggers"])

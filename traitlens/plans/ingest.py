@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.functions.values import encode_binary
 from traitlens.operators.lexicons import distinct_entries, list_entries
-from traitlens.schema import BASE_GENDER, GENDER_FILE, ID, SCORE_FILE, WORD_LIST_TABLES
+from traitlens.operators.ordering import latest_per_key
+from traitlens.operators.reshape import pivot_wider
+from traitlens.schema import (
+    BASE_GENDER,
+    GENDER_FILE,
+    ID,
+    MEASUREMENTS,
+    SCORE_FILE,
+    WORD_LIST_TABLES,
+)
 from traitlens.sources import deliveries
 from traitlens.sources.delimited import read_word_list
 from traitlens.sources.outputs import replace_table
@@ -72,6 +81,17 @@ def ingest_audiovisual_files(
     return _store(lines, readings, f"{output_folder(spark, output)}/readings")
 
 
+def latest_delivered_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each id's latest delivered reading of every measurement, shaped like ``audiovisual``.
+
+    A line that lacks a measurement leaves an earlier reading of it in place.
+    """
+    lines = measurement_lines(Tables(spark, data_dir)["side_files"])
+    readings = deliveries.long_readings(lines, keep=["modified_at"]).where("reading IS NOT NULL")
+    latest = latest_per_key(readings, [ID, "measure"], [*DELIVERY_ORDER, "position"])
+    return pivot_wider(latest, [ID], "measure", "reading", MEASUREMENTS)
+
+
 def read_gender_skipping_lines(
     spark: SparkSession, data_dir: str, skip: int = 2, names: Sequence[str] = (ID, "gender")
 ) -> DataFrame:

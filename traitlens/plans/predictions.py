@@ -8,6 +8,7 @@ from traitlens.models.training import load_models, save_models
 from traitlens.models.validation import grade_predictions
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import pivot_longer
+from traitlens.plans.features import modelling_table
 from traitlens.plans.ingest import DELIVERY_ORDER, score_lines
 from traitlens.plans.regression import table_and_models
 from traitlens.schema import ID, SCORE_FILE, TRAITS
@@ -27,6 +28,12 @@ def score_unlabelled_vloggers(
     return scoring.predict(table.where(spec.unrated), load_models(spark, path), spec)
 
 
+def score_with_stored_models(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Score every unrated vlogger with the ``models`` of an earlier run, without refitting."""
+    unrated = modelling_table(spark, data_dir).where(TRAIT_SPEC.unrated)
+    return scoring.predict(unrated, load_models(spark, models_dir))
+
+
 def prediction_intervals(
     spark: SparkSession, data_dir: str, spec: ModelSpec = TRAIT_SPEC, level: float = 0.95
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.operators import lexicons, sentiment
 from traitlens.operators.features import in_population
+from traitlens.operators.reshape import distinct_values, pivot_wider
+from traitlens.operators.words import tokenize
 from traitlens.plans.corpus import content_tokens, known_tokens
 from traitlens.schema import ID, POLARITY_FEATURES, WORD_LIST_TABLES
 from traitlens.sources.tables import Tables
@@ -39,6 +41,16 @@ def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.count_hits(known_tokens(tables), tables.word_lists(), by)
 
 
+def emotion_hit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each vlogger's hits in one column per category that the emotion lexicon has."""
+    tables = Tables(spark, data_dir)
+    lists = tables.word_lists()
+    hits = sentiment.count_hits(tokenize(tables["transcripts"]), lists, [ID, "sentiment"])
+    categories = [*distinct_values(lists.emotion, "sentiment"), lexicons.NO_TAG]
+    matrix = pivot_wider(hits, [ID], "sentiment", "n", categories, fill=0)
+    return in_population(matrix, tables["vloggers"]).withColumnRenamed(lexicons.NO_TAG, "no_emotion")
+
+
 def top_words_per_emotion(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the words that contribute most to each emotion across the corpus."""
     tables = Tables(spark, data_dir)

@@ -40,6 +40,11 @@ class BatchLog:
         """The rows of all complete batches."""
         return self._scan(complete_versions(self.spark, self.path))
 
+    def read_batches(self, prefix: str) -> DataFrame:
+        """The rows that came with the batches whose names start with a prefix."""
+        versions = complete_versions(self.spark, self.path)
+        return self._scan([v for v in versions if v.label.startswith(_BATCH + prefix)])
+
     def _write(self, rows: DataFrame, label: str) -> None:
         write_version(self.spark, rows.write.format("parquet"), self.path, label)
 
