@@ -11,11 +11,15 @@ from tests.support.awkward import awkward_tables
 from tests.support.data import Data, settings, write_tables
 from traitlens.session import build_session
 
+# Thousands of tiny Spark jobs run fastest when they keep reusing a small young generation.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
+
 # No table that grows with the data may be broadcast, partitions stay apart as large ones would,
 # and the clock is far from UTC.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
@@ -27,8 +31,9 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
@@ -45,7 +50,7 @@ def sample(spark: SparkSession) -> Data:
 
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> Data:
-    """Ten thousand vloggers, enough to judge a model on held-out rows."""
+    """Ten thousand vloggers, enough to measure a model on held-out rows."""
     return Data(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -39,7 +39,7 @@ def test_vocabulary_sizes(data):
 
 
 def test_feature_quantiles(data):
-    found = frame(data.run(features.approx_feature_quantiles)).sort_values("percent")
+    found = frame(data.run_on_features(features.approx_feature_quantiles)).sort_values("percent")
 
     assert set(found.feature) == set(FEATURES)
     for feature, rows in found.groupby("feature"):

@@ -25,16 +25,17 @@ def test_bands(data):
             margin = t * np.sqrt(line.variance * line.leverage(grid))
         steps = zip(range(80), grid.x, fit, fit - margin, fit + margin, strict=True)
         expected += [(*series, *step) for step in steps]
-    assert_same_rows(data.run(charts.gender_trend_bands), expected)
+    assert_same_rows(data.run_on_features(charts.gender_trend_bands), expected)
 
 
 def test_a_series_smaller_than_the_sample_is_drawn_whole(awkward):
-    whole = f"SELECT *, count(*) OVER (PARTITION BY feature, gender) AS n_group FROM ({CHART_POINTS})"
-    assert_same_rows(awkward.run(charts.sample_scatter_points), awkward.sql(whole))
+    n_group = "count(*) OVER (PARTITION BY feature, gender) AS n_group"
+    whole = f"SELECT *, {n_group} FROM ({CHART_POINTS})"
+    assert_same_rows(awkward.run_on_features(charts.sample_scatter_points), awkward.sql(whole))
 
 
 def test_samples_resemble_their_series(large_sample):
-    drawn = frame(large_sample.run(charts.sample_scatter_points))
+    drawn = frame(large_sample.run_on_features(charts.sample_scatter_points))
     points = large_sample.sql(CHART_POINTS).to_pandas()
     samples, series = drawn.groupby(SERIES), points.groupby(SERIES)
 
@@ -47,7 +48,8 @@ def test_samples_resemble_their_series(large_sample):
 
 def test_a_seed_always_draws_the_same_sample(awkward, request):
     def drawn(seed):
-        return set(awkward.run(charts.sample_scatter_points, size=20, seed=seed).collect())
+        points = awkward.run_on_features(charts.sample_scatter_points, size=20, seed=seed)
+        return set(points.collect())
 
     first = drawn(seed=1)
     assert drawn(seed=2) != first

@@ -3,18 +3,15 @@
 import io
 from collections import Counter
 
-import numpy as np
-import pandas as pd
 import pytest
 
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.brute_force import LeastSquares
 from tests.support.data import assert_same_rows, assert_submission
 from tests.support.raw_files import write_file, write_raw_files
 from traitlens.plans.from_files import predict_traits_from_audiovisual, predict_traits_from_files
 from traitlens.plans.ingest import ingest_lexicons, ingest_transcript_folder
-from traitlens.schema import MEASUREMENTS, SCORES, WORD_LIST_TABLES
+from traitlens.schema import MEASUREMENTS, WORD_LIST_TABLES
 from traitlens.sources.outputs import read_table
 
 # One of the awkward vloggers answers "NA" for their gender.
@@ -62,10 +59,7 @@ def test_main_job_fails_on_a_missing_column_before_it_writes(spark, raw, tmp_pat
 
 @pytest.mark.parametrize("features", [MEASUREMENTS, ("bit_rate", "time_speaking")])
 def test_audiovisual_job(awkward, raw, tmp_path, features):
-    joined = awkward.sql("SELECT DISTINCT * FROM audiovisual LEFT JOIN trait_scores USING (vlog_id)")
-    table = joined.to_pandas().set_index("vlog_id").replace([np.inf, -np.inf], np.nan)
-    training, unrated = table.dropna(subset=[*features, *SCORES]), brute_force.unrated(table)
-    wide = pd.DataFrame({y: LeastSquares(training, y, features).predict(unrated) for y in SCORES})
+    wide = brute_force.measurement_predictions(awkward, features)
     files = (f"{raw}/audiovisual.csv", f"{raw}/scores.csv", str(tmp_path))
 
     returned = predict_traits_from_audiovisual(awkward.spark, *files, features, MISSING)

@@ -19,7 +19,7 @@ from traitlens.operators.words import word_counts
 from traitlens.plans import learning
 from traitlens.plans.corpus import content_tokens, known_tokens
 from traitlens.plans.corpus_sql import REMOVE_STOP_WORDS
-from traitlens.plans.features import modelling_table
+from traitlens.plans.features import feature_table
 from traitlens.schema import EMOTIONS, TRAITS
 from traitlens.sources.outputs import read_table
 from traitlens.sources.storage import materialize
@@ -78,7 +78,7 @@ def test_curved_model_learns_a_bend_and_an_interaction(spark):
 def test_stored_curved_models_score_alike(awkward, tmp_path):
     first_run = awkward.run(learning.nonlinear_trait_model, str(tmp_path))
     models = nonlinear.load_curved_models(awkward.spark, f"{tmp_path}/curved_models")
-    later_run = holdout_report(nonlinear.predict_curved(awkward.run(modelling_table), models))
+    later_run = holdout_report(nonlinear.predict_curved(awkward.run(feature_table), models))
     assert_same_rows(later_run, first_run.toArrow())
 
 

@@ -41,7 +41,7 @@ def test_no_python_no_cross_join_and_no_single_task(plan_of, job):
 
 
 def test_all_text_features_take_one_scan_one_split_and_one_lookup(plan_of):
-    plan = plan_of(features.modelling_table)
+    plan = plan_of(features.filled_feature_table)
 
     (scan,) = scans_of(plan, "transcripts")
     assert "ReadSchema: struct<vlog_id:string,text:string>" in scan

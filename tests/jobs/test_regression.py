@@ -37,11 +37,11 @@ def test_summary(data, models):
         fit = (model.r2, model.adjusted_r2, model.variance**0.5)
         quartiles = np.quantile(model.residuals, [0, 0.25, 0.5, 0.75, 1])
         expected.append((trait, model.n, size, model.df, *fit, *f_test, *quartiles))
-    assert_same_rows(data.run(regression.trait_model_summary), expected, tolerance=0)
+    assert_same_rows(data.run_on_features(regression.trait_model_summary), expected, tolerance=0)
 
 
 def test_approximate_residual_quartiles_have_nearly_the_right_ranks(data, models):
-    found = data.run(regression.approx_residual_quartiles).collect()
+    found = data.run_on_features(regression.approx_residual_quartiles).collect()
 
     assert sorted(row.trait for row in found) == sorted(TRAITS)
     for trait, n, lowest, *quartiles, highest in found:
@@ -66,7 +66,8 @@ def test_influence(data, models):
             "cooks_distance": model.residuals**2 * leverage / scale,
         }
         parts.append(pd.DataFrame(values, brute_force.rated(data.features).index))
-    assert_same_rows(data.run(regression.trait_model_residuals), pd.concat(parts).reset_index())
+    found = data.run_on_features(regression.trait_model_residuals)
+    assert_same_rows(found, pd.concat(parts).reset_index())
 
 
 def test_variance_inflation(data, models):
@@ -76,7 +77,7 @@ def test_variance_inflation(data, models):
             others = [name for name in model.estimated if name != feature]
             explained = LeastSquares(model.rows, feature, others).r2
             expected.append((trait, feature, 1 / (1 - explained)))
-    assert_same_rows(data.run(regression.variance_inflation), expected)
+    assert_same_rows(data.run_on_features(regression.variance_inflation), expected)
 
 
 def test_chosen_features_lose_the_redundant_ones(data):
@@ -84,7 +85,7 @@ def test_chosen_features_lose_the_redundant_ones(data):
 
     assert model.estimated == list(regression.HAND_PICKED_FEATURES[:4])
     expected = [(*term, model.n) for term in model.terms()]
-    assert_same_rows(data.run(regression.fit_chosen_features), expected)
+    assert_same_rows(data.run_on_features(regression.fit_chosen_features), expected)
 
 
 def test_all_traits_share_their_rows_and_measurements(data):
@@ -103,7 +104,7 @@ def test_feature_groups(data):
         for group, features in {**FEATURE_GROUPS, "all": FEATURES}.items():
             fit = LeastSquares(brute_force.complete(data.features), target, features)
             expected.append((trait, group, fit.n, len(fit.estimated), fit.r2, fit.adjusted_r2))
-    assert_same_rows(data.run(regression.compare_feature_groups), expected)
+    assert_same_rows(data.run_on_features(regression.compare_feature_groups), expected)
 
 
 def test_ridge_equals_least_squares_with_penalty_rows(data):
@@ -115,11 +116,11 @@ def test_ridge_equals_least_squares_with_penalty_rows(data):
         slopes = np.linalg.lstsq(np.vstack([x, penalty_rows]), padded)[0]
         terms = zip(["(Intercept)", *FEATURES], [y.mean(), *slopes], strict=True)
         expected += [(trait, *term) for term in terms]
-    assert_same_rows(data.run(regression.ridge_trait_models), expected)
+    assert_same_rows(data.run_on_features(regression.ridge_trait_models), expected)
 
 
 def test_lasso_meets_the_conditions_of_a_minimum(data):
-    found = frame(data.run(regression.lasso_trait_models)).set_index(["trait", "term"])
+    found = frame(data.run_on_features(regression.lasso_trait_models)).set_index(["trait", "term"])
     candidates = brute_force.kept(data.features)
 
     assert len(found) == len(TRAITS) * (len(candidates) + 1)
@@ -148,7 +149,7 @@ def test_cross_validation(data):
             guesses = (model.predict(test), table[~inside][target].mean())
             errors = [_rmse(guess, test[target]) for guess in guesses]
             expected.append((trait, fold, len(model.features), len(test), *errors))
-    assert_same_rows(data.run(regression.cross_validate_trait_models), expected)
+    assert_same_rows(data.run_on_features(regression.cross_validate_trait_models), expected)
 
 
 def test_threshold_sweep(data):
@@ -161,7 +162,7 @@ def test_threshold_sweep(data):
             test = brute_force.complete(table[held_out], TRAITS[trait])
             error = _rmse(model.predict(test), test[TRAITS[trait]])
             expected.append((*setting, trait, n_kept, len(model.features), len(test), error))
-    assert_same_rows(data.run(regression.sweep_selection_thresholds), expected)
+    assert_same_rows(data.run_on_features(regression.sweep_selection_thresholds), expected)
 
 
 def _standardised(table, features, target):

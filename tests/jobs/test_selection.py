@@ -14,7 +14,7 @@ from traitlens.sources.outputs import read_table
 
 
 def test_pruning_and_the_table_it_stores(data, tmp_path):
-    verdicts = data.run(selection.prune_correlated_features, str(tmp_path))
+    verdicts = data.run_on_features(selection.prune_correlated_features, str(tmp_path))
 
     assert_same_rows(verdicts, brute_force.pruning(data.features))
     stored = read_table(data.spark, f"{tmp_path}/pruned_train")
@@ -29,7 +29,7 @@ def test_screening(data):
         for trait, target in TRAITS.items()
         for feature, r in brute_force.screening(table, candidates, target).items()
     ]
-    assert_same_rows(data.run(selection.screen_features), expected)
+    assert_same_rows(data.run_on_features(selection.screen_features), expected)
 
 
 def test_forward_selection_matches_refitting_every_candidate(data):
@@ -46,11 +46,12 @@ def test_forward_selection_matches_refitting_every_candidate(data):
             if best[2] >= previous[2]:
                 break
             chosen.append(best[0])
-    assert_same_rows(data.run(selection.forward_select_features), expected)
+    assert_same_rows(data.run_on_features(selection.forward_select_features), expected)
 
 
 def test_bootstrap_is_close_to_plain_resampling(data):
-    found = frame(data.run(selection.bootstrap_trait_correlations)).set_index(["trait", "feature"])
+    bootstrapped = data.run_on_features(selection.bootstrap_trait_correlations)
+    found = frame(bootstrapped).set_index(["trait", "feature"])
     candidates, chance = brute_force.kept(data.features), np.random.default_rng(0)
 
     assert len(found) == len(TRAITS) * len(candidates)
@@ -66,7 +67,7 @@ def test_bootstrap_is_close_to_plain_resampling(data):
 
 
 def test_bootstrap_draws_do_not_depend_on_partitions(awkward):
-    table = awkward.run(feature_table)
+    table = awkward.run_on_features(feature_table)
     in_one_piece = bootstrap_screening(table.repartition(1)).toArrow()
     assert_same_rows(bootstrap_screening(table.repartition(5)), in_one_piece)
 

@@ -36,8 +36,8 @@ SPECIAL_TEXTS = {
 SCORE_HEADER = "vlogId Extr Agr Cons Emot Open\n"
 SIDE_FILES = [
     ("scores", SCORE_HEADER + "V1 1 2 3 4 5\nV1 2 2 3 4 5\n\nV7 4.5 NA  4 5\nV14 3 3 3 3 3"),
-    ("scores", '"Open" "vlogId" "Extr" "note"\r\n1e0 "V7" +2.5 "two words"\r\n.5 "NEW" 3. "NA"\r\n'),
-    ("scores", SCORE_HEADER + 'V2 4,5 2 3 4 5\nV3 n/a 2 3 4 5\nV4 1 2\n"V5 1 2 3 4 5\n 1 2 3 4 5\n'),
+    ("scores", '"Open" "vlogId" "Extr" "note"\r\n1e0 "V7" +2.5 "a b"\r\n.5 "NEW" 3. "NA"\r\n'),
+    ("scores", SCORE_HEADER + 'V2 4,5 2 3 4 5\nV3 n/a 2 3 4 5\nV4 1\n"V5 1 2 3 4 5\n 1 2 3 4 5\n'),
     ("scores", SCORE_HEADER + "V8 NaN 2 3 4 5\nV9 1d 2 3 4 5\nNA 1 2 3 4 5\nV21 5 4 3 2 1\n"),
     ("scores", SCORE_HEADER + "V21 6 6 6 6 NA\nV28 1 2 3 4 5 6\nV35 1 2 3 4 5\r"),
     ("scores", "vlogId Extr Extr\nV1 1 1\n"),

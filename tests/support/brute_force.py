@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
-from traitlens.schema import FEATURES, TRAITS
+from tests.support.data import Data
+from traitlens.schema import FEATURES, SCORES, TRAITS
 
 
 class LeastSquares:
@@ -107,6 +108,15 @@ def predictions(table: pd.DataFrame, **thresholds: float) -> pd.DataFrame:
     return pd.DataFrame({TRAITS[t]: model.predict(unrated(table)) for t, model in models.items()})
 
 
+def measurement_predictions(data: Data, features: Sequence[str]) -> pd.DataFrame:
+    """The same from measurements alone, fitted on the vloggers who have all that is needed."""
+    joined = "SELECT DISTINCT * FROM audiovisual LEFT JOIN trait_scores USING (vlog_id)"
+    table = data.sql(joined).to_pandas().set_index("vlog_id").replace([np.inf, -np.inf], np.nan)
+    training = table.dropna(subset=[*features, *SCORES])
+    models = {score: LeastSquares(training, score, features) for score in SCORES}
+    return pd.DataFrame({score: model.predict(unrated(table)) for score, model in models.items()})
+
+
 def submission(wide: pd.DataFrame) -> list[tuple[str, float]]:
     """The lines of a submission, in order."""
     return [

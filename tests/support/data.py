@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from traitlens.plans.features import feature_table
 from traitlens.plans.features_sql import FEATURE_TABLE
 from traitlens.schema import TABLE_SCHEMAS
 from traitlens.sources.outputs import current_path
+from traitlens.sources.storage import new_folder
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -35,6 +37,16 @@ class Data:
     def run(self, job: Callable[..., DataFrame], *args, **options) -> DataFrame:
         return job(self.spark, str(self.folder), *args, **options)
 
+    def run_on_features(self, job: Callable[..., DataFrame], *args, **options) -> DataFrame:
+        """Run a job on the stored feature table, which is built only once."""
+        return job(self.spark, self._feature_folder, *args, **options)
+
+    @cached_property
+    def _feature_folder(self) -> str:
+        folder = new_folder(self.spark, "test-features")
+        self.run(feature_table, folder)
+        return folder
+
     def sql(self, query: str) -> pa.Table:
         with duckdb.connect(config={"threads": 2}) as connection:
             for path in self.folder.glob("*.parquet"):

@@ -91,7 +91,8 @@ def test_distributions_agree_with_commons_math(spark, df):
     for t in (0.01, 0.7, 1.0, 1.7, 2.5, 9.0, 30.0):
         assert t_two_sided(-t, df) == pytest.approx(commons.t_two_sided(t, df), rel=1e-8, abs=0)
         for size in (2, 13):
-            assert f_tail(t, size, df) == pytest.approx(commons.f_tail(t, size, df), rel=1e-8, abs=0)
+            expected = commons.f_tail(t, size, df)
+            assert f_tail(t, size, df) == pytest.approx(expected, rel=1e-8, abs=0)
     assert t_critical(0.95, df) == pytest.approx(commons.t_quantile(0.975, df), rel=1e-9)
 
 

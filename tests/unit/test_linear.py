@@ -30,7 +30,8 @@ ROWS = [
 UNRATED = [(7, 3, 14, 0, None, None), (8, None, 16, 0, None, None)]
 SPEC = ModelSpec(features=COLUMNS[:4], targets={"Y": "y", "Z": "z"}, label="y", key="x1")
 
-small_matrices = arrays(float, st.tuples(st.integers(1, 12), st.just(6)), elements=st.integers(0, 4))
+shapes = st.tuples(st.integers(1, 12), st.just(len(COLUMNS)))
+small_matrices = arrays(float, shapes, elements=st.integers(0, 4))
 
 
 @pytest.fixture(scope="module")

@@ -39,8 +39,10 @@ def test_salted_join_gives_the_rows_of_a_plain_join(spark, skewed, how):
 def test_a_heavy_key_is_spread_over_the_tasks_of_a_join(spark, skewed):
     lookup = spark.range(500).toDF("key")
 
+    joined = joins.lookup_join(skewed, lookup, ["key"], "inner", spread_by=["id"])
+
     assert largest_task_share(skewed.join(lookup, "key")) > 1 / 3
-    assert largest_task_share(joins.lookup_join(skewed, lookup, ["key"], "inner", ["id"])) < 2 / TASKS
+    assert largest_task_share(joined) < 2 / TASKS
 
 
 def test_group_totals_are_exact_and_spread(skewed):
@@ -99,7 +101,8 @@ def test_top_rows_per_group(skewed, count):
 
 def test_natural_and_full_joins(spark):
     left = small_table(spark, [(1, "a", 10), (2, "b", 20)], "key int, tag string, x int")
-    right = small_table(spark, [(1, "a", 5), (2, "c", 6), (3, "d", 7)], "key int, tag string, y int")
+    right_rows = [(1, "a", 5), (2, "c", 6), (3, "d", 7)]
+    right = small_table(spark, right_rows, "key int, tag string, y int")
 
     assert_same_rows(joins.natural_join(left, right), [(1, "a", 10, 5), (2, "b", 20, None)])
     full = joins.full_join(left, right, "key").select("key", "tag_x", "tag_y")

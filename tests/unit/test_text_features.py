@@ -41,7 +41,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def population(spark):
-    return small_table(spark, [(name, "Male") for name in POPULATION], "vlog_id string, gender string")
+    rows = [(name, "Male") for name in POPULATION]
+    return small_table(spark, rows, "vlog_id string, gender string")
 
 
 @pytest.fixture(scope="module")

@@ -117,14 +117,9 @@ class LinearModel:
         inputs = [(values or {}).get(name, quote(name)) for name in self.estimated]
         return f"({literal(self.intercept)} + {_weighted_sum(self.slopes, inputs)})"
 
-    def leverage_sql(self) -> str:
-        """A row's leverage, x'(X'X)⁻¹x: 1/n plus its squared whitened distance from the means."""
-        centred = [f"({quote(name)} - {literal(m)})" for name, m in zip(self.estimated, self.means)]
-        axes = (
-            f"pow({_weighted_sum(row[:size], centred[:size])}, 2)"
-            for size, row in enumerate(self.whitener, 1)
-        )
-        return "(" + " + ".join([literal(1 / self.n_rows), *axes]) + ")"
+    def leverage(self, rows: np.ndarray) -> np.ndarray:
+        """x'(X'X)⁻¹x for rows of the estimated features: 1/n plus a squared whitened distance."""
+        return 1 / self.n_rows + np.square((rows - self.means) @ self.whitener.T).sum(axis=1)
 
 
 def fit(rows: Moments, target: str, features: Sequence[str]) -> LinearModel | None:

@@ -1,7 +1,7 @@
 """Means and cross-products of many row sets, gathered in one distributed pass.
 
 They are all that correlations, least squares and its validation need. Tasks summarise Arrow
-batches with matrix products, and the summaries are merged in a tree with the update of Chan,
+batches with matrix products, and the summaries are merged pairwise with the update of Chan,
 Golub and LeVeque (1979), which stays accurate where raw sums of squares would cancel.
 """
 
@@ -13,6 +13,7 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from traitlens.functions.sql import named, quote
@@ -23,7 +24,11 @@ Summary = TypeVar("Summary")
 # The fields of Moments after its column names, in the plain form that travels between tasks.
 RawMoments = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-_MERGE_DEPTH = 3
+# However many partitions a table has, their summaries are merged in this many groups.
+_MERGE_GROUPS = 128
+
+# Matrices of this many rows stay in the processor's cache.
+_SLICE_ROWS = 1024
 
 
 class RowSet(NamedTuple):
@@ -96,16 +101,25 @@ def reduce_batches(
     merge: Callable[[Summary, Summary], Summary],
     empty: Summary,
 ) -> Summary:
-    """Summarise each Arrow batch where it lies, and merge the fixed-size summaries in a tree."""
+    """Summarise rows where they lie, and merge the fixed-size summaries in two levels."""
+
+    def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
+        if (first := next(summaries, None)) is not None:
+            group = TaskContext.get().partitionId() % _MERGE_GROUPS
+            summary = pickle.dumps(reduce(merge, summaries, first))
+            yield pa.record_batch({"merge_group": [group], "summary": [summary]})
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = reduce(merge, map(summarise_batch, batches), empty)
-        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
+        slices = (b.slice(at, _SLICE_ROWS) for b in batches for at in range(0, len(b), _SLICE_ROWS))
+        return merged(map(summarise_batch, slices))
 
-    summaries = rows.mapInArrow(summarise_partition, "summary binary").rdd
-    return summaries.map(lambda row: pickle.loads(row.summary)).treeAggregate(
-        empty, merge, merge, _MERGE_DEPTH
-    )
+    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+
+    schema = "merge_group bigint, summary binary"
+    by_partition = rows.mapInArrow(summarise_partition, schema)
+    by_group = by_partition.repartition("merge_group").mapInArrow(merge_group, schema)
+    return reduce(merge, (pickle.loads(row.summary) for row in by_group.collect()), empty)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from traitlens.functions.distributions import t_critical
 from traitlens.functions.sql import NULL_DOUBLE, literal, named, quote, stack
 from traitlens.functions.values import count_missing
 from traitlens.models.linear import LinearModel
+from traitlens.models.moments import as_matrix
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels
 
@@ -49,14 +52,14 @@ def predict_with_intervals(
             return {"expected": model.prediction_sql()}
         return {
             "expected": model.prediction_sql(),
-            "leverage": model.leverage_sql(),
+            "leverage": quote(_leverage_column(model)),
             "variance": literal(model.error_variance),
             "t": literal(t_critical(level, model.df)),
         }
 
     undefined = dict.fromkeys(["expected", "leverage", "variance", "t"], NULL_DOUBLE)
     margin = "t * sqrt(variance * (1 + leverage))"
-    return _per_trait(rows, models, spec, columns, undefined).selectExpr(
+    return _per_trait(_with_leverages(rows, models), models, spec, columns, undefined).selectExpr(
         quote(spec.key),
         "trait",
         "expected",
@@ -86,7 +89,7 @@ def influence(table: DataFrame, models: TraitModels, spec: ModelSpec = TRAIT_SPE
         values = {
             "score": f"double({quote(model.target)})",
             "fitted": model.prediction_sql(),
-            "leverage": model.leverage_sql(),
+            "leverage": quote(_leverage_column(model)),
         }
         if model.rss:
             values["scale"] = literal((len(model.estimated) + 1) * model.error_variance)
@@ -94,7 +97,8 @@ def influence(table: DataFrame, models: TraitModels, spec: ModelSpec = TRAIT_SPE
 
     undefined = dict.fromkeys(["score", "fitted", "leverage", "scale"], NULL_DOUBLE)
     distance = "pow((score - fitted) / (1 - leverage), 2) * leverage / scale"
-    return _per_trait(table.where(spec.rated), models, spec, columns, undefined).selectExpr(
+    rated = _with_leverages(table.where(spec.rated), models)
+    return _per_trait(rated, models, spec, columns, undefined).selectExpr(
         quote(spec.key),
         "trait",
         "fitted",
@@ -104,6 +108,26 @@ def influence(table: DataFrame, models: TraitModels, spec: ModelSpec = TRAIT_SPE
     )
 
 
+def _with_leverages(rows: DataFrame, models: TraitModels) -> DataFrame:
+    return rows.withColumns({_leverage_column(m): _leverage(m) for m in models.values()})
+
+
+def _leverage_column(model: LinearModel) -> str:
+    return f"_leverage_{model.target}"
+
+
+def _leverage(model: LinearModel) -> Column:
+    """A matrix product per Arrow batch. As SQL it would grow with the square of the features."""
+    if not model.estimated:
+        return F.lit(1 / model.n_rows)
+
+    @F.arrow_udf("double")
+    def leverage(*features: pa.Array) -> pa.Array:
+        return pa.array(model.leverage(as_matrix(features)), from_pandas=True)
+
+    return leverage(*map(quote, model.estimated))
+
+
 def _on_fitted_rows(model: LinearModel, **values: str) -> dict[str, str]:
     was_fitted = f"{count_missing([model.target, *model.features])} = 0"
     return {name: f"if({was_fitted}, {value}, NULL)" for name, value in values.items()}

@@ -1,7 +1,7 @@
 """Topics of a corpus by latent Dirichlet allocation, as further features per speaker."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,15 @@ def learn_topics(
     """
     spark = corpus.sparkSession
     shares = [f"topic_{topic}" for topic in range(topics)]
-    files = use_all_cores(corpus).selectExpr(key, f"coalesce({words('text')}, array()) AS tokens")
-    common = drop_stop_words(word_and_file_counts(corpus), stop_words).where("n_files > 1")
-    leading = common.orderBy(F.desc("n_files"), "word").limit(vocabulary_size)
-    vocabulary = [row.word for row in leading.collect()]
+    tokens = f"coalesce({words('text')}, array()) AS tokens"
+    files = use_all_cores(corpus, "text").selectExpr(key, tokens)
+    counter = _word_counter(corpus, stop_words, vocabulary_size)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         no_shares = dict.fromkeys(shares, "max(double(NULL))")
         speakers = aggregate(files.where("size(tokens) > 0"), [key], **no_shares)
         return speakers, small_table(spark, [], _TOPIC_WORD_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     counted = counter.transform(files).selectExpr(key, "features", "size(tokens) AS n_tokens")
     vectors = materialize(counted).where("n_tokens > 0")
     model = LDA(
@@ -71,6 +70,14 @@ def learn_topics(
     return aggregate(mixes, [key], **means), topic_words
 
 
+def _word_counter(corpus: DataFrame, stop_words: DataFrame, size: int) -> CountVectorizerModel:
+    """Fitted on one document of just the chosen words, the counter is the same on every run."""
+    common = drop_stop_words(word_and_file_counts(corpus), stop_words).where("n_files > 1")
+    chosen = common.orderBy(F.desc("n_files"), "word").limit(size)
+    document = chosen.selectExpr("sort_array(collect_list(word)) AS tokens")
+    return CountVectorizer(vocabSize=size, inputCol="tokens", outputCol="features").fit(document)
+
+
 def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[tuple[int, int, str, float]]:
     return [
         (topic, rank, vocabulary[index], weight)

@@ -1,4 +1,4 @@
-"""Combine word lists and judge them against a corpus."""
+"""Combine word lists and measure them against a corpus."""
 
 from functools import reduce
 

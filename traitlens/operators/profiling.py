@@ -1,14 +1,16 @@
 """Describe and compare the numeric columns of a wide table, all columns in one pass."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from traitlens.functions.sql import NULL_DOUBLE, literal, quote, stack
+from traitlens.functions.sql import NULL_DOUBLE, literal, one_of, quote, stack
 from traitlens.functions.values import correlation
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import with_running_totals
 from traitlens.operators.reshape import aggregate, pivot_longer
+from traitlens.sources.literals import small_table
 from traitlens.sources.storage import materialize
 
 _NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
@@ -115,41 +117,27 @@ def value_and_rank_correlations(
     partners = {name: list(targets.values()) for name in features}
     partners |= {name: list(features) for name in targets.values()}
     ranked = _pairwise_ranks(materialize(table.select(key, *partners)), key, partners)
-    by_name = "map_from_entries(collect_list(struct(name, struct(value, ranks))))"
-    pairs = stack(
-        [
-            {
-                "feature": literal(feature),
-                "trait": literal(trait),
-                "target": literal(target),
-                "feature_slot": literal(feature_slot),
-                "target_slot": literal(target_slot),
-            }
-            for feature_slot, feature in enumerate(features)
-            for target_slot, (trait, target) in enumerate(targets.items())
-        ]
-    )
-    points = (
-        aggregate(ranked, [key], cells=by_name)
-        .selectExpr("cells", pairs)
-        .selectExpr(
-            "feature",
-            "trait",
-            "cells[feature].value AS x",
-            "cells[target].value AS y",
-            "cells[feature].ranks[target_slot] AS x_rank",
-            "cells[target].ranks[feature_slot] AS y_rank",
-        )
-    )
+    xs = _placed(ranked, key, features).toDF(key, "x_place", "x", "x_ranks")
+    ys = _placed(ranked, key, list(targets.values())).toDF(key, "y_place", "y", "y_ranks")
+    # A key has one row per feature on the one side and one per trait on the other.
     found = aggregate(
-        points.where("x IS NOT NULL AND y IS NOT NULL"),
-        ["feature", "trait"],
+        xs.join(ys, key),
+        ["x_place", "y_place"],
         n="count(*)",
         pearson=correlation("x", "y"),
-        spearman=correlation("x_rank", "y_rank"),
+        spearman=correlation("x_ranks[y_place]", "y_ranks[x_place]"),
     )
-    every_pair = table.sparkSession.sql(f"SELECT {pairs}").select("feature", "trait")
-    return every_pair.join(found, ["feature", "trait"], "left").fillna(0, ["n"])
+    pairs = [(*x, *y) for x, y in product(enumerate(features), enumerate(targets))]
+    schema = "x_place int, feature string, y_place int, trait string"
+    every_pair = small_table(table.sparkSession, pairs, schema)
+    complete = every_pair.join(found, ["x_place", "y_place"], "left").fillna(0, ["n"])
+    return complete.drop("x_place", "y_place")
+
+
+def _placed(ranked: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """The ranked cells of some columns, with each column's place among them from 0."""
+    place = f"int(array_position(array({', '.join(map(literal, names))}), name)) - 1"
+    return ranked.where(one_of("name", names)).selectExpr(key, place, "value", "ranks")
 
 
 def _pairwise_ranks(table: DataFrame, key: str, partners: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -176,6 +164,5 @@ def _for_every(
     names: Sequence[str], label: str, found: DataFrame, counts: Sequence[str]
 ) -> DataFrame:
     """Give the names without any value their row too, with counts of 0."""
-    listed = ", ".join(map(literal, names))
-    every = found.sparkSession.sql(f"SELECT explode(array({listed})) AS {label}")
+    every = small_table(found.sparkSession, [(name,) for name in names], f"{label} string")
     return every.join(found, label, "left").fillna(0, list(counts))

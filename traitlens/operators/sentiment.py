@@ -59,7 +59,7 @@ def hit_counters(emotions: Sequence[str] = EMOTIONS) -> dict[str, str]:
 
 
 def emotion_columns(emotions: Sequence[str] = EMOTIONS) -> dict[str, str]:
-    """Each emotion's share of all hits. Hits without an emotion count, so the sum may be below 1."""
+    """Each emotion's share of all hits. Hits without one count too, so the sum may be below 1."""
     return {emotion: f"try_divide({quote('hits_' + emotion)}, n_hits)" for emotion in emotions}
 
 

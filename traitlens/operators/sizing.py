@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 WORD_LIST_LIMIT_SETTING = "spark.traitlens.wordListBroadcastBytes"
 DEFAULT_WORD_LIST_LIMIT = 32 * 2**20
 
-# Spark makes no file split smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# One core is through with less than this sooner than a shuffle would be.
 _WORTH_SPREADING_BYTES = 2**19
 
 
@@ -32,11 +31,13 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     """Deal out an input that is too small to be read by all cores. A larger one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
         return rows
-    if _WORTH_SPREADING_BYTES < size_in_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Spark makes no file split smaller than the cost of opening a file, however many cores idle.
+    if _WORTH_SPREADING_BYTES < size_in_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes():
+        return rows.repartition(cores, by)
     return rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +54,10 @@ def trend_bands(
     The band is null for a line through fewer than three points.
     """
 
-    @F.pandas_udf("double")
-    def critical_t(sizes: pd.Series) -> pd.Series:
-        return sizes.map(lambda n: t_critical(level, n - 2) if n > 2 else None).astype(float)
+    @F.arrow_udf("double")
+    def critical_t(sizes: pa.Array) -> pa.Array:
+        values = [t_critical(level, n - 2) if n > 2 else None for n in sizes.to_pylist()]
+        return pa.array(values, pa.float64())
 
     lines = _fit_lines(points, by).where("slope IS NOT NULL").withColumn("t", critical_t("n"))
     stepped = lines.selectExpr("*", f"explode(sequence(0, {steps - 1})) AS step")

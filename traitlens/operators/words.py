@@ -36,7 +36,7 @@ def tokenize(corpus: DataFrame, text: str = "text", keep_empty: bool = False) ->
     others = [quote(name) for name in corpus.columns if name != text]
     explode = "posexplode_outer" if keep_empty else "posexplode"
     exploded = f"{explode}({words(quote(text))}) AS (place, word)"
-    tokens = use_all_cores(corpus).selectExpr(*others, exploded)
+    tokens = use_all_cores(corpus, text).selectExpr(*others, exploded)
     return tokens.selectExpr(*others, "place + 1 AS position", "word")
 
 
@@ -72,7 +72,7 @@ def word_and_file_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     Each document emits its tokens and then its distinct words, which spares a shuffle of all
     (document, word) pairs.
     """
-    documents = use_all_cores(corpus).selectExpr(f"{words(quote(text))} AS tokens")
+    documents = use_all_cores(corpus, text).selectExpr(f"{words(quote(text))} AS tokens")
     emitted = documents.selectExpr("size(tokens) AS n_tokens", "tokens").selectExpr(
         "n_tokens", "posexplode(concat(tokens, array_distinct(tokens))) AS (place, word)"
     )
@@ -111,12 +111,10 @@ def dominant_words(tokens: DataFrame, min_share: float = 0.001) -> DataFrame:
     return dominant.selectExpr("*", f"{n_tokens}L AS n_tokens")
 
 
-def vocabulary_sizes(tokens: DataFrame, key: str = ID, precision_bits: int = 13) -> DataFrame:
+def vocabulary_sizes(tokens: DataFrame, key: str = ID, error: float = 0.02) -> DataFrame:
     """Each key's number of tokens and a HyperLogLog estimate of its number of different words.
 
-    The sketch stays small for a short vocabulary; at 13 bits its error is about 1%.
+    The estimate's relative standard error is at most ``error``.
     """
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(word, {precision_bits}))"
-    return aggregate(
-        tokens, [key], n_tokens="count(*)", n_words_estimate=f"least({estimate}, count(*))"
-    )
+    estimate = f"least(approx_count_distinct(word, {literal(error)}), count(*))"
+    return aggregate(tokens, [key], n_tokens="count(*)", n_words_estimate=estimate)

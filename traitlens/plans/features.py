@@ -11,10 +11,11 @@ from traitlens.operators.features import assemble_features, audit_ids, entity_ta
 from traitlens.operators.joins import natural_join
 from traitlens.operators.reshape import column_range
 from traitlens.schema import FEATURES, ID, SCORES
-from traitlens.sources.outputs import replace_table
+from traitlens.sources.outputs import read_table, replace_table
 from traitlens.sources.storage import output_folder
 from traitlens.sources.tables import Tables
 
+_STORED_FEATURES = "feature_table"
 _SPLIT = f"if({TRAIT_SPEC.rated}, 'train', 'test') AS split"
 
 
@@ -25,8 +26,14 @@ def vlogger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``feature_table``, not yet computed or stored."""
+    """Give the rows of the feature table, which every job on features starts from.
+
+    They are derived from the input tables. A folder without transcripts is taken to be the output
+    of ``feature_table``, so that many jobs can share one pass over the texts.
+    """
     tables = Tables(spark, data_dir)
+    if "transcripts" not in tables:
+        return read_table(spark, f"{data_dir}/{_STORED_FEATURES}")
     vloggers = vlogger_table(spark, data_dir)
     return assemble_features(vloggers, tables["transcripts"], tables.word_lists())
 
@@ -34,7 +41,7 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store ``feature_table``: gender, scores, measurements and text features of every vlogger."""
     folder = output_folder(spark, output)
-    return replace_table(modelling_table(spark, data_dir), f"{folder}/feature_table")
+    return replace_table(modelling_table(spark, data_dir), f"{folder}/{_STORED_FEATURES}")
 
 
 def split_train_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

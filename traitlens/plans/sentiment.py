@@ -48,7 +48,8 @@ def emotion_hit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = sentiment.count_hits(tokenize(tables["transcripts"]), lists, [ID, "sentiment"])
     categories = [*distinct_values(lists.emotion, "sentiment"), lexicons.NO_TAG]
     matrix = pivot_wider(hits, [ID], "sentiment", "n", categories, fill=0)
-    return in_population(matrix, tables["vloggers"]).withColumnRenamed(lexicons.NO_TAG, "no_emotion")
+    known = in_population(matrix, tables["vloggers"])
+    return known.withColumnRenamed(lexicons.NO_TAG, "no_emotion")
 
 
 def top_words_per_emotion(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import literal, named, one_of, quote
 from traitlens.functions.values import replace_where
 from traitlens.operators.reshape import aggregate
+from traitlens.operators.sizing import use_all_cores
 from traitlens.schema import ID, ID_COLUMN, FileColumn
 
 QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, line string"
@@ -20,9 +21,8 @@ CHECK_LOG_SCHEMA = "file_path string, kind string, n_good bigint, n_bad bigint,
 
 MISSING_SPELLINGS = ("NA", "")
 
-_FIELD = r'(?:"[^"]*+"|[^ "]*+)'
-_FIELD_AND_SEPARATOR = literal(f"({_FIELD}) ")
-_WELL_QUOTED = literal(rf"\A{_FIELD}(?: {_FIELD})*+\z")
+_WELL_QUOTED = literal(r'\A(?:"[^"]*+"|[^ "]*+)(?: (?:"[^"]*+"|[^ "]*+))*+\z')
+_FIELD_THEN_SPACE = literal(r'"?((?<=")[^"]*+|[^ "]*+)"? ')
 _LINE_END = literal(r"\r?\n")
 _INTEGER = literal(r"\A[+-]?[0-9]+\z")
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
@@ -35,13 +35,9 @@ def check_lines(files: DataFrame) -> DataFrame:
     what is wrong with the line's structure and is null for a good line.
     """
     first_line = f"split(body, {_LINE_END}, 2)[0]"
-    headed = files.selectExpr(
-        "*",
-        f"{_split_fields(first_line)} AS header",
-        f"{first_line} RLIKE {_WELL_QUOTED} AS header_well_quoted",
-    )
+    headed = files.selectExpr("*", f"{_split_fields(first_line)} AS header")
     reason = f"""CASE
-        WHEN NOT header_well_quoted THEN 'stray quote in header'
+        WHEN header IS NULL THEN 'stray quote in header'
         WHEN size(array_distinct(header)) < size(header) THEN 'repeated column name'
         WHEN NOT array_contains(header, {literal(ID_COLUMN.header)}) THEN 'no id column'
         WHEN fields IS NULL THEN 'stray quote'
@@ -49,7 +45,7 @@ def check_lines(files: DataFrame) -> DataFrame:
         WHEN {_field(ID_COLUMN.header)} IS NULL THEN 'missing id'
     END"""
     lines = _split_lines(headed).where("line_no > 1 AND line <> ''")
-    return lines.selectExpr("*", f"{reason} AS reason").drop("header_well_quoted")
+    return lines.selectExpr("*", f"{reason} AS reason")
 
 
 def check_numbers(lines: DataFrame, columns: Sequence[FileColumn] | None = None) -> DataFrame:
@@ -61,7 +57,7 @@ def check_numbers(lines: DataFrame, columns: Sequence[FileColumn] | None = None)
         is_numeric = f"name <> {literal(ID_COLUMN.header)}"
     else:
         is_numeric = one_of("name", [c.header for c in columns if c.type != "string"])
-    is_text = f"get(fields, place) NOT RLIKE {_DECIMAL}"
+    is_text = f"{_value_at('place')} NOT RLIKE {_DECIMAL}"
     first_offender = f"get(filter(header, (name, place) -> {is_numeric} AND {is_text}), 0)"
     reason = f"coalesce(reason, 'not a number in column ' || {first_offender})"
     return lines.withColumn("reason", F.expr(reason))
@@ -130,33 +126,37 @@ def positional_records(files: DataFrame, names: Sequence[str], skip: int = 0) ->
     Lines with a stray quote or another number of fields give no row.
     """
     lines = _split_lines(files).where(f"line_no > {skip} AND size(fields) = {len(names)}")
-    values = {name: f"get(fields, {place})" for place, name in enumerate(names)}
+    values = {name: _value_at(place) for place, name in enumerate(names)}
     return lines.selectExpr("file_path", "line_no", *named(values))
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    """One row per line. ``fields`` is null where a stray quote makes them unreadable."""
-    missing_to_null = replace_where("field", MISSING_SPELLINGS, None)
-    values = f"transform({_split_fields('line')}, field -> {missing_to_null})"
-    # Splitting inside the generator keeps later filters from repeating it for every condition.
-    parsed = f"""(line, place) -> named_struct(
-        'line_no', place + 1,
-        'line', line,
-        'fields', if(line RLIKE {_WELL_QUOTED}, {values}, NULL)
-    )"""
+    """One row per line, with its ``line_no`` and ``fields``."""
     others = [quote(name) for name in files.columns if name != "body"]
-    return files.selectExpr(*others, f"inline(transform(split(body, {_LINE_END}), {parsed}))")
+    split = f"posexplode(split(body, {_LINE_END})) AS (place, line)"
+    lines = use_all_cores(files, "file_path").selectExpr(*others, split)
+    # As the output of a generator, the fields are not split again by every filter that uses them.
+    fields = f"explode(array({_split_fields('line')})) AS fields"
+    return lines.selectExpr(*others, "place + 1 AS line_no", "line", fields)
 
 
 def _split_fields(line: str) -> str:
-    written = f"regexp_extract_all({line} || ' ', {_FIELD_AND_SEPARATOR}, 1)"
-    return f"""transform({written}, written -> btrim(written, '"'))"""
+    """A line's fields without their quotes, or null if a stray quote makes them unreadable."""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ' ')
+        WHEN {line} RLIKE {_WELL_QUOTED} THEN regexp_extract_all({line} || ' ', {_FIELD_THEN_SPACE})
+    END"""
+
+
+def _value_at(place: int | str) -> str:
+    return replace_where(f"get(fields, {place})", MISSING_SPELLINGS, None)
 
 
 def _field(header_name: str) -> str:
-    return f"get(fields, int(array_position(header, {literal(header_name)})) - 1)"
+    return _value_at(f"int(array_position(header, {literal(header_name)})) - 1")
 
 
 def _good_cells(lines: DataFrame) -> DataFrame:
-    cells = lines.where("reason IS NULL").selectExpr("*", "posexplode(fields) AS (place, field)")
-    return cells.selectExpr("*", "place + 1 AS position", "get(header, place) AS column_name")
+    good = lines.where("reason IS NULL")
+    cells = good.selectExpr("*", "posexplode(header) AS (place, column_name)")
+    return cells.selectExpr("*", "place + 1 AS position", f"{_value_at('place')} AS field")

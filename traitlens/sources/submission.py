@@ -34,7 +34,10 @@ def write_submission(
     ``parts`` does; ``parts=1`` gives one file and is meant for small submissions.
     """
     order = (key, "trait")
-    ranges = scores.repartitionByRange(parts, *order) if parts else scores.repartitionByRange(*order)
+    if parts:
+        ranges = scores.repartitionByRange(parts, *order)
+    else:
+        ranges = scores.repartitionByRange(*order)
     lines = ranges.sortWithinPartitions(*order).selectExpr(
         f"{submission_id(key)} AS Id", f"nanvl(expected, NULL) AS {quote(header)}"
     )

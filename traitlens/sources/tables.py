@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.schema import TABLE_SCHEMAS
+from traitlens.sources.storage import matching_paths
 
 # A stream that has fallen behind catches up in micro-batches of about this size.
 MICRO_BATCH_BYTES = 256 * 2**30
@@ -29,6 +30,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self.folder}/{name}.parquet"))
+
     def word_lists(self) -> WordLists:
         """The stop words with the emotion and polarity lexicons."""
         return WordLists(self["stop_words"], self["emotion_lexicon"], self["polarity_lexicon"])

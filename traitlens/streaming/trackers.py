@@ -27,7 +27,6 @@ from traitlens.operators.style import style_profile
 from traitlens.schema import ID, SCORES
 from traitlens.sources import deliveries
 from traitlens.sources.batch_tables import BatchLog, MergedTable
-from traitlens.sources.storage import materialize
 from traitlens.sources.tables import WordLists
 
 
@@ -171,11 +170,14 @@ def _upsert(
 ) -> None:
     """Store what becomes of a stateful micro-batch.
 
-    Spark commits a batch's state only when all its rows are read. Materialising them does that
-    exactly once, even when the table already holds the batch or a join has no use for them.
+    Spark commits a batch's state only when all its rows are read. Counting them sees to that,
+    even when the table already holds the batch or a join has no use for them.
     """
-    rows = finish(materialize(changed))
-    table.apply(rows.selectExpr("*", f"{batch}L AS batch"), str(batch))
+    try:
+        changed.persist().count()
+        table.apply(finish(changed).selectExpr("*", f"{batch}L AS batch"), str(batch))
+    finally:
+        changed.unpersist()
 
 
 def _start(
