@@ -8,22 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
-from tests.support.data import Data, settings, write_tables
-from traitlens.session import build_session
+from tests.support.data import CLUSTER_LIKE, Data, settings, write_tables
+from traitlens.runtime.session import build_session
 
 # Thousands of tiny Spark jobs run fastest when they keep reusing a small young generation.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
 
-# No table that grows with the data may be broadcast, partitions stay apart as large ones would,
-# and the clock is far from UTC.
-CLUSTER_LIKE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.files.openCostInBytes": "32k",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "Pacific/Auckland",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.support.data import assert_same_rows, settings
-from traitlens.operators.sizing import WORD_LIST_LIMIT_SETTING
+from tests.support.data import CLUSTER_LIKE, assert_same_rows, selected_jobs, settings
 from traitlens.plans import (
     charts,
     charts_sql,
@@ -22,6 +21,7 @@ from traitlens.plans import (
     sentiment,
     sentiment_sql,
 )
+from traitlens.runtime.sizing import WORD_LIST_LIMIT_SETTING
 from traitlens.streaming import jobs, jobs_sql
 
 MODULES = [
@@ -45,11 +45,20 @@ STATED_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_and_results(request):
+    """The sample under default settings, then the awkward tables under cluster-like ones."""
+    data = request.getfixturevalue(request.param)
+    with settings(data.spark, CLUSTER_LIKE if request.param == "awkward" else {}):
+        return data, data.run_together(selected_jobs(request))
+
+
 @pytest.mark.parametrize(("job", "statement"), STATED_JOBS)
-def test_job_matches_its_sql(data, job, statement):
+def test_job_matches_its_sql(data_and_results, job, statement):
+    data, results = data_and_results
     expected = data.sql(statement)
     assert expected.num_rows > 0
-    assert_same_rows(data.run(job), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 @pytest.mark.parametrize(

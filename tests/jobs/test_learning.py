@@ -1,4 +1,4 @@
-"""The open-ended models, judged on what they were not shown."""
+"""The open-ended models, measured on what they were not shown."""
 
 import random
 import zlib
@@ -13,16 +13,15 @@ from tests.support.data import Data, assert_same_rows, frame, write_tables
 from traitlens.models import nonlinear, vocabulary
 from traitlens.models.clusters import cluster_rows
 from traitlens.models.spec import ModelSpec
-from traitlens.models.topics import learn_topics
-from traitlens.models.validation import holdout_report
-from traitlens.operators.words import word_counts
+from traitlens.models.topics import learn_topics, topic_shares
+from traitlens.models.word_scores import fit_word_model, predict_from_words
+from traitlens.operators.words import tokenize, word_counts
 from traitlens.plans import learning
-from traitlens.plans.corpus import content_tokens, known_tokens
+from traitlens.plans.corpus import content_tokens
 from traitlens.plans.corpus_sql import REMOVE_STOP_WORDS
-from traitlens.plans.features import feature_table
+from traitlens.runtime.storage import materialize
 from traitlens.schema import EMOTIONS, TRAITS
 from traitlens.sources.outputs import read_table
-from traitlens.sources.storage import materialize
 from traitlens.sources.tables import Tables
 
 PREDICTORS = [learning.nonlinear_trait_model, learning.word_based_trait_model]
@@ -75,23 +74,32 @@ def test_curved_model_learns_a_bend_and_an_interaction(spark):
     assert (unseen.predicted_y - unseen.y).std() < 0.2 * unseen.y.std()
 
 
-def test_stored_curved_models_score_alike(awkward, tmp_path):
-    first_run = awkward.run(learning.nonlinear_trait_model, str(tmp_path))
-    models = nonlinear.load_curved_models(awkward.spark, f"{tmp_path}/curved_models")
-    later_run = holdout_report(nonlinear.predict_curved(awkward.run(feature_table), models))
-    assert_same_rows(later_run, first_run.toArrow())
+@pytest.mark.parametrize(
+    ("job", "scorer", "stored"),
+    [
+        (learning.nonlinear_trait_model, learning.score_with_curved_models, "curved_models"),
+        (learning.word_based_trait_model, learning.score_with_word_model, "word_model"),
+    ],
+)
+def test_stored_models_score_alike(awkward, tmp_path, job, scorer, stored):
+    first_run = frame(awkward.run(job, str(tmp_path)))
+    later_run = awkward.run(scorer, f"{tmp_path}/{stored}")
 
+    wide = first_run.pivot(index="vlog_id", columns="trait", values="predicted")[list(TRAITS)]
+    known = later_run.where("vlog_id NOT IN ('v1', 'V1 copy')")
+    assert_same_rows(known, list(wide.itertuples()))
 
-def test_stored_word_model_scores_old_and_new_speakers(awkward, tmp_path):
-    spark = awkward.spark
-    first_run = awkward.run(learning.word_based_trait_model, str(tmp_path))
-    model = vocabulary.WordModel.load(spark, f"{tmp_path}/word_model")
-    counts = word_counts(known_tokens(Tables(spark, str(awkward.folder))), ["vlog_id"])
-    newcomer = spark.createDataFrame([("NEW", "unheard", 3)], counts.schema)
 
-    expected = first_run.where("trait = 'Agr'").selectExpr("vlog_id", "predicted AS predicted_agr")
-    assert_same_rows(model.predict(counts).select(expected.columns), expected.toArrow())
-    assert model.predict(newcomer).first()[1:] == pytest.approx([4] * 5, abs=0.5)
+def test_a_speaker_of_unheard_words_is_scored_between_the_known_ones(spark):
+    spec = ModelSpec(targets={"Y": "y"})
+    schema = "vlog_id string, word string, n bigint"
+    counts = spark.createDataFrame([("low", "no", 4), ("high", "yes", 4)], schema)
+    scores = spark.createDataFrame([("low", 2.0), ("high", 5.0)], "vlog_id string, y double")
+    newcomers = spark.createDataFrame([("new", "unheard", 9), ("echo", "yes", 4)], schema)
+
+    model, _ = fit_word_model(counts, scores, spec)
+
+    assert_same_rows(predict_from_words(newcomers, model, spec), [("new", 3.5), ("echo", 5.0)])
 
 
 def test_clusters_are_tight_and_their_centres_stored(data, tmp_path):
@@ -121,36 +129,49 @@ def test_clusters_are_all_used_even_when_most_points_are_equal(spark, distinct_p
     assert set(members.groupby("x").cluster.nunique()) == {1}
 
 
-def test_topics_tell_two_vocabularies_apart(spark):
-    # Made-up speech about two subjects.
+def test_topics_tell_two_vocabularies_apart(spark, cluster_like):
+    # Made-up speech about two subjects, with a filler that everybody says.
     subjects = {"cook": "pan salt oven dough stir", "sail": "mast keel wind rope tide"}
     chance = random.Random(0)
     files = [
-        (f"{subject}{number % 10}", " ".join(chance.choices([*words.split(), "the"], k=40)))
+        (f"{subject}{min(number, 9)}", " ".join(chance.choices([*words.split(), "um"], k=300)))
         for subject, words in subjects.items()
         for number in range(30)
     ]
-    odd_files = [("cook0", None), ("cook1", "once"), ("silent", ""), ("plain", "the the")]
+    odd_files = [("cook0", None), ("silent", ""), ("terse", "zzz")]
     corpus = spark.createDataFrame(files + odd_files, "vlog_id string, text string")
-    stop_words = spark.createDataFrame([("the",)], "word string")
+    counts = word_counts(tokenize(corpus), ["vlog_id"])
 
-    shares, topic_words = map(frame, learn_topics(corpus, stop_words, topics=2))
+    lexicon = learn_topics(counts, topics=2, vocabulary_size=11)
+    shares = frame(topic_shares(counts, lexicon, topics=2)).set_index("vlog_id")
 
-    shares = shares.set_index("vlog_id")
-    assert len(shares) == 21 and shares.loc["plain"].isna().all()
-    assert shares.dropna().sum(axis=1).to_numpy() == pytest.approx(1)
-    leading = topic_words[topic_words["rank"] <= 5].groupby("topic").word.agg(frozenset)
+    assert len(shares) == 21
+    assert shares.sum(axis=1).to_numpy() == pytest.approx(1)
+    assert shares.loc["terse"].to_numpy() == pytest.approx(0.5, abs=0.1)
+    members = frame(lexicon.where("word <> 'um'")).groupby("topic").word.agg(frozenset)
     for subject, words in subjects.items():
-        (topic,) = leading.index[leading == frozenset(words.split())]
-        assert shares.filter(like=subject, axis=0)[f"topic_{topic}"].min() > 0.9
+        (topic,) = members.index[members == frozenset(words.split())]
+        assert shares.filter(like=subject, axis=0)[f"topic_{topic}"].min() > 0.7
 
 
-def test_topic_features_cover_every_vlogger_with_a_token(awkward, cluster_like):
+def test_topic_features_cover_every_vlogger_with_a_content_word(awkward, cluster_like):
     shares = frame(awkward.run(learning.transcript_topic_features)).set_index("vlog_id")
 
-    assert sorted(shares.index) == sorted(awkward.features.sum_i.dropna().index)
-    assert shares.dropna().sum(axis=1).to_numpy() == pytest.approx(1)
-    assert shares.corrwith(awkward.features.extr).abs().max() > 0.4
+    speakers = awkward.sql(f"SELECT DISTINCT vlog_id FROM ({REMOVE_STOP_WORDS})")
+    assert sorted(shares.index) == sorted(speakers["vlog_id"].to_pylist())
+    assert shares.sum(axis=1, skipna=False).to_numpy() == pytest.approx(1)
+    assert shares.loc[:, shares.std() > 0].corrwith(awkward.features.extr).abs().max() > 0.4
+
+
+def test_topic_features_predict_every_trait_of_held_out_vloggers(large_sample):
+    shares = frame(large_sample.run(learning.transcript_topic_features)).set_index("vlog_id")
+
+    for score in TRAITS.values():
+        table = shares.join(large_sample.features[score]).dropna()
+        held_out = brute_force.folds(table.index) == 0
+        model = brute_force.LeastSquares(table[~held_out], score, shares.columns)
+        errors = model.predict(table[held_out]) - table[held_out][score]
+        assert np.sqrt(np.square(errors).mean()) < 0.97 * table[held_out][score].std()
 
 
 def test_polarities_of_hidden_lexicon_words_are_recovered(large_sample):
@@ -160,11 +181,11 @@ def test_polarities_of_hidden_lexicon_words_are_recovered(large_sample):
     shown = tables["polarity_lexicon"].where("crc32(word) % 4 <> 0")
     counts = materialize(word_counts(content_tokens(tables), ["vlog_id"]))
 
-    judged = frame(vocabulary.propose_polarities(counts, shown)).merge(hidden, on="word")
+    guesses = frame(vocabulary.propose_polarities(counts, shown)).merge(hidden, on="word")
 
-    right = judged.sentiment_x == judged.sentiment_y
+    right = guesses.sentiment_x == guesses.sentiment_y
     assert right.mean() > 0.8
-    assert judged.confident.sum() > 30 and right[judged.confident].mean() > 0.9
+    assert guesses.confident.sum() > 30 and right[guesses.confident].mean() > 0.9
 
 
 def test_polarities_are_proposed_only_for_spoken_unlisted_words(data):
@@ -178,5 +199,5 @@ def test_polarities_are_proposed_only_for_spoken_unlisted_words(data):
 
 def _error_against_mean(rows, role):
     """The model's RMSE on the rows of a role, over that of predicting the training mean."""
-    judged, mean = rows[rows.role == role], rows.actual[rows.role == "train"].mean()
-    return np.linalg.norm(judged.predicted - judged.actual) / np.linalg.norm(mean - judged.actual)
+    chosen, mean = rows[rows.role == role], rows.actual[rows.role == "train"].mean()
+    return np.linalg.norm(chosen.predicted - chosen.actual) / np.linalg.norm(mean - chosen.actual)

@@ -87,9 +87,11 @@ def test_refresh_resumes_with_the_first_unfinished_month(awkward, tmp_path, monk
     def merged_months():
         return [path.name[14:21] for path in sorted(tmp_path.glob("emotion_counts/v*"))]
 
-    run_until_stopped(monkeypatch, awkward, job, output, after_writes=2)
+    # A month takes two writes, its file list and its counts. The third month gets only the first.
+    run_until_stopped(monkeypatch, awkward, job, output, after_writes=5)
     assert merged_months() == ["2025-02", "2025-03"]
-    awkward.run(job, output)
+    refreshed = awkward.run(job, output)
+    assert_same_rows(refreshed, awkward.sql(incremental_sql.REFRESH_EMOTION_PROFILES))
     assert merged_months() == ["2025-02", "2025-03", "2025-04"]
 
 

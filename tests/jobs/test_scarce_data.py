@@ -7,17 +7,22 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.data import Data, assert_same_rows, write_tables
+from tests.support.data import Data, assert_same_rows, selected_jobs, write_tables
 from traitlens.cli import all_jobs
 from traitlens.plans import predictions, regression
 from traitlens.schema import FEATURES, MEASUREMENTS, TRAITS
 
-TABLE_JOBS = {
-    name: job
-    for name, job in all_jobs().items()
+TABLE_JOBS = [
+    job
+    for job in all_jobs().values()
     if [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
     == ["spark", "data_dir"]
-}
+]
+STATISTICAL_JOBS = [
+    job
+    for job in TABLE_JOBS
+    if job.__module__.endswith(("charts", "selection", "regression", "learning"))
+]
 
 # The jobs that report on a fixed list of things even when nobody is there, and its length.
 FIXED_SIZES = {
@@ -37,9 +42,10 @@ FIXED_SIZES = {
 
 
 @pytest.fixture(scope="module")
-def nobody(spark, tmp_path_factory):
+def results_for_nobody(spark, tmp_path_factory, request):
     tables = {name: [] for name in awkward_tables()}
-    return Data(spark, write_tables(tmp_path_factory.mktemp("nobody"), tables))
+    nobody = Data(spark, write_tables(tmp_path_factory.mktemp("nobody"), tables))
+    return nobody.run_together(selected_jobs(request))
 
 
 @pytest.fixture(scope="module")
@@ -52,24 +58,22 @@ def three_vloggers(spark, tmp_path_factory):
     return Data(spark, write_tables(tmp_path_factory.mktemp("three"), tables))
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_empty_tables(nobody, name):
-    result = nobody.run(TABLE_JOBS[name]).toArrow()
+@pytest.fixture(scope="module")
+def results_for_three(three_vloggers, request):
+    return three_vloggers.run_together(selected_jobs(request))
+
+
+@pytest.mark.parametrize("job", TABLE_JOBS)
+def test_empty_tables(results_for_nobody, job):
+    result = results_for_nobody[job].result()
 
-    assert result.num_rows == FIXED_SIZES.get(name, 0)
+    assert result.num_rows == FIXED_SIZES.get(job.__name__, 0)
     _assert_no_nan(result)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        name
-        for name, job in TABLE_JOBS.items()
-        if job.__module__.endswith(("charts", "selection", "regression", "learning"))
-    ],
-)
-def test_too_few_rows_give_null_rather_than_nan(three_vloggers, name):
-    _assert_no_nan(three_vloggers.run(TABLE_JOBS[name]).toArrow())
+@pytest.mark.parametrize("job", STATISTICAL_JOBS)
+def test_too_few_rows_give_null_rather_than_nan(results_for_three, job):
+    _assert_no_nan(results_for_three[job].result())
 
 
 def test_summary_of_models_without_freedom_features_or_rows(three_vloggers):

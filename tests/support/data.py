@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
@@ -11,13 +12,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.plans.features import feature_table
 from traitlens.plans.features_sql import FEATURE_TABLE
+from traitlens.runtime.storage import new_folder
 from traitlens.schema import TABLE_SCHEMAS
 from traitlens.sources.outputs import current_path
-from traitlens.sources.storage import new_folder
+
+# No table that grows with the data may be broadcast, partitions stay apart as large ones would,
+# and the clock is far from UTC.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -37,6 +49,11 @@ class Data:
     def run(self, job: Callable[..., DataFrame], *args, **options) -> DataFrame:
         return job(self.spark, str(self.folder), *args, **options)
 
+    def run_together(self, jobs: Sequence[Callable[..., DataFrame]]) -> dict[Callable, Future]:
+        """Each job's rows or error. Jobs this small mostly wait, so several run at a time."""
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(lambda job: self.run(job).toArrow(), job) for job in jobs}
+
     def run_on_features(self, job: Callable[..., DataFrame], *args, **options) -> DataFrame:
         """Run a job on the stored feature table, which is built only once."""
         return job(self.spark, self._feature_folder, *args, **options)
@@ -91,18 +108,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def selected_jobs(request: pytest.FixtureRequest) -> list[Callable[..., DataFrame]]:
+    """The ``job`` of each test in this run that uses the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return list(dict.fromkeys(item.callspec.params["job"] for item in users))
+
+
 def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
 def assert_same_rows(
-    actual: DataFrame,
+    actual: DataFrame | pa.Table,
     expected: pa.Table | pd.DataFrame | Sequence[tuple],
     rel: float = 1e-8,
     tolerance: float = 1e-11,
 ) -> None:
     """Compare rows in any order. In pandas frames and tuples, NaN stands for null."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     if isinstance(expected, pd.DataFrame):
         expected = pa.Table.from_pandas(expected, preserve_index=False)
     elif not isinstance(expected, pa.Table):

@@ -16,7 +16,7 @@ from traitlens.models.moments import Moments, RowSet, collect_moments, merge_eac
 from traitlens.models.selection import Verdict, kept_features, prune
 from traitlens.models.spec import ModelSpec
 from traitlens.operators.trends import trend_bands
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 
 COLUMNS = ("x1", "x2", "x3", "x4", "y", "z")
 ROWS = [

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from tests.support.data import assert_same_rows, assert_submission
 from tests.support.raw_files import write_file
 from traitlens.operators.reshape import sum_by
+from traitlens.runtime import storage
+from traitlens.runtime.literals import small_table
 from traitlens.schema import GENDER_FILE, SCORE_FILE, measurement_file
-from traitlens.sources import deliveries, storage
+from traitlens.sources import deliveries
 from traitlens.sources.batch_tables import MergedTable
 from traitlens.sources.delimited import read_delimited
-from traitlens.sources.literals import small_table
 from traitlens.sources.outputs import read_table, replace_table
 from traitlens.sources.submission import read_submission, write_submission
 from traitlens.sources.text_folder import read_corpus, read_files

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.data import assert_same_rows, frame, settings
 from traitlens.operators import joins, ordering, reshape
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 
 ROWS = 9000
 TASKS = 12

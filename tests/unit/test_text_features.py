@@ -5,8 +5,8 @@ import pytest
 from tests.support.data import assert_same_rows
 from traitlens.operators import lexicons, sentiment, style, words
 from traitlens.operators.features import assemble_features
+from traitlens.runtime.literals import small_table
 from traitlens.schema import STYLE_FEATURES
-from traitlens.sources.literals import small_table
 from traitlens.sources.tables import WordLists
 
 TEXTS = {

@@ -22,7 +22,7 @@ from traitlens.plans import (
     selection,
     sentiment,
 )
-from traitlens.session import build_session
+from traitlens.runtime.session import build_session
 from traitlens.sources.outputs import replace_table
 from traitlens.streaming import jobs as streams
 

@@ -18,7 +18,7 @@ from traitlens.functions.values import count_missing
 from traitlens.models.moments import as_matrix, reduce_batches
 from traitlens.models.selection import complete_rows, kept_features, prune, target_correlations
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 
 _SCHEMA = "trait string, feature string, r double, std_error double, pass_share double"
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, quote, quote_all
 from traitlens.operators.reshape import aggregate
+from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
-from traitlens.sources.literals import small_table
-from traitlens.sources.storage import materialize
 
 # A point that is closer than this to its centre lies on it, but for rounding.
 _ON_CENTRE = 1e-12

@@ -5,31 +5,23 @@ batches with matrix products, and the summaries are merged pairwise with the upd
 Golub and LeVeque (1979), which stays accurate where raw sums of squares would cancel.
 """
 
-import pickle
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from traitlens.functions.sql import named, quote
+from traitlens.runtime.batches import as_matrix, reduce_batches
 
 Key = TypeVar("Key", bound=Hashable)
-Summary = TypeVar("Summary")
 
 # The fields of Moments after its column names, in the plain form that travels between tasks.
 RawMoments = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-# However many partitions a table has, their summaries are merged in this many groups.
-_MERGE_GROUPS = 128
-
-# Matrices of this many rows stay in the processor's cache.
-_SLICE_ROWS = 1024
-
 
 class RowSet(NamedTuple):
     """The rows that meet an SQL condition and have a finite value in each of some columns."""
@@ -95,39 +87,6 @@ def collect_moments(table: DataFrame, row_sets: Mapping[Key, RowSet]) -> dict[Ke
     }
 
 
-def reduce_batches(
-    rows: DataFrame,
-    summarise_batch: Callable[[pa.RecordBatch], Summary],
-    merge: Callable[[Summary, Summary], Summary],
-    empty: Summary,
-) -> Summary:
-    """Summarise rows where they lie, and merge the fixed-size summaries in two levels."""
-
-    def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
-        if (first := next(summaries, None)) is not None:
-            group = TaskContext.get().partitionId() % _MERGE_GROUPS
-            summary = pickle.dumps(reduce(merge, summaries, first))
-            yield pa.record_batch({"merge_group": [group], "summary": [summary]})
-
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.slice(at, _SLICE_ROWS) for b in batches for at in range(0, len(b), _SLICE_ROWS))
-        return merged(map(summarise_batch, slices))
-
-    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
-
-    schema = "merge_group bigint, summary binary"
-    by_partition = rows.mapInArrow(summarise_partition, schema)
-    by_group = by_partition.repartition("merge_group").mapInArrow(merge_group, schema)
-    return reduce(merge, (pickle.loads(row.summary) for row in by_group.collect()), empty)
-
-
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Arrow columns as a matrix of floats, with NaN for null."""
-    floats = (column.cast(pa.float64(), safe=False) for column in columns)
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in floats])
-
-
 def summarise(matrix: np.ndarray) -> RawMoments:
     """The moments of the rows of a matrix that are finite throughout."""
     rows = matrix[np.isfinite(matrix).all(axis=1)]

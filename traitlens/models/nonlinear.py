@@ -6,44 +6,44 @@ flag for each missing one, and the products of the features that matter most for
 Training takes two passes for all traits together, where boosted trees would take hundreds.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from traitlens.functions.sql import NULL_DOUBLE, named, quote
+from traitlens.functions.sql import quote
 from traitlens.models.moments import (
     Moments,
     RawMoments,
     RowSet,
-    as_matrix,
     collect_moments,
     merge_each,
-    reduce_batches,
     summarise,
 )
 from traitlens.models.penalized import fit_ridge
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
+from traitlens.runtime.batches import as_matrix, reduce_batches
+from traitlens.runtime.literals import small_table
 from traitlens.schema import NEUTRAL_SCORE
-from traitlens.sources.literals import small_table
 from traitlens.sources.outputs import current_path, replace_table
 
 # An effect has mostly levelled off this many standard deviations from the mean.
 _SQUASH_WIDTH = 2.0
 
 _MODEL_SCHEMA = """
-    trait string, centres array<double>, widths array<double>, interacting array<bigint>,
-    intercept double, weights array<double>
+    trait string, features array<string>, centres array<double>, widths array<double>,
+    interacting array<bigint>, intercept double, weights array<double>
 """
 
 
 @dataclass(frozen=True, eq=False)
 class Basis:
-    """Each feature's centre and width, and the places of the features that interact."""
+    """The features, each one's centre and width, and the places of those that interact."""
 
+    features: tuple[str, ...]
     centres: np.ndarray
     widths: np.ndarray
     interacting: np.ndarray
@@ -64,6 +64,15 @@ class CurvedModel:
     intercept: float
     weights: np.ndarray
 
+    def prediction(self) -> Column:
+        """The prediction for a row, which is finite whatever features it lacks."""
+
+        @F.arrow_udf("double")
+        def predicted(*features: pa.Array) -> pa.Array:
+            return pa.array(self.intercept + self.basis.expand(as_matrix(features)) @ self.weights)
+
+        return predicted(*map(quote, self.basis.features))
+
 
 def fit_curved_models(
     training: DataFrame,
@@ -104,28 +113,24 @@ def fit_curved_models(
 def predict_curved(
     table: DataFrame, models: dict[str, CurvedModel], spec: ModelSpec = TRAIT_SPEC
 ) -> DataFrame:
-    """Each row's key and scores, with a finite ``predicted_<score>`` per trait."""
-    kept = [quote(name) for name in (spec.key, *spec.targets.values())]
-    by_column = {f"predicted_{target}": models[trait] for trait, target in spec.targets.items()}
-    schema = table.selectExpr(*kept, *named(dict.fromkeys(by_column, NULL_DOUBLE))).schema
-    inputs = table.selectExpr(*kept, *map(quote, spec.features))
-    return inputs.mapInArrow(partial(_predict_batches, by_column, len(kept)), schema)
+    """Add a column ``predicted_<score>`` per trait."""
+    return table.withColumns(
+        {f"predicted_{score}": models[trait].prediction() for trait, score in spec.targets.items()}
+    )
 
 
 def save_curved_models(spark: SparkSession, models: dict[str, CurvedModel], path: str) -> None:
     """Store models in place of earlier ones, as a table with one row per trait."""
-    rows = [
-        (trait, m.basis.centres, m.basis.widths, m.basis.interacting, m.intercept, m.weights)
-        for trait, m in models.items()
-    ]
+    rows = [(trait, *astuple(m.basis), m.intercept, m.weights) for trait, m in models.items()]
     replace_table(small_table(spark, rows, _MODEL_SCHEMA), path)
 
 
 def load_curved_models(spark: SparkSession, path: str) -> dict[str, CurvedModel]:
-    """Load the models that ``save_curved_models`` stored last, for use with the same spec."""
+    """Load the models that ``save_curved_models`` stored last."""
     models = {}
     for row in spark.read.schema(_MODEL_SCHEMA).parquet(current_path(spark, path)).collect():
-        basis = Basis(np.array(row.centres), np.array(row.widths), np.array(row.interacting, int))
+        scales = (np.array(row.centres), np.array(row.widths))
+        basis = Basis(tuple(row.features), *scales, np.array(row.interacting, int))
         models[row.trait] = CurvedModel(basis, row.intercept, np.array(row.weights))
     return models
 
@@ -135,7 +140,8 @@ def _choose_basis(pairs: Sequence[Moments], interacting: int) -> Basis:
     widths = [_SQUASH_WIDTH * pair.deviation[0] if pair.varies[0] else np.inf for pair in pairs]
     strength = np.nan_to_num([abs(pair.correlation()[0, 1]) for pair in pairs])
     strongest = np.argsort(-strength.round(9), kind="stable")[:interacting]
-    return Basis(np.array([pair.mean[0] for pair in pairs]), np.array(widths), strongest)
+    features, centres = zip(*((pair.columns[0], pair.mean[0]) for pair in pairs), strict=True)
+    return Basis(features, np.array(centres), np.array(widths), strongest)
 
 
 def _summarise_expanded(bases: Sequence[Basis], rows: np.ndarray) -> list[RawMoments]:
@@ -155,15 +161,3 @@ def _solve(basis: Basis, summary: RawMoments, shrinkage_rows: float) -> CurvedMo
     mean_score, *standardised = ridge.estimates.values()
     weights = standardised / np.where(rows.varies, rows.deviation, np.inf)[:-1]
     return CurvedModel(basis, float(mean_score - weights @ rows.mean[:-1]), weights)
-
-
-def _predict_batches(
-    models: dict[str, CurvedModel], n_kept: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features = as_matrix(batch.columns[n_kept:])
-        scored = batch.select(range(n_kept))
-        for name, model in models.items():
-            predicted = model.intercept + model.basis.expand(features) @ model.weights
-            scored = scored.append_column(name, pa.array(predicted))
-        yield scored

@@ -7,7 +7,7 @@ from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels
 from traitlens.operators.ordering import exact_quantiles
 from traitlens.operators.reshape import aggregate
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 
 RESIDUAL_QUANTILES = {
     "resid_min": 0.0,

@@ -1,4 +1,4 @@
-"""Apply linear models. Coefficients become constants in one projection, so nothing is shuffled."""
+"""Apply linear models row by row. Nothing is shuffled."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,9 +10,9 @@ from traitlens.functions.distributions import t_critical
 from traitlens.functions.sql import NULL_DOUBLE, literal, named, quote, stack
 from traitlens.functions.values import count_missing
 from traitlens.models.linear import LinearModel
-from traitlens.models.moments import as_matrix
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels
+from traitlens.runtime.batches import as_matrix
 
 # A row with a leverage this close to 1 decides its own fitted value, and has no Cook's distance.
 _FULL_LEVERAGE = 1 - 1e-10

@@ -1,86 +1,109 @@
-"""Topics of a corpus by latent Dirichlet allocation, as further features per speaker."""
+"""Topics as groups of words that the same speakers favour: a lexicon learned from the corpus.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Correspondence analysis places each word by how its use varies between speakers, and words that
+point the same way form a topic (compare Preoţiuc-Pietro, Lampos and Aletras 2015). Learning takes
+one pass over the speakers, and fillers that everybody says cannot take over the topics. Scoring
+is a word-list join, just as for emotions.
+
+Both steps start from a table of word counts with the columns key, ``word`` and ``n``.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.text import words
+from traitlens.functions.sql import literal
 from traitlens.operators.reshape import aggregate
-from traitlens.operators.sizing import use_all_cores
-from traitlens.operators.words import drop_stop_words, word_and_file_counts
+from traitlens.operators.words import join_words
+from traitlens.runtime.batches import reduce_batches
+from traitlens.runtime.literals import small_table
 from traitlens.schema import ID
-from traitlens.sources.literals import small_table
-from traitlens.sources.storage import materialize
 
-_TOPIC_WORD_SCHEMA = "topic int, rank int, word string, weight double"
+_LEXICON_SCHEMA = "word string, topic int, strength double, usual_share double"
+
+# A speaker's shares are shrunk as if they had said this many tokens of the usual mix besides.
+_PRIOR_TOKENS = 30
+
+# Saying a word more often than this gives a speaker no further say in what is usual.
+_FULL_VOICE = 200
 
-# Each training step sees this share of the files, but no fewer than this many.
-_STEP_SHARE = 0.05
-_MIN_STEP_FILES = 1_000
+_CLUSTERING_STEPS = 50
 
 
 def learn_topics(
-    corpus: DataFrame,
-    stop_words: DataFrame,
-    topics: int = 8,
-    key: str = ID,
-    vocabulary_size: int = 2**16,
-    steps: int = 20,
-    seed: int = 0,
-) -> tuple[DataFrame, DataFrame]:
-    """Learn topics with online variational Bayes (Hoffman, Blei and Bach 2010).
-
-    Returns each speaker's shares ``topic_0``, ``topic_1`` and so on, and each topic's leading
-    words. The model works on files, so no speaker's texts are ever gathered in one row; a
-    speaker's shares are those of their files, weighted by length. Its vocabulary is the words
-    that are no stop words and occur in the most files, at least two. Speakers who use none of
-    them have null shares.
+    counts: DataFrame, topics: int, key: str = ID, vocabulary_size: int = 2048
+) -> DataFrame:
+    """Give a ``topic`` to each of the words that the most speakers use.
+
+    ``strength`` says how typical the word is of its topic, and ``usual_share`` is its share of the
+    tokens of these words. Each task holds a square matrix of ``vocabulary_size``.
     """
-    spark = corpus.sparkSession
-    shares = [f"topic_{topic}" for topic in range(topics)]
-    tokens = f"coalesce({words('text')}, array()) AS tokens"
-    files = use_all_cores(corpus, "text").selectExpr(key, tokens)
-    counter = _word_counter(corpus, stop_words, vocabulary_size)
-    vocabulary = counter.vocabulary
+    spark = counts.sparkSession
+    usage = aggregate(counts, ["word"], speakers="count(*)", use=f"sum(least(n, {_FULL_VOICE}))")
+    vocabulary = usage.orderBy(F.desc("speakers"), "word").limit(vocabulary_size).collect()
     if not vocabulary:
-        no_shares = dict.fromkeys(shares, "max(double(NULL))")
-        speakers = aggregate(files.where("size(tokens) > 0"), [key], **no_shares)
-        return speakers, small_table(spark, [], _TOPIC_WORD_SCHEMA)
-
-    counted = counter.transform(files).selectExpr(key, "features", "size(tokens) AS n_tokens")
-    vectors = materialize(counted).where("n_tokens > 0")
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(_STEP_SHARE, _MIN_STEP_FILES / vectors.count())),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    # A file without a vocabulary word has a mix of zeros, and so no weight.
-    weight = "n_tokens * int(array_max(mix) > 0)"
-    means = {
-        name: f"try_divide(sum(n_tokens * mix[{topic}]), sum({weight}))"
-        for topic, name in enumerate(shares)
-    }
-    topic_words = small_table(spark, _leading_words(model, vocabulary), _TOPIC_WORD_SCHEMA)
-    return aggregate(mixes, [key], **means), topic_words
-
-
-def _word_counter(corpus: DataFrame, stop_words: DataFrame, size: int) -> CountVectorizerModel:
-    """Fitted on one document of just the chosen words, the counter is the same on every run."""
-    common = drop_stop_words(word_and_file_counts(corpus), stop_words).where("n_files > 1")
-    chosen = common.orderBy(F.desc("n_files"), "word").limit(size)
-    document = chosen.selectExpr("sort_array(collect_list(word)) AS tokens")
-    return CountVectorizer(vocabSize=size, inputCol="tokens", outputCol="features").fit(document)
-
-
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[tuple[int, int, str, float]]:
-    return [
-        (topic, rank, vocabulary[index], weight)
-        for topic, indices, weights in model.describeTopics().collect()
-        for rank, (index, weight) in enumerate(zip(indices, weights, strict=True), 1)
-    ]
+        return small_table(spark, [], _LEXICON_SCHEMA)
+    words = [row.word for row in vocabulary]
+    usual = np.array([row.use for row in vocabulary], float)
+    usual /= usual.sum()
+
+    slots = small_table(spark, enumerate(words), "slot int, word string")
+    # A speaker's list is no longer than the vocabulary, however much they say.
+    speakers = aggregate(join_words(counts, slots), [key], used="collect_list(struct(slot, n))")
+    empty = np.zeros((len(words), len(words)), np.float32)
+    scatter = reduce_batches(speakers.select("used"), partial(_scatter, usual), np.add, empty)
+
+    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
+    spread, axes = np.linalg.eigh(scatter)
+    leading = np.flatnonzero(spread > 1e-6 * spread.max())[::-1][: topics - 1]
+    topic, strength = _group_by_direction(axes[:, leading], topics)
+    return small_table(spark, zip(words, topic.tolist(), strength.tolist(), usual), _LEXICON_SCHEMA)
+
+
+def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str = ID) -> DataFrame:
+    """Each speaker's shares ``topic_0``, ``topic_1`` and so on, which sum to 1.
+
+    The shares of someone who says few of the lexicon's words stay close to the usual mix.
+    """
+    usual = dict(aggregate(lexicon, ["topic"], share="sum(usual_share)").collect())
+    listed = f"sum(if(topic IS NULL, 0, n)) + {_PRIOR_TOKENS}"
+    shares = {}
+    for topic in range(topics):
+        prior = literal(_PRIOR_TOKENS * usual.get(topic, 0.0))
+        shares[f"topic_{topic}"] = f"(sum(if(topic = {topic}, n, 0)) + {prior}) / ({listed})"
+    return aggregate(join_words(counts, lexicon, "left"), [key], **shares)
+
+
+def _scatter(usual: np.ndarray, speakers: pa.RecordBatch) -> np.ndarray:
+    """The cross-products of how far speakers' word shares stray from the usual ones."""
+    used = speakers["used"]
+    slots, tokens = (column.to_numpy() for column in used.flatten().flatten())
+    said = np.zeros((len(used), len(usual)), np.float32)
+    said[np.repeat(np.arange(len(used)), used.value_lengths()), slots] = tokens
+    totals, usual = said.sum(axis=1, keepdims=True), usual.astype(np.float32)
+    strays = (said - totals * usual) / (totals + _PRIOR_TOKENS) / np.sqrt(usual)
+    return strays.T @ strays
+
+
+def _group_by_direction(points: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means: each point's group, and its length along that group's direction.
+
+    Each start is the point that the earlier ones explain least, so no chance is involved.
+    """
+    lengths = np.square(points).sum(axis=1)
+    along = np.zeros((len(points), groups))
+    for group in range(groups):
+        start = points[np.argmax(lengths - np.square(along.max(axis=1)))]
+        along[:, group] = points @ _unit(start)
+    for _ in range(_CLUSTERING_STEPS):
+        pull = along * np.eye(groups)[along.argmax(axis=1)]
+        along = points @ _unit(points.T @ pull)
+    return along.argmax(axis=1), along.max(axis=1)
+
+
+def _unit(columns: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(columns, axis=0)
+    return columns / np.where(lengths > 0, lengths, 1)

@@ -9,7 +9,7 @@ from traitlens.models.linear import LinearModel, fit
 from traitlens.models.moments import RowSet, collect_moments
 from traitlens.models.selection import Selection, complete_rows, select_features
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 from traitlens.sources.outputs import current_path, replace_table
 
 # Each trait's model. A trait without rows to fit has no entry.

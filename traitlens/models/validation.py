@@ -12,7 +12,7 @@ from traitlens.models.linear import fit, rmse
 from traitlens.models.moments import RowSet, collect_moments
 from traitlens.models.selection import complete_rows_by, kept_features, select_features
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 
 _FOLD_SCHEMA = """
     trait string, fold int, n_features int, n_test bigint, rmse double, baseline_rmse double

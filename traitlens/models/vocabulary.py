@@ -5,25 +5,16 @@ read several times, so callers should materialise it. Vocabularies stay distribu
 both heavy speakers and heavy words are split by the joins.
 """
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from traitlens.functions.sql import literal, named, quote, stack
-from traitlens.models.linear import fit
+from traitlens.functions.sql import literal, quote, stack
 from traitlens.models.moments import RowSet, collect_moments
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
-from traitlens.models.training import TraitModels, load_models, save_models
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import join_words
-from traitlens.schema import ID, NEUTRAL_SCORE
-from traitlens.sources.outputs import read_table, replace_table
-from traitlens.sources.storage import materialize
-
-# A word's and a speaker's leanings are shrunk as if they had this much neutral use besides.
-_WORD_PRIOR = 100
-_SPEAKER_PRIOR = 50
+from traitlens.runtime.storage import materialize
+from traitlens.schema import ID
 
 # A speaker's tone is shrunk as if they had said this many neutral listed words besides.
 _TONE_PRIOR = 5
@@ -67,68 +58,6 @@ def word_correlations(
     )
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """Predicts traits from word counts alone, after Laver, Benoit and Garry (2003).
-
-    A word leans towards the mean score of those who use it, a speaker leans towards the mean
-    leaning of their words, and a straight line per trait maps that leaning to a score. Use counts
-    by its square root, so that a favourite word or a talkative speaker doesn't drown the rest.
-
-    Attributes:
-        word_leanings: One row per word, with a column ``leaning_<score>`` per trait.
-        lines: Each trait's line from a speaker's leaning to their score.
-    """
-
-    word_leanings: DataFrame
-    lines: TraitModels
-
-    def predict(self, counts: DataFrame, spec: ModelSpec = TRAIT_SPEC) -> DataFrame:
-        """A finite ``predicted_<score>`` per speaker and trait. Unknown words are neutral."""
-        return _predict(_speaker_leanings(counts, self.word_leanings, spec), self.lines, spec)
-
-    def save(self, path: str) -> None:
-        """Store the model in place of an earlier one."""
-        replace_table(self.word_leanings, f"{path}/word_leanings")
-        save_models(self.word_leanings.sparkSession, self.lines, f"{path}/lines")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "WordModel":
-        """Load the model that was stored last."""
-        return cls(read_table(spark, f"{path}/word_leanings"), load_models(spark, f"{path}/lines"))
-
-
-def fit_word_model(
-    counts: DataFrame, scores: DataFrame, spec: ModelSpec = TRAIT_SPEC
-) -> tuple[WordModel, DataFrame]:
-    """Learn from every score in ``scores``, which has one row per key.
-
-    Returns the model, and its predictions for all speakers in ``counts``.
-    """
-    targets = list(spec.targets.values())
-    rated = lookup_join(counts, scores, [spec.key], "inner", spread_by=["word"])
-    sums = {}
-    for target in targets:
-        sums[f"use_{target}"] = f"sum(sqrt(n)) FILTER (WHERE {quote(target)} IS NOT NULL)"
-        sums[f"score_{target}"] = f"sum(sqrt(n) * {quote(target)})"
-    usage = materialize(aggregate(rated, ["word"], **sums))
-    means = usage.selectExpr(*(f"sum(score_{t}) / sum(use_{t})" for t in targets)).first()
-    leaning = {
-        f"leaning_{t}": f"(score_{t} - {literal(mean)} * use_{t}) / (use_{t} + {_WORD_PRIOR})"
-        for t, mean in zip(targets, means, strict=True)
-    }
-    word_leanings = usage.selectExpr("word", *named(leaning))
-
-    leanings = materialize(_speaker_leanings(counts, word_leanings, spec))
-    row_sets = {trait: RowSet([f"leaning_{t}", t]) for trait, t in spec.targets.items()}
-    lines = {
-        trait: fit(rows, spec.targets[trait], rows.columns[:1])
-        for trait, rows in collect_moments(leanings.join(scores, spec.key), row_sets).items()
-        if rows.n
-    }
-    return WordModel(word_leanings, lines), _predict(leanings, lines, spec)
-
-
 def propose_polarities(
     counts: DataFrame, polarity: DataFrame, key: str = ID, confident_from: float = 3.0
 ) -> DataFrame:
@@ -165,21 +94,3 @@ def propose_polarities(
         f"abs(z_score) >= {literal(confident_from)} AS confident",
         "* EXCEPT (word)",
     )
-
-
-def _speaker_leanings(counts: DataFrame, word_leanings: DataFrame, spec: ModelSpec) -> DataFrame:
-    used = lookup_join(counts, word_leanings, ["word"], "left", spread_by=[spec.key])
-    leanings = {
-        name: f"coalesce(sum(sqrt(n) * {name}), 0D) / (sum(sqrt(n)) + {_SPEAKER_PRIOR})"
-        for name in (f"leaning_{target}" for target in spec.targets.values())
-    }
-    return aggregate(used, [spec.key], **leanings)
-
-
-def _predict(leanings: DataFrame, lines: TraitModels, spec: ModelSpec) -> DataFrame:
-    neutral = literal(NEUTRAL_SCORE)
-    predictions = {
-        f"predicted_{target}": lines[trait].prediction_sql() if trait in lines else neutral
-        for trait, target in spec.targets.items()
-    }
-    return leanings.selectExpr(quote(spec.key), *named(predictions))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import named, quote
 from traitlens.functions.values import encode_binary, finite
 from traitlens.operators.joins import attach
+from traitlens.operators.lexicons import WordLists
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.sentiment import (
     POLARITY_COLUMNS,
@@ -18,7 +19,6 @@ from traitlens.operators.sentiment import (
 from traitlens.operators.style import style_columns, style_counters
 from traitlens.operators.words import join_words, tokenize
 from traitlens.schema import BASE_GENDER, ID
-from traitlens.sources.tables import WordLists
 
 
 def one_row_per_id(table: DataFrame, key: str = ID) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote, quote_all
 from traitlens.operators.reshape import aggregate
-from traitlens.operators.sizing import fits_broadcast, task_count
+from traitlens.runtime.sizing import fits_broadcast, task_count
 
 # At most this many keys are split. Any other key holds less than a thousandth of the table.
 MAX_HEAVY_KEYS = 1_000
@@ -60,6 +60,8 @@ def salted_join(
     part. The hash depends on nothing but the row, so a retried task divides its rows alike.
     """
     keys = list(keys)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     most_parts = 4 * task_count(rows.sparkSession)
     parts = f"least(_weight DIV {MIN_PART_ROWS}, {most_parts}) AS _parts"
     heavy = F.broadcast(_heaviest_keys(rows, keys, "count(*)").selectExpr(*keys, parts))

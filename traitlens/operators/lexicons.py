@@ -1,6 +1,7 @@
 """Combine word lists and measure them against a corpus."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from traitlens.operators.joins import full_join
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import join_words, word_counts
-from traitlens.sources.storage import materialize
+from traitlens.runtime.storage import materialize
 
 # The tag of a word on the side of a lexicon that doesn't list it.
 NO_TAG = "0"
@@ -22,6 +23,14 @@ TAG_COLUMNS = {
 }
 
 
+class WordLists(NamedTuple):
+    """The lists behind the text features: stop words, and word to emotion and to polarity."""
+
+    stop_words: DataFrame
+    emotion: DataFrame
+    polarity: DataFrame
+
+
 def list_entries(**lists: DataFrame) -> DataFrame:
     """All rows of some word lists, named by their kinds, as ``source``, ``word`` and ``tag``."""
     parts = (

@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote, quote_all
 from traitlens.operators.reshape import aggregate, sum_by
-from traitlens.operators.sizing import task_count
-from traitlens.sources.storage import materialize
+from traitlens.runtime.sizing import task_count
+from traitlens.runtime.storage import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -25,8 +26,7 @@ def with_position(
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _serial"))
     range_number = f"int(shiftright(_serial, {_ROW_BITS}))"
-    ranges = numbered.selectExpr(f"{range_number} AS _range")
-    sizes = dict(ranges.groupBy("_range").count().collect())
+    sizes = dict(numbered.groupBy(F.expr(range_number)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{first}L' for first in starts)})[{range_number}]"
     position = f"{start} + (_serial & {2**_ROW_BITS - 1})"

@@ -10,8 +10,8 @@ from traitlens.functions.values import correlation
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import with_running_totals
 from traitlens.operators.reshape import aggregate, pivot_longer
-from traitlens.sources.literals import small_table
-from traitlens.sources.storage import materialize
+from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize
 
 _NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from traitlens.functions.sql import literal, named, quote
-from traitlens.operators.lexicons import NO_TAG, list_entries
+from traitlens.operators.lexicons import NO_TAG, WordLists, list_entries
 from traitlens.operators.ordering import top_per_group
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import drop_stop_words, join_words, tokenize
 from traitlens.schema import EMOTIONS, ID
-from traitlens.sources.tables import WordLists
 
 # The polarity features, from the counts n_negative and n_positive. Null if both are 0.
 POLARITY_COLUMNS = {

@@ -10,7 +10,7 @@ from traitlens.functions.distributions import t_critical
 from traitlens.functions.sql import literal, quote, quote_all, stack
 from traitlens.operators.ordering import top_per_group
 from traitlens.operators.reshape import aggregate
-from traitlens.sources.storage import materialize
+from traitlens.runtime.storage import materialize
 
 # Lifts a value that lies on a cell's edge, but for float noise, into the cell that starts there.
 _EDGE_TOLERANCE = 1e-9

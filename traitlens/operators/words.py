@@ -11,9 +11,9 @@ from traitlens.functions.text import words
 from traitlens.operators.joins import lookup_join, salted_join, with_group_total
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
-from traitlens.operators.sizing import use_all_cores, word_list_fits_broadcast
+from traitlens.runtime.sizing import use_all_cores, word_list_fits_broadcast
+from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
-from traitlens.sources.storage import materialize
 
 # A word is frequent from this many occurrences in the corpus.
 FREQUENT_FROM = 370
@@ -73,11 +73,14 @@ def word_and_file_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     (document, word) pairs.
     """
     documents = use_all_cores(corpus, text).selectExpr(f"{words(quote(text))} AS tokens")
-    emitted = documents.selectExpr("size(tokens) AS n_tokens", "tokens").selectExpr(
-        "n_tokens", "posexplode(concat(tokens, array_distinct(tokens))) AS (place, word)"
-    )
+    # An inner explode would make Spark split each text once more, to filter out the empty ones.
+    both = "posexplode_outer(concat(tokens, array_distinct(tokens))) AS (place, word)"
+    emitted = documents.selectExpr("size(tokens) AS n_tokens", "*").selectExpr("n_tokens", both)
     return aggregate(
-        emitted, ["word"], n="count_if(place < n_tokens)", n_files="count_if(place >= n_tokens)"
+        emitted.where("word IS NOT NULL"),
+        ["word"],
+        n="count_if(place < n_tokens)",
+        n_files="count_if(place >= n_tokens)",
     )
 
 

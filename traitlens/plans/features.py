@@ -10,9 +10,9 @@ from traitlens.operators import profiling
 from traitlens.operators.features import assemble_features, audit_ids, entity_table
 from traitlens.operators.joins import natural_join
 from traitlens.operators.reshape import column_range
+from traitlens.runtime.storage import output_folder
 from traitlens.schema import FEATURES, ID, SCORES
 from traitlens.sources.outputs import read_table, replace_table
-from traitlens.sources.storage import output_folder
 from traitlens.sources.tables import Tables
 
 _STORED_FEATURES = "feature_table"

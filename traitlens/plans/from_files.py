@@ -13,11 +13,11 @@ from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels, fit_together, save_models, train
 from traitlens.operators.features import assemble_features, entity_table
 from traitlens.operators.reshape import pivot_longer
+from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize
 from traitlens.schema import GENDER_FILE, MEASUREMENTS, SCORE_FILE, measurement_file
 from traitlens.sources.delimited import read_delimited, read_word_lists
-from traitlens.sources.literals import small_table
 from traitlens.sources.outputs import replace_table
-from traitlens.sources.storage import materialize
 from traitlens.sources.submission import FILE_NAME, read_submission, write_submission
 from traitlens.sources.text_folder import read_corpus
 

@@ -17,26 +17,21 @@ from traitlens.operators.features import in_population
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.plans.ingest import DELIVERY_ORDER, score_lines
+from traitlens.runtime.storage import output_folder
 from traitlens.schema import ID, SCORE_FILE, SCORES, TABLE_SCHEMAS
 from traitlens.sources.batch_tables import BatchLog, MergedTable
 from traitlens.sources.deliveries import QUARANTINE_SCHEMA, bad_lines, typed_records
-from traitlens.sources.storage import output_folder
 from traitlens.sources.tables import Tables
 
 _NO_ORIGIN = {"modified_at": "timestamp(NULL)", "file_path": "string(NULL)", "line_no": "int(NULL)"}
 
 
 class Period(NamedTuple):
-    """The files that were written in one period, which is known by its first day."""
+    """A period's first day, its files, and a batch name that changes when those files do."""
 
     start: str
-    n_files: int
     files: DataFrame
-
-    @property
-    def batch(self) -> str:
-        """A name that changes when a late file joins the period."""
-        return f"{self.start}_{self.n_files}-files"
+    batch: str
 
 
 def periods(files: DataFrame, unit: str) -> Iterator[Period]:
@@ -45,11 +40,16 @@ def periods(files: DataFrame, unit: str) -> Iterator[Period]:
     Each part is a plain time range, so Parquet statistics let the scan skip the other parts.
     """
     first_day = f"string(trunc({utc_day('modified_at')}, {literal(unit)}))"
-    moments = files.selectExpr(f"{first_day} AS start", "unix_micros(modified_at) AS moment")
-    spans = aggregate(moments, ["start"], n="count(*)", first="min(moment)", last="max(moment)")
-    for start, n_files, first, last in sorted(spans.collect()):
+    spans = aggregate(
+        files.selectExpr("*", f"{first_day} AS start"),
+        ["start"],
+        first="unix_micros(min(modified_at))",
+        last="unix_micros(max(modified_at))",
+        fingerprint="hex(bit_xor(xxhash64(file_path, modified_at)))",
+    )
+    for start, first, last, fingerprint in sorted(spans.collect()):
         within = f"modified_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        yield Period(start, n_files, files.where(within))
+        yield Period(start, files.where(within), f"{start}_{fingerprint}")
 
 
 def current_scores(spark: SparkSession, folder: str) -> MergedTable:
@@ -111,21 +111,22 @@ def emotion_counts(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def refresh_emotion_profiles(
-    spark: SparkSession, data_dir: str, output: str | None = None, unit: str = "month"
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add each month's transcripts to ``emotion_counts``, without reading other months again.
+    """Add each month's transcripts to ``emotion_counts``, without counting earlier texts again.
 
-    A month that has gained late files is counted anew, and what it added before is taken back.
+    A batch first lists its files in ``emotion_counts_files``. If late files join a month, the
+    lists of its finished batches tell which ones are new.
     """
-    tables = Tables(spark, data_dir)
-    stored = emotion_counts(spark, output_folder(spark, output))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    stored = emotion_counts(spark, folder)
+    file_lists = BatchLog(spark, f"{folder}/emotion_counts_files", "file_path string")
     weights = sentiment.word_weights(tables.word_lists())
-    negated = named({name: f"-{name}" for name in sentiment.hit_counters()})
-    merged = stored.applied_batches()
-    for period in periods(tables["transcripts"], unit):
-        counts = sentiment.hit_counts(period.files, weights)
-        if any(batch.startswith(period.start) for batch in merged):
-            counts = counts.unionByName(stored.read_batches(period.start).selectExpr(ID, *negated))
-        stored.apply(counts, period.batch)
+    finished = stored.applied_batches()
+    for start, files, batch in periods(tables["transcripts"], "month"):
+        file_lists.apply(files.select("file_path"), batch)
+        if earlier := {name for name in finished if name.startswith(start)}:
+            files = files.join(file_lists.read_batches(earlier), "file_path", "left_anti")
+        stored.apply(sentiment.hit_counts(files, weights), batch)
     profiles = stored.read().selectExpr(ID, "n_hits", *named(sentiment.emotion_columns()))
     return in_population(profiles, tables["vloggers"])

@@ -8,6 +8,7 @@ from traitlens.functions.values import encode_binary
 from traitlens.operators.lexicons import distinct_entries, list_entries
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import pivot_wider
+from traitlens.runtime.storage import output_folder
 from traitlens.schema import (
     BASE_GENDER,
     GENDER_FILE,
@@ -19,7 +20,6 @@ from traitlens.schema import (
 from traitlens.sources import deliveries
 from traitlens.sources.delimited import read_word_list
 from traitlens.sources.outputs import replace_table
-from traitlens.sources.storage import output_folder
 from traitlens.sources.tables import Tables
 from traitlens.sources.text_folder import read_corpus
 

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from traitlens.models import nonlinear, vocabulary
 from traitlens.models.clusters import cluster_rows
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
-from traitlens.models.topics import learn_topics
+from traitlens.models.topics import learn_topics, topic_shares
 from traitlens.models.validation import holdout_report
+from traitlens.models.word_scores import fit_word_model, predict_from_words
 from traitlens.operators.features import one_row_per_id
-from traitlens.operators.words import word_counts
-from traitlens.plans.corpus import content_tokens, known_tokens, known_transcripts
+from traitlens.operators.words import tokenize, word_counts
+from traitlens.plans.corpus import content_tokens, known_tokens
 from traitlens.plans.features import modelling_table
 from traitlens.plans.sentiment import emotion_profile
-from traitlens.schema import EMOTIONS, ID
-from traitlens.sources.outputs import replace_table
-from traitlens.sources.storage import materialize, output_folder
+from traitlens.runtime.storage import materialize, output_folder
+from traitlens.schema import EMOTIONS, ID, SCORES
+from traitlens.sources.outputs import read_table, replace_table
 from traitlens.sources.tables import Tables
 
 
@@ -28,6 +29,13 @@ def nonlinear_trait_model(
     return holdout_report(nonlinear.predict_curved(table, models, spec), spec)
 
 
+def score_with_curved_models(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Predict every vlogger with the ``curved_models`` of an earlier run."""
+    models = nonlinear.load_curved_models(spark, models_dir)
+    scored = nonlinear.predict_curved(modelling_table(spark, data_dir), models)
+    return scored.select(ID, *(f"predicted_{score}" for score in SCORES))
+
+
 def word_based_trait_model(
     spark: SparkSession, data_dir: str, output: str | None = None, spec: ModelSpec = TRAIT_SPEC
 ) -> DataFrame:
@@ -35,13 +43,17 @@ def word_based_trait_model(
     tables = Tables(spark, data_dir)
     counts = materialize(word_counts(known_tokens(tables), [ID]))
     scores = one_row_per_id(tables["trait_scores"])
-    model, predictions = vocabulary.fit_word_model(
-        counts, scores.where(f"NOT {spec.held_out}"), spec
-    )
-    model.save(f"{output_folder(spark, output)}/word_model")
+    model, predictions = fit_word_model(counts, scores.where(f"NOT {spec.held_out}"), spec)
+    replace_table(model, f"{output_folder(spark, output)}/word_model")
     return holdout_report(predictions.join(scores, ID, "left"), spec)
 
 
+def score_with_word_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Predict the traits behind any transcripts with the ``word_model`` of an earlier run."""
+    counts = materialize(word_counts(tokenize(Tables(spark, data_dir)["transcripts"]), [ID]))
+    return predict_from_words(counts, read_table(spark, model_dir))
+
+
 def cluster_vloggers(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -52,15 +64,12 @@ def cluster_vloggers(
 
 
 def transcript_topic_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 8, seed: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 24
 ) -> DataFrame:
-    """Store each vlogger's topic shares as ``topic_features``, and the ``topic_words``."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    shares, topic_words = learn_topics(
-        known_transcripts(tables), tables["stop_words"], topics, seed=seed
-    )
-    replace_table(topic_words, f"{folder}/topic_words")
-    return replace_table(shares, f"{folder}/topic_features")
+    """Learn and store a ``topic_lexicon``, and give each vlogger's topic shares as features."""
+    counts = materialize(word_counts(content_tokens(Tables(spark, data_dir)), [ID]))
+    path = f"{output_folder(spark, output)}/topic_lexicon"
+    return topic_shares(counts, replace_table(learn_topics(counts, topics), path), topics)
 
 
 def expand_polarity_lexicon(

@@ -11,9 +11,9 @@ from traitlens.operators.reshape import pivot_longer
 from traitlens.plans.features import modelling_table
 from traitlens.plans.ingest import DELIVERY_ORDER, score_lines
 from traitlens.plans.regression import table_and_models
+from traitlens.runtime.storage import output_folder
 from traitlens.schema import ID, SCORE_FILE, TRAITS
 from traitlens.sources.deliveries import typed_records
-from traitlens.sources.storage import output_folder
 from traitlens.sources.submission import FILE_NAME, read_submission, submission_id, write_submission
 from traitlens.sources.tables import Tables
 

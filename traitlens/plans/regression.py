@@ -13,9 +13,9 @@ from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels, fit_each, fit_together, save_models, train
 from traitlens.operators.features import entity_table
 from traitlens.plans.features import modelling_table
+from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize, output_folder
 from traitlens.schema import FEATURE_GROUPS, FEATURES, MEASUREMENTS, TRAITS
-from traitlens.sources.literals import small_table
-from traitlens.sources.storage import materialize, output_folder
 from traitlens.sources.tables import Tables
 
 # The last two follow from npos_to_npsng, and so get no estimate.

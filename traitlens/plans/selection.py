@@ -13,10 +13,10 @@ from traitlens.operators.profiling import value_and_rank_correlations
 from traitlens.operators.words import word_counts
 from traitlens.plans.corpus import known_tokens
 from traitlens.plans.features import modelling_table
+from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize, output_folder
 from traitlens.schema import ID, MEASUREMENTS, TRAITS
-from traitlens.sources.literals import small_table
 from traitlens.sources.outputs import replace_table
-from traitlens.sources.storage import materialize, output_folder
 from traitlens.sources.tables import Tables
 
 

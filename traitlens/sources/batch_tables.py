@@ -4,12 +4,12 @@ Each batch becomes one labelled version of an output (see ``outputs``). The data
 that it was applied thus appear in the same step, which makes stops and repeats harmless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traitlens.sources.literals import small_table
+from traitlens.runtime.literals import small_table
 from traitlens.sources.outputs import Version, complete_versions, write_version
 
 _BATCH = "batch-"
@@ -40,10 +40,10 @@ class BatchLog:
         """The rows of all complete batches."""
         return self._scan(complete_versions(self.spark, self.path))
 
-    def read_batches(self, prefix: str) -> DataFrame:
-        """The rows that came with the batches whose names start with a prefix."""
+    def read_batches(self, batches: Collection[str]) -> DataFrame:
+        """The rows that came with some of the batches."""
         versions = complete_versions(self.spark, self.path)
-        return self._scan([v for v in versions if v.label.startswith(_BATCH + prefix)])
+        return self._scan([v for v in versions if v.label.removeprefix(_BATCH) in batches])
 
     def _write(self, rows: DataFrame, label: str) -> None:
         write_version(self.spark, rows.write.format("parquet"), self.path, label)

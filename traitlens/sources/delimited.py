@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.functions.sql import named, quote
+from traitlens.operators.lexicons import WordLists
 from traitlens.schema import TABLE_SCHEMAS, FileColumn
-from traitlens.sources.tables import WordLists
 
 
 def read_delimited(

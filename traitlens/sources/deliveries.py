@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import literal, named, one_of, quote
 from traitlens.functions.values import replace_where
 from traitlens.operators.reshape import aggregate
-from traitlens.operators.sizing import use_all_cores
+from traitlens.runtime.sizing import use_all_cores
 from traitlens.schema import ID, ID_COLUMN, FileColumn
 
 QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, line string"

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from traitlens.sources.storage import matching_paths
+from traitlens.runtime.storage import matching_paths
 
 _MARKER = "/_SUCCESS"
 _VERSION_NAME = re.compile(r"/v(\d{6,})(?:-([\w.-]+))?$")

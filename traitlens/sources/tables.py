@@ -1,25 +1,17 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitlens.operators.lexicons import WordLists
+from traitlens.runtime.storage import matching_paths
 from traitlens.schema import TABLE_SCHEMAS
-from traitlens.sources.storage import matching_paths
 
 # A stream that has fallen behind catches up in micro-batches of about this size.
 MICRO_BATCH_BYTES = 256 * 2**30
 
 
-class WordLists(NamedTuple):
-    """The lists behind the text features: stop words, and word to emotion and to polarity."""
-
-    stop_words: DataFrame
-    emotion: DataFrame
-    polarity: DataFrame
-
-
 @dataclass(frozen=True)
 class Tables:
     """Reads the tables of a data folder with their declared schemas: ``tables["vloggers"]``."""

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.functions.sql import literal
 from traitlens.functions.text import id_from_path, lines
-from traitlens.operators.sizing import task_count
+from traitlens.runtime.sizing import task_count
+from traitlens.runtime.storage import full_uri
 from traitlens.schema import ID
-from traitlens.sources.storage import full_uri
 
 # The folders of this many levels are dealt out anew; below, a task walks its folder's subtree.
 _SPREAD_LEVELS = 2

@@ -9,8 +9,8 @@ from traitlens.models.training import load_models
 from traitlens.operators.words import FREQUENT_FROM
 from traitlens.plans.features import vlogger_table
 from traitlens.plans.regression import fit_trait_models
+from traitlens.runtime.storage import output_folder
 from traitlens.sources.outputs import complete_versions
-from traitlens.sources.storage import output_folder
 from traitlens.sources.tables import Tables
 from traitlens.streaming import trackers
 

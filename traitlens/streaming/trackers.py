@@ -20,14 +20,15 @@ from traitlens.models.spec import TRAIT_SPEC
 from traitlens.models.training import TraitModels
 from traitlens.operators import words
 from traitlens.operators.features import encode_gender, in_population, text_features
+from traitlens.operators.lexicons import WordLists
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.operators.sentiment import count_hits
 from traitlens.operators.style import style_profile
+from traitlens.runtime.storage import materialize
 from traitlens.schema import ID, SCORES
 from traitlens.sources import deliveries
 from traitlens.sources.batch_tables import BatchLog, MergedTable
-from traitlens.sources.tables import WordLists
 
 
 def word_count_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -127,7 +128,7 @@ def track_predictions(
     the text features are stream state, so earlier files are never read again.
     """
     table = prediction_table(transcripts.sparkSession, folder)
-    unrated = encode_gender(entities).where(TRAIT_SPEC.unrated)
+    unrated = materialize(encode_gender(entities).where(TRAIT_SPEC.unrated))
 
     def rescore(changed: DataFrame) -> DataFrame:
         return predict(changed.join(unrated, ID), models, keep=["n_files"])
