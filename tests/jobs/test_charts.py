@@ -43,7 +43,8 @@ def test_samples_resemble_their_series(large_sample):
     assert samples.size().equals(series.size().clip(upper=500))
     assert samples.n_group.max().equals(series.size())
     for axis in "xy":
-        assert ((samples[axis].mean() - series[axis].mean()).abs() <= series[axis].std() / 4).all()
+        gaps = (samples[axis].mean() - series[axis].mean()).abs()
+        assert (gaps <= series[axis].std(ddof=0) / 4).all()
 
 
 def test_a_seed_always_draws_the_same_sample(awkward, request):

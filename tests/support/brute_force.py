@@ -134,10 +134,10 @@ class CommonsMath:
 
     def f_tail(self, f: float, df_model: int, df_error: int) -> float:
         x = df_error / (df_error + df_model * float(f))
-        return self.library.special.Beta.regularizedBeta(x, df_error / 2, df_model / 2)
+        return _floored(self.library.special.Beta.regularizedBeta(x, df_error / 2, df_model / 2))
 
     def t_two_sided(self, t: float, df: int) -> float:
-        return 2 * self._t(df).cumulativeProbability(-abs(float(t)))
+        return _floored(2 * self._t(df).cumulativeProbability(-abs(float(t))))
 
     def t_quantile(self, probability: float, df: int) -> float:
         return self._t(df).inverseCumulativeProbability(probability)
@@ -146,6 +146,10 @@ class CommonsMath:
         return self.library.distribution.TDistribution(float(df), 1e-13)
 
 
+def _floored(probability: float) -> float:
+    return probability if probability >= 1e-300 else 0.0
+
+
 def _design(rows: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([np.ones(len(rows)), rows[list(features)].to_numpy(float)])
 

@@ -13,8 +13,9 @@ from traitlens.runtime.sizing import fits_broadcast, task_count
 # At most this many keys are split. Any other key holds less than a thousandth of the table.
 MAX_HEAVY_KEYS = 1_000
 
-# A key is split into parts of no fewer rows than this.
+# A key's parts have no fewer rows than this. Many parts per task even out the luck of hashing.
 MIN_PART_ROWS = 100
+MAX_PARTS_PER_TASK = 16
 
 
 def attach(base: DataFrame, key: str, *others: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def salted_join(
     keys = list(keys)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    most_parts = 4 * task_count(rows.sparkSession)
+    most_parts = MAX_PARTS_PER_TASK * task_count(rows.sparkSession)
     parts = f"least(_weight DIV {MIN_PART_ROWS}, {most_parts}) AS _parts"
     heavy = F.broadcast(_heaviest_keys(rows, keys, "count(*)").selectExpr(*keys, parts))
 

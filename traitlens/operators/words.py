@@ -11,7 +11,7 @@ from traitlens.functions.text import words
 from traitlens.operators.joins import lookup_join, salted_join, with_group_total
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
-from traitlens.runtime.sizing import use_all_cores, word_list_fits_broadcast
+from traitlens.runtime.sizing import fits_broadcast, use_all_cores, word_list_fits_broadcast
 from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
 
@@ -24,8 +24,17 @@ _SKETCH_GROUPS = 512
 def texts_of(
     corpus: DataFrame, speakers: DataFrame, key: str = ID, document: str = "file_path"
 ) -> DataFrame:
-    """The documents whose speaker is listed, each once however often the speaker is."""
-    return lookup_join(corpus, speakers.select(key), [key], "left_semi", spread_by=[document])
+    """The documents whose speaker is listed, where nearly all of them are.
+
+    A list too large to broadcast is turned around: comparing ids alone finds the few unlisted
+    speakers. Texts are shuffled only if even those are too many.
+    """
+    listed = speakers.select(key)
+    if fits_broadcast(listed):
+        return corpus.join(F.broadcast(listed), key, "left_semi")
+    named = corpus.dropna(subset=key)
+    strangers = named.select(key).distinct().join(listed.distinct(), key, "left_anti")
+    return lookup_join(named, materialize(strangers), [key], "left_anti", spread_by=[document])
 
 
 def tokenize(corpus: DataFrame, text: str = "text", keep_empty: bool = False) -> DataFrame:

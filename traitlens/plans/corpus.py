@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from traitlens.functions.values import finite
 from traitlens.operators import style, words
 from traitlens.operators.features import in_population
+from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import first_rows, top_per_group, with_position
 from traitlens.schema import ID, LABEL, STYLE_FEATURES
 from traitlens.sources.tables import Tables
 
 
-def known_transcripts(tables: Tables) -> DataFrame:
-    """The transcripts of the vloggers in the population."""
-    return words.texts_of(tables["transcripts"], tables["vloggers"])
-
-
 def known_tokens(tables: Tables) -> DataFrame:
-    """The tokens of the known vloggers' transcripts."""
-    return words.tokenize(known_transcripts(tables))
+    """The tokens of the vloggers in the population."""
+    return words.tokenize(words.texts_of(tables["transcripts"], tables["vloggers"]))
 
 
 def content_tokens(tables: Tables, spare: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +35,8 @@ def unlabelled_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rated = tables["trait_scores"].where(f"{finite(LABEL)} IS NOT NULL").select(ID).distinct()
     unrated = tables["vloggers"].select(ID).distinct().join(rated, ID, "left_anti")
-    return words.texts_of(tables["transcripts"], unrated).select("file_path", ID, "text")
+    theirs = lookup_join(tables["transcripts"], unrated, [ID], "left_semi", spread_by=["file_path"])
+    return theirs.select("file_path", ID, "text")
 
 
 def tokenize_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
