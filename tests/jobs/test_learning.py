@@ -129,7 +129,8 @@ def test_clusters_are_all_used_even_when_most_points_are_equal(spark, distinct_p
     assert set(members.groupby("x").cluster.nunique()) == {1}
 
 
-def test_topics_tell_two_vocabularies_apart(spark, cluster_like):
+@pytest.mark.parametrize("anchors", [11, 5])
+def test_topics_tell_two_vocabularies_apart(spark, cluster_like, anchors):
     # Made-up speech about two subjects, with a filler that everybody says.
     subjects = {"cook": "pan salt oven dough stir", "sail": "mast keel wind rope tide"}
     chance = random.Random(0)
@@ -142,7 +143,7 @@ def test_topics_tell_two_vocabularies_apart(spark, cluster_like):
     corpus = spark.createDataFrame(files + odd_files, "vlog_id string, text string")
     counts = word_counts(tokenize(corpus), ["vlog_id"])
 
-    lexicon = learn_topics(counts, topics=2, vocabulary_size=11)
+    lexicon = learn_topics(counts, topics=2, anchors=anchors)
     shares = frame(topic_shares(counts, lexicon, topics=2)).set_index("vlog_id")
 
     assert len(shares) == 21

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.support.data import assert_same_rows, settings
+from traitlens.operators.words import texts_of
 from traitlens.plans import charts, corpus, features, ingest, sentiment
+from traitlens.sources.tables import Tables
 
 
 @pytest.fixture
@@ -58,6 +61,19 @@ def test_the_population_is_not_broadcast_beyond_the_threshold(plan_of):
     assert "_salt" in join
 
 
+def test_texts_are_not_shuffled_while_the_unknown_speakers_are_few(large_sample, capsys):
+    with settings(large_sample.spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        tables = Tables(large_sample.spark, str(large_sample.folder))
+        known = texts_of(tables["transcripts"], tables["vloggers"]).select("file_path")
+        known.explain("formatted")
+
+    plan = capsys.readouterr().out
+    (join,) = nodes(plan, "BroadcastHashJoin")
+    assert "LeftAnti" in join and not nodes(plan, "Exchange")
+    expected = "SELECT file_path FROM transcripts SEMI JOIN vloggers USING (vlog_id)"
+    assert_same_rows(known, large_sample.sql(expected))
+
+
 def test_top_words_are_cut_down_before_a_vloggers_words_meet(plan_of):
     limits = nodes(plan_of(corpus.top_words_per_vlogger), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)

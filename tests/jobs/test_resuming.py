@@ -9,7 +9,7 @@ from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.data import Data, assert_same_rows, write_tables
 from traitlens.plans import incremental, incremental_sql
-from traitlens.plans.ingest_sql import CHECKED_LINES
+from traitlens.plans.ingest_sql import CHECKED_LINES, INGEST_SCORE_FILES
 from traitlens.plans.regression import fit_trait_models
 from traitlens.sources import batch_tables
 from traitlens.sources.outputs import write_version
@@ -95,6 +95,19 @@ def test_refresh_resumes_with_the_first_unfinished_month(awkward, tmp_path, monk
     assert merged_months() == ["2025-02", "2025-03", "2025-04"]
 
 
+def test_merging_scores_quarantines_each_bad_line_once(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for data in arrivals(spark, tmp_path / "data"):
+        data.run(incremental.upsert_trait_scores, output)
+
+    bad = f"""
+        SELECT file_path, line_no, line FROM ({CHECKED_LINES})
+        ANTI JOIN ({INGEST_SCORE_FILES}) USING (file_path, line_no) WHERE kind = 'scores'
+    """
+    quarantine = incremental.score_quarantine(spark, output)
+    assert_same_rows(quarantine.read().drop("reason"), data.sql(bad))
+
+
 def test_streamed_predictions_end_as_the_batch_ones(awkward, cluster_like, tmp_path, monkeypatch):
     job, output = jobs.stream_trait_predictions, str(tmp_path / "output")
     awkward.run(fit_trait_models, output)

@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.data import assert_same_rows
-from traitlens.plans import features, incremental, ingest, sentiment
+from traitlens.plans import features, ingest, sentiment
 from traitlens.plans.features_sql import FEATURE_TABLE
-from traitlens.plans.ingest_sql import CHECKED_LINES, INGEST_SCORE_FILES
+from traitlens.plans.ingest_sql import CHECKED_LINES
 from traitlens.plans.sentiment_sql import USUAL_EMOTION_HIT_MATRIX
 from traitlens.schema import FEATURES
 from traitlens.sources.outputs import read_table
@@ -47,17 +47,6 @@ def test_every_line_is_either_stored_or_quarantined(awkward, tmp_path, job, kind
     assert_same_rows(stored.distinct().unionAll(quarantined), lines)
 
 
-def test_merging_scores_quarantines_the_bad_lines(awkward, tmp_path):
-    awkward.run(incremental.upsert_trait_scores, str(tmp_path))
-
-    bad = f"""
-        SELECT file_path, line_no, line FROM ({CHECKED_LINES})
-        ANTI JOIN ({INGEST_SCORE_FILES}) USING (file_path, line_no) WHERE kind = 'scores'
-    """
-    quarantine = incremental.score_quarantine(awkward.spark, str(tmp_path))
-    assert_same_rows(quarantine.read().drop("reason"), awkward.sql(bad))
-
-
 def test_hit_matrix_has_a_column_for_each_category_of_the_lexicon(sample, awkward):
     job = sentiment.emotion_hit_matrix
     assert_same_rows(sample.run(job), sample.sql(USUAL_EMOTION_HIT_MATRIX))

@@ -1,9 +1,9 @@
 """Topics as groups of words that the same speakers favour: a lexicon learned from the corpus.
 
-Correspondence analysis places each word by how its use varies between speakers, and words that
-point the same way form a topic (compare Preoţiuc-Pietro, Lampos and Aletras 2015). Learning takes
-one pass over the speakers, and fillers that everybody says cannot take over the topics. Scoring
-is a word-list join, just as for emotions.
+Correspondence analysis places the most widespread words, the *anchors*, by how their use varies
+between speakers, and anchors that point the same way form a topic (compare Preoţiuc-Pietro, Lampos
+and Aletras 2015). Every other word then joins the topic that its speakers favour. Fillers that
+everybody says cannot take over the topics, and scoring is a word-list join, just as for emotions.
 
 Both steps start from a table of word counts with the columns key, ``word`` and ``n``.
 """
@@ -16,51 +16,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal
+from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import join_words
 from traitlens.runtime.batches import reduce_batches
 from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
 
-_LEXICON_SCHEMA = "word string, topic int, strength double, usual_share double"
+_ANCHOR_SCHEMA = "word string, topic int, use bigint"
+
+# How much a word is used, counted so that no single talkative speaker sets what is usual.
+_USE = "sum(least(n, 200))"
 
 # A speaker's shares are shrunk as if they had said this many tokens of the usual mix besides.
 _PRIOR_TOKENS = 30
 
-# Saying a word more often than this gives a speaker no further say in what is usual.
-_FULL_VOICE = 200
-
 _CLUSTERING_STEPS = 50
 
 
 def learn_topics(
-    counts: DataFrame, topics: int, key: str = ID, vocabulary_size: int = 2048
+    counts: DataFrame, topics: int, key: str = ID, anchors: int = 1024, min_speakers: int = 10
 ) -> DataFrame:
-    """Give a ``topic`` to each of the words that the most speakers use.
+    """Give a ``topic`` to the anchors and to every word that has enough speakers to tell.
 
-    ``strength`` says how typical the word is of its topic, and ``usual_share`` is its share of the
-    tokens of these words. Each task holds a square matrix of ``vocabulary_size``.
+    ``z_score`` says by how many standard errors the word's speakers favour that topic, and ``use``
+    how common the word is. Each task holds a square matrix with a row per anchor.
     """
-    spark = counts.sparkSession
-    usage = aggregate(counts, ["word"], speakers="count(*)", use=f"sum(least(n, {_FULL_VOICE}))")
-    vocabulary = usage.orderBy(F.desc("speakers"), "word").limit(vocabulary_size).collect()
-    if not vocabulary:
-        return small_table(spark, [], _LEXICON_SCHEMA)
-    words = [row.word for row in vocabulary]
-    usual = np.array([row.use for row in vocabulary], float)
-    usual /= usual.sum()
-
-    slots = small_table(spark, enumerate(words), "slot int, word string")
-    # A speaker's list is no longer than the vocabulary, however much they say.
-    speakers = aggregate(join_words(counts, slots), [key], used="collect_list(struct(slot, n))")
-    empty = np.zeros((len(words), len(words)), np.float32)
-    scatter = reduce_batches(speakers.select("used"), partial(_scatter, usual), np.add, empty)
-
-    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
-    spread, axes = np.linalg.eigh(scatter)
-    leading = np.flatnonzero(spread > 1e-6 * spread.max())[::-1][: topics - 1]
-    topic, strength = _group_by_direction(axes[:, leading], topics)
-    return small_table(spark, zip(words, topic.tolist(), strength.tolist(), usual), _LEXICON_SCHEMA)
+    anchored = _cluster_anchors(counts, topics, key, anchors)
+    mixes = materialize(topic_shares(counts, anchored, topics, key))
+    usual_mix = _usual_mix(anchored, topics)
+    leans = (f"topic_{topic} - {literal(usual)}" for topic, usual in enumerate(usual_mix))
+    z_scores = (f"ifnull(try_divide(sum({x}), sqrt(sum(pow({x}, 2)))), 0D)" for x in leans)
+    evidence = aggregate(
+        lookup_join(counts, mixes, [key], "inner", spread_by=["word"]),
+        ["word"],
+        speakers="count(*)",
+        use=_USE,
+        z_scores=f"array({', '.join(z_scores)})",
+    )
+    words = join_words(evidence, anchored.drop("use"), "left")
+    topic = "coalesce(topic, int(array_position(z_scores, array_max(z_scores))) - 1)"
+    return words.where(f"topic IS NOT NULL OR speakers >= {min_speakers}").selectExpr(
+        "word", f"{topic} AS topic", f"z_scores[{topic}] AS z_score", "use"
+    )
 
 
 def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str = ID) -> DataFrame:
@@ -68,28 +67,53 @@ def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str =
 
     The shares of someone who says few of the lexicon's words stay close to the usual mix.
     """
-    usual = dict(aggregate(lexicon, ["topic"], share="sum(usual_share)").collect())
     listed = f"sum(if(topic IS NULL, 0, n)) + {_PRIOR_TOKENS}"
     shares = {}
-    for topic in range(topics):
-        prior = literal(_PRIOR_TOKENS * usual.get(topic, 0.0))
+    for topic, usual in enumerate(_usual_mix(lexicon, topics)):
+        prior = literal(_PRIOR_TOKENS * usual)
         shares[f"topic_{topic}"] = f"(sum(if(topic = {topic}, n, 0)) + {prior}) / ({listed})"
     return aggregate(join_words(counts, lexicon, "left"), [key], **shares)
 
 
+def _usual_mix(lexicon: DataFrame, topics: int) -> list[float]:
+    use = dict(aggregate(lexicon, ["topic"], use="sum(use)").collect())
+    return [use.get(topic, 0) / max(sum(use.values()), 1) for topic in range(topics)]
+
+
+def _cluster_anchors(counts: DataFrame, topics: int, key: str, anchors: int) -> DataFrame:
+    spark = counts.sparkSession
+    usage = aggregate(counts, ["word"], use=_USE, speakers="count(*)")
+    widespread = usage.orderBy(F.desc("speakers"), "word").limit(anchors).collect()
+    if not widespread:
+        return small_table(spark, [], _ANCHOR_SCHEMA)
+    words, use, _ = zip(*widespread, strict=True)
+
+    slots = small_table(spark, enumerate(words), "slot int, word string")
+    # A speaker's list has at most one entry per anchor, however much they say.
+    speakers = aggregate(join_words(counts, slots), [key], used="collect_list(struct(slot, n))")
+    summarise = partial(_scatter, np.divide(use, sum(use), dtype=np.float32))
+    empty = np.zeros((len(words), len(words)), np.float32)
+    spread, axes = np.linalg.eigh(reduce_batches(speakers.select("used"), summarise, np.add, empty))
+
+    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
+    leading = np.flatnonzero(spread > 1e-6 * spread.max())[::-1][: topics - 1]
+    groups = _group_by_direction(axes[:, leading], topics).tolist()
+    return small_table(spark, zip(words, groups, use, strict=True), _ANCHOR_SCHEMA)
+
+
 def _scatter(usual: np.ndarray, speakers: pa.RecordBatch) -> np.ndarray:
     """The cross-products of how far speakers' word shares stray from the usual ones."""
     used = speakers["used"]
     slots, tokens = (column.to_numpy() for column in used.flatten().flatten())
     said = np.zeros((len(used), len(usual)), np.float32)
     said[np.repeat(np.arange(len(used)), used.value_lengths()), slots] = tokens
-    totals, usual = said.sum(axis=1, keepdims=True), usual.astype(np.float32)
+    totals = said.sum(axis=1, keepdims=True)
     strays = (said - totals * usual) / (totals + _PRIOR_TOKENS) / np.sqrt(usual)
     return strays.T @ strays
 
 
-def _group_by_direction(points: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: each point's group, and its length along that group's direction.
+def _group_by_direction(points: np.ndarray, groups: int) -> np.ndarray:
+    """Each point's group under spherical k-means.
 
     Each start is the point that the earlier ones explain least, so no chance is involved.
     """
@@ -101,7 +125,7 @@ def _group_by_direction(points: np.ndarray, groups: int) -> tuple[np.ndarray, np
     for _ in range(_CLUSTERING_STEPS):
         pull = along * np.eye(groups)[along.argmax(axis=1)]
         along = points @ _unit(points.T @ pull)
-    return along.argmax(axis=1), along.max(axis=1)
+    return along.argmax(axis=1)
 
 
 def _unit(columns: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ def sweep_thresholds(
 ) -> DataFrame:
     """Each trait's held-out error for every pruning cutoff and screening threshold.
 
-    Only rows with all features take part, so that all settings are judged on the same vloggers,
+    Only rows with all features take part, so that all settings are tested on the same vloggers,
     and a single pass serves the whole grid.
     """
     split = {"train": f"NOT {spec.held_out}", "test": spec.held_out}

@@ -1,14 +1,13 @@
 """Jobs that merge deliveries into stored tables, one period of ``modified_at`` at a time.
 
 Each merge is a run of its own that finds all it needs in the stored table. Given the same
-``output`` again, a job merges only the periods that are unfinished or have gained late files.
+``output`` again, a job merges only what is missing: unfinished periods and late files.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from traitlens.functions.sql import literal, named
 from traitlens.functions.values import utc_day
@@ -26,30 +25,26 @@ from traitlens.sources.tables import Tables
 _NO_ORIGIN = {"modified_at": "timestamp(NULL)", "file_path": "string(NULL)", "line_no": "int(NULL)"}
 
 
-class Period(NamedTuple):
-    """A period's first day, its files, and a batch name that changes when those files do."""
+def pending_batches(
+    files: DataFrame, table: BatchLog, unit: str
+) -> Iterator[tuple[str, DataFrame]]:
+    """The files that a table lacks, in one named batch per period, oldest first.
 
-    start: str
-    files: DataFrame
-    batch: str
-
-
-def periods(files: DataFrame, unit: str) -> Iterator[Period]:
-    """Split files by UTC ``week``, ``month``, ``quarter`` or ``year``, oldest first.
-
-    Each part is a plain time range, so Parquet statistics let the scan skip the other parts.
+    A batch's files are listed beside the table before it is handed out. If late files join a
+    period, its name changes, and the lists of its finished batches tell which files are new.
     """
-    first_day = f"string(trunc({utc_day('modified_at')}, {literal(unit)}))"
-    spans = aggregate(
-        files.selectExpr("*", f"{first_day} AS start"),
-        ["start"],
-        first="unix_micros(min(modified_at))",
-        last="unix_micros(max(modified_at))",
-        fingerprint="hex(bit_xor(xxhash64(file_path, modified_at)))",
-    )
-    for start, first, last, fingerprint in sorted(spans.collect()):
+    file_lists = BatchLog(table.spark, f"{table.path}_files", "file_path string")
+    finished = table.applied_batches()
+    for start, first, last, fingerprint in _periods(files, unit):
+        batch = f"{start}_{fingerprint}"
+        if batch in finished:
+            continue
         within = f"modified_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        yield Period(start, files.where(within), f"{start}_{fingerprint}")
+        new = files.where(within)
+        file_lists.apply(new.select("file_path"), batch)
+        if earlier := {name for name in finished if name.startswith(start)}:
+            new = new.join(file_lists.read_batches(earlier), "file_path", "left_anti")
+        yield batch, new
 
 
 def current_scores(spark: SparkSession, folder: str) -> MergedTable:
@@ -65,15 +60,6 @@ def score_quarantine(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/current_scores_quarantine", QUARANTINE_SCHEMA)
 
 
-def merge_score_files(side_files: DataFrame, folder: str, batch: str) -> None:
-    """Merge one delivery of score files into the stored ratings, and quarantine its bad lines."""
-    spark = side_files.sparkSession
-    lines = score_lines(side_files)
-    score_quarantine(spark, folder).apply(bad_lines(lines), batch)
-    ratings = typed_records(lines, SCORE_FILE, keep=["modified_at"])
-    current_scores(spark, folder).apply(ratings, batch)
-
-
 def upsert_trait_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, unit: str = "quarter"
 ) -> DataFrame:
@@ -81,8 +67,11 @@ def upsert_trait_scores(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     stored = current_scores(spark, folder)
     stored.apply(tables["trait_scores"].selectExpr("*", *named(_NO_ORIGIN)), "start")
-    for period in periods(tables["side_files"].where("kind = 'scores'"), unit):
-        merge_score_files(period.files, folder, period.batch)
+    score_files = tables["side_files"].where("kind = 'scores'")
+    for batch, files in pending_batches(score_files, stored, unit):
+        lines = score_lines(files)
+        score_quarantine(spark, folder).apply(bad_lines(lines), batch)
+        stored.apply(typed_records(lines, SCORE_FILE, keep=["modified_at"]), batch)
     origin = named({"source_file": "file_path", "source_line": "line_no"})
     return stored.read().selectExpr(ID, *SCORES, *origin)
 
@@ -99,8 +88,8 @@ def upsert_latest_transcripts(
 ) -> DataFrame:
     """Keep one readable transcript per id in ``current_transcripts``; a late file never wins."""
     stored = current_transcripts(spark, output_folder(spark, output))
-    for period in periods(Tables(spark, data_dir)["transcripts"], unit):
-        stored.apply(period.files.where("text IS NOT NULL"), period.batch)
+    for batch, files in pending_batches(Tables(spark, data_dir)["transcripts"], stored, unit):
+        stored.apply(files.where("text IS NOT NULL"), batch)
     return stored.read()
 
 
@@ -113,20 +102,27 @@ def emotion_counts(spark: SparkSession, folder: str) -> MergedTable:
 def refresh_emotion_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add each month's transcripts to ``emotion_counts``, without counting earlier texts again.
-
-    A batch first lists its files in ``emotion_counts_files``. If late files join a month, the
-    lists of its finished batches tell which ones are new.
-    """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    stored = emotion_counts(spark, folder)
-    file_lists = BatchLog(spark, f"{folder}/emotion_counts_files", "file_path string")
+    """Add each month's transcripts to ``emotion_counts``, without counting earlier texts again."""
+    tables = Tables(spark, data_dir)
+    stored = emotion_counts(spark, output_folder(spark, output))
     weights = sentiment.word_weights(tables.word_lists())
-    finished = stored.applied_batches()
-    for start, files, batch in periods(tables["transcripts"], "month"):
-        file_lists.apply(files.select("file_path"), batch)
-        if earlier := {name for name in finished if name.startswith(start)}:
-            files = files.join(file_lists.read_batches(earlier), "file_path", "left_anti")
+    for batch, files in pending_batches(tables["transcripts"], stored, "month"):
         stored.apply(sentiment.hit_counts(files, weights), batch)
     profiles = stored.read().selectExpr(ID, "n_hits", *named(sentiment.emotion_columns()))
     return in_population(profiles, tables["vloggers"])
+
+
+def _periods(files: DataFrame, unit: str) -> list[Row]:
+    """Each UTC ``week``, ``month``, ``quarter`` or ``year`` with its files' time range and hash.
+
+    A plain time range lets Parquet statistics skip the other periods' rows.
+    """
+    first_day = f"string(trunc({utc_day('modified_at')}, {literal(unit)}))"
+    periods = aggregate(
+        files.selectExpr("*", f"{first_day} AS start"),
+        ["start"],
+        first="unix_micros(min(modified_at))",
+        last="unix_micros(max(modified_at))",
+        fingerprint="hex(bit_xor(xxhash64(file_path)))",
+    )
+    return sorted(periods.collect())

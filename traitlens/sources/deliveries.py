@@ -1,6 +1,6 @@
 """Check and type delivered space-delimited files, given as rows of ``file_path`` and ``body``.
 
-Every file has its own header and any line can be broken, so lines are judged one by one and the
+Every file has its own header and any line can be broken, so lines are checked one by one and the
 bad ones are kept with a reason. Lines end at LF or CRLF. Single spaces separate fields, enclosing
 double quotes protect spaces, and ``NA`` and empty fields are missing values.
 """
