@@ -42,6 +42,16 @@ def test_words(spark, written, words):
     assert evaluate(spark, text.words(literal(written))) == words
 
 
+def test_words_do_not_depend_on_the_machines_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, text.words("'I É'")) == ["i", "é"]
+    finally:
+        locales.setDefault(before)
+
+
 def test_a_very_long_dotted_run_is_one_word(spark):
     (word,) = evaluate(spark, text.words("repeat('a.', 200000)"))
     assert len(word) == 399_999

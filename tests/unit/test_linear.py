@@ -95,11 +95,11 @@ def test_units_and_huge_offsets_cost_no_accuracy(spark):
         "0.1D AS constant",
         "2D * (id % 7) - 3D * (id % 11) AS y",
     )
-    many_batches_and_two_merge_levels = {
+    many_batches_and_merging_tasks = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         "spark.sql.shuffle.partitions": "100",
     }
-    with session_settings(spark, many_batches_and_two_merge_levels):
+    with session_settings(spark, many_batches_and_merging_tasks):
         rows = collect_moments(table, {"all": RowSet(table.columns)})["all"]
 
     model = fit(rows, "y", ["constant", "huge", "tiny"])

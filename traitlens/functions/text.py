@@ -14,7 +14,9 @@ _TEXT_SUFFIX = literal(r"\.txt\z")
 
 def words(text: str) -> str:
     """The lower-case words of a text, in reading order."""
-    return f"regexp_extract_all(lower({text}), {literal(WORD_PATTERN)}, 0)"
+    # Without the collation, lower() follows the machine's locale: in Turkish, "I" is not "i".
+    lowered = f"string(lower(collate({text}, 'UNICODE')))"
+    return f"regexp_extract_all({lowered}, {literal(WORD_PATTERN)}, 0)"
 
 
 def lines(text: str) -> str:

@@ -12,7 +12,7 @@ from traitlens.operators.joins import natural_join
 from traitlens.operators.reshape import column_range
 from traitlens.runtime.storage import output_folder
 from traitlens.schema import FEATURES, ID, SCORES
-from traitlens.sources.outputs import read_table, replace_table
+from traitlens.sources.outputs import complete_versions, read_table, replace_table
 from traitlens.sources.tables import Tables
 
 _STORED_FEATURES = "feature_table"
@@ -28,12 +28,12 @@ def vlogger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows of the feature table, which every job on features starts from.
 
-    They are derived from the input tables. A folder without transcripts is taken to be the output
+    They are derived from the input tables. A folder without transcripts may instead be the output
     of ``feature_table``, so that many jobs can share one pass over the texts.
     """
-    tables = Tables(spark, data_dir)
-    if "transcripts" not in tables:
-        return read_table(spark, f"{data_dir}/{_STORED_FEATURES}")
+    tables, stored = Tables(spark, data_dir), f"{data_dir}/{_STORED_FEATURES}"
+    if "transcripts" not in tables and complete_versions(spark, stored):
+        return read_table(spark, stored)
     vloggers = vlogger_table(spark, data_dir)
     return assemble_features(vloggers, tables["transcripts"], tables.word_lists())
 

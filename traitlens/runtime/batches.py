@@ -16,7 +16,7 @@ from traitlens.runtime.sizing import task_count
 
 Summary = TypeVar("Summary")
 
-# One task merges about this many summaries.
+# No more summaries than this ever meet in one place.
 _FAN_IN = 32
 
 # Matrices of this many rows stay in the processor's cache.
@@ -44,8 +44,10 @@ def reduce_batches(
         return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
     schema = "task bigint, summary binary"
-    summaries = rows.mapInArrow(summarise_partition, schema)
-    for tasks in _merge_levels(task_count(rows.sparkSession)):
+    tasks = task_count(rows.sparkSession)
+    summaries = rows.coalesce(tasks).mapInArrow(summarise_partition, schema)
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
         gathered = summaries.repartitionById(tasks, F.expr("int(task)"))
         summaries = gathered.mapInArrow(merge_partition, schema)
     return reduce(merge, (pickle.loads(row.summary) for row in summaries.collect()), empty)
@@ -55,9 +57,3 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as a matrix of floats, with NaN for null."""
     floats = (column.cast(pa.float64(), safe=False) for column in columns)
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in floats])
-
-
-def _merge_levels(tasks: int) -> list[int]:
-    """The number of merging tasks on each level of the tree, down to one."""
-    fewer = math.ceil(tasks / _FAN_IN)
-    return [fewer, *_merge_levels(fewer)] if fewer > 1 else [1]

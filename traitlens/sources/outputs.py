@@ -55,7 +55,9 @@ def write_version(
 def replace_table(rows: DataFrame, output: str) -> DataFrame:
     """Store rows as a Parquet table in place of an earlier one, and return them as stored."""
     spark = rows.sparkSession
-    path = write_version(spark, rows.write.format("parquet"), output)
+    # A handful of computed values would otherwise be dealt out to one file per core.
+    parts = rows.coalesce(1) if rows.isLocal() else rows
+    path = write_version(spark, parts.write.format("parquet"), output)
     return spark.read.schema(rows.schema).parquet(path)
 
 
