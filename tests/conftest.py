@@ -11,8 +11,11 @@ from tests.support.awkward import awkward_tables
 from tests.support.data import CLUSTER_LIKE, Data, settings, write_tables
 from traitlens.runtime.session import build_session
 
-# Thousands of tiny Spark jobs run fastest when they keep reusing a small young generation.
-JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny Spark jobs run fastest when they keep reusing the same few pages of memory.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
