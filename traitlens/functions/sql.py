@@ -20,6 +20,14 @@ def quote_all(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A column name, with underscores appended until Spark can tell it from the taken ones."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def literal(value: str | float | None) -> str:
     """A constant. Floats keep every digit."""
     if value is None:

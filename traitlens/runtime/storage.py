@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The stage folders made within the innermost ``temporary_stages`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -34,21 +40,50 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for several later passes.
+def stage_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate table.
 
-    They go to the shared folder as Parquet, so they outlive any executor, later passes read
-    only the columns they need, and their size is known. The new folder is removed when the
-    application ends.
+    It is removed when the enclosing ``temporary_stages`` block ends, or else with the application.
     """
-    spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
+    return f"{folder}/rows"
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once, for several later passes.
+
+    They go to a new ``stage_folder`` as Parquet, so they outlive any executor, later passes read
+    only the columns they need, and their size is known.
+    """
+    spark = rows.sparkSession
+    folder = folder or stage_folder(spark)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block makes as soon as it ends.
+
+    A result that must outlive the block goes to a ``stage_folder`` taken before it.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
