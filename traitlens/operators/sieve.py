@@ -45,7 +45,7 @@ def sieve(rows: DataFrame, listed: DataFrame, key: str) -> Sieved:
     its_bits = " | ".join(f"shiftleft(1L, {draw(seed, 64)})" for seed in range(_BITS_SET_PER_KEY))
 
     # Equal values hash alike only if they have the same type.
-    keys = listed.select(F.col(quote(key)).cast(rows.schema[key].dataType).alias(key))
+    keys = listed.select(F.col(quote(key)).cast(dict(rows.dtypes)[key]).alias(key))
     marks = keys.selectExpr(f"{its_page} AS {page}", f"{its_word} AS word", f"{its_bits} AS bits")
     set_words = aggregate(marks, [page, "word"], bits="bit_or(bits)")
     sparse = aggregate(set_words, [page], bits="map_from_entries(collect_list((word, bits)))")
