@@ -19,6 +19,7 @@ from traitlens.operators.words import tokenize, word_counts
 from traitlens.plans import learning
 from traitlens.plans.corpus import content_tokens
 from traitlens.plans.corpus_sql import REMOVE_STOP_WORDS
+from traitlens.runtime.literals import small_table
 from traitlens.runtime.storage import materialize
 from traitlens.schema import EMOTIONS, TRAITS
 from traitlens.sources.outputs import read_table
@@ -74,6 +75,18 @@ def test_curved_model_learns_a_bend_and_an_interaction(spark):
     assert (unseen.predicted_y - unseen.y).std() < 0.2 * unseen.y.std()
 
 
+def test_curved_model_finds_a_pure_interaction_among_35_features(spark):
+    points = pd.DataFrame(np.random.default_rng(0).uniform(-1, 1, (6000, 35))).add_prefix("f")
+    y = 0.1 * points.iloc[:, :10].sum(axis=1) + 2 * points.f20 * points.f21
+    table = points.assign(y=y).reset_index()
+    spec = ModelSpec(features=tuple(points.columns), targets={"Y": "y"}, label="y", key="index")
+
+    models = nonlinear.fit_curved_models(spark.createDataFrame(table[:5000]), spec)
+    unseen = frame(nonlinear.predict_curved(spark.createDataFrame(table[5000:]), models, spec))
+
+    assert (unseen.predicted_y - unseen.y).std() < 0.15 * unseen.y.std()
+
+
 @pytest.mark.parametrize(
     ("job", "scorer", "stored"),
     [
@@ -129,8 +142,7 @@ def test_clusters_are_all_used_even_when_most_points_are_equal(spark, distinct_p
     assert set(members.groupby("x").cluster.nunique()) == {1}
 
 
-@pytest.mark.parametrize("anchors", [11, 5])
-def test_topics_tell_two_vocabularies_apart(spark, cluster_like, anchors):
+def test_topics_tell_two_vocabularies_apart(spark, cluster_like):
     # Made-up speech about two subjects, with a filler that everybody says.
     subjects = {"cook": "pan salt oven dough stir", "sail": "mast keel wind rope tide"}
     chance = random.Random(0)
@@ -143,21 +155,38 @@ def test_topics_tell_two_vocabularies_apart(spark, cluster_like, anchors):
     corpus = spark.createDataFrame(files + odd_files, "vlog_id string, text string")
     counts = word_counts(tokenize(corpus), ["vlog_id"])
 
-    lexicon = learn_topics(counts, topics=2, anchors=anchors)
+    lexicon = learn_topics(counts, topics=2, steps=2)
     shares = frame(topic_shares(counts, lexicon, topics=2)).set_index("vlog_id")
 
     assert len(shares) == 21
     assert shares.sum(axis=1).to_numpy() == pytest.approx(1)
     assert shares.loc["terse"].to_numpy() == pytest.approx(0.5, abs=0.1)
-    members = frame(lexicon.where("word <> 'um'")).groupby("topic").word.agg(frozenset)
+    assert lexicon.count() == 12
+    members = frame(lexicon.where("word NOT IN ('um', 'zzz')")).groupby("topic").word.agg(frozenset)
     for subject, words in subjects.items():
         (topic,) = members.index[members == frozenset(words.split())]
         assert shares.filter(like=subject, axis=0)[f"topic_{topic}"].min() > 0.7
 
 
-def test_topic_features_cover_every_vlogger_with_a_content_word(awkward, cluster_like):
-    shares = frame(awkward.run(learning.transcript_topic_features)).set_index("vlog_id")
+def test_a_topic_can_consist_of_words_that_few_speakers_use(spark):
+    # Made-up speech: two subjects of 600 common words each, and a jargon that one in five adds.
+    chance, jargon = random.Random(0), {f"jargon{number}" for number in range(20)}
+    said = [(s, f"{s % 2}_{w}", 1) for s in range(200) for w in chance.sample(range(600), 500)]
+    said += [(speaker, word, 5) for speaker in range(40) for word in jargon]
+    counts = materialize(small_table(spark, said, "vlog_id int, word string, n bigint"))
+
+    lexicon = frame(learn_topics(counts, topics=3, steps=2))
+
+    assert len(lexicon) == 1_220
+    assert jargon in lexicon.groupby("topic").word.agg(set).tolist()
+
+
+def test_topic_features_cover_every_content_word_and_its_vlogger(awkward, tmp_path):
+    found = awkward.run(learning.transcript_topic_features, str(tmp_path))
+    shares = frame(found).set_index("vlog_id")
 
+    lexicon = read_table(awkward.spark, f"{tmp_path}/topic_lexicon").dropna().select("word")
+    assert_same_rows(lexicon, awkward.sql(f"SELECT DISTINCT word FROM ({REMOVE_STOP_WORDS})"))
     speakers = awkward.sql(f"SELECT DISTINCT vlog_id FROM ({REMOVE_STOP_WORDS})")
     assert sorted(shares.index) == sorted(speakers["vlog_id"].to_pylist())
     assert shares.sum(axis=1, skipna=False).to_numpy() == pytest.approx(1)

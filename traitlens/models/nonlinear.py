@@ -2,10 +2,12 @@
 
 It is a ridge regression on an expanded basis. Each feature is standardised and squashed by tanh,
 which tames outliers and lets effects level off. The basis holds these values, their squares, a
-flag for each missing one, and the products of the features that matter most for the trait.
+flag for each missing one, and the products of all pairs of features. Each product has a penalty
+of its own, which fades for the few that the data support and grows for the many that are noise.
 Training takes two passes for all traits together, where boosted trees would take hundreds.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -23,7 +25,6 @@ from traitlens.models.moments import (
     merge_each,
     summarise,
 )
-from traitlens.models.penalized import fit_ridge
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.runtime.batches import as_matrix, reduce_batches
 from traitlens.runtime.literals import small_table
@@ -33,26 +34,29 @@ from traitlens.sources.outputs import current_path, replace_table
 # An effect has mostly levelled off this many standard deviations from the mean.
 _SQUASH_WIDTH = 2.0
 
+# After the refits, a product keeps a weight if it has about this many standard errors.
+_PRODUCT_EVIDENCE = 3.0
+_REFITS = 8
+
 _MODEL_SCHEMA = """
     trait string, features array<string>, centres array<double>, widths array<double>,
-    interacting array<bigint>, intercept double, weights array<double>
+    intercept double, weights array<double>
 """
 
 
 @dataclass(frozen=True, eq=False)
 class Basis:
-    """The features, each one's centre and width, and the places of those that interact."""
+    """The features, and each one's centre and width."""
 
     features: tuple[str, ...]
     centres: np.ndarray
     widths: np.ndarray
-    interacting: np.ndarray
 
     def expand(self, features: np.ndarray) -> np.ndarray:
         """The basis values of a matrix of features, in which NaN marks a gap."""
         missing = ~np.isfinite(features)
         squashed = np.where(missing, 0, np.tanh((features - self.centres) / self.widths))
-        left, right = (self.interacting[side] for side in np.triu_indices(len(self.interacting), 1))
+        left, right = np.triu_indices(len(self.features), 1)
         return np.hstack([squashed, squashed**2, missing, squashed[:, left] * squashed[:, right]])
 
 
@@ -75,10 +79,7 @@ class CurvedModel:
 
 
 def fit_curved_models(
-    training: DataFrame,
-    spec: ModelSpec = TRAIT_SPEC,
-    interacting: int = 10,
-    shrinkage_rows: float = 500,
+    training: DataFrame, spec: ModelSpec = TRAIT_SPEC, shrinkage_rows: float = 500
 ) -> dict[str, CurvedModel]:
     """Fit each trait on all rows that have its score.
 
@@ -94,7 +95,7 @@ def fit_curved_models(
         },
     )
     bases = [
-        _choose_basis([pairs[target, feature] for feature in spec.features], interacting)
+        _choose_basis([pairs[target, feature] for feature in spec.features])
         for target in spec.targets.values()
     ]
     columns = [*spec.features, *spec.targets.values()]
@@ -129,19 +130,16 @@ def load_curved_models(spark: SparkSession, path: str) -> dict[str, CurvedModel]
     """Load the models that ``save_curved_models`` stored last."""
     models = {}
     for row in spark.read.schema(_MODEL_SCHEMA).parquet(current_path(spark, path)).collect():
-        scales = (np.array(row.centres), np.array(row.widths))
-        basis = Basis(tuple(row.features), *scales, np.array(row.interacting, int))
+        basis = Basis(tuple(row.features), np.array(row.centres), np.array(row.widths))
         models[row.trait] = CurvedModel(basis, row.intercept, np.array(row.weights))
     return models
 
 
-def _choose_basis(pairs: Sequence[Moments], interacting: int) -> Basis:
+def _choose_basis(pairs: Sequence[Moments]) -> Basis:
     """Set up a trait's basis from the moments of each feature with its score."""
     widths = [_SQUASH_WIDTH * pair.deviation[0] if pair.varies[0] else np.inf for pair in pairs]
-    strength = np.nan_to_num([abs(pair.correlation()[0, 1]) for pair in pairs])
-    strongest = np.argsort(-strength.round(9), kind="stable")[:interacting]
     features, centres = zip(*((pair.columns[0], pair.mean[0]) for pair in pairs), strict=True)
-    return Basis(features, np.array(centres), np.array(widths), strongest)
+    return Basis(features, np.array(centres), np.array(widths))
 
 
 def _summarise_expanded(bases: Sequence[Basis], rows: np.ndarray) -> list[RawMoments]:
@@ -157,7 +155,23 @@ def _solve(basis: Basis, summary: RawMoments, shrinkage_rows: float) -> CurvedMo
     rows = Moments((*terms, "score"), *summary)
     if not rows.n:
         return CurvedModel(basis, NEUTRAL_SCORE, np.zeros(len(terms)))
-    ridge = fit_ridge(rows, "score", terms, penalty=shrinkage_rows / (2 * rows.n))
-    mean_score, *standardised = ridge.estimates.values()
-    weights = standardised / np.where(rows.varies, rows.deviation, np.inf)[:-1]
-    return CurvedModel(basis, float(mean_score - weights @ rows.mean[:-1]), weights)
+    n_products = math.comb(len(basis.features), 2)
+    slopes = _adaptive_ridge(rows, shrinkage_rows, first_adaptive=len(terms) - n_products)
+    weights = slopes * rows.deviation[-1] / np.where(rows.varies, rows.deviation, np.inf)[:-1]
+    return CurvedModel(basis, float(rows.mean[-1] - weights @ rows.mean[:-1]), weights)
+
+
+def _adaptive_ridge(rows: Moments, shrinkage_rows: float, first_adaptive: int) -> np.ndarray:
+    """Standardised slopes for the last column (compare Frommlet and Nuel 2016).
+
+    Each refit adds to the penalty of an adaptive term in inverse proportion to its squared slope.
+    """
+    r = np.nan_to_num(rows.correlation())
+    gram, pull = r[:-1, :-1], r[-1, :-1]
+    extra_rows = np.zeros(len(pull))
+    for _ in range(_REFITS):
+        slopes = np.linalg.solve(gram + np.diag(shrinkage_rows + extra_rows) / rows.n, pull)
+        unexplained = max(1 - 2 * pull @ slopes + slopes @ gram @ slopes, 0)
+        support = slopes[first_adaptive:] ** 2 + np.finfo(float).eps
+        extra_rows[first_adaptive:] = (_PRODUCT_EVIDENCE / 2) ** 2 * unexplained / support
+    return slopes

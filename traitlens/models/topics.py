@@ -1,65 +1,68 @@
 """Topics as groups of words that the same speakers favour: a lexicon learned from the corpus.
 
-Correspondence analysis places the most widespread words, the *anchors*, by how their use varies
-between speakers, and anchors that point the same way form a topic (compare Preoţiuc-Pietro, Lampos
-and Aletras 2015). Every other word then joins the topic that its speakers favour. Fillers that
+Correspondence analysis places every word by how its use varies between speakers, and words that
+point the same way form a topic (compare Preoţiuc-Pietro, Lampos and Aletras 2015). Fillers that
 everybody says cannot take over the topics, and scoring is a word-list join, just as for emotions.
 
-Both steps start from a table of word counts with the columns key, ``word`` and ``n``.
+The places come from a block power iteration on the sparse counts: a word's vector is the sum of
+its speakers' vectors and the other way round. Both sets of vectors stay tables throughout.
+
+Everything starts from a table of word counts with the columns key, ``word`` and ``n``.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from traitlens.functions.sql import literal
+from traitlens.functions.sql import literal, quote
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import join_words
-from traitlens.runtime.batches import reduce_batches
-from traitlens.runtime.literals import small_table
+from traitlens.runtime.batches import as_lists, from_lists, reduce_batches
 from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
 
-_ANCHOR_SCHEMA = "word string, topic int, use bigint"
-
-# How much a word is used, counted so that no single talkative speaker sets what is usual.
-_USE = "sum(least(n, 200))"
-
 # A speaker's shares are shrunk as if they had said this many tokens of the usual mix besides.
 _PRIOR_TOKENS = 30
 
-_CLUSTERING_STEPS = 50
+# A word's say in the axes rises smoothly with its speakers, and is half at this many.
+_PRIOR_SPEAKERS = 50
+
+# Iterating more axes than are wanted makes those converge sooner (Halko et al. 2011).
+_SPARE_AXES = 9
+
+_CLUSTERING_STEPS = 6
 
 
-def learn_topics(
-    counts: DataFrame, topics: int, key: str = ID, anchors: int = 1024, min_speakers: int = 10
-) -> DataFrame:
-    """Give a ``topic`` to the anchors and to every word that has enough speakers to tell.
+def learn_topics(counts: DataFrame, topics: int, key: str = ID, steps: int = 6) -> DataFrame:
+    """Give every word a ``topic``, after some ``steps`` of the power iteration.
 
-    ``z_score`` says by how many standard errors the word's speakers favour that topic, and ``use``
-    how common the word is. Each task holds a square matrix with a row per anchor.
+    ``strength`` says how far the word lies in its topic's direction. ``use`` is the sum of its
+    shares of its speakers' tokens, so that no single talkative speaker sets what is usual.
     """
-    anchored = _cluster_anchors(counts, topics, key, anchors)
-    mixes = materialize(topic_shares(counts, anchored, topics, key))
-    usual_mix = _usual_mix(anchored, topics)
-    leans = (f"topic_{topic} - {literal(usual)}" for topic, usual in enumerate(usual_mix))
-    z_scores = (f"ifnull(try_divide(sum({x}), sqrt(sum(pow({x}, 2)))), 0D)" for x in leans)
-    evidence = aggregate(
-        lookup_join(counts, mixes, [key], "inner", spread_by=["word"]),
-        ["word"],
-        speakers="count(*)",
-        use=_USE,
-        z_scores=f"array({', '.join(z_scores)})",
-    )
-    words = join_words(evidence, anchored.drop("use"), "left")
-    topic = "coalesce(topic, int(array_position(z_scores, array_max(z_scores))) - 1)"
-    return words.where(f"topic IS NOT NULL OR speakers >= {min_speakers}").selectExpr(
-        "word", f"{topic} AS topic", f"z_scores[{topic}] AS z_score", "use"
-    )
+    axes = topics - 1 + _SPARE_AXES
+    signs = ", ".join(f"sign(xxhash64({quote(key)}, {axis}))" for axis in range(axes))
+    speakers = materialize(aggregate(counts, [key], total="sum(n)", vector=f"array({signs})"))
+    totalled = lookup_join(counts, speakers.drop("vector"), [key], "inner", spread_by=["word"])
+    share = f"n / (total + {_PRIOR_TOKENS}) AS share"
+    shares = materialize(totalled.selectExpr(quote(key), "word", share))
+
+    def summed(vectors: DataFrame, of: str, by: str) -> DataFrame:
+        sums = ", ".join(f"sum(share * vector[{axis}])" for axis in range(axes))
+        met = lookup_join(shares, vectors.select(of, "vector"), [of], "inner", spread_by=[by])
+        totals = aggregate(met, [by], vector=f"array({sums})", use="sum(share)", n="count(*)")
+        return materialize(totals)
+
+    words = summed(speakers, key, "word")
+    for _ in range(steps - 1):
+        pulls = materialize(_Axes.of(words, axes).pulls(words))
+        words = summed(summed(pulls, "word", key), key, "word")
+    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
+    places = materialize(_Axes.of(words, axes).places(words, max(topics - 1, 1)))
+    return _group_by_direction(places, topics)
 
 
 def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str = ID) -> DataFrame:
@@ -67,65 +70,107 @@ def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str =
 
     The shares of someone who says few of the lexicon's words stay close to the usual mix.
     """
+    use = dict(aggregate(lexicon, ["topic"], use="sum(use)").collect())
     listed = f"sum(if(topic IS NULL, 0, n)) + {_PRIOR_TOKENS}"
     shares = {}
-    for topic, usual in enumerate(_usual_mix(lexicon, topics)):
-        prior = literal(_PRIOR_TOKENS * usual)
+    for topic in range(topics):
+        prior = literal(_PRIOR_TOKENS * use.get(topic, 0) / (sum(use.values()) or 1))
         shares[f"topic_{topic}"] = f"(sum(if(topic = {topic}, n, 0)) + {prior}) / ({listed})"
-    return aggregate(join_words(counts, lexicon, "left"), [key], **shares)
-
-
-def _usual_mix(lexicon: DataFrame, topics: int) -> list[float]:
-    use = dict(aggregate(lexicon, ["topic"], use="sum(use)").collect())
-    return [use.get(topic, 0) / max(sum(use.values()), 1) for topic in range(topics)]
-
-
-def _cluster_anchors(counts: DataFrame, topics: int, key: str, anchors: int) -> DataFrame:
-    spark = counts.sparkSession
-    usage = aggregate(counts, ["word"], use=_USE, speakers="count(*)")
-    widespread = usage.orderBy(F.desc("speakers"), "word").limit(anchors).collect()
-    if not widespread:
-        return small_table(spark, [], _ANCHOR_SCHEMA)
-    words, use, _ = zip(*widespread, strict=True)
-
-    slots = small_table(spark, enumerate(words), "slot int, word string")
-    # A speaker's list has at most one entry per anchor, however much they say.
-    speakers = aggregate(join_words(counts, slots), [key], used="collect_list(struct(slot, n))")
-    summarise = partial(_scatter, np.divide(use, sum(use), dtype=np.float32))
-    empty = np.zeros((len(words), len(words)), np.float32)
-    spread, axes = np.linalg.eigh(reduce_batches(speakers.select("used"), summarise, np.add, empty))
+    return aggregate(join_words(counts, lexicon.select("word", "topic"), "left"), [key], **shares)
+
+
+@dataclass(frozen=True, eq=False)
+class _Axes:
+    """What turns the words' summed vectors into centred and uncorrelated coordinates."""
+
+    rotation: np.ndarray
+    spread: np.ndarray
+    usual_pull: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame, axes: int) -> "_Axes":
+        def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+            sums, weight = _sums_and_weights(batch)
+            return np.vstack([(sums * weight**2).T @ sums, sums.sum(axis=0)])
+
+        empty = np.zeros((axes + 2, axes + 1))
+        *products, totals = reduce_batches(words.drop("word"), cross_products, np.add, empty)
+        products, all_use = np.array(products), totals[-1] or 1
+        centring = np.vstack([np.eye(axes), -totals[:-1] / all_use])
+        variances, directions = np.linalg.eigh(centring.T @ products @ centring)
+        is_real = variances > 1e-12 * np.trace(products[:-1, :-1])
+        rotation = (centring @ directions * is_real)[:, ::-1]
+        spread = np.sqrt(np.where(is_real, variances, 1))[::-1]
+        return cls(rotation, spread, products[-1] @ rotation / all_use)
+
+    def pulls(self, words: DataFrame) -> DataFrame:
+        """The ``vector`` by which saying each word moves a speaker away from the usual."""
+
+        def pull(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sums, weight = _sums_and_weights(batch)
+            vectors = (sums * weight**2 @ self.rotation - self.usual_pull) / self.spread
+            return pa.record_batch({"word": batch["word"], "vector": as_lists(vectors)})
+
+        return words.mapInArrow(partial(map, pull), "word string, vector array<double>")
+
+    def places(self, words: DataFrame, axes: int) -> DataFrame:
+        """Each word's ``vector`` on the leading axes."""
+
+        def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sums, weight = _sums_and_weights(batch)
+            vectors = as_lists(sums * weight @ self.rotation[:, :axes])
+            return batch.select(["word", "use"]).append_column("vector", vectors)
+
+        schema = "word string, use double, vector array<double>"
+        return words.mapInArrow(partial(map, place), schema)
+
+
+def _sums_and_weights(words: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's summed vector followed by its use, and the factor that standardises them."""
+    use, speakers = words["use"].to_numpy(), words["n"].to_numpy()
+    weight = speakers / (speakers + _PRIOR_SPEAKERS) / np.sqrt(use)
+    return np.column_stack([from_lists(words["vector"]), use]), weight[:, None]
+
+
+def _group_by_direction(places: DataFrame, topics: int) -> DataFrame:
+    """Spherical k-means over all words, in which a longer vector pulls harder."""
+    vectors = places.select("vector")
+    starts = reduce_batches(
+        vectors,
+        lambda batch: _spread_out(from_lists(batch["vector"]), topics),
+        lambda some, others: _spread_out(np.array([*some, *others]), topics),
+        empty=[],
+    )
+    centres = _unit(np.array(starts or np.zeros((topics, 1))).T)
 
-    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
-    leading = np.flatnonzero(spread > 1e-6 * spread.max())[::-1][: topics - 1]
-    groups = _group_by_direction(axes[:, leading], topics).tolist()
-    return small_table(spark, zip(words, groups, use, strict=True), _ANCHOR_SCHEMA)
+    def pull_on(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        points = from_lists(batch["vector"])
+        along = points @ centres
+        return points.T @ (along * np.eye(topics)[along.argmax(axis=1)])
 
+    for _ in range(_CLUSTERING_STEPS):
+        pull = partial(pull_on, centres)
+        centres = _unit(reduce_batches(vectors, pull, np.add, 0 * centres))
 
-def _scatter(usual: np.ndarray, speakers: pa.RecordBatch) -> np.ndarray:
-    """The cross-products of how far speakers' word shares stray from the usual ones."""
-    used = speakers["used"]
-    slots, tokens = (column.to_numpy() for column in used.flatten().flatten())
-    said = np.zeros((len(used), len(usual)), np.float32)
-    said[np.repeat(np.arange(len(used)), used.value_lengths()), slots] = tokens
-    totals = said.sum(axis=1, keepdims=True)
-    strays = (said - totals * usual) / (totals + _PRIOR_TOKENS) / np.sqrt(usual)
-    return strays.T @ strays
+    def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        along = from_lists(batch["vector"]) @ centres
+        topic, strength = along.argmax(axis=1).astype(np.int32), along.max(axis=1)
+        return pa.record_batch(
+            {"word": batch["word"], "topic": topic, "strength": strength, "use": batch["use"]}
+        )
 
+    schema = "word string, topic int, strength double, use double"
+    return places.mapInArrow(partial(map, assign), schema)
 
-def _group_by_direction(points: np.ndarray, groups: int) -> np.ndarray:
-    """Each point's group under spherical k-means.
 
-    Each start is the point that the earlier ones explain least, so no chance is involved.
-    """
+def _spread_out(points: np.ndarray, count: int) -> list[np.ndarray]:
+    """Choose points one by one, each time the one that the chosen directions explain least."""
     lengths = np.square(points).sum(axis=1)
-    along = np.zeros((len(points), groups))
-    for group in range(groups):
-        start = points[np.argmax(lengths - np.square(along.max(axis=1)))]
-        along[:, group] = points @ _unit(start)
-    for _ in range(_CLUSTERING_STEPS):
-        pull = along * np.eye(groups)[along.argmax(axis=1)]
-        along = points @ _unit(points.T @ pull)
-    return along.argmax(axis=1)
+    chosen, explained = [], np.zeros(len(points))
+    for _ in range(count):
+        chosen.append(points[np.argmax(lengths - np.square(explained))])
+        explained = np.maximum(explained, points @ _unit(chosen[-1]))
+    return chosen
 
 
 def _unit(columns: np.ndarray) -> np.ndarray:

@@ -57,3 +57,14 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as a matrix of floats, with NaN for null."""
     floats = (column.cast(pa.float64(), safe=False) for column in columns)
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in floats])
+
+
+def from_lists(lists: pa.Array) -> np.ndarray:
+    """One or more equally long Arrow lists as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
