@@ -78,15 +78,17 @@ def test_running_totals_run_on_across_ranges(skewed):
     )
 
 
-def test_exact_quantiles(skewed):
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+@pytest.mark.parametrize("value", ["sqrt(nullif(value, 3))", "sin(id)"])
+def test_exact_quantiles(skewed, value, accuracy):
     shares = {"lowest": 0, "odd": 0.37, "median": 0.5, "highest": 1}
-    rows = skewed.selectExpr("key", "sqrt(nullif(value, 3)) AS value")
+    rows = skewed.selectExpr("key", f"{value} AS value")
 
     expected = [
         (key, *np.nanquantile(values, list(shares.values())))
         for key, values in frame(rows).groupby("key").value
     ]
-    assert_same_rows(ordering.exact_quantiles(rows, ["key"], "value", shares), expected)
+    assert_same_rows(ordering.exact_quantiles(rows, ["key"], "value", shares, accuracy), expected)
 
 
 @pytest.mark.parametrize("count", [3, 1200])
@@ -120,8 +122,7 @@ def test_long_and_wide_forms_turn_into_each_other(spark):
     assert_same_rows(long, [(1, "a.b", 0.5), (1, "c", None), (2, "a.b", 1.5), (2, "c", 3)])
     assert_same_rows(reshape.pivot_wider(long, ["key"], "name", "value", names), wide.toArrow())
     assert reshape.distinct_values(long, "name") == names
-    with pytest.raises(ValueError, match="more than 1 values"):
-        reshape.distinct_values(long, "name", at_most=1)
+    assert reshape.distinct_values(spark.range(1_500), "id") == list(range(1_500))
 
 
 def test_column_ranges(spark):

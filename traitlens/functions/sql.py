@@ -28,6 +28,14 @@ def unused_name(wanted: str, taken: Iterable[str]) -> str:
     return wanted
 
 
+def unused_names(wanted: Iterable[str], taken: Sequence[str]) -> list[str]:
+    """An ``unused_name`` for each wanted one, different from the earlier ones too."""
+    names = list(taken)
+    for name in wanted:
+        names.append(unused_name(name, names))
+    return names[len(taken) :]
+
+
 def literal(value: str | float | None) -> str:
     """A constant. Floats keep every digit."""
     if value is None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote, quote_all
+from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.runtime.sizing import task_count
 from traitlens.runtime.storage import materialize
@@ -84,14 +85,42 @@ def with_running_totals(
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    sketch_accuracy: int = 10_000,
 ) -> DataFrame:
-    """Each group's named quantiles, interpolated linearly at zero-based position (n - 1) * p."""
-    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], n="count(*)")
+    """Each group's named quantiles, interpolated linearly at zero-based position (n - 1) * p.
+
+    A first pass brackets each quantile with a sketch of bounded rank error. A second one counts
+    the rows on either side of a bracket, so that only the few values inside it are ordered.
+    """
+    values = rows.selectExpr(*keys, f"{quote(value)} AS _value").where("_value IS NOT NULL")
+    slacks = -2 / sketch_accuracy, 2 / sketch_accuracy
+    ends = (min(max(p + slack, 0.0), 1.0) for p in probabilities.values() for slack in slacks)
+    sketch = f"percentile_approx(_value, array({', '.join(map(literal, ends))}), {sketch_accuracy})"
+    brackets = materialize(aggregate(values, keys, _ends=sketch))
+
+    side = "int(_value > _ends[2 * _which + 1]) - int(_value < _ends[2 * _which]) AS _side"
+    placed = (
+        lookup_join(values, brackets, keys, "inner", spread_by=["_value"])
+        .selectExpr("*", f"explode(sequence(0, {len(probabilities) - 1})) AS _which")
+        .selectExpr("*", side, "if(_side = 0, _value, NULL) AS _inside")
+    )
+    # A side keeps its value nearest to the bracket, which interpolation may need.
+    nearest = "if(_side < 0, max(_value), min(_value))"
+    steps = aggregate(placed, [*keys, "_which", "_side", "_inside"], _n="count(*)", _value=nearest)
+    bracket = f"PARTITION BY {quote_all(keys)}, _which"
+    ranked = steps.repartition(*keys).selectExpr(
+        "*",
+        f"sum(_n) OVER ({bracket} ORDER BY _value) AS _rank",
+        f"sum(_n) OVER ({bracket}) AS _total",
+    )
     quantiles = {}
-    for name, probability in probabilities.items():
-        position = f"(total_n - 1) * {literal(float(probability))}"
-        below = f"min({value}) FILTER (WHERE running_n > floor({position}))"
-        above = f"min({value}) FILTER (WHERE running_n > ceil({position}))"
+    for which, (name, probability) in enumerate(probabilities.items()):
+        position = f"(_total - 1) * {literal(float(probability))}"
+        below = f"min(_value) FILTER (WHERE _which = {which} AND _rank > floor({position}))"
+        above = f"min(_value) FILTER (WHERE _which = {which} AND _rank > ceil({position}))"
         quantiles[name] = f"{below} + max({position} % 1) * ({above} - {below})"
-    return aggregate(with_running_totals(counts, keys, value, ["n"]), keys, **quantiles)
+    return aggregate(ranked, keys, **quantiles)

@@ -19,12 +19,9 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, **sums)
 
 
-def distinct_values(table: DataFrame, column: str, at_most: int = 1_000) -> list:
-    """The sorted non-null values of a category column. More than ``at_most`` is an error."""
-    found = table.select(column).dropna().distinct().limit(at_most + 1).collect()
-    if len(found) > at_most:
-        raise ValueError(f"{column} has more than {at_most} values, too many for categories")
-    return sorted(value for (value,) in found)
+def distinct_values(table: DataFrame, column: str) -> list:
+    """The sorted non-null values of a category column, for making one column of each."""
+    return sorted(value for (value,) in table.select(column).dropna().distinct().collect())
 
 
 def column_range(table: DataFrame, first: str | int, last: str | int) -> list[str]:

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from traitlens.functions.sql import literal, named, quote
+from traitlens.functions.sql import literal, named, quote, unused_names
 from traitlens.operators.lexicons import NO_TAG, WordLists, list_entries
 from traitlens.operators.ordering import top_per_group
-from traitlens.operators.reshape import aggregate
+from traitlens.operators.reshape import aggregate, distinct_values, pivot_wider
 from traitlens.operators.words import drop_stop_words, join_words, tokenize
 from traitlens.schema import EMOTIONS, ID
 
@@ -121,6 +121,17 @@ def count_hits(tokens: DataFrame, lists: WordLists, by: Sequence[str]) -> DataFr
     return aggregate(hits, by, n="sum(sentiment_rows * polarity_rows)")
 
 
+def hit_matrix(tokens: DataFrame, lists: WordLists, key: str = ID) -> DataFrame:
+    """Each key's hits per category of the emotion lexicon, in order, and then ``no_emotion``."""
+    categories = distinct_values(lists.emotion, "sentiment")
+    # Behind a prefix, a category that is spelled like the tag for none stays apart from it.
+    prefixed = lists.emotion.selectExpr("word", "'is ' || sentiment AS sentiment")
+    hits = count_hits(tokens, lists._replace(emotion=prefixed), [key, "sentiment"])
+    tags = [*(f"is {category}" for category in categories), NO_TAG]
+    names = unused_names(categories, taken=[key, "no_emotion", ""])
+    return pivot_wider(hits, [key], "sentiment", "n", tags, fill=0).toDF(key, *names, "no_emotion")
+
+
 def top_emotion_words(tokens: DataFrame, lists: WordLists, count: int = 10) -> DataFrame:
     """The words with the most hits per emotion, with their ``share`` of that emotion's hits."""
     hits = count_hits(tokens, lists, ["sentiment", "word"]).where(f"sentiment <> {literal(NO_TAG)}")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.operators import lexicons, sentiment
 from traitlens.operators.features import in_population
-from traitlens.operators.reshape import distinct_values, pivot_wider
 from traitlens.operators.words import tokenize
 from traitlens.plans.corpus import content_tokens, known_tokens
 from traitlens.schema import ID, POLARITY_FEATURES, WORD_LIST_TABLES
@@ -42,14 +41,14 @@ def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_hit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each vlogger's hits in one column per category that the emotion lexicon has."""
+    """Count each vlogger's hits in one column per category that the emotion lexicon has.
+
+    Hits without an emotion go to ``no_emotion``. A column is named like its category. If that name
+    is empty, or taken when case is ignored, underscores are appended to it until it is not.
+    """
     tables = Tables(spark, data_dir)
-    lists = tables.word_lists()
-    hits = sentiment.count_hits(tokenize(tables["transcripts"]), lists, [ID, "sentiment"])
-    categories = [*distinct_values(lists.emotion, "sentiment"), lexicons.NO_TAG]
-    matrix = pivot_wider(hits, [ID], "sentiment", "n", categories, fill=0)
-    known = in_population(matrix, tables["vloggers"])
-    return known.withColumnRenamed(lexicons.NO_TAG, "no_emotion")
+    matrix = sentiment.hit_matrix(tokenize(tables["transcripts"]), tables.word_lists())
+    return in_population(matrix, tables["vloggers"])
 
 
 def top_words_per_emotion(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
