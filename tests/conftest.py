@@ -18,6 +18,12 @@ JVM_OPTIONS = (
 )
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
@@ -38,13 +44,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Data:
     """A thousand vloggers from the shared test data."""
-    return Data(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Data(spark, data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> Data:
     """Ten thousand vloggers, enough to measure a model on held-out rows."""
-    return Data(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Data(spark, data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")
