@@ -1,28 +1,38 @@
 """Read a tree of text files, one row per file.
 
 Spark's own readers skip empty files and names that start with ``_`` or ``.``, and hold the whole
-listing in one process. Here tasks list the folders and read the files, so every file is found
-and the listing is as distributed as the texts.
+listing in one process. Here tasks list the folders and read the files, so every file is found.
+The folders of each depth are dealt out anew, and names move on in batches of bounded size.
 """
 
+import os
+import posixpath
 import re
 from collections.abc import Iterator
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from traitlens.functions.sql import literal
 from traitlens.functions.text import id_from_path, lines
 from traitlens.runtime.sizing import task_count
-from traitlens.runtime.storage import full_uri
+from traitlens.runtime.storage import full_uri, materialize
 from traitlens.schema import ID
 
-# The folders of this many levels are dealt out anew; below, a task walks its folder's subtree.
-_SPREAD_LEVELS = 2
+# A task hands on names and texts in batches of these sizes.
+_BATCH_NAMES = 10_000
 _BATCH_CHARACTERS = 16 * 2**20
+
+# A task waits for this many files of a remote store at once.
+_CONCURRENT_READS = 16
+
 _ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 _FILE = pa.schema([("file_path", pa.string()), ("body", pa.string())])
 
@@ -38,12 +48,17 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     if open_folder(uri).get_file_info("").type != fs.FileType.Directory:
         raise FileNotFoundError(f"no folder at {root}")
     tasks = task_count(spark)
-    entries = spark.sql("SELECT '' AS file_path, true AS is_folder")
-    for level in range(_SPREAD_LEVELS + 1):
-        expand = partial(_expand_folders, uri, level == _SPREAD_LEVELS)
-        entries = entries.mapInArrow(expand, "file_path string, is_folder boolean")
-        entries = entries.repartition(tasks, "file_path")
-    return entries.mapInArrow(partial(_read_bodies, uri), "file_path string, body string")
+    levels = []
+    folders = spark.sql("SELECT '' AS file_path")
+    while folders is not None:
+        found = Observation()
+        listed = folders.mapInArrow(partial(_list_folders, uri), from_arrow_schema(_ENTRY))
+        entries = materialize(listed.observe(found, F.count_if("is_folder").alias("n_folders")))
+        levels.append(entries.where("NOT is_folder"))
+        ways = min(found.get["n_folders"], tasks)
+        folders = entries.where("is_folder").repartition(ways, "file_path") if ways else None
+    files = reduce(DataFrame.union, levels).repartition(tasks, "file_path")
+    return files.mapInArrow(partial(_read_bodies, uri), from_arrow_schema(_FILE))
 
 
 def read_corpus(
@@ -62,37 +77,59 @@ def read_corpus(
     )
 
 
-def open_folder(uri: str) -> fs.FileSystem:
+def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """A file system whose root is the folder at a ``file``, ``hdfs``, ``s3`` or ``gs`` URI."""
     arrow_uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe="%/:@"))
     file_system, folder = fs.FileSystem.from_uri(arrow_uri)
     return fs.SubTreeFileSystem(folder, file_system)
 
 
-def _expand_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
-    """Pass files on, and replace each folder by what it holds."""
+def _list_folders(uri: str, batches: Batches) -> Batches:
+    """Replace each folder by what it holds."""
     root = open_folder(uri)
-    wanted = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        for folder in (entry["file_path"] for entry in entries if entry["is_folder"]):
-            listing = root.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            found = [info for info in listing if info.type in wanted]
-            columns = [[info.path for info in found], [not info.is_file for info in found]]
-            yield pa.record_batch(columns, schema=_ENTRY)
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries_of(root, folder))
+    while page := list(islice(entries, _BATCH_NAMES)):
+        yield pa.record_batch(list(map(list, zip(*page, strict=True))), schema=_ENTRY)
+
+
+def _entries_of(root: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """A mounted folder is read entry by entry. PyArrow lists a remote one only all at once."""
+    if _is_mounted(root):
+        with os.scandir(os.path.join(root.base_path, folder)) as listing:
+            for entry in listing:
+                if entry.is_file() or entry.is_dir():
+                    yield posixpath.join(folder, entry.name), entry.is_dir()
+    else:
+        for info in root.get_file_info(fs.FileSelector(folder)):
+            if info.type in (fs.FileType.File, fs.FileType.Directory):
+                yield info.path, not info.is_file
 
 
 def _read_bodies(uri: str, batches: Batches) -> Batches:
-    root = open_folder(uri)
-    for batch in batches:
-        files, characters = [], 0
-        for path in batch["file_path"].to_pylist():
-            with root.open_input_file(path) as file:
-                body = file.read().decode("utf-8", errors="replace")
-            files.append({"file_path": path, "body": body})
-            characters += len(body)
-            if characters >= _BATCH_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(files, _FILE)
-                files, characters = [], 0
-        yield pa.RecordBatch.from_pylist(files, _FILE)
+    paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+    files, characters = [], 0
+    for file in _fetch(open_folder(uri), paths):
+        files.append(file)
+        characters += len(file["body"])
+        if characters >= _BATCH_CHARACTERS or len(files) >= _BATCH_NAMES:
+            yield pa.RecordBatch.from_pylist(files, _FILE)
+            files, characters = [], 0
+    yield pa.RecordBatch.from_pylist(files, _FILE)
+
+
+def _fetch(root: fs.SubTreeFileSystem, paths: Iterator[str]) -> Iterator[dict[str, str]]:
+    def read(path: str) -> dict[str, str]:
+        with root.open_input_file(path) as file:
+            return {"file_path": path, "body": file.read().decode("utf-8", errors="replace")}
+
+    if _is_mounted(root):
+        yield from map(read, paths)
+        return
+    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+        while group := list(islice(paths, 4 * _CONCURRENT_READS)):
+            yield from pool.map(read, group)
+
+
+def _is_mounted(root: fs.SubTreeFileSystem) -> bool:
+    return isinstance(root.base_fs, fs.LocalFileSystem)
