@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.data import assert_same_rows, assert_submission
+from tests.support.data import assert_same_rows, assert_submission, frame
 from tests.support.raw_files import write_file, write_raw_files
 from traitlens.plans.from_files import predict_traits_from_audiovisual, predict_traits_from_files
 from traitlens.plans.ingest import ingest_lexicons, ingest_transcript_folder
@@ -30,22 +30,41 @@ def test_main_job_predicts_and_reports(awkward, cluster_like, raw, tmp_path):
 
     expected = brute_force.submission(brute_force.predictions(table))
     assert_same_rows(returned, expected)
-    assert_submission(spark, tmp_path, "Expected", expected)
+    assert_submission(tmp_path, "Expected", expected)
     assert_same_rows(read_table(spark, f"{tmp_path}/pruned_features"), brute_force.pruning(table))
     fits = [(trait, model.r2) for trait, model in brute_force.trait_models(table).items()]
     assert_same_rows(read_table(spark, f"{tmp_path}/model_summary").select("trait", "r2"), fits)
 
 
 def test_main_job_replaces_earlier_and_half_written_submissions(awkward, raw, tmp_path):
-    write_file(tmp_path / "predictions.csv/v000001/part-00000.csv", "Id,Expected\nOLD_Agr,1.0\n")
-    write_file(tmp_path / "predictions.csv/v000001/_SUCCESS", "")
-    write_file(tmp_path / "predictions.csv/v000002/part-00000.csv", "Id,Expected\nCUT_OFF")
+    write_file(tmp_path / "predictions.csv/part-00000.csv", "Id,Expected\nOLD_Agr,1.0\n")
+    write_file(tmp_path / "predictions.csv/_SUCCESS", "")
+    write_file(tmp_path / "_versions/predictions.csv/v000002/part-00000.csv", "Id,Expected\nCUT")
     thresholds = {"cutoff": 0.5, "threshold": 0.3}
 
     predict_traits_from_files(awkward.spark, raw, raw, str(tmp_path), missing=MISSING, **thresholds)
 
     expected = brute_force.submission(brute_force.predictions(awkward.features, **thresholds))
-    assert_submission(awkward.spark, tmp_path, "Expected", expected)
+    assert_submission(tmp_path, "Expected", expected)
+
+
+def test_main_job_takes_its_measurements_from_the_header(awkward, tmp_path, caplog):
+    # The names clash with other columns and with each other, and the id is not the first.
+    names = {"joy": "pause_len", "Level": "time_speaking", "level": "bit_rate", "a`b.c": "pitch_sd"}
+    raw = str(write_raw_files(tmp_path / "raw", awkward_tables(), MISSING))
+    own = awkward.features[list(names.values())].set_axis(list(names), axis=1)
+    own.insert(1, "vlogId", own.index)
+    own.to_csv(f"{raw}/audiovisual.csv", sep=" ", na_rep=MISSING, index=False)
+
+    with caplog.at_level("INFO", "traitlens"):
+        predict_traits_from_files(awkward.spark, raw, raw, str(tmp_path), missing=MISSING, parts=1)
+
+    table = brute_force.with_measurements(awkward.features, own.drop(columns="vlogId"))
+    assert_submission(tmp_path, "Expected", brute_force.submission(brute_force.predictions(table)))
+    assert (tmp_path / "predictions.csv").is_file()
+    assert caplog.messages[-1] == f"Wrote {tmp_path}/predictions.csv"
+    reported = set(frame(read_table(awkward.spark, f"{tmp_path}/pruned_features")).feature)
+    assert {"joy", "joy_", "a_b_c"} < reported and len(reported) == 26
 
 
 def test_main_job_fails_on_a_missing_column_before_it_writes(spark, raw, tmp_path):
@@ -66,7 +85,7 @@ def test_audiovisual_job(awkward, raw, tmp_path, features):
 
     assert returned.columns == ["id", "value"]
     assert_same_rows(returned, brute_force.submission(wide))
-    assert_submission(awkward.spark, tmp_path, "value", brute_force.submission(wide))
+    assert_submission(tmp_path, "value", brute_force.submission(wide))
 
 
 def test_transcript_folder_round_trip(spark, raw, tmp_path):

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support.data import assert_same_rows, settings
+from tests.support.data import assert_same_rows, settings, shuffled_rows
+from traitlens.operators.sieve import SIZE_LIMIT_SETTING
 from traitlens.operators.words import texts_of
 from traitlens.plans import charts, corpus, features, ingest, sentiment
 from traitlens.sources.tables import Tables
@@ -56,7 +57,7 @@ def test_all_text_features_take_one_scan_one_split_and_one_lookup(plan_of):
 def test_the_population_is_not_broadcast_beyond_the_threshold(plan_of):
     plan = plan_of(corpus.tokenize_transcripts)
 
-    assert all("_parts" in broadcast for broadcast in nodes(plan, "BroadcastExchange"))
+    assert all(re.search("_parts|_words", sent) for sent in nodes(plan, "BroadcastExchange"))
     (join,) = nodes(plan, "SortMergeJoin")
     assert "_salt" in join
 
@@ -74,6 +75,20 @@ def test_texts_are_not_shuffled_while_the_unknown_speakers_are_few(large_sample,
     assert_same_rows(known, large_sample.sql(expected))
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_shuffled"), [("1000000", 0.05), ("1", 0.2)])
+def test_few_texts_are_shuffled_even_if_nothing_can_be_broadcast(
+    large_sample, cluster_like, filter_bytes, most_shuffled
+):
+    tables = Tables(large_sample.spark, str(large_sample.folder))
+    with settings(large_sample.spark, {SIZE_LIMIT_SETTING: filter_bytes}):
+        known = texts_of(tables["transcripts"], tables["vloggers"])
+    known = known.selectExpr("file_path", "length(text) AS n")
+
+    assert 0 < shuffled_rows(known, "text") < most_shuffled * tables["transcripts"].count()
+    joined = "transcripts SEMI JOIN vloggers USING (vlog_id)"
+    assert_same_rows(known, large_sample.sql(f"SELECT file_path, length(text) AS n FROM {joined}"))
+
+
 def test_top_words_are_cut_down_before_a_vloggers_words_meet(plan_of):
     limits = nodes(plan_of(corpus.top_words_per_vlogger), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)

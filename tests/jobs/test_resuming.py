@@ -1,22 +1,30 @@
 """Merges and streams end with the same rows however their input arrives and wherever they stop."""
 
 import itertools
+from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.data import Data, assert_same_rows, write_tables
+from tests.support.data import Data, assert_same_rows, settings, shuffled_rows, write_tables
+from traitlens.models.training import load_models
+from traitlens.operators import words
 from traitlens.plans import incremental, incremental_sql
+from traitlens.plans.features import vlogger_table
 from traitlens.plans.ingest_sql import CHECKED_LINES, INGEST_SCORE_FILES
 from traitlens.plans.regression import fit_trait_models
+from traitlens.runtime.sizing import WORD_LIST_LIMIT_SETTING
+from traitlens.runtime.storage import matching_paths, shared_folder
 from traitlens.sources import batch_tables
 from traitlens.sources.outputs import write_version
 from traitlens.sources.tables import Tables
 from traitlens.streaming import jobs, jobs_sql, trackers
 
 ARRIVING = ("transcripts", "side_files")
+MARCH = datetime(2025, 3, 10)
 
 MERGES = [
     (incremental.upsert_trait_scores, incremental_sql.UPSERT_TRAIT_SCORES),
@@ -53,9 +61,10 @@ def run_until_stopped(monkeypatch, data, job, output, after_writes=1):
     writes = itertools.count(1)
 
     def write_then_stop(*arguments):
-        write_version(*arguments)
+        version = write_version(*arguments)
         if next(writes) == after_writes:
             raise Stopped("stopped by the test")
+        return version
 
     with monkeypatch.context() as patch:
         patch.setattr(batch_tables, "write_version", write_then_stop)
@@ -95,17 +104,96 @@ def test_refresh_resumes_with_the_first_unfinished_month(awkward, tmp_path, monk
     assert merged_months() == ["2025-02", "2025-03", "2025-04"]
 
 
-def test_merging_scores_quarantines_each_bad_line_once(spark, tmp_path):
-    output = str(tmp_path / "output")
-    for data in arrivals(spark, tmp_path / "data"):
-        data.run(incremental.upsert_trait_scores, output)
+def test_a_late_file_is_merged_without_reading_or_shuffling_earlier_texts(
+    spark, cluster_like, tmp_path
+):
+    def files(numbers):
+        return {"transcripts": [(f"{n}.txt", "V1", f"text {n}", MARCH) for n in numbers]}
+
+    stored = incremental.current_transcripts(spark, str(tmp_path))
+
+    def merge_pending():
+        transcripts = Tables(spark, str(tmp_path))["transcripts"]
+        ((batch, new),) = incremental.pending_batches(transcripts, stored, "month")
+        stored.apply(new, batch)
+        return new.select("text")
+
+    write_tables(tmp_path, files(range(500)), "early")
+    merge_pending()
+    write_tables(tmp_path, files([500]), "late")
+    late = merge_pending()
+    assert shuffled_rows(late, "text") == 0
+    scan = late._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+    assert_same_rows(late, [("text 500",)])
+
+    write_tables(tmp_path, files([*range(500), 501]), "early")
+    among_earlier_ones = merge_pending()
+    assert shuffled_rows(among_earlier_ones, "text") == 1
+    assert_same_rows(among_earlier_ones, [("text 501",)])
+
+
+def test_merging_scores_quarantines_each_bad_line_once(spark, tmp_path, monkeypatch):
+    job, output = incremental.upsert_trait_scores, str(tmp_path / "output")
+    tables = awkward_tables()
+    broken = ("broken.csv", "scores", "vlogId Extr\nV1 high\n", datetime(2020, 1, 1))
+    tables["side_files"] = [*tables["side_files"], broken]
+    data = Data(spark, write_tables(tmp_path / "data", tables))
+
+    # The writes are the starting table, the first batch's file list and then its quarantine.
+    run_until_stopped(monkeypatch, data, job, output, after_writes=3)
+    for late in ("late", "later"):
+        write_tables(data.folder, {"side_files": [(f"{late}.csv", *broken[1:])]}, late)
+        data.run(job, output)
 
     bad = f"""
         SELECT file_path, line_no, line FROM ({CHECKED_LINES})
         ANTI JOIN ({INGEST_SCORE_FILES}) USING (file_path, line_no) WHERE kind = 'scores'
     """
-    quarantine = incremental.score_quarantine(spark, output)
-    assert_same_rows(quarantine.read().drop("reason"), data.sql(bad))
+    quarantined = incremental.quarantined_score_lines(spark, output)
+    assert_same_rows(quarantined.drop("reason"), data.sql(bad))
+
+
+def test_streams_run_for_many_batches_without_broadcasts_or_leftovers(
+    awkward, cluster_like, tmp_path, monkeypatch
+):
+    spark, output = awkward.spark, str(tmp_path / "output")
+    awkward.run(fit_trait_models, output)
+    *_, data = arrivals(spark, tmp_path / "data", count=20)
+    tables = Tables(spark, str(data.folder))
+    vloggers, lists = tables["vloggers"], tables.word_lists()
+    models = load_models(spark, f"{output}/models")
+    listings = Mock(wraps=batch_tables.complete_versions)
+    salted_joins = Mock(wraps=words.salted_join)
+    monkeypatch.setattr(batch_tables, "complete_versions", listings)
+    monkeypatch.setattr(words, "salted_join", salted_joins)
+    stages = f"{shared_folder(spark)}/traitlens/stage-*"
+    stages_before = len(matching_paths(spark, stages))
+
+    with settings(spark, {WORD_LIST_LIMIT_SETTING: "0", "spark.sql.codegen.wholeStage": "false"}):
+        files = tables.stream("transcripts", batch_bytes=1)
+        streams = [
+            trackers.track_word_counts(files, vloggers, lists.stop_words, output),
+            trackers.track_daily_emotions(files, vloggers, lists, output),
+            trackers.track_style_features(files, vloggers, lists.stop_words, output),
+            trackers.track_predictions(files, data.run(vlogger_table), lists, models, output),
+        ]
+        for stream in streams:
+            stream.awaitTermination()
+
+    assert [stream.lastProgress.batchId for stream in streams] == [19] * 4
+    # Five tables are listed once each, and only the unrated vloggers are staged for good.
+    assert listings.call_count == 5
+    assert len(matching_paths(spark, stages)) == stages_before + 1
+    assert sum(call.args[2] == ["word"] for call in salted_joins.call_args_list) >= 4 * 20
+    frequent = trackers.word_count_table(spark, output).read().where("n >= 370")
+    assert_same_rows(frequent, data.sql(jobs_sql.STREAM_FREQUENT_WORDS))
+    daily = trackers.daily_emotion_table(spark, output).read()
+    assert_same_rows(daily, data.sql(jobs_sql.STREAM_DAILY_EMOTIONS))
+    style = trackers.style_table(spark, output).read().drop("n_stop")
+    assert_same_rows(style, data.sql(jobs_sql.STREAM_STYLE_FEATURES))
+    predictions = trackers.prediction_table(spark, output).read()
+    assert_same_rows(predictions, _predictions_with_file_counts(awkward))
 
 
 def test_streamed_predictions_end_as_the_batch_ones(awkward, cluster_like, tmp_path, monkeypatch):

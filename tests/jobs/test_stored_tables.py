@@ -3,13 +3,13 @@
 import pytest
 
 from tests.support import brute_force
-from tests.support.data import assert_same_rows
+from tests.support.data import assert_same_rows, write_tables
 from traitlens.plans import features, ingest, sentiment
 from traitlens.plans.features_sql import FEATURE_TABLE
 from traitlens.plans.ingest_sql import CHECKED_LINES
 from traitlens.plans.sentiment_sql import USUAL_EMOTION_HIT_MATRIX
 from traitlens.schema import FEATURES
-from traitlens.sources.outputs import read_table
+from traitlens.sources.outputs import read_table, replace_table
 
 
 def test_training_and_test_tables(awkward, tmp_path):
@@ -24,7 +24,7 @@ def test_a_new_feature_table_replaces_the_earlier_one(sample, awkward, tmp_path)
     for data in (sample, awkward):
         data.run(features.feature_table, str(tmp_path))
 
-    stored = read_table(awkward.spark, f"{tmp_path}/feature_table")
+    stored = awkward.spark.read.parquet(f"{tmp_path}/feature_table")
     assert_same_rows(stored, awkward.sql(FEATURE_TABLE))
 
 
@@ -54,3 +54,21 @@ def test_hit_matrix_has_a_column_for_each_category_of_the_lexicon(sample, awkwar
     matrix = awkward.run(job)
     assert_same_rows(matrix.drop("Unusual"), awkward.sql(USUAL_EMOTION_HIT_MATRIX))
     assert_same_rows(matrix.where("Unusual > 0").select("vlog_id", "Unusual"), [("V1_A", 1)])
+
+
+def test_hit_matrix_tells_clashing_categories_apart(spark, tmp_path):
+    categories = {"a": "joy", "b": "Joy", "c": "0", "d": "vlog_id", "e": "no_emotion", "f": ""}
+    text = " ".join(word for times, word in enumerate("abcdefg", 1) for _ in range(times))
+    tables = {
+        "transcripts": [("V1.txt", "V1", text, None)],
+        "vloggers": [("V1", None)],
+        "stop_words": [],
+        "emotion_lexicon": list(categories.items()),
+        "polarity_lexicon": [("g", "positive")],
+    }
+
+    matrix = sentiment.emotion_hit_matrix(spark, str(write_tables(tmp_path, tables)))
+
+    (stored,) = replace_table(matrix, f"{tmp_path}/matrix").collect()
+    counts = {"joy_": 1, "Joy": 2, "0": 3, "vlog_id_": 4, "no_emotion_": 5, "_": 6, "no_emotion": 7}
+    assert stored.asDict() == {"vlog_id": "V1", **counts}

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import SparkSession
 
 from tests.support.data import Data
-from traitlens.schema import FEATURES, SCORES, TRAITS
+from traitlens.schema import FEATURES, MEASUREMENTS, SCORES, TRAITS
 
 
 class LeastSquares:
@@ -59,6 +59,12 @@ def complete(table: pd.DataFrame, *scores: str) -> pd.DataFrame:
     return rated(table).dropna(subset=[*FEATURES, *scores])
 
 
+def with_measurements(table: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+    """A feature table with other measurements. The spare ones are constant, and so are pruned."""
+    others = dict(zip(MEASUREMENTS, (own[name] for name in own)))
+    return table.assign(**dict.fromkeys(MEASUREMENTS, 0.0) | others)
+
+
 def folds(ids: Sequence[str]) -> np.ndarray:
     return np.array([zlib.crc32(name.encode()) % 5 for name in ids])
 

@@ -19,7 +19,6 @@ from traitlens.plans.features import feature_table
 from traitlens.plans.features_sql import FEATURE_TABLE
 from traitlens.runtime.storage import new_folder
 from traitlens.schema import TABLE_SCHEMAS
-from traitlens.sources.outputs import current_path
 
 # No table that grows with the data may be broadcast, partitions stay apart as large ones would,
 # and the clock is far from UTC.
@@ -114,6 +113,22 @@ def selected_jobs(request: pytest.FixtureRequest) -> list[Callable[..., DataFram
     return list(dict.fromkeys(item.callspec.params["job"] for item in users))
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that it sends through shuffles which carry a column."""
+    rows.collect()
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -148,13 +163,11 @@ def assert_same_rows(
         assert found[name].is_null().equals(expected[name].is_null()), f"NaN or null in {name}"
 
 
-def assert_submission(
-    spark: SparkSession, output: Path, header: str, expected: Sequence[tuple[str, float]]
-) -> None:
-    """Read the current submission's parts as plain CSV, and compare their lines in order."""
+def assert_submission(output: Path, header: str, expected: Sequence[tuple[str, float]]) -> None:
+    """Read whatever lies at the submission's path as plain CSV, and compare the lines in order."""
     lines = []
-    folder = Path(current_path(spark, f"{output}/predictions.csv").removeprefix("file:"))
-    for part in sorted(folder.glob("part-*.csv")):
+    path = output / "predictions.csv"
+    for part in [path] if path.is_file() else sorted(path.rglob("*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             first, *rest = csv.reader(file)
         assert first == ["Id", header]

@@ -25,10 +25,10 @@ def test_help_describes_every_job(capsys):
 
 
 def test_a_job_runs_prints_and_stores_its_result(awkward, tmp_path, capsys):
-    options = ["--cutoff", "0.5", "--save-as", str(tmp_path), "--show", "1"]
+    options = ["--cutoff", "0.5", "--save-in", str(tmp_path), "--show", "1"]
 
     cli.main(["prune_correlated_features", str(awkward.folder), *options])
 
     assert "only showing top 1 row" in capsys.readouterr().out
-    stored = read_table(awkward.spark, str(tmp_path))
+    stored = read_table(awkward.spark, f"{tmp_path}/prune_correlated_features")
     assert_same_rows(stored, brute_force.pruning(awkward.features, cutoff=0.5))

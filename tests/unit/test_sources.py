@@ -3,6 +3,8 @@
 from functools import partial
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -12,7 +14,7 @@ from traitlens.operators.reshape import sum_by
 from traitlens.runtime import storage
 from traitlens.runtime.literals import small_table
 from traitlens.schema import GENDER_FILE, SCORE_FILE, measurement_file
-from traitlens.sources import deliveries
+from traitlens.sources import deliveries, outputs, text_folder
 from traitlens.sources.batch_tables import MergedTable
 from traitlens.sources.delimited import read_delimited
 from traitlens.sources.outputs import read_table, replace_table
@@ -33,6 +35,22 @@ def test_every_file_of_a_tree_is_read(spark, tmp_path):
     assert_same_rows(read_files(spark, str(root)), [*expected, ("empty", ""), ("latin", "caf�")])
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_flat_folder_is_listed_and_read_in_bounded_batches(
+    spark, tmp_path, monkeypatch, is_mounted
+):
+    monkeypatch.setattr(text_folder, "_BATCH_NAMES", 7)
+    monkeypatch.setattr(text_folder, "_is_mounted", lambda root: is_mounted)
+    files = [(f"{'_.v'[number % 3]}{number}.txt", "x" * (number % 5)) for number in range(100)]
+    for name, body in files:
+        write_file(tmp_path / name, body)
+
+    pages = text_folder._list_folders(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})])
+
+    assert [len(page) for page in pages] == [7] * 14 + [2]
+    assert_same_rows(read_files(spark, str(tmp_path)), files)
+
+
 def test_lines_can_be_joined_with_any_separator(spark, tmp_path):
     write_file(tmp_path / "V1.txt", "my dog.\r\nYou\n")
 
@@ -110,8 +128,9 @@ def test_submissions_are_ordered_by_vlogger_and_then_trait(spark, tmp_path, part
     write_submission(scores, f"{tmp_path}/predictions.csv", parts=parts)
 
     lines = [(f"{name}_{trait}", score) for name, trait, score in rows]
-    assert_submission(spark, tmp_path, "Expected", lines)
-    assert len(list(tmp_path.rglob("part-*.csv"))) == parts
+    assert_submission(tmp_path, "Expected", lines)
+    assert len([path for path in tmp_path.rglob("*.csv") if path.is_file()]) == parts
+    assert (tmp_path / "predictions.csv").is_file() == (parts == 1)
     numbered = read_submission(spark, f"{tmp_path}/predictions.csv", numbered=True)
     assert_same_rows(numbered, [(*line, place) for place, line in enumerate(lines, 1)], 0, 0)
 
@@ -130,9 +149,37 @@ def test_a_failed_write_leaves_the_last_complete_table(spark, tmp_path):
     assert_same_rows(read_table(spark, path), [(5,), (6,)])
 
 
+def test_any_reader_sees_only_the_latest_table_and_earlier_ones_are_kept(spark, tmp_path):
+    for first in (0, 10):
+        replace_table(spark.range(first, first + 2), f"{tmp_path}/table")
+
+    assert_same_rows(pq.read_table(tmp_path / "table"), [(10,), (11,)])
+    recursive = spark.read.parquet(f"{tmp_path}/table", recursiveFileLookup=True)
+    assert_same_rows(recursive, [(10,), (11,)])
+    assert_same_rows(pq.read_table(tmp_path / "_versions/table/v000001-replaced"), [(0,), (1,)])
+
+
+def test_a_stop_while_a_table_moves_into_place_loses_nothing(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/table"
+    replace_table(spark.range(1), path)
+
+    def rename_all_but_the_result(spark, source, target):
+        if target == path:
+            raise InterruptedError
+        storage.rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(outputs, "rename", rename_all_but_the_result)
+        replace_table(spark.range(1, 2), path)
+
+    assert_same_rows(read_table(spark, path), [(1,)])
+    replace_table(spark.range(2, 3), path)
+    assert_same_rows(spark.read.parquet(path), [(2,)])
+
+
 def test_a_merged_table_takes_each_batch_once_even_after_compaction(spark, tmp_path):
     schema, add_up = "key string, n bigint", partial(sum_by, keys=["key"])
-    table = MergedTable(spark, str(tmp_path), schema, ["key"], add_up, compact_after=2)
+    table = MergedTable(spark, str(tmp_path), schema, "key", add_up, compact_after=2)
     assert table.read().isEmpty()
 
     for batch, is_new in zip("abacdb", [True, True, False, True, True, False], strict=True):
@@ -140,6 +187,8 @@ def test_a_merged_table_takes_each_batch_once_even_after_compaction(spark, tmp_p
         assert table.apply(rows, batch) == is_new
 
     assert_same_rows(table.read(), [("all", 4), *((batch, 2) for batch in "abcd")])
+    assert table.read()._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert_same_rows(table.read_changed_by("d"), [("all", 4), ("d", 2)])
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert folders == {"v000004-compacted", "v000005-batch-d"}
     with pytest.raises(ValueError, match="a label holds only"):

@@ -19,6 +19,7 @@ from traitlens.plans import (
     learning,
     predictions,
     regression,
+    retraining,
     selection,
     sentiment,
 )
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     selection,
     regression,
     predictions,
+    retraining,
     learning,
     incremental,
     streams,
@@ -70,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in _parameters(job):
             _add_parameter(command, parameter.name, parameter.default)
-        command.add_argument("--save-as", metavar="FOLDER", help="store the whole result here")
+        command.add_argument("--save-in", metavar="FOLDER", help=f"store it as FOLDER/{name}")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
 
@@ -89,8 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         else:
             arguments[parameter.name] = given[parameter.name]
     result = job(build_session(), **arguments)
-    if given["save_as"]:
-        result = replace_table(result, given["save_as"])
+    if given["save_in"]:
+        result = replace_table(result, f"{given['save_in']}/{given['job']}")
     result.show(given["show"], truncate=60)
 
 

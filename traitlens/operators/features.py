@@ -1,5 +1,6 @@
 """Assemble everything known about each vlogger into one row."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,19 +46,39 @@ def entity_table(population: DataFrame, *side_tables: DataFrame, key: str = ID)
     return attach(one_row_per_id(population, key), key, *sides)
 
 
-def text_features(corpus: DataFrame, lists: WordLists, key: str = ID) -> DataFrame:
-    """``n_files`` and all style and sentiment features for each key with a file.
+def text_counters() -> dict[str, str]:
+    """The aggregates over tokens behind all text features. They add up across files and batches."""
+    return {"n_files": "count_if(coalesce(position, 1) = 1)"} | style_counters() | hit_counters()
+
+
+def text_counts(corpus: DataFrame, lists: WordLists, keys: Sequence[str] = (ID,)) -> DataFrame:
+    """The ``text_counters`` for each key with a file.
 
     The texts are read once, each token is looked up once, and only partial counts are shuffled.
-    The corpus may be a stream.
     """
     tokens = join_words(tokenize(corpus, keep_empty=True), word_weights(lists), "left")
-    n_files = "count_if(coalesce(position, 1) = 1)"
-    counts = aggregate(tokens, [key], n_files=n_files, **style_counters(), **hit_counters())
+    return aggregate(tokens, keys, **text_counters())
+
+
+def features_from_counts(counts: DataFrame, key: str = ID) -> DataFrame:
+    """``n_files`` and all style and sentiment features for each row of ``text_counts``."""
     features = style_columns() | emotion_columns() | POLARITY_COLUMNS
     return counts.selectExpr(key, "n_files", *named(features))
 
 
+def text_features(corpus: DataFrame, lists: WordLists, key: str = ID) -> DataFrame:
+    """``n_files`` and all style and sentiment features for each key with a file."""
+    return features_from_counts(text_counts(corpus, lists, [key]), key)
+
+
+def features_per_text(corpus: DataFrame, lists: WordLists) -> DataFrame:
+    """The text features of each different text of each vlogger. Digests travel, not texts."""
+    digest = "unhex(sha2(text, 256)) AS digest"
+    files = corpus.where("text IS NOT NULL").selectExpr(ID, "file_path", "text", digest)
+    counts = text_counts(files, lists, [ID, "file_path", "digest"])
+    return features_from_counts(counts.dropDuplicates([ID, "digest"])).drop("n_files")
+
+
 def encode_gender(entities: DataFrame) -> DataFrame:
     """Replace the gender answer by the 0 or 1 that models use."""
     return entities.withColumn("gender", F.expr(encode_binary("gender", BASE_GENDER)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote, quote_all
 from traitlens.operators.reshape import aggregate
+from traitlens.operators.sieve import sieve
 from traitlens.runtime.sizing import fits_broadcast, task_count
 
 # At most this many keys are split. Any other key holds less than a thousandth of the table.
@@ -52,6 +53,14 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, spread_by)
 
 
+def few_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table, where most are not. Those are never shuffled."""
+    keys = wanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return sieve(rows, keys, key).maybe_listed.join(keys, key, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:

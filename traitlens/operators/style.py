@@ -59,10 +59,7 @@ def term_usage(corpus: DataFrame, key: str = ID, terms: TermPair = PRONOUNS) ->
 def style_profile(
     corpus: DataFrame, stop_words: DataFrame, key: str = ID, terms: TermPair = PRONOUNS
 ) -> DataFrame:
-    """``n_tokens``, ``n_stop`` and the style columns for each key with a token.
-
-    The corpus may be a stream.
-    """
+    """``n_tokens``, ``n_stop`` and the style columns for each key with a token."""
     marks = stop_words.select("word").distinct().selectExpr("word", "true AS is_stop")
     tokens = join_words(tokenize(corpus), marks, "left")
     counts = aggregate(tokens, [key], **style_counters(terms))

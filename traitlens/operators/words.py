@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, one_of, quote
 from traitlens.functions.text import words
-from traitlens.operators.joins import lookup_join, salted_join, with_group_total
+from traitlens.operators.joins import salted_join, with_group_total
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
+from traitlens.operators.sieve import sieve
 from traitlens.runtime.sizing import fits_broadcast, use_all_cores, word_list_fits_broadcast
 from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
@@ -27,14 +28,19 @@ def texts_of(
     """The documents whose speaker is listed, where nearly all of them are.
 
     A list too large to broadcast is turned around: comparing ids alone finds the few unlisted
-    speakers. Texts are shuffled only if even those are too many.
+    speakers. If even those are too many, a Bloom filter of them lets nearly all other texts pass
+    unshuffled, and only what it holds back goes through an exact join.
     """
     listed = speakers.select(key)
     if fits_broadcast(listed):
         return corpus.join(F.broadcast(listed), key, "left_semi")
     named = corpus.dropna(subset=key)
     strangers = named.select(key).distinct().join(listed.distinct(), key, "left_anti")
-    return lookup_join(named, materialize(strangers), [key], "left_anti", spread_by=[document])
+    strangers = materialize(strangers)
+    if fits_broadcast(strangers):
+        return named.join(F.broadcast(strangers), key, "left_anti")
+    doubtful, known = sieve(named, strangers, key)
+    return salted_join(doubtful, strangers, [key], "left_anti", [document]).unionByName(known)
 
 
 def tokenize(corpus: DataFrame, text: str = "text", keep_empty: bool = False) -> DataFrame:
@@ -57,8 +63,6 @@ def join_words(tokens: DataFrame, word_list: DataFrame, how: str = "inner") -> D
     """
     if word_list_fits_broadcast(word_list):
         return tokens.join(F.broadcast(word_list), "word", how)
-    if tokens.isStreaming:
-        return tokens.join(word_list, "word", how)
     return salted_join(tokens, word_list, ["word"], how, spread_by=tokens.columns)
 
 

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from traitlens.functions.values import count_missing
 from traitlens.models.spec import TRAIT_SPEC
 from traitlens.operators import profiling
-from traitlens.operators.features import assemble_features, audit_ids, entity_table
+from traitlens.operators.features import (
+    assemble_features,
+    audit_ids,
+    entity_table,
+    features_per_text,
+)
 from traitlens.operators.joins import natural_join
+from traitlens.operators.reliability import intraclass_correlations
 from traitlens.operators.reshape import column_range
+from traitlens.operators.words import texts_of
 from traitlens.runtime.storage import output_folder
-from traitlens.schema import FEATURES, ID, SCORES
-from traitlens.sources.outputs import complete_versions, read_table, replace_table
+from traitlens.schema import FEATURES, ID, SCORES, TEXT_FEATURES
+from traitlens.sources.outputs import has_output, read_table, replace_table
 from traitlens.sources.tables import Tables
 
 _STORED_FEATURES = "feature_table"
@@ -32,7 +39,7 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     of ``feature_table``, so that many jobs can share one pass over the texts.
     """
     tables, stored = Tables(spark, data_dir), f"{data_dir}/{_STORED_FEATURES}"
-    if "transcripts" not in tables and complete_versions(spark, stored):
+    if "transcripts" not in tables and has_output(spark, stored):
         return read_table(spark, stored)
     vloggers = vlogger_table(spark, data_dir)
     return assemble_features(vloggers, tables["transcripts"], tables.word_lists())
@@ -111,3 +118,13 @@ def gender_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the vloggers to be scored resemble the rated ones, feature by feature."""
     return profiling.split_shift(modelling_table(spark, data_dir), TRAIT_SPEC.rated, FEATURES)
+
+
+def text_feature_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how consistent each text feature is across a vlogger's different transcripts.
+
+    An ``icc`` near 1 marks a stable habit of speech, and one near 0 marks noise.
+    """
+    tables = Tables(spark, data_dir)
+    known = texts_of(tables["transcripts"], tables["vloggers"])
+    return intraclass_correlations(features_per_text(known, tables.word_lists()), TEXT_FEATURES)

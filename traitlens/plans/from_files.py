@@ -1,11 +1,13 @@
 """The end-to-end jobs: from raw files to a submission of predicted trait scores."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitlens.functions.sql import unused_names
 from traitlens.models import reports
 from traitlens.models.scoring import predict
 from traitlens.models.selection import VERDICT_SCHEMA, Selection
@@ -15,7 +17,17 @@ from traitlens.operators.features import assemble_features, entity_table
 from traitlens.operators.reshape import pivot_longer
 from traitlens.runtime.literals import small_table
 from traitlens.runtime.storage import materialize
-from traitlens.schema import GENDER_FILE, MEASUREMENTS, SCORE_FILE, measurement_file
+from traitlens.schema import (
+    GENDER_FILE,
+    ID,
+    ID_COLUMN,
+    MEASUREMENTS,
+    SCORE_FILE,
+    SCORES,
+    TEXT_FEATURES,
+    FileColumn,
+    measurement_file,
+)
 from traitlens.sources.delimited import read_delimited, read_word_lists
 from traitlens.sources.outputs import replace_table
 from traitlens.sources.submission import FILE_NAME, read_submission, write_submission
@@ -23,13 +35,9 @@ from traitlens.sources.text_folder import read_corpus
 
 log = logging.getLogger(__name__)
 
-# What the input folder holds: a folder of transcripts, and three files with these columns.
+# What the input folder holds: a folder of transcripts, and three space-delimited files.
 TRANSCRIPT_FOLDER = "transcripts"
-SIDE_FILES = {
-    "gender.csv": GENDER_FILE,
-    "scores.csv": SCORE_FILE,
-    "audiovisual.csv": measurement_file(),
-}
+GENDER_NAME, SCORES_NAME, MEASUREMENTS_NAME = "gender.csv", "scores.csv", "audiovisual.csv"
 
 
 def predict_traits_from_files(
@@ -40,32 +48,38 @@ def predict_traits_from_files(
     cutoff: float = TRAIT_SPEC.cutoff,
     threshold: float = TRAIT_SPEC.threshold,
     missing: str = "NA",
+    parts: int = 0,
 ) -> DataFrame:
     """Predict the traits of all unrated vloggers from their transcripts and side files.
 
     ``input_dir`` holds ``transcripts/`` with files named ``<id>.txt`` at any depth, and the
     space-delimited ``gender.csv`` (the population), ``scores.csv`` and ``audiovisual.csv``, in
-    which ``missing`` spells a missing value. ``word_lists_dir`` holds ``stop_words.csv``,
+    which ``missing`` spells a missing value. Every column of ``audiovisual.csv`` but ``vlogId`` is
+    a measurement, whatever its name. ``word_lists_dir`` holds ``stop_words.csv``,
     ``emotion_lexicon.csv`` and ``polarity_lexicon.csv``. Features are pruned above ``cutoff`` and
     screened at ``threshold``.
 
     ``output`` gets the ``models``, the reports ``pruned_features``, ``coefficients`` and
     ``model_summary``, and last of all ``predictions.csv``, whose rows are returned. Each replaces
     its earlier version only once it is complete, so a stopped run can simply be repeated.
+    ``parts`` fixes the number of files in ``predictions.csv``; with 1, it is a plain file.
     """
-    spec = replace(TRAIT_SPEC, cutoff=cutoff, threshold=threshold)
-    side_tables = [
-        read_delimited(spark, f"{input_dir}/{name}", columns, missing=missing)
-        for name, columns in SIDE_FILES.items()
-    ]
+    population = read_delimited(spark, f"{input_dir}/{GENDER_NAME}", GENDER_FILE, missing=missing)
+    scores = read_delimited(spark, f"{input_dir}/{SCORES_NAME}", SCORE_FILE, missing=missing)
+    measured = read_delimited(
+        spark, f"{input_dir}/{MEASUREMENTS_NAME}", _own_measurements, missing=missing
+    )
+    features = ("gender", *measured.columns[1:], *TEXT_FEATURES)
+    spec = replace(TRAIT_SPEC, features=features, cutoff=cutoff, threshold=threshold)
+    vloggers = entity_table(population, scores, measured)
     word_lists = read_word_lists(spark, word_lists_dir)
     corpus = read_corpus(spark, f"{input_dir}/{TRANSCRIPT_FOLDER}")
-    table = materialize(assemble_features(entity_table(*side_tables), corpus, word_lists))
+    table = materialize(assemble_features(vloggers, corpus, word_lists))
 
     selection, models = train(table, spec)
     save_models(spark, models, f"{output}/models")
     _report(table, selection, models, spec, output)
-    return _submit(table, models, spec, f"{output}/{FILE_NAME}", header="Expected")
+    return _submit(table, models, spec, f"{output}/{FILE_NAME}", "Expected", parts)
 
 
 def predict_traits_from_audiovisual(
@@ -75,18 +89,28 @@ def predict_traits_from_audiovisual(
     output: str,
     features: Sequence[str] = MEASUREMENTS,
     missing: str = "NA",
+    parts: int = 0,
 ) -> DataFrame:
     """Predict the traits of all measured but unrated vloggers from their measurements alone.
 
     All traits share one list of ``features`` and the same training vloggers. ``output`` gets
-    ``predictions.csv`` with the header ``Id,value``; its rows are returned.
+    ``predictions.csv`` with the header ``Id,value``; its rows are returned. ``parts`` fixes its
+    number of files; with 1, it is a plain file.
     """
     spec = replace(TRAIT_SPEC, features=tuple(features))
     columns = measurement_file(spec.features)
     measurements = read_delimited(spark, audiovisual_file, columns, missing=missing)
     scores = read_delimited(spark, scores_file, SCORE_FILE, missing=missing)
     table = materialize(entity_table(measurements, scores))
-    return _submit(table, fit_together(table, spec), spec, f"{output}/{FILE_NAME}", header="value")
+    return _submit(table, fit_together(table, spec), spec, f"{output}/{FILE_NAME}", "value", parts)
+
+
+def _own_measurements(header: Sequence[str]) -> list[FileColumn]:
+    """The id and all other fields of a header, under plain names that no other feature has."""
+    fields = [field for field in header if field != ID_COLUMN.header]
+    plain = (re.sub(r"\W", "_", field) for field in fields)
+    names = unused_names(plain, taken=[ID, "gender", *SCORES, *TEXT_FEATURES])
+    return [ID_COLUMN, *(FileColumn(*pair, "double") for pair in zip(fields, names, strict=True))]
 
 
 def _report(
@@ -103,9 +127,9 @@ def _report(
 
 
 def _submit(
-    table: DataFrame, models: TraitModels, spec: ModelSpec, path: str, header: str
+    table: DataFrame, models: TraitModels, spec: ModelSpec, path: str, header: str, parts: int
 ) -> DataFrame:
     wide = predict(table.where(spec.unrated), models, spec)
     long = pivot_longer(wide, [spec.key], spec.targets, "trait", "expected")
-    write_submission(long, path, header)
+    write_submission(long, path, header, parts=parts)
     return read_submission(table.sparkSession, path, header)

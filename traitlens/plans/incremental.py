@@ -8,18 +8,20 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named
 from traitlens.functions.values import utc_day
 from traitlens.operators import sentiment
 from traitlens.operators.features import in_population
+from traitlens.operators.joins import few_matches
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.plans.ingest import DELIVERY_ORDER, score_lines
-from traitlens.runtime.storage import output_folder
+from traitlens.runtime.storage import materialize, output_folder
 from traitlens.schema import ID, SCORE_FILE, SCORES, TABLE_SCHEMAS
 from traitlens.sources.batch_tables import BatchLog, MergedTable
-from traitlens.sources.deliveries import QUARANTINE_SCHEMA, bad_lines, typed_records
+from traitlens.sources.deliveries import QUARANTINE_SCHEMA, bad_lines, parse_once, typed_records
 from traitlens.sources.tables import Tables
 
 _NO_ORIGIN = {"modified_at": "timestamp(NULL)", "file_path": "string(NULL)", "line_no": "int(NULL)"}
@@ -41,9 +43,9 @@ def pending_batches(
             continue
         within = f"modified_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         new = files.where(within)
-        file_lists.apply(new.select("file_path"), batch)
         if earlier := {name for name in finished if name.startswith(start)}:
-            new = new.join(file_lists.read_batches(earlier), "file_path", "left_anti")
+            new = _unlisted(new, file_lists.read_batches(earlier))
+        file_lists.apply(new.select("file_path"), batch)
         yield batch, new
 
 
@@ -52,12 +54,16 @@ def current_scores(spark: SparkSession, folder: str) -> MergedTable:
     origin = "modified_at timestamp, file_path string, line_no int"
     latest = partial(latest_per_key, keys=[ID], order=DELIVERY_ORDER)
     schema = f"{TABLE_SCHEMAS['trait_scores']}, {origin}"
-    return MergedTable(spark, f"{folder}/current_scores", schema, [ID], latest)
+    return MergedTable(spark, f"{folder}/current_scores", schema, ID, latest)
 
 
-def score_quarantine(spark: SparkSession, folder: str) -> BatchLog:
-    """The delivered lines that could not be merged into the stored ratings."""
-    return BatchLog(spark, f"{folder}/current_scores_quarantine", QUARANTINE_SCHEMA)
+def quarantined_score_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """List the delivered lines that could not be merged into a folder's ``current_scores``.
+
+    A batch's bad lines count only once its good ones are stored, so that those of a stopped merge
+    do not appear again beside those of the merge that takes its place.
+    """
+    return _quarantine(spark, folder).read_batches(current_scores(spark, folder).applied_batches())
 
 
 def upsert_trait_scores(
@@ -65,12 +71,12 @@ def upsert_trait_scores(
 ) -> DataFrame:
     """Merge delivered new and corrected ratings into ``current_scores``; the latest one wins."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    stored = current_scores(spark, folder)
+    stored, quarantine = current_scores(spark, folder), _quarantine(spark, folder)
     stored.apply(tables["trait_scores"].selectExpr("*", *named(_NO_ORIGIN)), "start")
     score_files = tables["side_files"].where("kind = 'scores'")
     for batch, files in pending_batches(score_files, stored, unit):
-        lines = score_lines(files)
-        score_quarantine(spark, folder).apply(bad_lines(lines), batch)
+        lines = parse_once(score_lines(files))
+        quarantine.apply(bad_lines(lines), batch)
         stored.apply(typed_records(lines, SCORE_FILE, keep=["modified_at"]), batch)
     origin = named({"source_file": "file_path", "source_line": "line_no"})
     return stored.read().selectExpr(ID, *SCORES, *origin)
@@ -80,7 +86,7 @@ def current_transcripts(spark: SparkSession, folder: str) -> MergedTable:
     """The stored corpus: for each id the file that was written last."""
     latest = partial(latest_per_key, keys=[ID], order=["modified_at", "file_path"])
     schema = f"{ID} string, file_path string, modified_at timestamp, text string"
-    return MergedTable(spark, f"{folder}/current_transcripts", schema, [ID], latest)
+    return MergedTable(spark, f"{folder}/current_transcripts", schema, ID, latest)
 
 
 def upsert_latest_transcripts(
@@ -96,7 +102,7 @@ def upsert_latest_transcripts(
 def emotion_counts(spark: SparkSession, folder: str) -> MergedTable:
     """The stored emotion profiles. They hold counts, which add up where shares would not."""
     schema = ", ".join([f"{ID} string", *(f"{name} bigint" for name in sentiment.hit_counters())])
-    return MergedTable(spark, f"{folder}/emotion_counts", schema, [ID], partial(sum_by, keys=[ID]))
+    return MergedTable(spark, f"{folder}/emotion_counts", schema, ID, partial(sum_by, keys=[ID]))
 
 
 def refresh_emotion_profiles(
@@ -112,6 +118,28 @@ def refresh_emotion_profiles(
     return in_population(profiles, tables["vloggers"])
 
 
+def _quarantine(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/current_scores_quarantine", QUARANTINE_SCHEMA)
+
+
+def _unlisted(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of a Parquet table whose ``file_path`` is not listed.
+
+    Paths alone tell which of the table's parts hold such rows, and no other part is opened again.
+    Only a part that mixes them with listed rows needs a join.
+    """
+    part = F.col("_metadata.file_path")
+    paths = files.select("file_path", part.alias("part"))
+    marked = paths.join(listed.selectExpr("file_path", "true AS is_listed"), "file_path", "left")
+    parts = aggregate(marked, ["part"], n="count(*)", n_listed="count(is_listed)")
+    with_new_rows = parts.where("n > n_listed").collect()
+    new = files.where(part.isin([row.part for row in with_new_rows if not row.n_listed]))
+    if mixed := [row.part for row in with_new_rows if row.n_listed]:
+        wanted = materialize(marked.where("is_listed IS NULL").select("file_path"))
+        new = new.unionByName(few_matches(files.where(part.isin(mixed)), wanted, "file_path"))
+    return new
+
+
 def _periods(files: DataFrame, unit: str) -> list[Row]:
     """Each UTC ``week``, ``month``, ``quarter`` or ``year`` with its files' time range and hash.
 

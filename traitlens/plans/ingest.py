@@ -27,6 +27,11 @@ from traitlens.sources.text_folder import read_corpus
 DELIVERY_ORDER = ("modified_at", "file_path", "line_no")
 
 
+def gender_lines(side_files: DataFrame) -> DataFrame:
+    """The lines of the gender files, checked for structure."""
+    return deliveries.check_lines(side_files.where("kind = 'gender'"))
+
+
 def score_lines(side_files: DataFrame) -> DataFrame:
     """The lines of the score files, checked for structure and against the score schema."""
     lines = deliveries.check_lines(side_files.where("kind = 'scores'"))
@@ -59,14 +64,14 @@ def ingest_lexicons(
 
 def ingest_score_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered ratings as ``scores``, and quarantine the bad lines beside them."""
-    lines = score_lines(Tables(spark, data_dir)["side_files"])
+    lines = deliveries.parse_once(score_lines(Tables(spark, data_dir)["side_files"]))
     records = deliveries.typed_records(lines, SCORE_FILE)
     return _store(lines, records, f"{output_folder(spark, output)}/scores")
 
 
 def ingest_gender_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered genders, encoded, as ``gender``, and quarantine the bad lines."""
-    lines = deliveries.check_lines(_gender_files(spark, data_dir))
+    lines = deliveries.parse_once(gender_lines(Tables(spark, data_dir)["side_files"]))
     code = f"{encode_binary('gender', BASE_GENDER)} AS gender_code"
     records = deliveries.typed_records(lines, GENDER_FILE).selectExpr("*", code)
     return _store(lines, records, f"{output_folder(spark, output)}/gender")
@@ -76,7 +81,7 @@ def ingest_audiovisual_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the delivered measurements as the long ``readings``, and quarantine the bad lines."""
-    lines = measurement_lines(Tables(spark, data_dir)["side_files"])
+    lines = deliveries.parse_once(measurement_lines(Tables(spark, data_dir)["side_files"]))
     readings = deliveries.long_readings(lines)
     return _store(lines, readings, f"{output_folder(spark, output)}/readings")
 
@@ -96,7 +101,8 @@ def read_gender_skipping_lines(
     spark: SparkSession, data_dir: str, skip: int = 2, names: Sequence[str] = (ID, "gender")
 ) -> DataFrame:
     """Read the gender files without a header: skip leading lines and name fields by position."""
-    return deliveries.positional_records(_gender_files(spark, data_dir), names, skip)
+    files = Tables(spark, data_dir)["side_files"].where("kind = 'gender'")
+    return deliveries.positional_records(files, names, skip)
 
 
 def infer_side_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +110,6 @@ def infer_side_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_schemas(deliveries.check_lines(Tables(spark, data_dir)["side_files"]))
 
 
-def _gender_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["side_files"].where("kind = 'gender'")
-
-
 def _store(lines: DataFrame, records: DataFrame, path: str) -> DataFrame:
     """The quarantine is written first, so a table never appears without its rejected lines."""
     replace_table(deliveries.bad_lines(lines), f"{path}_quarantine")

@@ -53,12 +53,15 @@ def predict_with_filled_features(
 
 
 def write_submission_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, parts: int = 0
 ) -> DataFrame:
-    """Write the wide ``trait_scores`` as a submission, and read it back with each line's place."""
+    """Write the wide ``trait_scores`` as a submission, and read it back with each line's place.
+
+    ``parts`` fixes its number of files; with 1, ``predictions.csv`` is a plain file.
+    """
     wide = Tables(spark, data_dir)["trait_scores"].dropDuplicates([ID])
     path = f"{output_folder(spark, output)}/{FILE_NAME}"
-    write_submission(pivot_longer(wide, [ID], TRAITS, "trait", "expected"), path)
+    write_submission(pivot_longer(wide, [ID], TRAITS, "trait", "expected"), path, parts=parts)
     return read_submission(spark, path, numbered=True)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from traitlens.functions.sql import literal
 from traitlens.models import selection
 from traitlens.models.bootstrap import bootstrap_screening
+from traitlens.models.components import principal_components
 from traitlens.models.moments import RowSet, collect_moments
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.vocabulary import word_correlations
@@ -39,12 +40,34 @@ def prune_correlated_features(
 ) -> DataFrame:
     """Drop features until no two correlate strongly, and store what is left as ``pruned_train``."""
     training = materialize(modelling_table(spark, data_dir).where(spec.rated))
-    verdicts = selection.prune(selection.complete_rows(training, spec).features, spec.cutoff)
+    (complete,) = collect_moments(training, {"complete": RowSet(spec.features)}).values()
+    verdicts = selection.prune(complete, spec.cutoff)
     removed = [verdict.feature for verdict in verdicts if verdict.status != "kept"]
     replace_table(training.drop(*removed), f"{output_folder(spark, output)}/pruned_train")
     return small_table(spark, verdicts, selection.VERDICT_SCHEMA)
 
 
+def feature_principal_components(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    spec: ModelSpec = TRAIT_SPEC,
+    min_share: float = 0.95,
+) -> DataFrame:
+    """Condense the features into uncorrelated ``principal_components``, instead of pruning them.
+
+    They are learned from the rated vloggers and stored. Every vlogger who has all features, rated
+    or not, is placed on them.
+    """
+    complete = modelling_table(spark, data_dir).dropna(subset=spec.features)
+    table = materialize(complete.select(spec.key, spec.label, *spec.features))
+    (training,) = collect_moments(table, {"rated": RowSet(spec.features, spec.rated)}).values()
+    components = principal_components(training, min_share)
+    path = f"{output_folder(spark, output)}/principal_components"
+    replace_table(components.as_table(spark), path)
+    return components.scores(table, spec.key)
+
+
 def screen_features(spark: SparkSession, data_dir: str, spec: ModelSpec = TRAIT_SPEC) -> DataFrame:
     """Choose for each trait the unpruned features that correlate with it strongly enough."""
     rows = selection.complete_rows(modelling_table(spark, data_dir), spec)

@@ -4,15 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Per-vlogger stream state has no expiry, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -90,6 +90,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name, which must be unused so that nothing is overwritten."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, on the default file system unless it names another."""
     file_system, path = _resolve(spark, location)

@@ -43,6 +43,7 @@ EMOTIONS = (
     "trust",
 )
 POLARITY_FEATURES = ("num_neg", "num_pos", "npos_to_npsng", "prop_negative", "prop_positive")
+TEXT_FEATURES = STYLE_FEATURES + EMOTIONS + POLARITY_FEATURES
 
 FEATURE_GROUPS = {
     "gender": ("gender",),

@@ -1,16 +1,22 @@
 """Stored tables that grow batch by batch, and take every batch exactly once.
 
-Each batch becomes one labelled version of an output (see ``outputs``). The data and the record
+Each batch becomes one labelled version in the table's folder. The data and the record
 that it was applied thus appear in the same step, which makes stops and repeats harmless.
+
+A table object lists its folder once and then follows its own writes, so the cost of a batch does
+not grow with the table's history. Make a new object to see what another job has written since.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitlens.operators.joins import few_matches
 from traitlens.runtime.literals import small_table
-from traitlens.sources.outputs import Version, complete_versions, write_version
+from traitlens.sources.outputs import Version, complete_versions, next_number, write_version
 
 _BATCH = "batch-"
 _COMPACTED = "compacted"
@@ -26,27 +32,40 @@ class BatchLog:
 
     def applied_batches(self) -> set[str]:
         """The names of the batches that the table holds."""
-        labels = (version.label for version in complete_versions(self.spark, self.path))
-        return {label.removeprefix(_BATCH) for label in labels if label.startswith(_BATCH)}
+        return set(self._batches)
 
     def apply(self, rows: DataFrame, batch: str) -> bool:
         """Add a batch unless one of that name is already in. Tells whether it was added."""
-        if batch in self.applied_batches():
+        if batch in self._batches:
             return False
-        self._write(rows, _BATCH + batch)
+        self._batches[batch] = self._write(rows, _BATCH + batch)
         return True
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._scan(complete_versions(self.spark, self.path))
+        return self._scan(self._versions)
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that came with some of the batches."""
-        versions = complete_versions(self.spark, self.path)
-        return self._scan([v for v in versions if v.label.removeprefix(_BATCH) in batches])
+        return self._scan([self._batches[name] for name in batches if name in self._batches])
+
+    @cached_property
+    def _versions(self) -> list[Version]:
+        return complete_versions(self.spark, self.path)
+
+    @cached_property
+    def _batches(self) -> dict[str, Version]:
+        of_batches = (version for version in self._versions if version.label.startswith(_BATCH))
+        return {version.label.removeprefix(_BATCH): version for version in of_batches}
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        write_version(self.spark, rows.write.format("parquet"), self.path, label)
+    @cached_property
+    def _unused_numbers(self) -> Iterator[int]:
+        return count(next_number(self.spark, self.path))
+
+    def _write(self, rows: DataFrame, label: str) -> Version:
+        number = next(self._unused_numbers)
+        self._versions.append(write_version(rows.write.format("parquet"), self.path, number, label))
+        return self._versions[-1]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -64,7 +83,7 @@ class MergedTable(BatchLog):
     the table. After ``compact_after`` batches the table is rewritten whole, to keep reads cheap.
     """
 
-    keys: Sequence[str]
+    key: str
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 
@@ -76,20 +95,18 @@ class MergedTable(BatchLog):
         return merged
 
     def read(self) -> DataFrame:
-        """The current state of every key. Keys without pending changes are not combined again."""
+        """The current state of every key, from one scan."""
         versions = self._live_versions()
-        base = self._scan(versions[:1])
-        if len(versions) < 2:
-            return base
-        keys = list(self.keys)
-        changes = self._scan(versions[1:])
-        changed_keys = changes.select(*keys)
-        changed = self.combine(base.join(changed_keys, keys, "left_semi").unionByName(changes))
-        unchanged = base.join(changed_keys, keys, "left_anti")
-        return unchanged.unionByName(changed).select(*base.columns)
+        rows = self._scan(versions)
+        return rows if len(versions) < 2 else self.combine(rows).select(*rows.columns)
+
+    def read_changed_by(self, batch: str) -> DataFrame:
+        """The current state of the keys that a batch changed. No other key's rows are combined."""
+        rows, changed = self._scan(self._live_versions()), self.read_batches([batch])
+        return self.combine(few_matches(rows, changed, self.key)).select(*rows.columns)
 
     def _live_versions(self) -> list[Version]:
         """The last whole copy of the table and the batches after it."""
-        versions = complete_versions(self.spark, self.path)
-        whole = [index for index, version in enumerate(versions) if version.label == _COMPACTED]
-        return versions[max(whole, default=0) :]
+        newest_first = reversed(range(len(self._versions)))
+        whole = next((at for at in newest_first if self._versions[at].label == _COMPACTED), 0)
+        return self._versions[whole:]

@@ -1,6 +1,6 @@
 """Read well-formed delimited files of any size. Files that may be dirty go to ``deliveries``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +12,15 @@ from traitlens.schema import TABLE_SCHEMAS, FileColumn
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: Sequence[FileColumn] | None = None,
+    columns: Sequence[FileColumn] | Callable[[list[str]], Sequence[FileColumn]] | None = None,
     separator: str = " ",
     missing: str = "NA",
     multi_line: bool = False,
 ) -> DataFrame:
     """Read a file with a header, or a folder of such files.
 
-    ``columns`` are found by their header fields, in any order, and other fields are ignored.
+    ``columns`` are found by their header fields, in any order, and other fields are ignored. They
+    may also be given as a function of the header.
     A missing column, a value of the wrong type or a file with a different header fails the read.
     Without ``columns``, types are inferred in an extra pass and dots in names become underscores.
     ``multi_line`` allows line ends inside quotes, at the price of one task per file.
@@ -37,13 +38,15 @@ def read_delimited(
         table = reader.csv(path, inferSchema=True)
         return table.toDF(*(name.replace(".", "_") for name in table.columns))
     header = reader.csv(path).columns
+    columns = columns(header) if callable(columns) else columns
     types = {column.header: column.type for column in columns}
     absent = [field for field in types if field not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; its header has {header}")
     schema = ", ".join(f"{quote(field)} {types.get(field, 'string')}" for field in header)
     renamed = {column.name: quote(column.header) for column in columns}
-    return reader.schema(schema).csv(path).selectExpr(*named(renamed))
+    table = reader.schema(schema).csv(path, enforceSchema=_was_renamed(header))
+    return table.selectExpr(*named(renamed))
 
 
 def read_word_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,9 @@ def read_word_lists(spark: SparkSession, folder: str) -> WordLists:
     """Read the three list files that the text features need."""
     names = ("stop_words", "emotion_lexicon", "polarity_lexicon")
     return WordLists(*(read_word_list(spark, folder, name) for name in names))
+
+
+def _was_renamed(header: Sequence[str]) -> bool:
+    """Whether Spark numbered fields that are blank or equal but for case. They go by position."""
+    stems = [field.removesuffix(str(place)).lower() for place, field in enumerate(header)]
+    return "_c" in stems or len(set(stems)) < len(stems)

@@ -14,6 +14,7 @@ from traitlens.functions.sql import literal, named, one_of, quote
 from traitlens.functions.values import replace_where
 from traitlens.operators.reshape import aggregate
 from traitlens.runtime.sizing import use_all_cores
+from traitlens.runtime.storage import materialize
 from traitlens.schema import ID, ID_COLUMN, FileColumn
 
 QUARANTINE_SCHEMA = "file_path string, line_no int, reason string, line string"
@@ -63,6 +64,13 @@ def check_numbers(lines: DataFrame, columns: Sequence[FileColumn] | None = None)
     return lines.withColumn("reason", F.expr(reason))
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Store checked lines for several readers: the fields of good ones, the text of bad ones."""
+    is_good = F.isnull("reason")
+    needed = {"line": F.when(~is_good, F.col("line")), "fields": F.when(is_good, F.col("fields"))}
+    return materialize(lines.withColumns(needed))
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The rejected ones of some checked lines, in the form in which they are quarantined."""
     return lines.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line")
@@ -107,12 +115,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_log(files: DataFrame) -> DataFrame:
-    """One row per file with its numbers of good and bad lines, files without lines included."""
+def check_log(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per file with its numbers of good and bad checked lines, even if it has none."""
     keys = ["file_path", "kind"]
-    lines = check_lines(files).select(*keys, "line_no", "reason")
+    verdicts = lines.select(*keys, "line_no", "reason")
     return aggregate(
-        lines.unionByName(files.select(*keys), allowMissingColumns=True),
+        verdicts.unionByName(files.select(*keys), allowMissingColumns=True),
         keys,
         n_good="count(line_no) - count(reason)",
         n_bad="count(reason)",

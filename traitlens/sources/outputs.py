@@ -1,54 +1,80 @@
-"""Outputs that are replaced all at once.
+"""Outputs that are replaced all at once, at fixed paths that any tool can read.
 
-An output is a folder of numbered versions, ``v000001``, ``v000002`` and so on. The newest one
-with Spark's ``_SUCCESS`` marker is the output; it replaces the earlier ones at the moment the
-marker appears. A run that stops halfway therefore leaves the last complete output in place,
-readers are never disturbed, and no job has to delete anything under a path it was given.
+A new result for ``out/name`` is first written to ``out/_versions/name/v000007``. Once it is
+complete, the earlier result becomes ``v000007-replaced`` there, where it stays, and the new one
+takes its place. A run that stops while writing therefore leaves the last complete output as it
+was, and no job deletes or overwrites anything under a path it was given.
 """
 
+import logging
+import posixpath
 import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from traitlens.runtime.storage import matching_paths
+from traitlens.runtime.storage import exists, matching_paths, rename
+
+log = logging.getLogger(__name__)
 
 _MARKER = "/_SUCCESS"
 _VERSION_NAME = re.compile(r"/v(\d{6,})(?:-([\w.-]+))?$")
 
 
 class Version(NamedTuple):
-    """One write to an output, with the label that its writer gave it."""
+    """One write to a folder of versions, with the label that its writer gave it."""
 
     number: int
     label: str
     path: str
 
 
-def complete_versions(spark: SparkSession, output: str) -> list[Version]:
-    """The versions of an output that were written to the end, oldest first."""
-    markers = matching_paths(spark, f"{output}/v*{_MARKER}")
+def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The versions that were written to the end, oldest first."""
+    markers = matching_paths(spark, f"{folder}/v*{_MARKER}")
     return _as_versions([marker.removesuffix(_MARKER) for marker in markers])
 
 
-def current_path(spark: SparkSession, output: str) -> str:
-    """The folder that holds an output's current files."""
-    versions = complete_versions(spark, output)
-    if not versions:
-        raise FileNotFoundError(f"no complete output in {output}")
-    return versions[-1].path
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number after that of the last version that was begun."""
+    begun = _as_versions(matching_paths(spark, f"{folder}/v*"))
+    return begun[-1].number + 1 if begun else 1
 
 
-def write_version(
-    spark: SparkSession, writer: DataFrameWriter, output: str, label: str = ""
-) -> str:
-    """Save a prepared writer as the output's next version, and return that version's folder."""
+def write_version(writer: DataFrameWriter, folder: str, number: int, label: str = "") -> Version:
+    """Save a prepared writer as a new version."""
     if not re.fullmatch(r"[\w.-]*", label):
         raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', unlike {label!r}")
-    started = _as_versions(matching_paths(spark, f"{output}/v*"))
-    number = started[-1].number + 1 if started else 1
-    path = f"{output}/v{number:06d}" + (f"-{label}" if label else "")
+    path = f"{folder}/v{number:06d}" + (f"-{label}" if label else "")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return Version(number, label, path)
+
+
+def publish(
+    spark: SparkSession, writer: DataFrameWriter, output: str, single_file: bool = False
+) -> None:
+    """Save a prepared writer at a path, in place of an earlier output, which is kept aside.
+
+    The output is a folder of part files, or with ``single_file`` the writer's only part itself.
+    """
+    versions = _versions_of(output)
+    version = write_version(writer, versions, next_number(spark, versions)).path
+    (result,) = matching_paths(spark, f"{version}/part-*") if single_file else [version]
+    if exists(spark, output):
+        rename(spark, output, f"{version}-replaced")
+    rename(spark, result, output)
+    log.info("Wrote %s", output)
+
+
+def has_output(spark: SparkSession, output: str) -> bool:
+    """Whether there is a complete output to read."""
+    return _locate(spark, output) is not None
+
+
+def current_path(spark: SparkSession, output: str) -> str:
+    """Where an output is: at its own path, unless a run was stopped just before it got there."""
+    if (path := _locate(spark, output)) is None:
+        raise FileNotFoundError(f"no complete output at {output}")
     return path
 
 
@@ -57,8 +83,8 @@ def replace_table(rows: DataFrame, output: str) -> DataFrame:
     spark = rows.sparkSession
     # A handful of computed values would otherwise be dealt out to one file per core.
     parts = rows.coalesce(1) if rows.isLocal() else rows
-    path = write_version(spark, parts.write.format("parquet"), output)
-    return spark.read.schema(rows.schema).parquet(path)
+    publish(spark, parts.write.format("parquet"), output)
+    return spark.read.schema(rows.schema).parquet(output)
 
 
 def read_table(spark: SparkSession, output: str) -> DataFrame:
@@ -66,6 +92,19 @@ def read_table(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, output))
 
 
+def _locate(spark: SparkSession, output: str) -> str | None:
+    if exists(spark, output):
+        return output
+    complete = complete_versions(spark, _versions_of(output))
+    waiting = (v.path for v in complete if v.number == complete[-1].number and not v.label)
+    return next((path for path in waiting if matching_paths(spark, f"{path}/part-*")), None)
+
+
+def _versions_of(output: str) -> str:
+    parent, name = posixpath.split(output.rstrip("/"))
+    return posixpath.join(parent, "_versions", name)
+
+
 def _as_versions(paths: list[str]) -> list[Version]:
     matches = filter(None, map(_VERSION_NAME.search, paths))
     return sorted(Version(int(match[1]), match[2] or "", match.string) for match in matches)

@@ -6,7 +6,7 @@ from traitlens.functions.sql import quote
 from traitlens.functions.text import unite
 from traitlens.operators.ordering import with_position
 from traitlens.schema import ID
-from traitlens.sources.outputs import current_path, write_version
+from traitlens.sources.outputs import current_path, publish
 
 FILE_NAME = "predictions.csv"
 
@@ -25,13 +25,13 @@ def submission_id(key: str = ID) -> str:
 
 
 def write_submission(
-    scores: DataFrame, path: str, header: str = "Expected", key: str = ID, parts: int | None = None
+    scores: DataFrame, path: str, header: str = "Expected", key: str = ID, parts: int = 0
 ) -> None:
     """Write rows of ``key``, ``trait`` and ``expected`` in place of an earlier submission.
 
     Lines are sorted by vlogger, then trait, and missing scores are written ``NA``. The output is
-    a series of part files in that order, each with the header. Spark chooses their number unless
-    ``parts`` does; ``parts=1`` gives one file and is meant for small submissions.
+    a folder of part files in that order, each with the header. Spark chooses their number unless
+    ``parts`` does. With ``parts=1``, which is meant for small submissions, it is a plain file.
     """
     order = (key, "trait")
     if parts:
@@ -41,7 +41,8 @@ def write_submission(
     lines = ranges.sortWithinPartitions(*order).selectExpr(
         f"{submission_id(key)} AS Id", f"nanvl(expected, NULL) AS {quote(header)}"
     )
-    write_version(scores.sparkSession, lines.write.format("csv").options(**_FORMAT), path)
+    writer = lines.write.format("csv").options(**_FORMAT)
+    publish(scores.sparkSession, writer, path, single_file=parts == 1)
 
 
 def read_submission(

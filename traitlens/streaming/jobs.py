@@ -10,7 +10,7 @@ from traitlens.operators.words import FREQUENT_FROM
 from traitlens.plans.features import vlogger_table
 from traitlens.plans.regression import fit_trait_models
 from traitlens.runtime.storage import output_folder
-from traitlens.sources.outputs import complete_versions
+from traitlens.sources.outputs import has_output
 from traitlens.sources.tables import Tables
 from traitlens.streaming import trackers
 
@@ -45,7 +45,7 @@ def stream_style_features(
     trackers.track_style_features(
         tables.stream("transcripts"), tables["vloggers"], tables["stop_words"], folder
     ).awaitTermination()
-    return trackers.style_table(spark, folder).read().drop("batch")
+    return trackers.style_table(spark, folder).read().drop("n_stop")
 
 
 def stream_trait_predictions(
@@ -56,7 +56,7 @@ def stream_trait_predictions(
     The models are fitted and stored first if ``output`` has none; a later run leaves them alone.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    if not complete_versions(spark, f"{folder}/models"):
+    if not has_output(spark, f"{folder}/models"):
         fit_trait_models(spark, data_dir, folder)
     trackers.track_predictions(
         tables.stream("transcripts"),
@@ -65,7 +65,7 @@ def stream_trait_predictions(
         load_models(spark, f"{folder}/models"),
         folder,
     ).awaitTermination()
-    return trackers.prediction_table(spark, folder).read().drop("batch")
+    return trackers.prediction_table(spark, folder).read()
 
 
 def stream_side_file_checks(

@@ -3,6 +3,8 @@
 A tracker keeps its Spark checkpoint beside its table in one folder. Started again on that folder,
 it goes on where it stopped: the checkpoint knows which files were read, and the table ignores a
 micro-batch that it already holds. There are no watermarks, so no file is ever too late.
+Counts are added up in the tables rather than held as stream state, and a micro-batch leaves no
+intermediate table behind.
 
 Without ``every``, a stream handles what has arrived and ends. With an interval such as
 ``"5 minutes"`` it keeps running.
@@ -14,18 +16,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from traitlens.functions.sql import named
 from traitlens.functions.values import utc_day
 from traitlens.models.scoring import predict
 from traitlens.models.spec import TRAIT_SPEC
 from traitlens.models.training import TraitModels
 from traitlens.operators import words
-from traitlens.operators.features import encode_gender, in_population, text_features
+from traitlens.operators.features import (
+    encode_gender,
+    features_from_counts,
+    in_population,
+    text_counters,
+    text_counts,
+)
 from traitlens.operators.lexicons import WordLists
 from traitlens.operators.ordering import latest_per_key
 from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.operators.sentiment import count_hits
-from traitlens.operators.style import style_profile
-from traitlens.runtime.storage import materialize
+from traitlens.operators.style import style_columns, style_counters, style_profile
+from traitlens.runtime.storage import materialize, temporary_stages
 from traitlens.schema import ID, SCORES
 from traitlens.sources import deliveries
 from traitlens.sources.batch_tables import BatchLog, MergedTable
@@ -35,7 +44,7 @@ def word_count_table(spark: SparkSession, folder: str) -> MergedTable:
     """Every word's number of tokens and of files so far."""
     schema = "word string, n bigint, n_files bigint"
     add_up = partial(sum_by, keys=["word"])
-    return MergedTable(spark, f"{folder}/word_counts", schema, ["word"], add_up)
+    return MergedTable(spark, f"{folder}/word_counts", schema, "word", add_up)
 
 
 def track_word_counts(
@@ -45,12 +54,12 @@ def track_word_counts(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add the known vloggers' words to ``word_count_table``. Counts add up, so there's no state."""
+    """Add the known vloggers' words to ``word_count_table``."""
     table = word_count_table(transcripts.sparkSession, folder)
 
-    def add(files: DataFrame, batch: int) -> None:
+    def add(files: DataFrame, batch: str) -> None:
         counts = words.word_and_file_counts(words.texts_of(files, vloggers))
-        table.apply(words.drop_stop_words(counts, stop_words), str(batch))
+        table.apply(words.drop_stop_words(counts, stop_words), batch)
 
     return _start(transcripts, add, table, every)
 
@@ -63,7 +72,7 @@ def daily_emotion_table(spark: SparkSession, folder: str) -> MergedTable:
         return days.selectExpr("*", "n_hits / sum(n_hits) OVER (PARTITION BY day) AS share")
 
     schema = "day date, sentiment string, n_hits bigint, share double"
-    return MergedTable(spark, f"{folder}/daily_emotions", schema, ["day"], add_up, compact_after=1)
+    return MergedTable(spark, f"{folder}/daily_emotions", schema, "day", add_up, compact_after=1)
 
 
 def track_daily_emotions(
@@ -76,22 +85,27 @@ def track_daily_emotions(
     """Add hits to ``daily_emotion_table``, under the UTC day on which their file was written."""
     table = daily_emotion_table(transcripts.sparkSession, folder)
 
-    def add(files: DataFrame, batch: int) -> None:
+    def add(files: DataFrame, batch: str) -> None:
         known = words.texts_of(files, vloggers)
         tokens = words.tokenize(known.selectExpr(f"{utc_day('modified_at')} AS day", "text"))
         hits = count_hits(tokens, lists, ["day", "sentiment"])
-        table.apply(hits.withColumnRenamed("n", "n_hits"), str(batch))
+        table.apply(hits.withColumnRenamed("n", "n_hits"), batch)
 
     return _start(transcripts, add, table, every)
 
 
 def style_table(spark: SparkSession, folder: str) -> MergedTable:
-    """Each known vlogger's style features, and the ``batch`` that changed them last."""
-    columns = """
-        n_tokens bigint, sum_i bigint, prop_i double, sum_you bigint, prop_you double,
-        prop_you_i double, prop_sw double
+    """Each known vlogger's style features, with the counts that they follow from."""
+
+    def add_up(profiles: DataFrame) -> DataFrame:
+        counts = sum_by(profiles.select(ID, *style_counters()), [ID])
+        return counts.selectExpr(ID, "n_tokens", "n_stop", *named(style_columns()))
+
+    schema = f"""
+        {ID} string, n_tokens bigint, n_stop bigint, sum_i bigint, prop_i double, sum_you bigint,
+        prop_you double, prop_you_i double, prop_sw double
     """
-    return _vlogger_table(spark, f"{folder}/style_features", columns)
+    return MergedTable(spark, f"{folder}/style_features", schema, ID, add_up)
 
 
 def track_style_features(
@@ -101,17 +115,26 @@ def track_style_features(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each vlogger's counts as stream state, and upsert changed ones into ``style_table``."""
+    """Merge the counts of the known vloggers' new files into ``style_table``."""
     table = style_table(transcripts.sparkSession, folder)
-    upsert = partial(_upsert, table, lambda changed: in_population(changed, vloggers))
-    profiles = style_profile(transcripts, stop_words).drop("n_stop")
-    return _start(profiles, upsert, table, every, mode="update")
+
+    def add(files: DataFrame, batch: str) -> None:
+        table.apply(in_population(style_profile(files, stop_words), vloggers), batch)
+
+    return _start(transcripts, add, table, every)
+
+
+def text_count_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The counts behind each unrated vlogger's text features."""
+    schema = ", ".join([f"{ID} string", *(f"{name} bigint" for name in text_counters())])
+    return MergedTable(spark, f"{folder}/text_counts", schema, ID, partial(sum_by, keys=[ID]))
 
 
 def prediction_table(spark: SparkSession, folder: str) -> MergedTable:
-    """Each unrated vlogger's number of files and predictions, and the ``batch`` they are from."""
-    columns = ", ".join(["n_files bigint", *(f"{score} double" for score in SCORES)])
-    return _vlogger_table(spark, f"{folder}/trait_predictions", columns)
+    """Each unrated vlogger's predictions, and the number of files that they are based on."""
+    schema = ", ".join([f"{ID} string", "n_files bigint", *(f"{name} double" for name in SCORES)])
+    latest = partial(latest_per_key, keys=[ID], order=["n_files"])
+    return MergedTable(spark, f"{folder}/trait_predictions", schema, ID, latest)
 
 
 def track_predictions(
@@ -124,17 +147,19 @@ def track_predictions(
 ) -> StreamingQuery:
     """Rescore an unrated vlogger in ``prediction_table`` whenever a file of theirs arrives.
 
-    ``entities`` has one row per vlogger with gender, scores and measurements. The counts behind
-    the text features are stream state, so earlier files are never read again.
+    ``entities`` has one row per vlogger with gender, scores and measurements. New counts are added
+    to ``text_count_table``, so earlier files are never read again.
     """
+    totals = text_count_table(transcripts.sparkSession, folder)
     table = prediction_table(transcripts.sparkSession, folder)
     unrated = materialize(encode_gender(entities).where(TRAIT_SPEC.unrated))
 
-    def rescore(changed: DataFrame) -> DataFrame:
-        return predict(changed.join(unrated, ID), models, keep=["n_files"])
+    def rescore(files: DataFrame, batch: str) -> None:
+        totals.apply(in_population(text_counts(files, lists), unrated), batch)
+        changed = features_from_counts(totals.read_changed_by(batch))
+        table.apply(predict(changed.join(unrated, ID), models, keep=["n_files"]), batch)
 
-    upsert = partial(_upsert, table, rescore)
-    return _start(text_features(transcripts, lists), upsert, table, every, mode="update")
+    return _start(transcripts, rescore, table, every)
 
 
 def check_log_table(spark: SparkSession, folder: str) -> BatchLog:
@@ -154,40 +179,24 @@ def track_side_files(
     log = check_log_table(side_files.sparkSession, folder)
     quarantine = quarantine_table(side_files.sparkSession, folder)
 
-    def check(files: DataFrame, batch: int) -> None:
-        quarantine.apply(deliveries.bad_lines(deliveries.check_lines(files)), str(batch))
-        log.apply(deliveries.check_log(files), str(batch))
+    def check(files: DataFrame, batch: str) -> None:
+        lines = deliveries.parse_once(deliveries.check_lines(files))
+        quarantine.apply(deliveries.bad_lines(lines), batch)
+        log.apply(deliveries.check_log(files, lines), batch)
 
     return _start(side_files, check, log, every)
 
 
-def _vlogger_table(spark: SparkSession, path: str, columns: str) -> MergedTable:
-    latest = partial(latest_per_key, keys=[ID], order=["batch"])
-    return MergedTable(spark, path, f"{ID} string, {columns}, batch bigint", [ID], latest)
-
-
-def _upsert(
-    table: MergedTable, finish: Callable[[DataFrame], DataFrame], changed: DataFrame, batch: int
-) -> None:
-    """Store what becomes of a stateful micro-batch.
-
-    Spark commits a batch's state only when all its rows are read. Counting them sees to that,
-    even when the table already holds the batch or a join has no use for them.
-    """
-    try:
-        changed.persist().count()
-        table.apply(finish(changed).selectExpr("*", f"{batch}L AS batch"), str(batch))
-    finally:
-        changed.unpersist()
-
-
 def _start(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, str], None],
     table: BatchLog,
     every: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
+    def handle(files: DataFrame, batch: int) -> None:
+        with temporary_stages(files.sparkSession):
+            on_batch(files, str(batch))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
