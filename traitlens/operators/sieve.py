@@ -10,7 +10,7 @@ from traitlens.functions.sql import quote, unused_name
 from traitlens.operators.reshape import aggregate
 
 SIZE_LIMIT_SETTING = "spark.traitlens.keyFilterBytes"
-DEFAULT_SIZE_LIMIT = 128 * 2**20
+DEFAULT_SIZE_LIMIT = 64 * 2**20
 
 # With these, about one absent key in two hundred passes for present.
 _BYTES_PER_KEY = 2
