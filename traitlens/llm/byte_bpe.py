@@ -14,7 +14,7 @@ import heapq
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby
 from pathlib import Path
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import quote
 from traitlens.llm.arrays import byte_batches, lists_of, offsets_of, pack, unpack
 from traitlens.llm.rows import type_of, whole_text
-from traitlens.llm.staging import stage_in_buckets
+from traitlens.llm.staging import stage, stage_in_buckets
 from traitlens.operators.reshape import aggregate
 from traitlens.runtime.sizing import task_count, use_all_cores
 
@@ -41,6 +41,11 @@ BLOCK_BYTES = 64 * 2**20
 # Within a block, texts are cut up and put together again in sections of this size.
 _SECTION_BYTES = 2**20
 
+# The words are shuffled in this many shares, one after the other, which divides the scratch space.
+_VOCABULARY_SHARES = 3
+
+_PAGE_SLOTS = 4_096
+
 Ranks = Mapping[bytes, int]
 
 
@@ -108,14 +113,14 @@ def encode(
         merged = (merge_word(word.encode(), shared_ranks.value) for word in words.to_pylist())
         return pa.array((array(id_code, ids).tobytes() for ids in merged), pa.binary())
 
-    slots = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
-    vocabulary = slots.select("word").distinct().withColumn("ids", merge_words("word"))
-    by_slot = aggregate(
-        slots.join(vocabulary, "word"),
-        ["block"],
-        slot_ids="sort_array(collect_list((slot, ids))).ids",
-    )
-    answered = blocks.drop("words").join(by_slot.hint("merge"), "block", "left")
+    def join_ids(share: int) -> DataFrame:
+        slots = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
+        slots = slots.where(f"pmod(xxhash64(word), {_VOCABULARY_SHARES}) = {share}")
+        vocabulary = slots.select("word").distinct().withColumn("ids", merge_words("word"))
+        return stage(slots.join(vocabulary, "word").drop("word"))
+
+    filled = reduce(DataFrame.union, map(join_ids, range(_VOCABULARY_SHARES)))
+    answered = blocks.drop("words").join(_ids_by_slot(filled).hint("merge"), "block", "left")
     lay_out = partial(_lay_out, id_code=id_code)
     return answered.mapInArrow(lay_out, f"id {id_type}, ids array<int>").toDF(key, "ids")
 
@@ -179,6 +184,15 @@ def _cut_into_blocks(
         )
 
 
+def _ids_by_slot(filled: DataFrame) -> DataFrame:
+    """Each block's ``slot_ids`` in order. Collected page by page, they take little memory."""
+    by_block = filled.repartition(task_count(filled.sparkSession), "block")
+    paged = by_block.selectExpr("*", f"slot DIV {_PAGE_SLOTS} AS page")
+    pages = aggregate(paged, ["block", "page"], ids="sort_array(collect_list((slot, ids))).ids")
+    in_order = "flatten(sort_array(collect_list((page, ids))).ids)"
+    return aggregate(pages, ["block"], slot_ids=in_order)
+
+
 def _lay_out(batches: Iterator[pa.RecordBatch], id_code: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slot_ids, sections in zip(batch["slot_ids"], batch["sections"], strict=True):
