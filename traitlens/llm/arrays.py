@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches and NumPy arrays that tasks work on."""
 
 from collections.abc import Iterable, Iterator
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import zstandard
 # What a row weighs beside its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 32
 
+_WHITE_SPACE = whitespace.encode()
+
 
 def byte_batches(
     batches: Iterable[pa.RecordBatch], column: str, limit: int
@@ -63,12 +66,32 @@ def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words between ASCII white space of all texts, and the offsets of each text's words."""
-    pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
-    return pieces.values.dictionary_encode().filter(is_word), offsets
+def bytes_of(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Strings as one run of bytes, and the offsets of each in it."""
+    joined = pc.binary_join(lists_of(values.cast(pa.binary()), [0, len(values)]), b"")
+    return joined[0].as_py(), offsets_of(pc.binary_length(values).to_numpy())
+
+
+def split_words(texts: pa.Array, detached: bytes = b"") -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts, and the offsets of each text's words.
+
+    A word also ends where one of the ``detached`` ASCII marks follows an ASCII letter.
+    """
+    data, offsets = bytes_of(texts)
+    # The classes are numbered such that a word starts exactly where they rise by 2 or more.
+    classes = np.full(256, 3, np.int8)
+    for number, members in {0: _WHITE_SPACE, 2: ascii_letters.encode(), 4: detached}.items():
+        classes[list(members)] = number
+    kinds = np.frombuffer(data.translate(classes.tobytes()), np.int8)
+    is_start = np.diff(kinds, prepend=np.int8(0)) >= 2
+    firsts = offsets[offsets < len(data)]
+    is_start[firsts] = kinds[firsts] > 0
+
+    spelled = data.translate(None, _WHITE_SPACE)
+    borders = np.append(np.flatnonzero(is_start[kinds > 0]), len(spelled))
+    buffers = pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(spelled)
+    words = pa.StringArray.from_buffers(len(borders) - 1, *buffers)
+    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(is_start), offsets)
 
 
 def pack(numbers: np.ndarray) -> bytes:

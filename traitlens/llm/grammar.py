@@ -80,8 +80,9 @@ def compress(tokens: np.ndarray, min_count: int = MIN_COUNT, min_gain: float = M
     sequence = tokens.astype(np.int32)
     left = right = np.empty(0, np.int32)
     lengths = np.ones(first_rule, np.int32)
-    while len(sequence) > 1:
-        at, uses = _choose_pairs(sequence, min_count)
+    candidates = np.arange(len(sequence) - 1)
+    while len(candidates):
+        at, uses, may_recur = _choose_pairs(sequence, candidates, min_count)
         examples = at[offsets_of(uses)[:-1]]
         new_left, new_right = sequence[examples], sequence[examples + 1]
         sequence[at] = np.repeat(len(lengths) + np.arange(len(uses), dtype=np.int32), uses)
@@ -92,31 +93,38 @@ def compress(tokens: np.ndarray, min_count: int = MIN_COUNT, min_gain: float = M
         sequence = sequence.compress(stays)
         if len(at) <= min_gain * len(stays):
             break
+        # A rare pair stays rare, so only frequent ones and those with a new symbol are recounted.
+        may_recur[at - 1] = True
+        candidates = np.flatnonzero(may_recur.compress(stays)[:-1])
     return Grammar(first_rule, left, right, lengths[first_rule:], sequence)
 
 
-def _choose_pairs(sequence: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where to replace pairs, none overlapping, listed pair by pair; and how often each pair."""
-    keys = sequence[:-1].astype(np.uint64)
+def _choose_pairs(
+    sequence: np.ndarray, candidates: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count the pairs that start at the candidate positions, and choose where to replace them.
+
+    The results are those places, none overlapping, listed pair by pair; the number of them for
+    each pair; and a mark on every position at which a frequent pair starts.
+    """
+    keys = sequence[candidates].astype(np.uint64)
     keys <<= _SYMBOL_BITS
-    keys |= sequence[1:].view(np.uint32)
+    keys |= sequence[1:][candidates].view(np.uint32)
     keys <<= _POSITION_BITS
-    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys |= candidates.view(np.uint64)
     keys.sort()
     _, counts = runs(keys >> _POSITION_BITS)
     frequent = counts >= min_count
     at = keys.compress(np.repeat(frequent, counts)).view(np.int64) & (MAX_TOKENS - 1)
     counts = counts[frequent]
-    if not len(at):
-        return at, counts
 
-    count_at = np.zeros(len(keys), np.int32)
+    count_at = np.zeros(len(sequence), np.int32)
     count_at[at] = np.repeat(counts.astype(np.int32), counts)
     wins = _local_peaks(count_at)[at]
     uses = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int32)
     # A pair that lost too many of its places to its neighbours waits for the next pass.
-    worthwhile = uses >= min(min_count, uses.max())
-    return at.compress(wins & np.repeat(worthwhile, counts)), uses[worthwhile]
+    worthwhile = uses >= min(min_count, uses.max(initial=0))
+    return at.compress(wins & np.repeat(worthwhile, counts)), uses[worthwhile], count_at > 0
 
 
 def _local_peaks(counts: np.ndarray) -> np.ndarray:

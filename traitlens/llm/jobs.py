@@ -5,10 +5,7 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 embedding, label). Bulky results appear as digests, so that two runs are cheap to compare.
 """
 
-import zlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlens.llm import byte_bpe, token_store
@@ -125,12 +122,7 @@ def store_tokens(
     store = output or stage_folder(spark)
     tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizers)
     token_store.write_tokens(_texts(spark, data), tokenizer, store, END_ID)
-    return token_store.read_documents(spark, store).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _checksum("ids").alias("ids_crc32"),
-    )
+    return token_store.read_checksums(spark, store)
 
 
 def group_similar_embeddings(spark: SparkSession, data: str) -> DataFrame:
@@ -153,14 +145,3 @@ def find_benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")
-
-
-def _checksum(ids: str) -> Column:
-    """The CRC-32 of a list of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def crc32(lists: pa.Array) -> pa.Array:
-        packed = (each.values.to_numpy().astype("<u4") for each in lists)
-        return pa.array(map(zlib.crc32, packed), pa.int64())
-
-    return crc32(ids)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.llm.arrays import byte_batches, offsets_of, ranges, runs
+from traitlens.llm.arrays import byte_batches, bytes_of, offsets_of, ranges, runs
 from traitlens.llm.burrows_wheeler import MAX_SYMBOLS, repeated_spans
 from traitlens.llm.rows import join_findings, keyed_texts, row_key, type_of, whole_text
 from traitlens.llm.spans import cut_out, merge_spans
@@ -140,7 +140,7 @@ def _search(passages: DataFrame, min_length: int, shard_bytes: int) -> DataFrame
     """Fill shards with the passages of whole anchors, and find the repeats within each."""
 
     def search_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = _bytes_of(shard["data"])
+        data, offsets = bytes_of(shard["data"])
         which, start, end = repeated_spans(np.frombuffer(data, np.uint8), offsets, min_length)
         origin = shard["start"].to_numpy()[which]
         span = {"start": (origin + start).astype(np.int32), "end": (origin + end).astype(np.int32)}
@@ -166,7 +166,7 @@ def _cut_into_passages(
     # One occurrence of an anchor lies in this many windows.
     reach = min_length - anchor_length + 1
     for batch in byte_batches(batches, "data", _BATCH_BYTES):
-        data, offsets = _bytes_of(batch["data"])
+        data, offsets = bytes_of(batch["data"])
         if len(data) < min_length:
             continue
         hashes, anchors = _hash_windows(data, min_length, anchor_length)
@@ -231,9 +231,3 @@ def _slide(
         values = combine(values[:-shift], values[shift:], shift)
         covered += shift
     return values
-
-
-def _bytes_of(values: pa.Array) -> tuple[bytes, np.ndarray]:
-    """Binary values as one string, and the offsets of each in it."""
-    each = values.to_pylist()
-    return b"".join(each), offsets_of(np.fromiter(map(len, each), np.int64))

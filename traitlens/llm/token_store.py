@@ -12,6 +12,7 @@ A store is a folder with two Parquet tables:
     has this table is complete.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -79,9 +80,25 @@ def write_tokens(
 def read_documents(spark: SparkSession, store: str, key: str = "doc_id") -> DataFrame:
     """Every stored document's ``key``, ``start`` (the tokens before it) and ``ids``."""
     shards = _placed_shards(spark, store)
-    schema = f"id {shards.schema['keys'].dataType.elementType.simpleString()}"
-    documents = shards.mapInArrow(_expand_shards, f"{schema}, start bigint, ids array<int>")
-    return documents.toDF(key, "start", "ids")
+    documents = shards.mapInArrow(_expand_shards, f"{_placed_key(shards)}, ids array<int>")
+    return documents.withColumnRenamed("id", key)
+
+
+def read_checksums(spark: SparkSession, store: str, key: str = "doc_id") -> DataFrame:
+    """Like ``read_documents``, but with ``n_tokens`` and ``ids_crc32`` in place of the ids.
+
+    Every shard is expanded, and its ids are summed up on the spot as little-endian 32-bit numbers.
+    """
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents in _expand_shards(batches):
+            packed = [ids.values.to_numpy().astype("<u4") for ids in documents["ids"]]
+            sums = {"n_tokens": list(map(len, packed)), "ids_crc32": list(map(zlib.crc32, packed))}
+            yield pa.record_batch({"id": documents["id"], "start": documents["start"], **sums})
+
+    shards = _placed_shards(spark, store)
+    sums = shards.mapInArrow(sum_up, f"{_placed_key(shards)}, n_tokens bigint, ids_crc32 bigint")
+    return sums.withColumnRenamed("id", key)
 
 
 def read_span(spark: SparkSession, store: str, start: int, stop: int) -> DataFrame:
@@ -114,6 +131,10 @@ def _placed_shards(spark: SparkSession, store: str) -> DataFrame:
     return shards.withColumn("start", F.expr("part_start + offset"))
 
 
+def _placed_key(shards: DataFrame) -> str:
+    return f"id {shards.schema['keys'].dataType.elementType.simpleString()}, start bigint"
+
+
 def _make_shards(
     batches: Iterator[pa.RecordBatch],
     tokenizer: PerWorker[Tokenizer],

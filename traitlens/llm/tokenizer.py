@@ -6,9 +6,12 @@ the tokens of the pieces are exactly those of the whole text.
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import partial
+from itertools import compress, count, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,14 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from traitlens.llm.arrays import byte_slices, lists_of, offsets_of, split_words
+from traitlens.llm.arrays import lists_of, offsets_of, runs, split_words
 from traitlens.llm.staging import PerWorker
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How much text a task should hand over at once, and how much of it the library gets per call.
 BATCH_BYTES = 8 * 2**20
-_CALL_BYTES = 2**12
+_CALL_BYTES = 2**10
 
 # A worker remembers the tokens of the pieces it has met, up to this size.
 _MEMO_BYTES = 64 * 2**20
@@ -75,17 +78,23 @@ class Tokenizer:
         new = distinct.filter(place < 0)
         place[place < 0] = len(self._known) + np.arange(len(new))
 
-        calls = byte_slices(new, _CALL_BYTES)
-        new_ids = (pa.array(self._encode(pieces.to_pylist()), _ID_LISTS) for pieces in calls)
-        self._known, self._known_ids = (
-            pa.concat_arrays([self._known, new]),
-            pa.concat_arrays([self._known_ids, *new_ids]),
-        )
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_in_calls(new)])
+        self._known = pa.concat_arrays([self._known, new])
         ids = self._known_ids.take(place)
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
             self._known, self._known_ids = distinct, ids
         return ids
 
+    def _encode_in_calls(self, pieces: pa.Array) -> pa.ListArray:
+        spelled = pieces.to_numpy(zero_copy_only=False)
+        call_of = offsets_of(pc.binary_length(pieces).to_numpy())[:-1] // _CALL_BYTES
+        ids, offsets = array("i"), [0]
+        for first, size in zip(*runs(call_of), strict=True):
+            for own_ids in self._encode(spelled[first : first + size].tolist()):
+                ids.fromlist(own_ids)
+                offsets.append(len(ids))
+        return lists_of(np.asarray(ids), offsets)
+
 
 def ship_tokenizer(spark: SparkSession, path: str) -> PerWorker[Tokenizer]:
     """Send a tokenizers ``.json`` or sentencepiece ``.model`` file to the workers."""
@@ -113,7 +122,15 @@ def _load_json(definition: bytes) -> tuple[Encode, Split]:
     spans_spaces = any(t.lstrip or t.rstrip or re.search(r"\s", t.content) for t in added)
     if library.pre_tokenizer and not spans_spaces:
         if pre_tokens(" a\t1  b.\r\n\v\f. ") == pre_tokens("a", "1", "b.", "."):
-            return encode, split_words
+            # Without their punctuation there are far fewer different words to encode.
+            marks = set(punctuation).difference(*(token.content for token in added))
+            detached = [m for m in marks if pre_tokens(f"a{m}b") == pre_tokens("a", f"{m}b")]
+            split = partial(split_words, detached="".join(detached).encode())
+            if suffix := getattr(library.model, "end_of_word_suffix", None):
+                vocabulary = library.get_vocab()
+                last_ids = {vocabulary[token] for token in vocabulary if token.endswith(suffix)}
+                return partial(_encode_together, encode, last_ids), split
+            return encode, split
         if pre_tokens("a b 1 2 c") == pre_tokens("a", " b", " 1", " 2", " c"):
             return encode, partial(_split_long_texts, keep_space=True)
     return encode, _keep_whole
@@ -133,6 +150,18 @@ def _load_sentencepiece(definition: bytes) -> tuple[Encode, Split]:
 _LOADERS = {".json": _load_json, ".model": _load_sentencepiece}
 
 
+def _encode_together(encode: Encode, last_ids: set[int], pieces: list[str]) -> list[list[int]]:
+    """Encode the plain words as one text, which is faster, and part it at the ids that end one."""
+    is_word = list(map(str.isalpha, pieces))
+    (ids,) = encode([" ".join(compress(pieces, is_word))])
+    ends = list(compress(count(1), map(last_ids.__contains__, ids)))
+    if len(ends) != sum(is_word):
+        return encode(pieces)
+    of_words = (ids[start:end] for start, end in pairwise([0, *ends]))
+    of_others = iter(encode([piece for piece in pieces if not piece.isalpha()]))
+    return [next(of_words if word else of_others) for word in is_word]
+
+
 def _split_long_texts(texts: pa.Array, keep_space: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     pieces, offsets = [], [0]
     for text in texts.to_pylist():
