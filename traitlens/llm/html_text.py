@@ -79,10 +79,11 @@ def main_text(html: str) -> str:
     body = _PageParser().parse(html)
     _count(body)
     page_link_share = max(body.link_chars, 1) / max(body.chars, 1)
+    page_density = _density(body, page_link_share)
     _set_frame_aside(body)
     _count(body)
     _measure(body, page_link_share)
-    content = _select(body)
+    content = _select(body, page_density)
     for node in body.walk():
         if node.parent in content:
             content.add(node)
@@ -197,8 +198,13 @@ def _is_frame(tag: str, attributes: dict[str, str]) -> bool:
     return not _FRAME_WORDS.isdisjoint(map(str.lower, words))
 
 
+def _is_menu(node: _Node) -> bool:
+    """Whether a node is several links and nothing else, but for separators within a line."""
+    return node.links >= 3 and node.chars - node.link_chars <= (0 if node.tag else 3 * node.links)
+
+
 def _set_frame_aside(body: _Node) -> None:
-    """Remove the labelled frame, but not an article's own title nor a wrapper of the article."""
+    """Remove frame and menus, but not an article's own title nor a wrapper of the article."""
     titles, wrappers = {}, set()
     for node in reversed(list(body.walk())):
         if node.tag == "h1":
@@ -216,7 +222,7 @@ def _set_frame_aside(body: _Node) -> None:
             in_article.add(node)
         kept = []
         for child in node.children:
-            if not child.is_frame or child in wrappers:
+            if not (child.is_frame or _is_menu(child)) or child in wrappers:
                 kept.append(child)
             elif node in in_article and child in titles:
                 titles[child].parent = node
@@ -234,21 +240,26 @@ def _count(body: _Node) -> None:
             node.links += child.links
 
 
+def _density(node: _Node, page_link_share: float) -> float:
+    """Characters per tag, times a logarithm that falls to 0 as the node becomes all links."""
+    if not node.chars:
+        return 0.0
+    tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
+    link_weight = node.chars * (node.link_chars / plain_chars + page_link_share)
+    text_to_links = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
+    return node.chars / tags * math.log(text_to_links, math.log(link_weight + math.e))
+
+
 def _measure(body: _Node, page_link_share: float) -> None:
     """Give each node its density, its children's sum, and its descendant with the largest sum."""
     for node in reversed(list(body.walk())):
-        if node.chars:
-            tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
-            link_weight = node.chars * (node.link_chars / plain_chars + page_link_share)
-            text_to_links = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
-            base = math.log(link_weight + math.e)
-            node.density = node.chars / tags * math.log(text_to_links, base)
+        node.density = _density(node, page_link_share)
         node.density_sum = sum(child.density for child in node.children)
         rivals = (node, *(child.core for child in node.children))
         node.core = max(rivals, key=lambda rival: rival.density_sum)
 
 
-def _select(body: _Node) -> set[_Node]:
+def _select(body: _Node, page_density: float) -> set[_Node]:
     """The roots of the subtrees that are content."""
     if body.chars == body.link_chars:
         return set()
@@ -257,7 +268,7 @@ def _select(body: _Node) -> set[_Node]:
     for node in path:
         if node.tag in ("article", "main"):
             return {node}
-    threshold = min(node.density for node in path)
+    threshold = min(page_density, *(node.density for node in path))
     content, waiting = set(), [body]
     while waiting:
         node = waiting.pop()
