@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from tests.llm.support import assert_rows, documents_of, prose, sha256
-from traitlens.llm import byte_bpe, jobs
+from traitlens.llm import byte_bpe, jobs, tables
 from traitlens.llm.tokenizer import vocabulary_path
 from traitlens.runtime.literals import small_table
 from traitlens.runtime.storage import matching_paths, shared_folder
@@ -68,7 +68,7 @@ def test_redaction_updates_the_length_of_changed_texts_only(spark):
 
 def test_stages_keep_the_columns_and_take_an_empty_table(spark, tmp_path):
     folder = write_folder(spark, tmp_path, [])
-    documents = jobs.read_table(spark, folder, "documents")
+    documents = tables.read_table(spark, folder, "documents")
 
     results = [stage(spark, documents, folder) for _, stage in corpus_pipeline.STAGES]
 

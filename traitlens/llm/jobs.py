@@ -1,8 +1,6 @@
 """Each operator applied to a whole table of a data folder, as a report with one row per input row.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding, label). Bulky results appear as digests, so that two runs are cheap to compare.
+Bulky results appear as digests, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +16,7 @@ from traitlens.llm.rows import whole_text
 from traitlens.llm.secret_scan import with_secrets
 from traitlens.llm.simhash import near_duplicate_groups
 from traitlens.llm.spans import covered_length
+from traitlens.llm.tables import read_table, trusted_documents
 from traitlens.llm.token_counts import with_token_counts
 from traitlens.llm.tokenizer import vocabulary_path
 from traitlens.runtime.sizing import use_all_cores
@@ -29,17 +28,6 @@ CONTEXT_TOKENS = 2_048
 END_ID = 2
 
 
-def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
-    """A table of a data folder, with all its columns."""
-    return spark.read.parquet(f"{data}/{name}.parquet")
-
-
-def trusted_documents(spark: SparkSession, data: str) -> DataFrame:
-    """The ids that are labelled as good and not as toxic."""
-    labels = read_table(spark, data, "labels")
-    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-
-
 def count_tokens(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a model's context."""
     documents = use_all_cores(_texts(spark, data), "doc_id")
