@@ -45,9 +45,9 @@ def test_odd_rows_in_many_blocks_make_the_round_trip(spark, cluster_like, ranks,
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, ranks, rows):
-    encoded = byte_bpe.encode(documents_of(spark, rows), ranks)
+    encoded = byte_bpe.encode(documents_of(spark, rows), ranks, round_trip=True)
 
-    assert_rows(byte_bpe.with_decoded(encoded, ranks), [(key, [], b"") for key, _ in rows])
+    assert_rows(encoded, [(key, [], b"") for key, _ in rows])
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):

@@ -22,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote
-from traitlens.llm.arrays import byte_batches, lists_of, offsets_of, pack, unpack
+from traitlens.llm.arrays import byte_batches, bytes_of, lists_of, offsets_of, pack, runs, unpack
 from traitlens.llm.rows import type_of, whole_text
 from traitlens.llm.staging import stage, stage_in_buckets
 from traitlens.operators.reshape import aggregate
@@ -90,11 +90,13 @@ def encode(
     text: str = "text",
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Every row's ``key`` and token ``ids``, with each match of ``pattern`` encoded on its own.
 
     There are no special tokens. Null and empty texts have no ids, rows with null or repeated
     keys are encoded like any other, other columns are ignored, and no rows give no rows.
+    ``round_trip`` adds what ``with_decoded`` would, without the ids leaving their task for it.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(quote(key)).alias("id"), whole_text(text).alias("text"))
@@ -121,8 +123,10 @@ def encode(
 
     filled = reduce(DataFrame.union, map(join_ids, range(_VOCABULARY_SHARES)))
     answered = blocks.drop("words").join(_ids_by_slot(filled).hint("merge"), "block", "left")
-    lay_out = partial(_lay_out, id_code=id_code)
-    return answered.mapInArrow(lay_out, f"id {id_type}, ids array<int>").toDF(key, "ids")
+    token_bytes = _token_byte_table(spark, ranks) if round_trip else None
+    schema = f"id {id_type}, ids array<int>" + (", decoded binary" if round_trip else "")
+    lay_out = partial(_lay_out, id_code=id_code, token_bytes=token_bytes)
+    return answered.mapInArrow(lay_out, schema).withColumnRenamed("id", key)
 
 
 def with_decoded(encoded: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
@@ -131,18 +135,28 @@ def with_decoded(encoded: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFram
     The ids are joined to the token-byte table where they lie: the table is only as large as the
     vocabulary, so it is broadcast. A null list, or one with a null or unknown id, gives null.
     """
-    table = pa.table({"id": list(ranks.values()), "bytes": list(ranks)})
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    token_bytes = _token_byte_table(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
-    def join_bytes(lists: pa.Array) -> pa.Array:
-        tokens = token_bytes.value
-        matches = pc.index_in(lists.flatten(), value_set=tokens["id"].cast(lists.type.value_type))
-        spelled = tokens["bytes"].combine_chunks().take(matches)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.if_else(lists.is_valid(), pc.binary_join(lists_of(spelled, offsets), b""), None)
+    def decode(lists: pa.Array) -> pa.Array:
+        section_of = lists.offsets.to_numpy()[:-1] // _SECTION_BYTES
+        sections = (lists.slice(*stretch) for stretch in zip(*runs(section_of), strict=True))
+        return pa.concat_arrays([_join_bytes(section, token_bytes.value) for section in sections])
 
-    return encoded.withColumn("decoded", join_bytes(quote(ids)))
+    return encoded.withColumn("decoded", decode(quote(ids)))
+
+
+def _token_byte_table(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    table = pa.record_batch({"id": list(ranks.values()), "bytes": list(ranks)})
+    return spark.sparkContext.broadcast(table)
+
+
+def _join_bytes(lists: pa.ListArray, token_bytes: pa.RecordBatch) -> pa.Array:
+    """Hash-join ids to the token-byte table, and put each list's bytes together in order."""
+    matches = pc.index_in(lists.flatten(), value_set=token_bytes["id"].cast(lists.type.value_type))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    spelled = lists_of(token_bytes["bytes"].take(matches), offsets)
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
 
 
 def _cut_into_blocks(
@@ -193,18 +207,22 @@ def _ids_by_slot(filled: DataFrame) -> DataFrame:
     return aggregate(pages, ["block"], slot_ids=in_order)
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], id_code: str) -> Iterator[pa.RecordBatch]:
+def _lay_out(
+    batches: Iterator[pa.RecordBatch], id_code: str, token_bytes: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slot_ids, sections in zip(batch["slot_ids"], batch["sections"], strict=True):
-            table = _id_lists(slot_ids.as_py() or [], np.dtype(id_code))
+            table = _id_lists(slot_ids.values or pa.array([], pa.binary()), np.dtype(id_code))
             for section in sections.values:
                 ids = table.take(unpack(section["slots"].as_py(), np.uint32))
                 first_words = offsets_of(section["n_words"].values.to_numpy())
                 by_document = lists_of(ids.values, ids.offsets.to_numpy()[first_words])
-                yield pa.record_batch({"id": section["keys"].values, "ids": by_document})
+                columns = {"id": section["keys"].values, "ids": by_document}
+                if token_bytes:
+                    columns["decoded"] = _join_bytes(by_document, token_bytes.value)
+                yield pa.record_batch(columns)
 
 
-def _id_lists(encoded_words: list[bytes], id_type: np.dtype) -> pa.ListArray:
-    ids = np.frombuffer(b"".join(encoded_words), id_type).astype(np.int32)
-    sizes = np.fromiter(map(len, encoded_words), np.int64)
-    return lists_of(ids, offsets_of(sizes // id_type.itemsize))
+def _id_lists(encoded_words: pa.Array, id_type: np.dtype) -> pa.ListArray:
+    data, offsets = bytes_of(encoded_words)
+    return lists_of(np.frombuffer(data, id_type).astype(np.int32), offsets // id_type.itemsize)

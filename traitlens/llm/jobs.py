@@ -40,8 +40,7 @@ def count_tokens(spark: SparkSession, data: str, tokenizers: str | None = None)
 def encode_and_decode(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(vocabulary_path(BYTE_RANKS, tokenizers))
-    encoded = byte_bpe.encode(_texts(spark, data), ranks)
-    return byte_bpe.with_decoded(encoded, ranks).selectExpr(
+    return byte_bpe.encode(_texts(spark, data), ranks, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
