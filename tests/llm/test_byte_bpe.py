@@ -1,5 +1,7 @@
 """Byte-level BPE gives tiktoken's ids, and decoding gives the text back."""
 
+import random
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -43,6 +45,18 @@ def test_odd_rows_in_many_blocks_make_the_round_trip(spark, cluster_like, ranks,
     assert_rows(byte_bpe.with_decoded(encoded, ranks), expected)
 
 
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_every_kind_of_white_space_splits_as_in_tiktoken(spark, ranks, pattern):
+    draw = random.Random(1)
+    parts = [*filter(str.isspace, map(chr, range(0x3001))), *" " * 20, *"aé1.'s€©", "'ll"]
+    rows = [(key, "".join(draw.choices(parts, k=key % 40))) for key in range(2_000)]
+
+    encoded = byte_bpe.encode(documents_of(spark, rows), ranks, pattern=pattern)
+
+    encode = encoding(ranks, pattern).encode_ordinary
+    assert_rows(encoded, [(key, encode(text)) for key, text in rows])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, ranks, rows):
     encoded = byte_bpe.encode(documents_of(spark, rows), ranks, round_trip=True)

@@ -32,6 +32,8 @@ def byte_batches(
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and should not sit on that task's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
@@ -72,6 +74,12 @@ def bytes_of(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return joined[0].as_py(), offsets_of(pc.binary_length(values).to_numpy())
 
 
+def strings_of(data: bytes, borders: np.ndarray) -> pa.Array:
+    """The stretches of UTF-8 bytes between borders, as strings."""
+    offsets = pa.py_buffer(borders.astype(np.int32))
+    return pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(data))
+
+
 def split_words(texts: pa.Array, detached: bytes = b"") -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words between ASCII white space of all texts, and the offsets of each text's words.
 
@@ -89,9 +97,8 @@ def split_words(texts: pa.Array, detached: bytes = b"") -> tuple[pa.DictionaryAr
 
     spelled = data.translate(None, _WHITE_SPACE)
     borders = np.append(np.flatnonzero(is_start[kinds > 0]), len(spelled))
-    buffers = pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(spelled)
-    words = pa.StringArray.from_buffers(len(borders) - 1, *buffers)
-    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(is_start), offsets)
+    words = strings_of(spelled, borders).dictionary_encode()
+    return words, np.searchsorted(np.flatnonzero(is_start), offsets)
 
 
 def pack(numbers: np.ndarray) -> bytes:

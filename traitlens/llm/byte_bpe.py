@@ -27,7 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote
-from traitlens.llm.arrays import byte_batches, bytes_of, lists_of, offsets_of, pack, runs, unpack
+from traitlens.llm.arrays import (
+    byte_batches,
+    byte_slices,
+    bytes_of,
+    lists_of,
+    offsets_of,
+    pack,
+    runs,
+    strings_of,
+    unpack,
+)
 from traitlens.llm.rows import type_of, whole_text
 from traitlens.llm.staging import stage, stage_in_buckets
 from traitlens.operators.reshape import aggregate
@@ -36,6 +46,9 @@ from traitlens.runtime.sizing import task_count, use_all_cores
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The bytes with which a white-space character can begin in UTF-8.
+_WHITE_SPACE_LEADS = tuple(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+
 BLOCK_BYTES = 64 * 2**20
 
 # Within a block, texts are cut up and put together again in sections of this size.
@@ -162,42 +175,73 @@ def _join_bytes(lists: pa.ListArray, token_bytes: pa.RecordBatch) -> pa.Array:
 def _cut_into_blocks(
     batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    find_words = regex.compile(pattern).findall
     section_bytes = min(_SECTION_BYTES, block_bytes)
     numbered = enumerate(byte_batches(batches, "text", section_bytes))
-    for serial, sections in groupby(numbered, lambda pair: pair[0] * section_bytes // block_bytes):
-        first_seen = defaultdict(count().__next__)
-        keys, n_words, positions = [], [], []
-        for _, section in sections:
-            seen, ends = array("I"), [0]
-            for text in section["text"].to_pylist():
-                seen.extend(map(first_seen.__getitem__, find_words(text)))
-                ends.append(len(seen))
-            keys.append(section["id"])
-            n_words.append(np.diff(ends))
-            positions.append(np.asarray(seen))
-
-        # Frequent words get the lowest slots, which compress best.
-        frequency = sum(np.bincount(seen, minlength=len(first_seen)) for seen in positions)
-        order = np.argsort(-frequency, kind="stable")
-        slot = np.argsort(order).astype(np.uint32)
-        words = pa.array(list(first_seen), pa.string()).take(order)
-        packed = pa.record_batch(
-            {
-                "keys": lists_of(pa.concat_arrays(keys), offsets_of([len(k) for k in keys])),
-                "n_words": n_words,
-                "slots": [pack(slot[seen]) for seen in positions],
-            }
-        )
+    for serial, own in groupby(numbered, lambda pair: pair[0] * section_bytes // block_bytes):
+        words, sections = _index_words((section for _, section in own), pattern)
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | serial],
                 "words": lists_of(words, [0, len(words)]),
-                "sections": lists_of(packed.to_struct_array(), [0, len(packed)]),
+                "sections": lists_of(sections.to_struct_array(), [0, len(sections)]),
             }
         )
 
 
+def _index_words(
+    sections: Iterator[pa.RecordBatch], pattern: str
+) -> tuple[pa.Array, pa.RecordBatch]:
+    """A block's distinct words; and per section its keys, their lengths and every word's slot."""
+    keys, pieces, first_pieces = zip(
+        *((section["id"], *_cut_at_spaces(section["text"], pattern)) for section in sections)
+    )
+    pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+    # The words become Python objects, which cannot reuse memory that Arrow holds on to.
+    pa.default_memory_pool().release_unused()
+    words, slots_of_pieces = _find_words(pieces, pattern)
+    n_words, packed = [], []
+    for own, firsts in zip(pieces, first_pieces, strict=True):
+        slots = slots_of_pieces.take(own.indices)
+        n_words.append(np.diff(slots.offsets.to_numpy()[firsts]).astype(np.int64))
+        packed.append(pack(slots.values.to_numpy()))
+    by_section = lists_of(pa.concat_arrays(keys), offsets_of(list(map(len, keys))))
+    return words, pa.record_batch({"keys": by_section, "n_words": n_words, "slots": packed})
+
+
+def _cut_at_spaces(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Pieces that a pattern splits just as it would the whole texts, and each text's first piece.
+
+    The usual pattern always starts a word at the last space of a gap. For others, texts stay whole.
+    """
+    data, offsets = bytes_of(texts)
+    is_border = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        codes = np.frombuffer(data, np.uint8)
+        spaces = np.flatnonzero(codes[:-1] == ord(" "))
+        is_border[spaces] = np.isin(codes[spaces + 1], _WHITE_SPACE_LEADS, invert=True)
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    return strings_of(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
+
+
+def _find_words(pieces: list[pa.DictionaryArray], pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and their slots for each entry of the pieces' common dictionary.
+
+    Frequent words get the lowest slots, which compress best.
+    """
+    find_all, distinct = regex.compile(pattern).findall, pieces[0].dictionary
+    first_seen, seen, ends = defaultdict(count().__next__), array("I"), array("q", [0])
+    for some in byte_slices(distinct, _SECTION_BYTES):
+        for piece in some.to_numpy(zero_copy_only=False):
+            seen.extend(map(first_seen.__getitem__, find_all(piece, concurrent=False)))
+            ends.append(len(seen))
+    uses = sum(np.bincount(own.indices.to_numpy(), minlength=len(distinct)) for own in pieces)
+    frequency = np.bincount(np.asarray(seen), np.repeat(uses, np.diff(ends)))
+    order = np.argsort(-frequency, kind="stable")
+    slots = np.argsort(order).astype(np.uint32)[np.asarray(seen)]
+    return pa.array(list(first_seen), pa.string()).take(order), lists_of(slots, np.asarray(ends))
+
+
 def _ids_by_slot(filled: DataFrame) -> DataFrame:
     """Each block's ``slot_ids`` in order. Collected page by page, they take little memory."""
     by_block = filled.repartition(task_count(filled.sparkSession), "block")
