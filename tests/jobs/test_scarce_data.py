@@ -37,6 +37,7 @@ FIXED_SIZES = {
     "measurement_trait_correlations": len(MEASUREMENTS) * len(TRAITS),
     "prune_correlated_features": len(FEATURES),
     "sweep_selection_thresholds": 12 * len(TRAITS),
+    "text_feature_reliability": 21,
     "train_test_shift": len(FEATURES),
 }
 
