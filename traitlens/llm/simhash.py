@@ -63,9 +63,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
     spark = fingerprints.sparkSession
+    distinct = fingerprints.select("fingerprint").distinct()
     # The rows multiply after this shuffle, so it must not be coalesced by their present size.
-    distinct = fingerprints.select("fingerprint").repartition(task_count(spark), "fingerprint")
-    homed = distinct.distinct().selectExpr(
+    homed = distinct.repartition(task_count(spark), F.xxhash64("fingerprint")).selectExpr(
         "fingerprint",
         f"{_syndrome('fingerprint')} AS syndrome",
         "fingerprint ^ if(syndrome = 0, 0L, shiftleft(1L, syndrome)) AS home",
@@ -79,6 +79,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
     met = visitors.join(residents.hint("shuffle_hash"), "anchor")
     close = met.where(f"bit_count(visitor ^ resident) BETWEEN 1 AND {max_distance}")
+    # Two with the same home visit each other. Flipping bit 0 leads to another anchor, not home.
     visitor_is_home = "bit_count(visitor ^ anchor) <= 1 AND (visitor ^ anchor) != 1"
     once = close.where(f"NOT ({visitor_is_home}) OR visitor < resident")
     return once.select("visitor", "resident")
