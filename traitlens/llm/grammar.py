@@ -7,7 +7,6 @@ pairs at once, and where two overlap the more frequent one wins, as it would hav
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from traitlens.llm.arrays import lists_of, offsets_of, runs
 
