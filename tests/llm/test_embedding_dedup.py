@@ -48,6 +48,19 @@ def test_clusters_chains_copies_and_odd_vectors(spark, cluster_like):
     assert_rows(groups, expected_groups(rows))
 
 
+def test_a_tight_cluster_and_lone_pairs_across_strips_and_tiles(spark):
+    draw = np.random.default_rng(3)
+    cluster = draw.normal(size=(700, 64)) + 3.7
+    scattered = draw.normal(size=(900, 64))
+    twins = scattered[:200] + draw.normal(size=(200, 64)) * 0.39
+    vectors = np.vstack([cluster, scattered, twins]).tolist()
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors)]
+
+    groups = embedding_groups(small_table(spark, rows, SCHEMA), tile_vectors=600)
+
+    assert_rows(groups, expected_groups(rows))
+
+
 def test_a_cosine_at_the_threshold_links_and_nan_does_not(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0), (3, [3.0, -4.0 - 1e-12], 0)]
     rows += [(4, [1.0, math.nan], 0), (5, [1.0, math.nan], 0)]

@@ -3,7 +3,7 @@
 Distinct vectors are sorted by their angle to the first principal axis and cut into tiles. Tiles
 whose angles are too far apart never meet. The others add up their dot products a few dimensions
 at a time, those with the most variance first. What the remaining dimensions can add is at most
-the product of their norms, so vectors that can no longer reach the threshold drop out early.
+the product of their norms, so each pair drops out as soon as it cannot reach the threshold.
 
 A pair of tiles reports link counts and a spanning forest, never the linked pairs themselves.
 """
@@ -38,6 +38,9 @@ TILE_VECTORS = 2_048
 _STRIP_ROWS = 256
 _STEPS = 4
 
+# While more than this share of a strip's pairs remain, a matrix product is the cheaper way on.
+_DENSE_SHARE = 1 / 64
+
 # Rotating a vector, and taking an arc cosine, err by far less than these.
 _COSINE_SLACK = 1e-9
 _ANGLE_SLACK = 1e-6
@@ -158,13 +161,15 @@ def _pair_tiles(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFr
 
 @dataclass(frozen=True)
 class _Tile:
-    """Vectors as given and as rotated directions, with the norm that is left after each step."""
+    """Vectors as given, and their rotated directions cut into ``steps``.
+
+    Each step ends in one more column: the norm of all later dimensions.
+    """
 
     nodes: np.ndarray
     copies: np.ndarray
     given: np.ndarray
     steps: list[np.ndarray]
-    norms_left: list[np.ndarray]
 
     @classmethod
     def of(cls, members: pa.StructArray, axes: np.ndarray) -> "_Tile":
@@ -172,9 +177,11 @@ class _Tile:
         given = _to_matrix(vectors)
         rotated = _rotate(given, axes)
         borders = np.linspace(0, given.shape[1], _STEPS + 1).astype(int)
-        steps = [rotated[:, first:stop] for first, stop in pairwise(borders)]
-        norms_left = [np.linalg.norm(rotated[:, stop:], axis=1) for stop in borders[1:]]
-        return cls(nodes.to_numpy(), copies.to_numpy(), given, steps, norms_left)
+        steps = [
+            np.column_stack([rotated[:, first:stop], _norms(rotated[:, stop:])])
+            for first, stop in pairwise(borders)
+        ]
+        return cls(nodes.to_numpy(), copies.to_numpy(), given, steps)
 
 
 def _compare_tiles(
@@ -186,8 +193,7 @@ def _compare_tiles(
         near_links, far_links = np.zeros(len(near.nodes)), np.zeros(len(far.nodes))
         leaves = roots = np.empty(0, np.int64)
         for first in range(0, len(near.nodes), _STRIP_ROWS):
-            strip = np.arange(first, min(first + _STRIP_ROWS, len(near.nodes)))
-            rows, columns = _find_links(near, strip, far, threshold)
+            rows, columns = _find_links(near, slice(first, first + _STRIP_ROWS), far, threshold)
             near_links += np.bincount(rows, far.copies[columns], len(near_links))
             far_links += np.bincount(columns, near.copies[rows], len(far_links))
             leaves, roots = spanning_stars(
@@ -200,27 +206,38 @@ def _compare_tiles(
 
 
 def _find_links(
-    near: _Tile, rows: np.ndarray, far: _Tile, threshold: float
+    near: _Tile, strip: slice, far: _Tile, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The links from some rows of one tile to the later nodes of another."""
-    columns = np.flatnonzero(far.nodes > near.nodes[rows[0]])
-    cosines = np.where(near.nodes[rows, None] < far.nodes[columns], 0.0, -np.inf)
-    for step in range(_STEPS):
-        if not cosines.size:
-            break
-        cosines += near.steps[step][rows] @ far.steps[step][columns].T
-        rest = np.outer(near.norms_left[step][rows], far.norms_left[step][columns])
-        can_reach = cosines + rest >= threshold - _COSINE_SLACK
-        live_rows, live_columns = can_reach.any(axis=1), can_reach.any(axis=0)
-        rows, columns = rows[live_rows], columns[live_columns]
-        cosines = cosines[live_rows][:, live_columns]
-
-    linked = cosines >= threshold
-    for row, column in np.argwhere(np.abs(cosines - threshold) <= _COSINE_SLACK):
-        x, y = near.given[rows[row]], far.given[columns[column]]
-        linked[row, column] = x @ y / math.sqrt((x @ x) * (y @ y)) >= threshold
-    linked_rows, linked_columns = np.nonzero(linked)
-    return rows[linked_rows], columns[linked_columns]
+    """The links from a strip of one tile's rows to the later nodes of another.
+
+    A pair's bound is its product so far plus that of the norms left. Each step trades the latter
+    for more of the true product, so that the last bound is the cosine.
+    """
+    floor = threshold - _COSINE_SLACK
+    leading = near.steps[0][strip] @ far.steps[0].T
+    can_reach = leading >= floor
+    if near.nodes[-1] >= far.nodes[0]:
+        can_reach &= near.nodes[strip, None] < far.nodes
+    pairs = np.flatnonzero(can_reach)
+    bounds = leading.take(pairs)
+    for step in range(1, _STEPS):
+        own = np.column_stack([near.steps[step][strip], -near.steps[step - 1][strip, -1]])
+        other, norms_before = far.steps[step], far.steps[step - 1][:, -1]
+        if len(pairs) > _DENSE_SHARE * leading.size:
+            bounds += (own @ np.column_stack([other, norms_before]).T).take(pairs)
+        else:
+            rows, columns = np.divmod(pairs, len(other))
+            bounds += _dots(own[rows], np.column_stack([other[columns], norms_before[columns]]))
+        can_reach = bounds >= floor
+        pairs, bounds = pairs[can_reach], bounds[can_reach]
+
+    rows, columns = np.divmod(pairs, len(far.nodes))
+    rows += strip.start
+    linked = bounds > threshold + _COSINE_SLACK
+    for close_call in np.flatnonzero(~linked):
+        x, y = near.given[rows[close_call]], far.given[columns[close_call]]
+        linked[close_call] = x @ y / math.sqrt((x @ x) * (y @ y)) >= threshold
+    return rows[linked], columns[linked]
 
 
 def _to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -229,8 +246,16 @@ def _to_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", first, second)
+
+
+def _norms(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(_dots(matrix, matrix))
+
+
 def _to_unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / _norms(matrix)[:, None]
 
 
 def _rotate(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
