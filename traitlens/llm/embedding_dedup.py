@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.functions.sql import literal, quote
+from traitlens.functions.sql import literal, named, quote
 from traitlens.llm.components import spanning_stars, with_leaders
 from traitlens.llm.rows import row_key
 from traitlens.llm.staging import stage
@@ -45,6 +45,9 @@ _DENSE_SHARE = 1 / 64
 _COSINE_SLACK = 1e-9
 _ANGLE_SLACK = 1e-6
 
+# Rows find their distinct vector again by these 128 bits, so that the vectors need not travel.
+_DIGEST = {f"digest_{seed}": f"xxhash64({seed}, label, vector)" for seed in range(2)}
+
 _IS_COMPARABLE = (
     "label IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> abs(x) < double('inf'))"
@@ -75,11 +78,11 @@ def embedding_groups(
         F.col(quote(label)).alias("label"),
         F.col(quote(vector)).alias("vector"),
     )
-    comparable = rows.where(_IS_COMPARABLE)
+    comparable = rows.where(_IS_COMPARABLE).selectExpr("*", *named(_DIGEST))
     others = rows.where(f"({_IS_COMPARABLE}) IS NOT TRUE")
     result = stage_folder(spark)
     with temporary_stages(spark):
-        distinct = stage(aggregate(comparable, ["label", "vector"], copies="count(*)"))
+        distinct = stage(aggregate(comparable, [*_DIGEST, "label", "vector"], copies="count(*)"))
         axes = spark.sparkContext.broadcast(principal_axes(distinct))
         nodes = _number_by_angle(distinct, axes)
         compared = _pair_tiles(nodes, threshold, tile_vectors).mapInArrow(
@@ -89,9 +92,10 @@ def embedding_groups(
         found = stage(compared)
         degrees = aggregate(found, ["node"], n_links="sum(n_links)")
         counted = nodes.join(degrees, "node", "left").selectExpr(
-            "label", "vector", "node", "coalesce(n_links, 0) + copies - 1 AS n_links"
+            *_DIGEST, "node", "coalesce(n_links, 0) + copies - 1 AS n_links"
         )
-        members = lookup_join(comparable, stage(counted), ["label", "vector"], "inner", ["row_key"])
+        digests = stage(comparable.select("row_key", *_DIGEST))
+        members = lookup_join(digests, stage(counted), list(_DIGEST), "inner", ["row_key"])
         links = found.where("node != root").select("node", "root").distinct()
         grouped = with_leaders(stage(members.select("row_key", "node", "n_links")), links)
         everyone = grouped.select("row_key", "n_links", "leader").union(
@@ -134,7 +138,7 @@ def _number_by_angle(distinct: DataFrame, axes: Broadcast) -> DataFrame:
         return pa.array(angles)
 
     angled = distinct.withColumns({"dimensions": F.size("vector"), "angle": angle_of("vector")})
-    return with_position(stage(angled), ["label", "dimensions", "angle", "vector"], "node")
+    return with_position(stage(angled), ["label", "dimensions", "angle", *_DIGEST], "node")
 
 
 def _pair_tiles(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
