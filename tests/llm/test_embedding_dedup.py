@@ -48,7 +48,9 @@ def test_clusters_chains_copies_and_odd_vectors(spark, cluster_like):
     assert_rows(groups, expected_groups(rows))
 
 
-def test_a_tight_cluster_and_lone_pairs_across_strips_and_tiles(spark):
+# Small tiles make many panels, and large ones have several strips.
+@pytest.mark.parametrize("tile_vectors", [40, 600])
+def test_a_tight_cluster_and_lone_pairs(spark, tile_vectors):
     draw = np.random.default_rng(3)
     cluster = draw.normal(size=(700, 64)) + 3.7
     scattered = draw.normal(size=(900, 64))
@@ -56,7 +58,7 @@ def test_a_tight_cluster_and_lone_pairs_across_strips_and_tiles(spark):
     vectors = np.vstack([cluster, scattered, twins]).tolist()
     rows = [(key, vector, 0) for key, vector in enumerate(vectors)]
 
-    groups = embedding_groups(small_table(spark, rows, SCHEMA), tile_vectors=600)
+    groups = embedding_groups(small_table(spark, rows, SCHEMA), tile_vectors=tile_vectors)
 
     assert_rows(groups, expected_groups(rows))
 

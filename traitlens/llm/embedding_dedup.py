@@ -5,19 +5,19 @@ whose angles are too far apart never meet. The others add up their dot products
 at a time, those with the most variance first. What the remaining dimensions can add is at most
 the product of their norms, so each pair drops out as soon as it cannot reach the threshold.
 
+Neighbouring tiles travel as a panel, so a tile is shuffled once per panel that it meets.
 A pair of tiles reports link counts and a spanning forest, never the linked pairs themselves.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote
@@ -34,6 +34,10 @@ from traitlens.runtime.storage import stage_folder, temporary_stages
 THRESHOLD = 0.93
 TILE_VECTORS = 2_048
 
+# A panel holds about this many vector components, within these bounds on its number of tiles.
+_PANEL_VALUES = 2**22
+_FEWEST_PANEL_TILES, _MOST_PANEL_TILES = 2, 8
+
 # A tile meets another this many rows at a time, and takes the dimensions in this many steps.
 _STRIP_ROWS = 256
 _STEPS = 4
@@ -85,11 +89,12 @@ def embedding_groups(
         distinct = stage(aggregate(comparable, [*_DIGEST, "label", "vector"], copies="count(*)"))
         axes = spark.sparkContext.broadcast(principal_axes(distinct))
         nodes = _number_by_angle(distinct, axes)
-        compared = _pair_tiles(nodes, threshold, tile_vectors).mapInArrow(
-            partial(_compare_tiles, axes=axes, threshold=threshold),
-            "node bigint, root bigint, n_links bigint",
-        )
-        found = stage(compared)
+
+        def compare(tiles: pa.Table) -> pa.Table:
+            return _compare_panels(tiles, axes.value, threshold)
+
+        paired = _pair_panels(nodes, threshold, tile_vectors)
+        found = stage(paired.applyInArrow(compare, "node bigint, root bigint, n_links bigint"))
         degrees = aggregate(found, ["node"], n_links="sum(n_links)")
         counted = nodes.join(degrees, "node", "left").selectExpr(
             *_DIGEST, "node", "coalesce(n_links, 0) + copies - 1 AS n_links"
@@ -141,26 +146,33 @@ def _number_by_angle(distinct: DataFrame, axes: Broadcast) -> DataFrame:
     return with_position(stage(angled), ["label", "dimensions", "angle", *_DIGEST], "node")
 
 
-def _pair_tiles(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """Each tile as ``near``, beside itself and every later one close enough in angle as ``far``."""
+def _pair_panels(nodes: DataFrame, threshold: float, tile_vectors: int) -> GroupedData:
+    """Group the tiles of each ``near`` panel with those of each ``far`` one within its reach.
+
+    A panel also meets itself. A group never has more tiles than two panels, whatever its label.
+    """
     group = ["label", "dimensions"]
     tiled = nodes.selectExpr("*", f"node DIV {tile_vectors} AS tile")
-    measures = {"low": "min(angle)", "high": "max(angle)"}
+    reach = f"max(angle) + {literal(math.acos(threshold) + _ANGLE_SLACK)}"
     members = "sort_array(collect_list((node, copies, vector)))"
-    tiles = stage(aggregate(tiled, [*group, "tile"], **measures, members=members))
+    tiles = stage(
+        aggregate(tiled, [*group, "tile"], low="min(angle)", reach=reach, members=members)
+    )
 
     # In one list of all tiles' lowest angles and reaches, a reach follows the tiles within it.
-    reach = f"high + {literal(math.acos(threshold) + _ANGLE_SLACK)}"
-    marks = f"stack(2, low, false, {reach}, true) AS (angle, is_reach)"
-    last = "max(tile) OVER (PARTITION BY label, dimensions ORDER BY angle) AS last"
-    reaches = tiles.selectExpr(*group, "tile", marks).selectExpr("*", last).where("is_reach")
-    pairs = reaches.selectExpr(*group, "tile", "explode(sequence(tile, last)) AS partner")
+    fitting = f"{_PANEL_VALUES // tile_vectors} DIV dimensions"
+    width = f"least(greatest({fitting}, {_FEWEST_PANEL_TILES}), {_MOST_PANEL_TILES})"
+    panels = tiles.selectExpr("*", f"tile DIV {width} AS panel")
+    marks = "stack(2, low, false, reach, true) AS (angle, is_reach)"
+    last = "max(near) OVER (PARTITION BY label, dimensions ORDER BY angle) AS last"
+    reaches = panels.selectExpr(*group, "panel AS near", marks).selectExpr("*", last)
+    spans = aggregate(reaches.where("is_reach"), [*group, "near"], last="max(last)")
+    pairs = spans.selectExpr(*group, "near", "explode(sequence(near, last)) AS far")
 
-    contents = tiles.select(*group, "tile", "members")
-    with_near = pairs.join(contents.toDF(*group, "tile", "near"), [*group, "tile"])
-    spread = with_near.repartition(task_count(nodes.sparkSession), *group, "partner")
-    both = spread.join(contents.toDF(*group, "partner", "far"), [*group, "partner"])
-    return both.select("near", "far")
+    sides = stage(pairs.selectExpr("*", "explode(array_distinct(array(near, far))) AS panel"))
+    dealt = panels.join(sides, [*group, "panel"])
+    pair = [*group, "near", "far"]
+    return dealt.repartition(task_count(nodes.sparkSession), *pair).groupBy(*pair)
 
 
 @dataclass(frozen=True)
@@ -188,25 +200,38 @@ class _Tile:
         return cls(nodes.to_numpy(), copies.to_numpy(), given, steps)
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], axes: Broadcast, threshold: float
-) -> Iterator[pa.RecordBatch]:
+def _compare_panels(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+    """Compare each near tile with the far ones that are not before it and within its reach."""
+
+    def side(name: str) -> Iterator[tuple[float, float, _Tile]]:
+        for at in np.flatnonzero(tiles["panel"].to_numpy() == tiles[name].to_numpy()):
+            tile = _Tile.of(tiles["members"][at].values, axes)
+            yield tiles["low"][at].as_py(), tiles["reach"][at].as_py(), tile
+
+    far_side, found = list(side("far")), []
+    for _, reach, near in far_side if tiles["near"].equals(tiles["far"]) else side("near"):
+        for low, _, far in far_side:
+            if near.nodes[0] <= far.nodes[0] and low <= reach:
+                found.append(_compare_tiles(near, far, threshold))
+    return pa.concat_tables(found)
+
+
+def _compare_tiles(near: _Tile, far: _Tile, threshold: float) -> pa.Table:
     """Rows that give a node's links within a pair of tiles, or a smaller node that it reaches."""
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        near, far = (_Tile.of(pair[side].values, axes.value) for side in ("near", "far"))
-        near_links, far_links = np.zeros(len(near.nodes)), np.zeros(len(far.nodes))
-        leaves = roots = np.empty(0, np.int64)
-        for first in range(0, len(near.nodes), _STRIP_ROWS):
-            rows, columns = _find_links(near, slice(first, first + _STRIP_ROWS), far, threshold)
-            near_links += np.bincount(rows, far.copies[columns], len(near_links))
-            far_links += np.bincount(columns, near.copies[rows], len(far_links))
-            leaves, roots = spanning_stars(
-                np.append(leaves, near.nodes[rows]), np.append(roots, far.nodes[columns])
-            )
-        n_links = np.append(near_links, far_links).astype(np.int64)
-        linked = np.append(near.nodes, far.nodes)[n_links > 0]
-        yield pa.record_batch({"node": linked, "root": linked, "n_links": n_links[n_links > 0]})
-        yield pa.record_batch({"node": leaves, "root": roots, "n_links": np.zeros_like(leaves)})
+    near_links, far_links = np.zeros(len(near.nodes)), np.zeros(len(far.nodes))
+    leaves = roots = np.empty(0, np.int64)
+    for first in range(0, len(near.nodes), _STRIP_ROWS):
+        rows, columns = _find_links(near, slice(first, first + _STRIP_ROWS), far, threshold)
+        near_links += np.bincount(rows, far.copies[columns], len(near_links))
+        far_links += np.bincount(columns, near.copies[rows], len(far_links))
+        leaves, roots = spanning_stars(
+            np.append(leaves, near.nodes[rows]), np.append(roots, far.nodes[columns])
+        )
+    n_links = np.append(near_links, far_links).astype(np.int64)
+    linked = np.append(near.nodes, far.nodes)[n_links > 0]
+    counts = pa.table({"node": linked, "root": linked, "n_links": n_links[n_links > 0]})
+    forest = pa.table({"node": leaves, "root": roots, "n_links": np.zeros_like(leaves)})
+    return pa.concat_tables([counts, forest])
 
 
 def _find_links(
