@@ -98,6 +98,25 @@ def test_bare_keys_are_found_among_long_words_and_names(spark):
     assert spans.total() <= 0.05 * n_right
 
 
+def test_keys_are_found_inside_runs_that_no_encoding_spells(spark):
+    frames = ["é example.com/my-team/{} ü", "é a+b_{}/c-d ü"]
+    keys = [random_token(seed, ENCODINGS[5].alphabet, 40) for seed in range(100)]
+    rows = [(serial, frames[serial % 2].format(key)) for serial, key in enumerate(keys)]
+    plain = (100, "example.com/my-team/internal/service/connection_timeout_handler")
+    documents = documents_of(spark, [*rows, plain])
+
+    found = dict(with_secrets(documents).select("doc_id", "secrets").collect())
+    redacted = dict(redact_secrets(documents).select("doc_id", "text").collect())
+
+    assert (found.pop(100), redacted[100]) == ([], plain[1])
+    assert sum(map(bool, found.values())) >= 95
+    for (serial, text), key in zip(rows, keys, strict=True):
+        if found[serial]:
+            [(_, start, end)] = found[serial]
+            assert key in text[start:end]
+            assert redacted[serial] == f"{text[:start]}[REDACTED]{text[end:]}"
+
+
 def test_redaction_hides_values_and_nothing_else(spark, cluster_like):
     key = random_token(3, ENCODINGS[6].alphabet, 86) + "=="
     changed = {

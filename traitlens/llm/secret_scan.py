@@ -1,14 +1,17 @@
 """Find and redact credentials, with DataFrame functions only.
 
 Three patterns find the known shapes. Every other long token is put through the tests in
-``randomness``, and becomes a span of kind ``random`` if it passes.
+``randomness``, and becomes a span of kind ``random`` if it passes. So is every long stretch of it
+that one encoding spells, which finds a key inside a path or a name.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote, unused_name
-from traitlens.llm.randomness import discoveries, with_test_results
+from traitlens.llm.randomness import ENCODINGS, discoveries, with_test_results
 from traitlens.llm.rows import join_findings, keyed_texts, row_key, whole_text
 from traitlens.llm.spans import cut_out, merge_spans
 from traitlens.llm.staging import stage
@@ -19,15 +22,19 @@ MARKER = "[REDACTED]"
 
 _ASSIGNMENT_HEAD = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 _MIN_ASSIGNED_CHARS = 8
+_LONG_AND_PADDED = "{20,}={0,2}"
 
 # What each kind of span looks like. Spans that start together are listed in this order.
 PATTERNS = {
     "assign": _ASSIGNMENT_HEAD + "[A-Za-z0-9+/_.=-]+",
     "access": "AKIA[A-Z0-9]{12,}",
     "hex": "[0-9a-f]{32,}",
-    "random": "[A-Za-z0-9+/_-]{20,}={0,2}",
+    "random": "[A-Za-z0-9+/_-]" + _LONG_AND_PADDED,
 }
 
+# The longest stretches of each single encoding within a match of the pattern ``random``.
+_STRETCHES = {f"in_{e.name}": f"[{re.escape(e.alphabet)}]{_LONG_AND_PADDED}" for e in ENCODINGS}
+
 
 def with_secrets(
     documents: DataFrame,
@@ -42,7 +49,7 @@ def with_secrets(
     ones are scanned whole. Null keys and repeated rows get their spans like any other row, a
     column named ``secrets`` is replaced, and no rows give no rows.
     """
-    spans = _find_spans(keyed_texts(documents, key, text), false_discovery_rate)
+    spans = _merge_random(_find_spans(keyed_texts(documents, key, text), false_discovery_rate))
     rank = f"array_position(array{tuple(PATTERNS)}, kind)"
     in_order = f"sort_array(collect_list((start, {rank}, (kind, start, end) AS span))).span"
     found = stage(aggregate(spans, ["row_key"], secrets=in_order))
@@ -74,7 +81,7 @@ def redact_secrets(
 
 
 def _find_spans(texts: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """One row per secret. Only positions and test results are stored, never a secret itself."""
+    """One row per find. Only positions and test results are stored, never a secret itself."""
     value = f"if(kind = 'assign', regexp_replace(hit, {literal('^' + _ASSIGNMENT_HEAD)}, ''), hit)"
     matches = _locate_matches(texts).selectExpr("*", f"length({value}) AS value_length")
     known_up_to = "max(if(kind = 'random', 0, end)) OVER (PARTITION BY row_key ORDER BY start)"
@@ -82,31 +89,47 @@ def _find_spans(texts: DataFrame, false_discovery_rate: float) -> DataFrame:
         "* EXCEPT (hit)",
         f"if(kind = 'random' AND end > {known_up_to}, replace(hit, '='), NULL) AS token",
     )
-    tested = with_test_results(candidates)
+    tested = with_test_results(candidates.distinct())
     tested = stage(tested.selectExpr("* EXCEPT (token)", "xxhash64(token) AS token_hash"))
     return tested.where("kind != 'random'").unionByName(discoveries(tested, false_discovery_rate))
 
 
+def _merge_random(spans: DataFrame) -> DataFrame:
+    """``row_key``, ``kind``, ``start`` and ``end``, with overlapping random stretches made one."""
+    # Without their last code point, stretches that only touch stay apart.
+    stretches = spans.where("kind = 'random'").selectExpr("row_key", "start", "end - 1 AS end")
+    merged = merge_spans(stretches).selectExpr("row_key", "inline(spans)")
+    known = spans.where("kind != 'random'").select("row_key", "kind", "start", "end")
+    return known.union(merged.selectExpr("row_key", "'random'", "start", "end + 1"))
+
+
 def _locate_matches(texts: DataFrame) -> DataFrame:
     """Every match of every pattern as ``hit``, with its position in code points and in bytes.
 
     Splitting a text at a pattern gives the gaps between its matches, so a running sum of gaps
     and matches places them all in time linear in the text. Only the matches are shuffled.
+    Those of the kind ``random`` are given as their stretches, which may overlap or be the same.
     """
+    patterns = {kind: pattern for kind, pattern in PATTERNS.items() if kind != "random"}
+    patterns |= _STRETCHES
 
-    def steps(kind: str) -> str:
-        gaps = f"slice(split(text, {literal(PATTERNS[kind])}), 1, size({kind}_hits))"
+    def steps(name: str) -> str:
+        kind = "random" if name in _STRETCHES else name
+        gaps = f"slice(split(text, {literal(patterns[name])}), 1, size({name}_hits))"
         step = (
-            f"('{kind}' AS kind, i AS ordinal, {kind}_hits[i] AS hit,"
+            f"('{kind}' AS kind, '{name}' AS pattern, i AS ordinal, {name}_hits[i] AS hit,"
             " length(gap) AS gap_chars, octet_length(gap) AS gap_bytes)"
         )
-        return f"transform(if(size({kind}_hits) = 0, array(), {gaps}), (gap, i) -> {step})"
+        return f"transform(if(size({name}_hits) = 0, array(), {gaps}), (gap, i) -> {step})"
 
     hits = {f"{k}_hits": f"regexp_extract_all(text, {literal(p)}, 0)" for k, p in PATTERNS.items()}
-    stepped = texts.selectExpr("*", *named(hits)).selectExpr(
-        "row_key", f"inline(concat({', '.join(map(steps, PATTERNS))}))"
-    )
-    so_far = "OVER (PARTITION BY row_key, kind ORDER BY ordinal ROWS UNBOUNDED PRECEDING)"
+    stretches = {
+        f"{name}_hits": f"regexp_extract_all(array_join(random_hits, ' '), {literal(pattern)}, 0)"
+        for name, pattern in _STRETCHES.items()
+    }
+    matched = texts.selectExpr("*", *named(hits)).selectExpr("*", *named(stretches))
+    stepped = matched.selectExpr("row_key", f"inline(concat({', '.join(map(steps, patterns))}))")
+    so_far = "OVER (PARTITION BY row_key, pattern ORDER BY ordinal ROWS UNBOUNDED PRECEDING)"
     ends = stepped.distinct().selectExpr(
         "row_key",
         "kind",
