@@ -35,6 +35,15 @@ def random_token(seed: int, alphabet: str, length: int) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
+def camel_case_names(count: int, lengths: range) -> list[str]:
+    draw, names = random.Random(1), set()
+    while len(names) < count:
+        name = "".join(map(str.title, draw.sample(NAME_PARTS, draw.randint(2, 7))))
+        if len(name) in lengths:
+            names.add(name)
+    return sorted(names)
+
+
 def test_known_shapes_have_the_spans_of_plain_patterns(spark, cluster_like):
     texts = [
         f"🙂é password={HEX} and 日本 {ACCESS} end",
@@ -98,6 +107,24 @@ def test_bare_keys_are_found_among_long_words_and_names(spark):
     assert spans.total() <= 0.05 * n_right
 
 
+def test_short_keys_are_found_when_they_are_rare(spark):
+    keys = {random_token(seed, ENCODINGS[5].alphabet, 24) for seed in range(100)}
+    rows = enumerate([*keys, *camel_case_names(10_000, range(23, 32))])
+
+    flagged = with_secrets(documents_of(spark, rows)).where("size(secrets) > 0")
+
+    found = {row.text for row in flagged.select("text").collect()}
+    assert len(found & keys) >= 70
+    assert len(found - keys) <= 0.05 * len(found)
+
+
+def test_masses_of_serial_numbers_do_not_make_names_look_random(spark):
+    serials = [f"Order{number:019}" for number in range(5_000)]
+    rows = enumerate(serials + camel_case_names(1_000, range(23, 32)))
+
+    assert_rows(with_secrets(documents_of(spark, rows)).where("size(secrets) > 0"), [])
+
+
 def test_keys_are_found_inside_runs_that_no_encoding_spells(spark):
     frames = ["é example.com/my-team/{} ü", "é a+b_{}/c-d ü"]
     keys = [random_token(seed, ENCODINGS[5].alphabet, 40) for seed in range(100)]

@@ -5,6 +5,7 @@ chi-squared for even use of the alphabet, runs of digits, capitals and small let
 correlation of neighbouring symbols. Its *departure* is the length of the vector of their three
 z-scores. That stays small for a random token of any length, but grows at least with the square
 root of the length for language, which gives each token a p-value for "this is only language".
+How far language departs is fitted to the corpus wherever that has enough tokens.
 """
 
 import math
@@ -48,11 +49,20 @@ _MAX_DEPARTURE = math.sqrt(16.27)
 _LEVELS_PER_HALVING = 4
 _SMALLEST_P = 1e-15
 
+# Half of all random tokens depart less: the median of chi with three degrees.
+_MEDIAN_DEPARTURE = math.sqrt(2.366)
+
+# Quartiles of fewer tokens than this are too noisy for a fit. They are read off a grid.
+_MIN_FITTED_TOKENS = 100
+_STEPS_PER_UNIT = 512
+_NORMAL_QUARTILE = 0.6745
+
 
 def with_test_results(tokens: DataFrame) -> DataFrame:
-    """Add ``encoding``, ``length_class``, the three z-scores, ``departure`` and ``p_value``.
+    """Add ``encoding``, ``length_class``, the z-scores, ``departure``, ``step`` and ``p_value``.
 
-    They describe the column ``token``, and are null where no encoding can spell it.
+    They describe the column ``token``, and are null where no encoding can spell it. ``step`` is
+    the departure on a scale on which that of language is about normal, whatever its length.
     """
     cases = " ".join(
         f"WHEN btrim(token, {literal(encoding.alphabet)}) = '' THEN {_describe(encoding)}"
@@ -84,14 +94,47 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
         *tokens.columns,
         *named({name: f"if(code IS NULL, NULL, {value})" for name, value in results.items()}),
         "hypot(uniformity_z, hypot(runs_z, serial_z)) AS departure",
+        f"ceil(sqrt(departure / sqrt(n)) * {_STEPS_PER_UNIT}) AS step",
         "departure - code.language_departure * sqrt(n) AS z",
     )
-    # The normal distribution function, to within 0.0002 (Bowling et al., 2009).
-    normal = "1 / (1 + exp(-1.5976D * z - 0.07056D * pow(z, 3)))"
-    p_value = f"if(departure > {literal(_MAX_DEPARTURE)}, 1D, {normal}) AS p_value"
+    p_value = f"if(departure > {literal(_MAX_DEPARTURE)}, 1D, {_normal('z')}) AS p_value"
     return tested.selectExpr("* EXCEPT (z)", p_value)
 
 
+def with_fitted_null(tested: DataFrame) -> DataFrame:
+    """Lower each ``p_value`` to what the corpus's own language gives, per encoding and length.
+
+    A normal curve is fitted to the median and upper quartile of ``step`` over all distinct values
+    of ``token_hash``. Random tokens lie below both, and can only make the fit more cautious. Where
+    they prevail or tokens are few, the p-value from the encoding's constant stands.
+
+    Language of several sorts has a longer tail than one curve. So the random tokens are counted
+    as twice those below their known median, and any excess in the tail is taken for language.
+    """
+    family = ["encoding", "length_class"]
+    is_low = f"departure < {literal(_MEDIAN_DEPARTURE)} AS is_low"
+    tokens = tested.where("p_value IS NOT NULL").selectExpr(*family, "step", is_low, "token_hash")
+    counts = aggregate(tokens.distinct(), [*family, "step"], n="count(*)", low="count_if(is_low)")
+    members = "PARTITION BY encoding, length_class"
+    ranked = counts.selectExpr(
+        "*",
+        f"sum(n) OVER ({members} ORDER BY step) AS rank",
+        f"sum(n) OVER ({members}) AS total",
+        f"2 * sum(low) OVER ({members}) AS n_random",
+    )
+    quartiles = ranked.where(f"total >= {_MIN_FITTED_TOKENS}").selectExpr(
+        "*",
+        f"min(if(rank >= 0.5 * total, step, NULL)) OVER ({members}) AS middle",
+        f"min(if(rank >= 0.75 * total, step, NULL)) OVER ({members}) AS high",
+    )
+    z = f"((step - middle) * {literal(_NORMAL_QUARTILE)} / greatest(high - middle, 1))"
+    fitted_p = f"greatest({_normal(z)}, (rank - n_random) / total) AS fitted_p"
+    fitted = F.broadcast(quartiles.selectExpr(*family, "step", fitted_p))
+    lowered = F.expr("if(p_value < 1, least(p_value, fitted_p), p_value)")
+    refitted = tested.join(fitted, [*family, "step"], "left").withColumn("p_value", lowered)
+    return refitted.select(*tested.columns)
+
+
 def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The rows that the Benjamini-Hochberg procedure accepts as random.
 
@@ -111,6 +154,11 @@ def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     return accepted.select(*tested.columns)
 
 
+def _normal(z: str) -> str:
+    """The normal distribution function, to within 0.0002 (Bowling et al., 2009)."""
+    return f"1 / (1 + exp(-1.5976D * {z} - 0.07056D * pow({z}, 3)))"
+
+
 def _describe(encoding: Encoding) -> str:
     """An encoding as a struct, with the chance that a random symbol stays in the last's class."""
     classes = [s.isdigit() + 2 * s.isupper() + 3 * s.islower() for s in encoding.alphabet]

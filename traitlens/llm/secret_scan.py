@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote, unused_name
-from traitlens.llm.randomness import ENCODINGS, discoveries, with_test_results
+from traitlens.llm.randomness import ENCODINGS, discoveries, with_fitted_null, with_test_results
 from traitlens.llm.rows import join_findings, keyed_texts, row_key, whole_text
 from traitlens.llm.spans import cut_out, merge_spans
 from traitlens.llm.staging import stage
@@ -91,7 +91,8 @@ def _find_spans(texts: DataFrame, false_discovery_rate: float) -> DataFrame:
     )
     tested = with_test_results(candidates.distinct())
     tested = stage(tested.selectExpr("* EXCEPT (token)", "xxhash64(token) AS token_hash"))
-    return tested.where("kind != 'random'").unionByName(discoveries(tested, false_discovery_rate))
+    accepted = discoveries(with_fitted_null(tested.where("kind = 'random'")), false_discovery_rate)
+    return tested.where("kind != 'random'").unionByName(accepted)
 
 
 def _merge_random(spans: DataFrame) -> DataFrame:
