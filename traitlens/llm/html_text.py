@@ -3,7 +3,8 @@
 Every block element gets a density: its characters per tag, discounted by how much of it is
 links. The element whose children's densities have the largest sum is the core of the content.
 The lowest density on the path from there to the body is the threshold that any other part of
-the page must reach to count as content too.
+the page must reach to count as content too. Each such part is widened to the ``<article>`` around
+it, and the core to its ``<article>`` or ``<main>``.
 
 Density cannot tell a long advert or comment from a short article, so the parts that a page
 itself labels as such are set aside first.
@@ -264,10 +265,6 @@ def _select(body: _Node, page_density: float) -> set[_Node]:
     if body.chars == body.link_chars:
         return set()
     path = list(body.core.path())
-    # Where the page says how far the article around the core extends, that settles it.
-    for node in path:
-        if node.tag in ("article", "main"):
-            return {node}
     threshold = min(page_density, *(node.density for node in path))
     content, waiting = set(), [body]
     while waiting:
@@ -275,7 +272,11 @@ def _select(body: _Node, page_density: float) -> set[_Node]:
         if node.density >= threshold:
             content.add(node.core)
             waiting.extend(node.children)
-    return content | _title_before(body.core, body)
+    articles = {}
+    for node in body.walk():
+        articles[node] = node if node.tag == "article" else articles.get(node.parent)
+    core = next((node for node in path if node.tag in ("article", "main")), body.core)
+    return {core, *(articles[node] or node for node in content)} | _title_before(core, body)
 
 
 def _title_before(core: _Node, body: _Node) -> set[_Node]:
