@@ -1,7 +1,8 @@
 """Re-Pair grammars and the token store give back exactly what went in, whole or in part."""
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tests.llm.brute_force import library_encoder
 from tests.llm.support import assert_rows, documents_of, odd_rows, prose, stored_rows
 from traitlens.llm import jobs
-from traitlens.llm.grammar import compress
+from traitlens.llm.grammar import MIN_COUNT, compress
 from traitlens.llm.token_store import read_documents, read_span, write_tokens
 from traitlens.llm.tokenizer import vocabulary_path
 
@@ -23,14 +24,14 @@ def test_a_grammar_expands_to_its_tokens_whole_and_in_part(motif, times, min_cou
     tokens = motif * times
     start, stop = (data.draw(st.integers(0, len(tokens) + 1)) for _ in range(2))
 
-    grammar = compress(np.array(tokens, np.int32), min_count, min_gain=0)
+    grammar = compress(np.array(tokens, np.int32), min_count)
 
     assert grammar.expand().tolist() == tokens
     assert grammar.extract(start, stop).tolist() == tokens[start:stop]
 
 
 def test_the_more_frequent_of_two_overlapping_pairs_is_replaced_first():
-    grammar = compress(np.array([1, 2, 3, 1, 2, 3, 2, 3]), min_count=2, min_gain=0)
+    grammar = compress(np.array([1, 2, 3, 1, 2, 3, 2, 3]), min_count=2)
 
     assert (grammar.left.tolist(), grammar.right.tolist()) == ([2, 1], [3, 4])
     assert (grammar.lengths.tolist(), grammar.sequence.tolist()) == ([2, 3], [5, 5, 4])
@@ -44,6 +45,19 @@ def test_repeats_shrink_to_a_few_symbols():
         assert len(grammar.sequence) + 2 * len(grammar.left) < 1_100
 
 
+def test_a_passage_that_is_a_small_part_of_a_shard_is_folded_whole():
+    draw = np.random.default_rng(1)
+    passage = draw.permutation(500)
+    others = draw.integers(500, 50_000, (MIN_COUNT, 20_000))
+    tokens = np.concatenate([part for other in others for part in (other, passage)])
+
+    grammar = compress(tokens)
+
+    assert len(grammar.sequence) == others.size + MIN_COUNT
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < MIN_COUNT
+    assert grammar.expand().tolist() == tokens.tolist()
+
+
 def test_odd_rows_are_read_back_in_order_and_by_position(spark, cluster_like, tmp_path):
     encode = library_encoder(jobs.WORD_TOKENIZER)
     rows = odd_rows() + [(key, prose(key, 50)) for key in range(40, 0, -1)]

@@ -18,9 +18,6 @@ MAX_ID = 2**_SYMBOL_BITS - MAX_TOKENS
 # A rule takes about as much room as three symbols, so rarer pairs are not worth one.
 MIN_COUNT = 4
 
-# Compression ends with the first pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
-
 
 @dataclass(frozen=True)
 class Grammar:
@@ -71,31 +68,35 @@ class Grammar:
         return np.insert(replaced, at, self.left[rules])
 
 
-def compress(tokens: np.ndarray, min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> Grammar:
-    """Replace pairs that occur ``min_count`` times by new symbols, for as long as that pays."""
+def compress(tokens: np.ndarray, min_count: int = MIN_COUNT) -> Grammar:
+    """Replace pairs that occur ``min_count`` times by new symbols, until no such pair is left."""
     first_rule = int(tokens.max(initial=0)) + 1
     if len(tokens) > MAX_TOKENS or first_rule > MAX_ID or tokens.min(initial=0) < 0:
         raise ValueError(f"a shard holds up to {MAX_TOKENS} ids from 0 to {MAX_ID - 1}")
     sequence = tokens.astype(np.int32)
     left = right = np.empty(0, np.int32)
     lengths = np.ones(first_rule, np.int32)
+    stays = np.ones(len(sequence), bool)
+    active, places = sequence.copy(), np.arange(len(sequence), dtype=np.int32)
     candidates = np.arange(len(sequence) - 1)
     while len(candidates):
-        at, uses, may_recur = _choose_pairs(sequence, candidates, min_count)
+        at, uses, may_recur = _choose_pairs(active, candidates, min_count)
         examples = at[offsets_of(uses)[:-1]]
-        new_left, new_right = sequence[examples], sequence[examples + 1]
-        sequence[at] = np.repeat(len(lengths) + np.arange(len(uses), dtype=np.int32), uses)
+        new_left, new_right = active[examples], active[examples + 1]
+        active[at] = np.repeat(len(lengths) + np.arange(len(uses), dtype=np.int32), uses)
         left, right = np.append(left, new_left), np.append(right, new_right)
         lengths = np.append(lengths, lengths[new_left] + lengths[new_right])
-        stays = np.ones(len(sequence), bool)
-        stays[at + 1] = False
-        sequence = sequence.compress(stays)
-        if len(at) <= min_gain * len(stays):
-            break
-        # A rare pair stays rare, so only frequent ones and those with a new symbol are recounted.
-        may_recur[at - 1] = True
-        candidates = np.flatnonzero(may_recur.compress(stays)[:-1])
-    return Grammar(first_rule, left, right, lengths[first_rule:], sequence)
+        sequence[places[at]] = active[at]
+        stays[places[at + 1]] = False
+        # A rare pair stays rare even when its symbols become parts of rules, so the next pass
+        # needs only the symbols of frequent pairs.
+        may_recur[at] = may_recur[at + 1]
+        needed = may_recur.copy()
+        needed[1:] |= may_recur[:-1]
+        needed[at + 1] = False
+        active, places = active.compress(needed), places.compress(needed)
+        candidates = np.flatnonzero(may_recur.compress(needed))
+    return Grammar(first_rule, left, right, lengths[first_rule:], sequence.compress(stays))
 
 
 def _choose_pairs(
