@@ -84,6 +84,20 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+def rolling_folders(spark: SparkSession) -> Iterator[str]:
+    """Stage folders for a table that is rewritten step by step, each time from its last version.
+
+    Taking a folder removes all but the one before it, so no more than two versions take up space.
+    """
+    made: list[str] = []
+    while True:
+        if len(made) == 2:
+            file_system, path = _resolve(spark, made.pop(0))
+            file_system.delete(path, True)
+        made.append(stage_folder(spark))
+        yield made[-1]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
