@@ -4,6 +4,7 @@ The original replaces the single most frequent pair per step. Here a pass replac
 pairs at once, and where two overlap the more frequent one wins, as it would have come first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +37,14 @@ class Grammar:
     def expand(self) -> np.ndarray:
         """All tokens. Each rule is expanded once, however often it is used."""
         symbols = np.arange(self.first_rule + len(self.lengths), dtype=np.int32)
-        spelled = lists_of(self._spell(symbols), offsets_of(self._lengths_of(symbols)))
+        spelled = lists_of(self._spell(symbols), offsets_of(self.lengths_of(symbols)))
         return spelled.take(self.sequence).values.to_numpy()
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The tokens from ``start`` up to ``stop``. Only rules that overlap them are expanded."""
         symbols = self.sequence
         while True:
-            offsets = offsets_of(self._lengths_of(symbols))
+            offsets = offsets_of(self.lengths_of(symbols))
             overlaps = (offsets[1:] > start) & (offsets[:-1] < stop)
             symbols = symbols[overlaps]
             if (symbols < self.first_rule).all():
@@ -51,7 +52,8 @@ class Grammar:
             skipped = offsets[overlaps.argmax()]
             symbols, start, stop = self._substitute(symbols), start - skipped, stop - skipped
 
-    def _lengths_of(self, symbols: np.ndarray) -> np.ndarray:
+    def lengths_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The number of tokens that each symbol stands for."""
         return np.concatenate([np.ones(self.first_rule, np.int32), self.lengths])[symbols]
 
     def _spell(self, symbols: np.ndarray) -> np.ndarray:
@@ -68,8 +70,13 @@ class Grammar:
         return np.insert(replaced, at, self.left[rules])
 
 
-def compress(tokens: np.ndarray, min_count: int = MIN_COUNT) -> Grammar:
-    """Replace pairs that occur ``min_count`` times by new symbols, until no such pair is left."""
+def compress(
+    tokens: np.ndarray, min_count: int = MIN_COUNT, borders: Sequence[int] = ()
+) -> Grammar:
+    """Replace pairs that occur ``min_count`` times by new symbols, until no such pair is left.
+
+    ``borders`` are positions within the tokens that no rule joins to the position before.
+    """
     first_rule = int(tokens.max(initial=0)) + 1
     if len(tokens) > MAX_TOKENS or first_rule > MAX_ID or tokens.min(initial=0) < 0:
         raise ValueError(f"a shard holds up to {MAX_TOKENS} ids from 0 to {MAX_ID - 1}")
@@ -78,7 +85,7 @@ def compress(tokens: np.ndarray, min_count: int = MIN_COUNT) -> Grammar:
     lengths = np.ones(first_rule, np.int32)
     stays = np.ones(len(sequence), bool)
     active, places = sequence.copy(), np.arange(len(sequence), dtype=np.int32)
-    candidates = np.arange(len(sequence) - 1)
+    candidates = np.delete(np.arange(len(sequence) - 1), np.asarray(borders, np.int64) - 1)
     while len(candidates):
         at, uses, may_recur = _choose_pairs(active, candidates, min_count)
         examples = at[offsets_of(uses)[:-1]]

@@ -1,7 +1,8 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``.
 
 They are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+(item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
