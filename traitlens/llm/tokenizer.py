@@ -7,11 +7,12 @@ the tokens of the pieces are exactly those of the whole text.
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import compress, count, pairwise
+from itertools import accumulate, compress, count, pairwise
+from operator import not_
 from pathlib import Path
-from string import punctuation
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from traitlens.llm.arrays import lists_of, offsets_of, runs, split_words
+from traitlens.llm.arrays import bytes_of, lists_of, offsets_of, runs, split_words, strings_of
 from traitlens.llm.staging import PerWorker
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -120,10 +121,13 @@ def _load_json(definition: bytes) -> tuple[Encode, Split]:
 
     added = library.get_added_tokens_decoder().values()
     spans_spaces = any(t.lstrip or t.rstrip or re.search(r"\s", t.content) for t in added)
+    # Without their punctuation there are far fewer different words to encode.
+    marks = set(punctuation).difference(*(token.content for token in added))
+    if _is_plain_byte_level(library) and not spans_spaces:
+        split = partial(_split_before_gaps, detached="".join(marks).encode())
+        return partial(_encode_by_bytes, encode, _token_sizes(library)), split
     if library.pre_tokenizer and not spans_spaces:
         if pre_tokens(" a\t1  b.\r\n\v\f. ") == pre_tokens("a", "1", "b.", "."):
-            # Without their punctuation there are far fewer different words to encode.
-            marks = set(punctuation).difference(*(token.content for token in added))
             detached = [m for m in marks if pre_tokens(f"a{m}b") == pre_tokens("a", f"{m}b")]
             split = partial(split_words, detached="".join(detached).encode())
             if suffix := getattr(library.model, "end_of_word_suffix", None):
@@ -154,14 +158,67 @@ def _encode_together(encode: Encode, last_ids: set[int], pieces: list[str]) -> l
     """Encode the plain words as one text, which is faster, and part it at the ids that end one."""
     is_word = list(map(str.isalpha, pieces))
     (ids,) = encode([" ".join(compress(pieces, is_word))])
-    ends = list(compress(count(1), map(last_ids.__contains__, ids)))
-    if len(ends) != sum(is_word):
+    return _part_ids(encode, pieces, is_word, ids, map(last_ids.__contains__, ids))
+
+
+def _is_plain_byte_level(library: tokenizers.Tokenizer) -> bool:
+    """Whether a tokenizer splits by the usual pattern, and its tokens spell the text unchanged."""
+    splitter = library.pre_tokenizer
+    return (
+        isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or library.normalizer)
+    )
+
+
+def _token_sizes(library: tokenizers.Tokenizer) -> dict[int, int]:
+    """The bytes of each id of a byte-level vocabulary, which spells a byte as one character."""
+    sizes = {number: len(token) for token, number in library.get_vocab().items()}
+    added = library.get_added_tokens_decoder()
+    return sizes | {number: len(token.content.encode()) for number, token in added.items()}
+
+
+def _encode_by_bytes(encode: Encode, sizes: dict[int, int], pieces: list[str]) -> list[list[int]]:
+    """Encode the words that follow a gap as one text, and part it where their bytes are used up."""
+    is_word = [piece[0] in whitespace and piece[-1].isalpha() for piece in pieces]
+    words = list(compress(pieces, is_word))
+    (ids,) = encode(["".join(words)])
+    word_ends = set(accumulate(map(len, map(str.encode, words))))
+    is_last = map(word_ends.__contains__, accumulate(map(sizes.__getitem__, ids)))
+    return _part_ids(encode, pieces, is_word, ids, is_last)
+
+
+def _part_ids(
+    encode: Encode, pieces: list[str], is_word: list[bool], ids: list[int], is_last: Iterable[bool]
+) -> list[list[int]]:
+    """The ids of each piece, where those of the words are cut from their common ``ids``."""
+    ends = list(compress(count(1), is_last))
+    if len(ends) != sum(is_word) or (ends and ends[-1] != len(ids)):
         return encode(pieces)
     of_words = (ids[start:end] for start, end in pairwise([0, *ends]))
-    of_others = iter(encode([piece for piece in pieces if not piece.isalpha()]))
+    of_others = iter(encode(list(compress(pieces, map(not_, is_word)))))
     return [next(of_words if word else of_others) for word in is_word]
 
 
+def _split_before_gaps(texts: pa.Array, detached: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut where ASCII white space begins a gap, and where a ``detached`` mark follows a letter."""
+    data, offsets = bytes_of(texts)
+    # The classes are numbered such that a piece may start exactly where they rise by 2 or more.
+    classes = np.full(256, 1, np.int8)
+    for number, members in {0: ascii_letters.encode(), 2: detached, 4: whitespace.encode()}.items():
+        classes[list(members)] = number
+    kinds = np.frombuffer(data.translate(classes.tobytes()), np.int8)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = np.diff(kinds) >= 2
+    # Nothing is cut after a character whose first byte is that of some white space beyond ASCII.
+    codes = np.frombuffer(data, np.uint8)
+    is_border[2:] &= codes[:-1] != 0xC2
+    is_border[3:] &= (codes[:-2] < 0xE1) | (codes[:-2] > 0xE3)
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    return strings_of(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
+
+
 def _split_long_texts(texts: pa.Array, keep_space: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     pieces, offsets = [], [0]
     for text in texts.to_pylist():
