@@ -116,3 +116,15 @@ def unpack(packed: bytes, dtype: type[np.integer]) -> np.ndarray:
     little_endian = np.dtype(dtype).newbyteorder("<")
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return np.column_stack(np.split(planes, little_endian.itemsize)).view(little_endian).ravel()
+
+
+def pack_words(words: pa.Array) -> bytes:
+    """Compress strings that hold no space."""
+    joined = pc.binary_join(lists_of(words.cast(pa.binary()), [0, len(words)]), b" ")
+    return zstandard.compress(joined[0].as_py(), level=1)
+
+
+def unpack_words(packed: bytes) -> pa.Array:
+    """The one or more strings that ``pack_words`` was given."""
+    joined = zstandard.decompress(packed)
+    return pc.split_pattern(strings_of(joined, np.array([0, len(joined)])), " ").flatten()
