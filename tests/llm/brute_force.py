@@ -1,15 +1,18 @@
 """What the corpus operators must return, computed the plain way on small inputs."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import sentencepiece
 import tokenizers
 import xxhash
 
+from traitlens.llm.edit_paths import EditCosts
 from traitlens.llm.tokenizer import vocabulary_path
 
 
@@ -146,3 +149,100 @@ class KneserNey:
     def log_perplexity(self, text: str | None) -> float:
         grams = self.grams(text)
         return -sum(math.log(self.probability(gram[:-1], gram[-1])) for gram in grams) / len(grams)
+
+
+def phrase_counts(rows: Iterable[tuple[str | None, str | None]], max_words: int = 5) -> Counter:
+    """How often each language and tuple of words occurs in rows of language and text."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^ \t]+", piece))
+            for size in range(1, max_words + 1):
+                phrases = (words[at : at + size] for at in range(len(words) - size + 1))
+                counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
+    return counts
+
+
+def collocations(counts: Counter, min_count: int, top: int, percent: int = 100) -> list[tuple]:
+    """Rows of language, rank, phrase, its count, its parts' counts, all words, and score."""
+    totals, most_around, ranked = Counter(), Counter(), defaultdict(list)
+    candidates = {key: a for key, a in counts.items() if a >= min_count and len(key[1]) > 1}
+    for (lang, words), count in counts.items():
+        totals[lang] += count * (len(words) == 1)
+    for (lang, words), a in candidates.items():
+        for size in range(2, len(words)):
+            for inner in (words[at : at + size] for at in range(len(words) - size + 1)):
+                most_around[lang, inner] = max(most_around[lang, inner], a)
+    for (lang, words), a in candidates.items():
+        if 100 * most_around[lang, words] < percent * a:
+            n, cuts = totals[lang], []
+            for k in range(1, len(words)):
+                left, right = counts[lang, words[:k]], counts[lang, words[k:]]
+                cuts.append((" ".join(words), a, left, right, n, 1000 * a * n // (left * right)))
+            ranked[lang].append(min(cuts, key=lambda cut: cut[-1]))
+    for rows in ranked.values():
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return [(lang, n, *row) for lang in ranked for n, row in enumerate(ranked[lang][:top], 1)]
+
+
+def in_turn_order(rows: Iterable[tuple]) -> list[tuple[int | None, str, str]]:
+    """One conversation's rows of turn, role and text, with empty strings for nulls."""
+
+    def place(row: tuple) -> tuple:
+        turn, role, text = row
+        digest = hashlib.sha256(text.encode()).digest()
+        return -math.inf if turn is None else turn, role.encode(), text[:64].encode(), digest
+
+    return sorted(((turn, role or "", text or "") for turn, role, text in rows), key=place)
+
+
+def faults_of(rows: Sequence[tuple]) -> str:
+    faults, seen = "", set()
+    for _, role, text in rows:
+        ending = text.rstrip(" \t\n\v\f\r")[-1:]
+        faults += "b" if not ending else "d" if (role, text) in seen else "t."[ending in ".!?"]
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_audit(initials: Sequence[str], faults: str, costs: EditCosts) -> tuple[int, str]:
+    """Row by row from the end, the best whole audit after each initial that can come before."""
+    may_follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    impossible = math.inf, ""
+
+    def with_insertions(best: dict) -> dict:
+        for before in list(may_follow) * len(may_follow):
+            cost, audit = best[may_follow[before][-1]]
+            best[before] = min(best[before], (cost + costs.insert, "I" + audit))
+        return best
+
+    rest = with_insertions({"": (0, ""), "s": impossible, "u": impossible, "a": (0, "")})
+    for initial, fault in reversed(list(zip(initials, faults, strict=True))):
+        extra = {".": 0, "t": costs.truncated}.get(fault, math.inf)
+        best = {}
+        for before, allowed in may_follow.items():
+            ways = [(costs.delete, "D", before), (costs.rerole + extra, "R", allowed[-1])]
+            ways += [(extra, "K", initial)] * (initial in list(allowed))
+            best[before] = min((cost + rest[to][0], edit + rest[to][1]) for cost, edit, to in ways)
+        rest = with_insertions(best)
+    return rest[""]
+
+
+def repair(conversation: Iterable[tuple], costs: EditCosts) -> tuple[tuple, list[tuple]]:
+    """A conversation's report without its key, and its repaired rows of role, text and old turn."""
+    rows = in_turn_order(conversation)
+    initials, faults = [role[:1] for _, role, _ in rows], faults_of(rows)
+    cost, audit = cheapest_audit(initials, faults, costs)
+    repaired, waiting = [], iter(rows)
+    for edit in audit:
+        turn, role, text = (None, "", "") if edit == "I" else next(waiting)
+        due = "assistant" if repaired and repaired[-1][0].startswith("u") else "user"
+        repaired += [(role if edit == "K" else due, text, turn)] * (edit != "D")
+    assert re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _, _ in repaired))
+
+    turns = {turn for turn, _, _ in rows} - {None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials))
+    lines = "\n".join(f"{role}:{text}" for role, text, _ in repaired)
+    digest = hashlib.sha256(lines.encode()).hexdigest()
+    return (gaps, *map(faults.count, "bdt"), illegal, cost, audit, digest), repaired

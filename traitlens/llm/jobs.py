@@ -1,15 +1,18 @@
-"""Each operator applied to a whole table of a data folder, as a report with one row per input row.
+"""Each operator applied to a whole table of a data folder.
 
-Bulky results appear as digests, so that two runs are cheap to compare.
+Most jobs are reports, in which bulky results appear as digests, so that runs are cheap to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitlens.llm import byte_bpe, token_store
+from traitlens.llm import byte_bpe, packing, token_store
+from traitlens.llm.collocations import mine_collocations
+from traitlens.llm.conversation_repair import repair_report, repaired_turns
 from traitlens.llm.decontamination import with_contamination
 from traitlens.llm.embedding_dedup import embedding_groups
 from traitlens.llm.html_text import with_main_text
+from traitlens.llm.phrase_counts import MIN_COUNT
 from traitlens.llm.quality import rate_quality
 from traitlens.llm.repeats import with_repeats_removed
 from traitlens.llm.rows import whole_text
@@ -23,9 +26,11 @@ from traitlens.runtime.sizing import use_all_cores
 from traitlens.runtime.storage import stage_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2_048
 END_ID = 2
+PACKING_END_ID = 0
 
 
 def count_tokens(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
@@ -130,5 +135,40 @@ def find_benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def pack_documents(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in as few training sequences as can be found."""
+    pieces = _pieces(spark, data, tokenizers)
+    digested = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return packing.pack(digested, CONTEXT_TOKENS).pieces
+
+
+def build_training_sequences(
+    spark: SparkSession, data: str, tokenizers: str | None = None
+) -> DataFrame:
+    """The token ids of the packed training sequences, with the borders of their documents."""
+    packed = packing.pack(_pieces(spark, data, tokenizers), CONTEXT_TOKENS)
+    return packing.assemble_sequences(packed.pieces)
+
+
+def rank_collocations(spark: SparkSession, data: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Each language's frequent phrases whose words stick together most."""
+    return mine_collocations(read_table(spark, data, "documents"), min_count=min_count)
+
+
+def audit_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    return repair_report(read_table(spark, data, "conversations"))
+
+
+def repair_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """The rows of all conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(read_table(spark, data, "conversations"))
+
+
+def _pieces(spark: SparkSession, data: str, tokenizers: str | None) -> DataFrame:
+    tokenizer = vocabulary_path(BYTE_TOKENIZER, tokenizers)
+    return packing.cut_into_pieces(_texts(spark, data), tokenizer, PACKING_END_ID, CONTEXT_TOKENS)
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")

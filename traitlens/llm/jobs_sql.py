@@ -34,3 +34,44 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
     leaks.serial IS NOT NULL AS contaminated
 FROM worded LEFT JOIN leaks USING (serial) WHERE NOT is_item
 """
+
+RANK_COLLOCATIONS = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )) AS split(piece)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), occurrences AS (
+    SELECT lang, unnest([
+        array_to_string(words[start : start + size - 1], ' ')
+        FOR start IN range(1, len(words) - size + 2)
+    ]) AS spelled
+    FROM pieces, range(1, 6) AS sizes(size)
+), frequent AS MATERIALIZED (
+    SELECT lang, spelled, string_split(spelled, ' ') AS phrase, count(*) AS f
+    FROM occurrences GROUP BY lang, spelled HAVING f >= 100
+), cuts AS (
+    SELECT lang, spelled, phrase, f AS a, unnest(range(1, len(phrase))) AS cut
+    FROM frequent AS own
+    WHERE NOT EXISTS (
+        FROM frequent AS longer
+        WHERE longer.lang = own.lang AND len(longer.phrase) > len(own.phrase) AND longer.f >= own.f
+            AND contains(' ' || longer.spelled || ' ', ' ' || own.spelled || ' ')
+    )
+), scored AS (
+    SELECT cuts.lang, cuts.spelled AS phrase, a, head.f AS l, tail.f AS r, n,
+        (1000 * a::HUGEINT * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.phrase = cuts.phrase[: cut]
+    JOIN frequent AS tail ON tail.lang = cuts.lang AND tail.phrase = cuts.phrase[cut + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
