@@ -1,71 +1,51 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-Every block element gets a density: its characters per tag, discounted by how much of it is
-links. The element whose children's densities have the largest sum is the core of the content.
-The lowest density on the path from there to the body is the threshold that any other part of
-the page must reach to count as content too. Each such part is widened to the ``<article>`` around
-it, and the core to its ``<article>`` or ``<main>``.
-
-Density cannot tell a long advert or comment from a short article, so the parts that a page
-itself labels as such are set aside first.
+1. Every node gets a density: its characters per tag, discounted by how much of it is links.
+2. The *core* is the container of the node whose children's densities have the largest sum.
+3. The lowest density on the path from the core to the body is the page's *threshold*.
+4. Along that path, parts that reach the threshold join the core if they lie between it and the
+   title, or continue it. Lists of links that miss the threshold leave it.
+
+Density cannot tell a long advert or comment from a paragraph. So what a page labels as its frame
+weighs less in step 2, and stays out in step 4 unless the core lies within it.
 """
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitlens.llm.html_labels import Label, label_of, label_of_name
+from traitlens.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse
 from traitlens.llm.rows import whole_text
 
-# Elements that start a new block of text. All others only format the text around them.
-_BLOCKS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
-    " pre section summary table tbody td tfoot th thead tr ul".split()
-)
-# Elements without an end tag, and those whose content is not read as part of the page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-# The open elements that a start tag ends, beside the paragraph that every block ends.
-_ENDED_BY = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# The tags, ARIA roles and words of a class or id by which pages label what surrounds an article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
-    " search".split()
-)
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply share sidebar social sponsor sponsored"
-    " subscribe widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WEIGHTS = {Label.NONE: 1.0, Label.HINT: 0.5, Label.HEADER: 1e-6, Label.FRAME: 1e-6}
+
+# On a page with fewer links than this, the discount would make a word as dense as a paragraph.
+_MIN_PAGE_LINK_SHARE = 0.25
+
+# A part continues the core with this share of its density sum, or if it is a section, with a
+# paragraph of this share of its density.
+_CONTINUING_SHARE = 0.5
+
+# Within the article, a part with one of these need not reach the threshold.
+_SPARSE_BY_NATURE = HEADINGS | {"blockquote", "figure", "pre", "table"}
+
+# A list of links has this share of link text and, unless it is a container, this many links.
+_MENU_LINK_SHARE = 2 / 3
+_MENU_LINKS = 3
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's ``main_text`` as ``text``, replacing a column of that name.
 
     Pages are parsed where they lie, one at a time and whole, however long, deep or malformed.
-    Null, empty and contentless pages give the empty text. Repeated rows stay repeated, and no
-    rows give no rows.
+    Null and empty pages, and those of nothing but links and frame, give the empty text. Of equally
+    dense parts the first wins. Repeated rows stay repeated, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -77,171 +57,12 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space collapsed."""
-    body = _PageParser().parse(html)
-    _count(body)
-    page_link_share = max(body.link_chars, 1) / max(body.chars, 1)
-    page_density = _density(body, page_link_share)
-    _set_frame_aside(body)
-    _count(body)
-    _measure(body, page_link_share)
-    content = _select(body, page_density)
-    for node in body.walk():
-        if node.parent in content:
-            content.add(node)
-    return "\n".join(node.text for node in body.walk() if node.text and node in content)
-
-
-@dataclass(eq=False, repr=False)
-class _Node:
-    """A block element, or a run of text within one. The counts include all descendants."""
-
-    tag: str
-    parent: "_Node | None" = None
-    children: list["_Node"] = field(default_factory=list)
-    text: str = ""
-    is_frame: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    links: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-    core: "_Node | None" = None
-
-    def walk(self) -> Iterator["_Node"]:
-        """This node and its descendants in page order."""
-        waiting = [self]
-        while waiting:
-            yield (node := waiting.pop())
-            waiting.extend(reversed(node.children))
-
-    def path(self) -> Iterator["_Node"]:
-        """This node and its ancestors, up to the body."""
-        node = self
-        while node:
-            yield node
-            node = node.parent
-
-
-class _PageParser(HTMLParser):
-    """Builds the tree of block elements, and closes what sloppy markup leaves open."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._body = _Node("body")
-        # Each open tag with the block that its text belongs to, or None if that text is not read.
-        self._open: list[tuple[str, _Node | None]] = [("", self._body)]
-        self._n_open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = self._links = 0
-
-    def parse(self, html: str) -> _Node:
-        # Browsers read a marked section as a comment, whereas some Python versions reject it.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
-        self._end_run()
-        return self._body
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("br", "hr") and self._open[-1][1]:
-            self._end_run()
-        if tag in _VOID or tag in ("html", "head", "body"):
-            return
-        if tag in _BLOCKS:
-            ended = _ENDED_BY.get(tag, ())
-            while (block := self._open[-1][1]) and (block.tag == "p" or block.tag in ended):
-                self.handle_endtag(block.tag)
-        block, attributes = self._open[-1][1], {name: value or "" for name, value in attrs}
-        if not block or _is_unread(tag, attributes):
-            block = None
-        elif tag in _BLOCKS:
-            self._end_run()
-            block = _Node(tag, block, is_frame=_is_frame(tag, attributes))
-            block.parent.children.append(block)
-        elif tag == "a":
-            self._links += 1
-        self._open.append((tag, block))
-        self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while self._n_open[tag] and closed != tag:
-            closed, block = self._open[-1]
-            if block and closed in _BLOCKS:
-                self._end_run()
-            self._open.pop()
-            self._n_open[closed] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][1]:
-            self._pieces.append(data)
-            if self._n_open["a"]:
-                self._link_chars += len(data)
-
-    def _end_run(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            block = next(block for _, block in reversed(self._open) if block)
-            run = _Node("", block, text=text, chars=len(text), tags=self._links, links=self._links)
-            run.link_chars = min(self._link_chars, len(text))
-            block.children.append(run)
-        self._pieces, self._link_chars, self._links = [], 0, 0
-
-
-def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    return tag in _UNREAD or bool(hidden)
-
-
-def _is_frame(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FRAME_TAGS or attributes.get("role") in _FRAME_ROLES:
-        return True
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not _FRAME_WORDS.isdisjoint(map(str.lower, words))
-
-
-def _is_menu(node: _Node) -> bool:
-    """Whether a node is several links and nothing else, but for separators within a line."""
-    return node.links >= 3 and node.chars - node.link_chars <= (0 if node.tag else 3 * node.links)
-
-
-def _set_frame_aside(body: _Node) -> None:
-    """Remove frame and menus, but not an article's own title nor a wrapper of the article."""
-    titles, wrappers = {}, set()
-    for node in reversed(list(body.walk())):
-        if node.tag == "h1":
-            titles[node] = node
-        if node in titles:
-            titles[node.parent] = titles[node]
-        holds_most = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-        wraps = node in titles and holds_most and node.tag in ("article", "div", "form", "section")
-        if wraps or node.tag == "main" or node in wrappers:
-            wrappers.update((node, node.parent))
-
-    in_article = set()
-    for node in body.walk():
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        kept = []
-        for child in node.children:
-            if not (child.is_frame or _is_menu(child)) or child in wrappers:
-                kept.append(child)
-            elif node in in_article and child in titles:
-                titles[child].parent = node
-                kept.append(titles[child])
-        node.children = kept
-
-
-def _count(body: _Node) -> None:
-    for node in reversed([node for node in body.walk() if node.tag]):
-        node.chars = node.link_chars = node.tags = node.links = 0
-        for child in node.children:
-            node.chars += child.chars
-            node.link_chars += child.link_chars
-            node.tags += child.tags + bool(child.tag)
-            node.links += child.links
-
-
-def _density(node: _Node, page_link_share: float) -> float:
+    lines = groupby(Page(html).content(), attrgetter("line"))
+    spelled = (" ".join("".join(node.text for node in line).split()) for _, line in lines)
+    return "\n".join(filter(None, spelled))
+
+
+def composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that falls to 0 as the node becomes all links."""
     if not node.chars:
         return 0.0
@@ -251,40 +72,193 @@ def _density(node: _Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(text_to_links, math.log(link_weight + math.e))
 
 
-def _measure(body: _Node, page_link_share: float) -> None:
-    """Give each node its density, its children's sum, and its descendant with the largest sum."""
-    for node in reversed(list(body.walk())):
-        node.density = _density(node, page_link_share)
-        node.density_sum = sum(child.density for child in node.children)
-        rivals = (node, *(child.core for child in node.children))
-        node.core = max(rivals, key=lambda rival: rival.density_sum)
-
-
-def _select(body: _Node, page_density: float) -> set[_Node]:
-    """The roots of the subtrees that are content."""
-    if body.chars == body.link_chars:
-        return set()
-    path = list(body.core.path())
-    threshold = min(page_density, *(node.density for node in path))
-    content, waiting = set(), [body]
-    while waiting:
-        node = waiting.pop()
-        if node.density >= threshold:
-            content.add(node.core)
-            waiting.extend(node.children)
-    articles = {}
-    for node in body.walk():
-        articles[node] = node if node.tag == "article" else articles.get(node.parent)
-    core = next((node for node in path if node.tag in ("article", "main")), body.core)
-    return {core, *(articles[node] or node for node in content)} | _title_before(core, body)
-
-
-def _title_before(core: _Node, body: _Node) -> set[_Node]:
-    """The last main heading before the core, which is too short to be dense."""
-    title = set()
-    for node in body.walk():
-        if node is core:
-            break
-        if node.tag == "h1" and node.chars > node.link_chars:
-            title = {node}
-    return set() if any(node.tag == "h1" for node in core.walk()) else title
+class Page:
+    """A page's ``nodes`` with their ``density`` and ``density_sum``, and what these select."""
+
+    def __init__(self, html: str) -> None:
+        self.nodes = parse(html)
+        body = self.nodes[0]
+        link_share = max(body.link_chars / max(body.chars, 1), _MIN_PAGE_LINK_SHARE)
+        self.density = {node: composite_density(node, link_share) for node in self.nodes}
+        self._label = self._find_labels()
+        self._weight = self._weigh()
+        self.density_sum = dict.fromkeys(self.nodes, 0.0)
+        for node in self.nodes[1:]:
+            self.density_sum[node.parent] += self._weight[node] * self.density[node]
+
+        densest = max(self.nodes, key=self.density_sum.get)
+        self.core = next(node for node in densest.path() if node.tag in CONTAINERS)
+        self.threshold = min(map(self.density.get, self.core.path()))
+
+    def content(self) -> list[Node]:
+        """The pieces of text of the article, in page order."""
+        core = self.core
+        in_frame = any(self._label[node] > Label.HINT for node in core.path())
+        if core.chars == core.link_chars or (in_frame and not self._has_title(core)):
+            return []
+        texts = {text for part in self._parts() for text in self._texts_of(part)}
+        return sorted(texts, key=attrgetter("first"))
+
+    def _find_labels(self) -> dict[Node, Label]:
+        """Labels do not hold in source code, and are mere hints around what looks like a story."""
+        labels, in_code, in_article, has_story = {}, set(), set(), set()
+        for node in self.nodes:
+            labels[node] = label_of(node) if node.tag and node.parent not in in_code else Label.NONE
+            if node.tag in ("pre", "code") or node.parent in in_code:
+                in_code.add(node)
+            if node.tag == "article" or node.parent in in_article:
+                in_article.add(node)
+        for node in reversed(self.nodes):
+            titles = node.tag in ("h1", "h2") and node in in_article and self._is_title(node)
+            if titles or node.tag == "main" or node in has_story:
+                has_story.add(node.parent)
+                if node.parent not in in_article:
+                    labels[node] = min(labels[node], Label.HINT)
+        return labels
+
+    def _weigh(self) -> dict[Node | None, float]:
+        """A node weighs as little as its label, or that of any ancestor, allows.
+
+        If an ``article`` or ``main`` holds the first title, all that lies outside weighs as frame.
+        """
+        weights = {None: 1.0}
+        for node in self.nodes:
+            weights[node] = min(weights[node.parent], _WEIGHTS[self._label[node]])
+        stories = (node for node in self.nodes if node.tag in ("article", "main"))
+        stories = [node for node in stories if weights[node] > _WEIGHTS[Label.FRAME]]
+        headings = (node for tag in ("h1", "h2") for node in self.nodes if node.tag == tag)
+        for title in filter(self._is_title, headings):
+            if story := next((node for node in reversed(stories) if node.holds(title)), None):
+                for node in (*self.nodes[: story.first], *self.nodes[story.last + 1 :]):
+                    weights[node] *= _WEIGHTS[Label.FRAME]
+            if story or weights[title] > _WEIGHTS[Label.FRAME]:
+                break
+        return weights
+
+    def _parts(self) -> Iterator[Node]:
+        """The article's subtrees: at each step from the core to the body, a row of siblings."""
+        core = self.core
+        article = next((node for node in core.path() if node.tag == "article"), None)
+        title = self._title_of(article or core)
+        paragraph = max(core.children, key=lambda node: self._weight[node] * self.density[node])
+        yield from filter(None, (paragraph, title))
+        for node in list(paragraph.path())[:-1]:
+            siblings = node.parent.children
+            if not (article and article.holds(node.parent)):
+                siblings = self._row_around(node, title)
+            yield from (sibling for sibling in siblings if sibling is not node)
+
+    def _row_around(self, node: Node, title: Node | None) -> list[Node]:
+        """The siblings that belong to the article for sure, and what is fit to stand among them."""
+        siblings = [own for own in node.parent.children if own is node or not self._is_frame(own)]
+        # Nothing that precedes the title is text of the article.
+        worded = [own for own in siblings if own.chars and not (title and own.last < title.first)]
+        lead = [own for own in worded if title and title.last < own.first < node.first]
+        sure = {node, *filter(self._may_stand_within, lead)}
+        sure.update(own for own in worded if self._continues(own, node, title))
+        if node.parent is self.core or any(map(_is_running_text, lead)):
+            sure.update(filter(_is_running_text, worded))
+        # Some pages make their paragraphs of containers.
+        if self.core in (node, node.parent) and node.parent.parent and self._is_one_line(node):
+            lines = list(filter(self._is_one_line, worded))
+            if node.parent is self.core or len(lines) == len(worded):
+                sure.update(own for own in lines if _kind(own) == _kind(node))
+        start, stop = min(own.first for own in sure), max(own.first for own in sure)
+        between = (own for own in siblings if start <= own.first <= stop)
+        return [own for own in between if own in sure or self._may_stand_within(own)]
+
+    def _is_one_line(self, part: Node) -> bool:
+        if any(child.tag in BLOCKS for child in part.children):
+            return False
+        return len({node.line for node in self._subtree(part) if node.text and node.chars}) == 1
+
+    def _subtree(self, node: Node) -> list[Node]:
+        return self.nodes[node.first : node.last + 1]
+
+    def _may_stand_within(self, part: Node) -> bool:
+        if _is_running_text(part) or self.density[part] >= self.threshold:
+            return True
+        return any(node.tag in _SPARSE_BY_NATURE for node in self._subtree(part))
+
+    def _continues(self, part: Node, node: Node, title: Node | None) -> bool:
+        """Whether a part is a further section of the article, or a second body of its text."""
+        if part is node or part.tag not in CONTAINERS:
+            return False
+        is_alike = _kind(part) == _kind(node)
+        if is_alike and part.tag == "section" and self._has_title(part):
+            return True
+        is_whole = title and node.holds(title) and node.tag != "article"
+        if not (node.parent is self.core or (is_alike and not is_whole)):
+            return False
+        running = sum(self.density[own] for own in part.children if _is_running_text(own))
+        of_core = self.density_sum[self.core] / self._weight[self.core]
+        is_large = self.density[part] >= self.threshold and running >= _CONTINUING_SHARE * of_core
+        return self._is_section(part) if _opening_heading(part) else is_large
+
+    def _is_section(self, part: Node) -> bool:
+        densest = max(map(self.density.get, part.children), default=0)
+        is_dense = densest >= _CONTINUING_SHARE * self.density[self.core]
+        return is_dense and part.tag != "form" and self._has_title(part)
+
+    def _is_frame(self, node: Node) -> bool:
+        """Whether its label keeps a node out. A header still gives its headings."""
+        if self._label[node] == Label.HINT and not self._is_section(node):
+            return all(_kind(node) != _kind(around) for around in self.core.path())
+        return self._label[node] == Label.FRAME
+
+    def _is_menu(self, node: Node) -> bool:
+        return (
+            node.tag in BLOCKS
+            and node.links >= (1 if node.tag in CONTAINERS - {"td"} else _MENU_LINKS)
+            and node.link_chars >= _MENU_LINK_SHARE * node.chars
+            and self.density[node] < self.threshold
+        )
+
+    def _texts_of(self, part: Node) -> Iterator[Node]:
+        waiting = [part]
+        while waiting:
+            node = waiting.pop()
+            if not node.tag:
+                yield node
+            elif self._label[node] == Label.HEADER:
+                waiting.extend(own for own in self._subtree(node) if own.tag in HEADINGS)
+            elif not (self._is_frame(node) or self._is_menu(node)):
+                waiting.extend(node.children)
+
+    def _title_of(self, story: Node) -> Node | None:
+        """A story's first main heading, or else the last one before it that is not the site's."""
+        nearest_first = *self._subtree(story), *reversed(self.nodes[: story.first])
+        for heading in (node for node in nearest_first if node.tag == "h1"):
+            around = [node for node in heading.path() if not node.holds(story)]
+            label = max(map(self._label.get, around), default=Label.NONE)
+            is_of_site = label == Label.HEADER and not around[-1].parent.parent
+            if label == Label.FRAME or is_of_site:
+                continue
+            if story.holds(heading):
+                return heading
+            is_beside = heading.parent.holds(story) or not self._has_title(story)
+            return heading if is_beside and self._is_title(heading) else None
+        return None
+
+    def _has_title(self, part: Node) -> bool:
+        heading = _opening_heading(part)
+        return heading is not None and self._is_title(heading)
+
+    def _is_title(self, heading: Node) -> bool:
+        """Whether a heading is neither a link nor announces frame, as "3 comments" does."""
+        words = " ".join(node.text for node in self._subtree(heading))
+        return heading.chars > heading.link_chars and label_of_name(words) != Label.FRAME
+
+
+def _kind(node: Node) -> tuple[str, str]:
+    return node.tag, node.attributes.get("class", "")
+
+
+def _is_running_text(node: Node) -> bool:
+    return node.tag not in CONTAINERS and node.tag != "tr"
+
+
+def _opening_heading(part: Node | None) -> Node | None:
+    while part and part.tag not in HEADINGS:
+        part = next((child for child in part.children if child.chars), None)
+    return part
