@@ -9,6 +9,7 @@ from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.data import assert_same_rows, assert_submission, frame
 from tests.support.raw_files import write_file, write_raw_files
+from tests.support.stores import behind_mount_table
 from traitlens.plans.from_files import predict_traits_from_audiovisual, predict_traits_from_files
 from traitlens.plans.ingest import ingest_lexicons, ingest_transcript_folder
 from traitlens.schema import MEASUREMENTS, WORD_LIST_TABLES
@@ -36,6 +37,16 @@ def test_main_job_predicts_and_reports(awkward, cluster_like, raw, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/model_summary").select("trait", "r2"), fits)
 
 
+def test_main_job_reads_and_writes_a_remote_store(awkward, raw, tmp_path):
+    source, target = (behind_mount_table(awkward.spark, folder) for folder in (raw, tmp_path))
+
+    returned = predict_traits_from_files(awkward.spark, source, source, target, missing=MISSING)
+
+    expected = brute_force.submission(brute_force.predictions(awkward.features))
+    assert_same_rows(returned, expected)
+    assert_submission(tmp_path, "Expected", expected)
+
+
 def test_main_job_replaces_earlier_and_half_written_submissions(awkward, raw, tmp_path):
     write_file(tmp_path / "predictions.csv/part-00000.csv", "Id,Expected\nOLD_Agr,1.0\n")
     write_file(tmp_path / "predictions.csv/_SUCCESS", "")

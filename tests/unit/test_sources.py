@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support.data import assert_same_rows, assert_submission
 from tests.support.raw_files import write_file
+from tests.support.stores import behind_mount_table, paged_store
 from traitlens.operators.reshape import sum_by
 from traitlens.runtime import storage
 from traitlens.runtime.literals import small_table
@@ -35,22 +36,68 @@ def test_every_file_of_a_tree_is_read(spark, tmp_path):
     assert_same_rows(read_files(spark, str(root)), [*expected, ("empty", ""), ("latin", "caf�")])
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_a_flat_folder_is_listed_and_read_in_bounded_batches(
-    spark, tmp_path, monkeypatch, is_mounted
-):
+def test_a_flat_mounted_folder_is_listed_and_read_in_bounded_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_folder, "_BATCH_NAMES", 7)
-    monkeypatch.setattr(text_folder, "_is_mounted", lambda root: is_mounted)
     files = [(f"{'_.v'[number % 3]}{number}.txt", "x" * (number % 5)) for number in range(100)]
     for name, body in files:
         write_file(tmp_path / name, body)
 
-    pages = text_folder._list_folders(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})])
+    top = [pa.record_batch({"file_path": [""]})]
+    pages = text_folder._open(spark, str(tmp_path)).list_batches(top)
 
     assert [len(page) for page in pages] == [7] * 14 + [2]
     assert_same_rows(read_files(spark, str(tmp_path)), files)
 
 
+def test_every_file_of_a_remote_tree_is_read(spark, tmp_path):
+    root = tmp_path / "é root%20+"
+    names = ["top.txt", "_a/.b/_c.txt", "1/2/3/deep.txt", "[y]*{a,b}.gz", "k=v/%41+ é?#._COPYING_"]
+    files = [(name, f"\ufeff{name}\x00") for name in [*names, "two\nlines"]]
+    files += [(f"flat/{'_.v'[number % 3]}{number}", "x" * (number % 5)) for number in range(200)]
+    for name, body in files:
+        write_file(root / name, body)
+    (root / "no files").mkdir()
+    (root / "latin").write_bytes("café".encode("latin-1"))
+
+    found = read_files(spark, f"{behind_mount_table(spark, tmp_path)}/{root.name}")
+
+    assert_same_rows(found, [*files, ("latin", "caf\ufffd")])
+
+
+def test_a_flat_remote_folder_of_many_pages_is_read_whole(spark, monkeypatch):
+    monkeypatch.setattr(text_folder, "_TASK_FILES", 1_000)
+    store = paged_store(spark)
+    pages_before = store.pagesServed()
+
+    files = read_files(spark, "paged://store/25500").selectExpr("*", "spark_partition_id() AS task")
+
+    rows = files.collect()
+    names = sorted(f"{number}.txt" for number in range(25_500))
+    assert sorted((row.file_path, row.body) for row in rows) == list(zip(names, names, strict=True))
+    assert store.pagesServed() - pages_before == 26
+    assert len({row.task for row in rows}) >= 25
+
+
+def test_a_task_hands_on_a_remote_page_before_it_asks_for_the_next(spark):
+    store = paged_store(spark)
+    pages_before = store.pagesServed()
+    endless = text_folder._open(spark, f"paged://store/{10**15}")
+
+    first = endless.entries(spark.sql("SELECT '' AS file_path")).take(2_500)
+
+    assert len(first) == 2_500
+    assert store.pagesServed() - pages_before == 3
+
+
+def test_a_remote_file_that_has_gone_since_the_listing_fails_the_read(spark, tmp_path):
+    write_file(tmp_path / "V1.txt", "here today")
+    files = read_files(spark, behind_mount_table(spark, tmp_path))
+    (tmp_path / "V1.txt").unlink()
+
+    with pytest.raises(Py4JJavaError, match="V1.txt"):
+        files.collect()
+
+
 def test_lines_can_be_joined_with_any_separator(spark, tmp_path):
     write_file(tmp_path / "V1.txt", "my dog.\r\nYou\n")
 
@@ -60,8 +107,9 @@ def test_lines_can_be_joined_with_any_separator(spark, tmp_path):
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_files(spark, f"{tmp_path}/absent")
+    for parent in (tmp_path, behind_mount_table(spark, tmp_path)):
+        with pytest.raises(FileNotFoundError):
+            read_files(spark, f"{parent}/absent")
 
 
 def test_columns_are_found_by_their_header(spark, tmp_path):

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +98,16 @@ def rolling_folders(spark: SparkSession) -> Iterator[str]:
         yield made[-1]
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """The URI of a new file in the shared folder, which is removed with the application."""
+    location = f"{new_folder(spark, 'file')}-{name}"
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(content)
+    file_system.deleteOnExit(path)
+    return full_uri(spark, location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
@@ -110,6 +120,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name, which must be unused so that nothing is overwritten."""
     file_system, path = _resolve(spark, target)

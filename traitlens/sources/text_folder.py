@@ -2,37 +2,44 @@
 
 Spark's own readers skip empty files and names that start with ``_`` or ``.``, and hold the whole
 listing in one process. Here tasks list the folders and read the files, so every file is found.
-The folders of each depth are dealt out anew, and names move on in batches of bounded size.
+The folders of each depth are dealt out anew, and names stream into a table page by page, so even
+a flat folder of many millions of files needs the memory of one page.
+
+A folder may be mounted on all machines, or lie in any store that the session can read, such as
+HDFS, S3 or a mount table. A store is reached with the session's own connectors and credentials.
 """
 
 import os
 import posixpath
-import re
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
-from urllib.parse import quote
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from traitlens.functions.sql import literal
 from traitlens.functions.text import id_from_path, lines
+from traitlens.runtime import java
 from traitlens.runtime.sizing import task_count
-from traitlens.runtime.storage import full_uri, materialize
+from traitlens.runtime.storage import full_uri, is_folder, materialize
 from traitlens.schema import ID
 
-# A task hands on names and texts in batches of these sizes.
+# A task hands on the names and texts of a mounted folder in batches of these sizes.
 _BATCH_NAMES = 10_000
 _BATCH_CHARACTERS = 16 * 2**20
 
 # A task waits for this many files of a remote store at once.
 _CONCURRENT_READS = 16
 
+# Opening a file costs far more than its name weighs, so a task gets no more than about this many.
+_TASK_FILES = 100_000
+
 _ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
 _FILE = pa.schema([("file_path", pa.string()), ("body", pa.string())])
 
@@ -42,23 +49,22 @@ Batches = Iterator[pa.RecordBatch]
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under a folder, as ``file_path`` (relative, spelled as on disk) and ``body``.
 
-    Bytes that are no valid UTF-8 become the replacement character.
+    Bytes that are no valid UTF-8 become the replacement character. The listing is stored before
+    any file is read, so a repeated task reads the same files, whatever has arrived since.
     """
-    uri = full_uri(spark, root)
-    if open_folder(uri).get_file_info("").type != fs.FileType.Directory:
-        raise FileNotFoundError(f"no folder at {root}")
-    tasks = task_count(spark)
-    levels = []
+    tree, tasks = _open(spark, root), task_count(spark)
+    levels, n_files = [], 0
     folders = spark.sql("SELECT '' AS file_path")
     while folders is not None:
         found = Observation()
-        listed = folders.mapInArrow(partial(_list_folders, uri), from_arrow_schema(_ENTRY))
-        entries = materialize(listed.observe(found, F.count_if("is_folder").alias("n_folders")))
+        counts = F.expr("count_if(is_folder) AS folders"), F.expr("count_if(!is_folder) AS files")
+        entries = materialize(tree.entries(folders).observe(found, *counts))
         levels.append(entries.where("NOT is_folder"))
-        ways = min(found.get["n_folders"], tasks)
+        n_files += found.get["files"]
+        ways = min(found.get["folders"], tasks)
         folders = entries.where("is_folder").repartition(ways, "file_path") if ways else None
-    files = reduce(DataFrame.union, levels).repartition(tasks, "file_path")
-    return files.mapInArrow(partial(_read_bodies, uri), from_arrow_schema(_FILE))
+    files = reduce(DataFrame.union, levels)
+    return tree.bodies(files.repartition(max(tasks, n_files // _TASK_FILES), "file_path"))
 
 
 def read_corpus(
@@ -77,59 +83,65 @@ def read_corpus(
     )
 
 
-def open_folder(uri: str) -> fs.SubTreeFileSystem:
-    """A file system whose root is the folder at a ``file``, ``hdfs``, ``s3`` or ``gs`` URI."""
-    arrow_uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe="%/:@"))
-    file_system, folder = fs.FileSystem.from_uri(arrow_uri)
-    return fs.SubTreeFileSystem(folder, file_system)
+class _RemoteFolder:
+    """A folder in a store. Only Hadoop's Java interface lists such folders page by page."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        source = Path(__file__).with_name("RemoteFolder.java")
+        self._functions = java.new_object(spark, source, uri, settings)
+
+    def entries(self, folders: DataFrame) -> DataFrame:
+        return java.flat_map(folders, self._functions.lister(), from_arrow_schema(_ENTRY))
+
+    def bodies(self, files: DataFrame) -> DataFrame:
+        reader = self._functions.reader(_CONCURRENT_READS)
+        return java.map_partitions(files, reader, from_arrow_schema(_FILE))
+
+
+@dataclass(frozen=True)
+class _MountedFolder:
+    """A folder that every machine has at one path. Hadoop would list it whole, and hide names."""
 
+    path: str
 
-def _list_folders(uri: str, batches: Batches) -> Batches:
-    """Replace each folder by what it holds."""
-    root = open_folder(uri)
-    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-    entries = (entry for folder in folders for entry in _entries_of(root, folder))
-    while page := list(islice(entries, _BATCH_NAMES)):
-        yield pa.record_batch(list(map(list, zip(*page, strict=True))), schema=_ENTRY)
+    def entries(self, folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(self.list_batches, from_arrow_schema(_ENTRY))
 
+    def bodies(self, files: DataFrame) -> DataFrame:
+        return files.mapInArrow(self.read_batches, from_arrow_schema(_FILE))
 
-def _entries_of(root: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """A mounted folder is read entry by entry. PyArrow lists a remote one only all at once."""
-    if _is_mounted(root):
-        with os.scandir(os.path.join(root.base_path, folder)) as listing:
+    def list_batches(self, folders: Batches) -> Batches:
+        entries = (entry for folder in _paths(folders) for entry in self._entries_of(folder))
+        while page := list(islice(entries, _BATCH_NAMES)):
+            yield pa.record_batch(list(map(list, zip(*page, strict=True))), schema=_ENTRY)
+
+    def read_batches(self, paths: Batches) -> Batches:
+        files, characters = [], 0
+        for path in _paths(paths):
+            body = Path(self.path, path).read_bytes().decode("utf-8", errors="replace")
+            files.append({"file_path": path, "body": body})
+            characters += len(body)
+            if characters >= _BATCH_CHARACTERS or len(files) >= _BATCH_NAMES:
+                yield pa.RecordBatch.from_pylist(files, _FILE)
+                files, characters = [], 0
+        yield pa.RecordBatch.from_pylist(files, _FILE)
+
+    def _entries_of(self, folder: str) -> Iterator[tuple[str, bool]]:
+        with os.scandir(os.path.join(self.path, folder)) as listing:
             for entry in listing:
                 if entry.is_file() or entry.is_dir():
                     yield posixpath.join(folder, entry.name), entry.is_dir()
-    else:
-        for info in root.get_file_info(fs.FileSelector(folder)):
-            if info.type in (fs.FileType.File, fs.FileType.Directory):
-                yield info.path, not info.is_file
-
-
-def _read_bodies(uri: str, batches: Batches) -> Batches:
-    paths = (path for batch in batches for path in batch["file_path"].to_pylist())
-    files, characters = [], 0
-    for file in _fetch(open_folder(uri), paths):
-        files.append(file)
-        characters += len(file["body"])
-        if characters >= _BATCH_CHARACTERS or len(files) >= _BATCH_NAMES:
-            yield pa.RecordBatch.from_pylist(files, _FILE)
-            files, characters = [], 0
-    yield pa.RecordBatch.from_pylist(files, _FILE)
-
-
-def _fetch(root: fs.SubTreeFileSystem, paths: Iterator[str]) -> Iterator[dict[str, str]]:
-    def read(path: str) -> dict[str, str]:
-        with root.open_input_file(path) as file:
-            return {"file_path": path, "body": file.read().decode("utf-8", errors="replace")}
-
-    if _is_mounted(root):
-        yield from map(read, paths)
-        return
-    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-        while group := list(islice(paths, 4 * _CONCURRENT_READS)):
-            yield from pool.map(read, group)
-
-
-def _is_mounted(root: fs.SubTreeFileSystem) -> bool:
-    return isinstance(root.base_fs, fs.LocalFileSystem)
+
+
+def _open(spark: SparkSession, root: str) -> _MountedFolder | _RemoteFolder:
+    if not is_folder(spark, root):
+        raise FileNotFoundError(f"no folder at {root}")
+    uri = full_uri(spark, root)
+    if uri.startswith("file:"):
+        return _MountedFolder(unquote(urlsplit(uri).path))
+    return _RemoteFolder(spark, uri)
+
+
+def _paths(batches: Batches) -> Iterator[str]:
+    return (path for batch in batches for path in batch["file_path"].to_pylist())
