@@ -98,12 +98,18 @@ def rolling_folders(spark: SparkSession) -> Iterator[str]:
         yield made[-1]
 
 
+def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Write a small file at an unused location."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(content)
+
+
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """The URI of a new file in the shared folder, which is removed with the application."""
     location = f"{new_folder(spark, 'file')}-{name}"
+    create_file(spark, location, content)
     file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, False)) as file:
-        file.write(content)
     file_system.deleteOnExit(path)
     return full_uri(spark, location)
 
