@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
+from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
@@ -104,6 +106,13 @@ def leaks(
     return results
 
 
+class Scores(NamedTuple):
+    n_words: int
+    n_own: int
+    of_own: float | None
+    of_words: float
+
+
 class KneserNey:
     """The textbook recursion, on dictionaries."""
 
@@ -150,6 +159,45 @@ class KneserNey:
         grams = self.grams(text)
         return -sum(math.log(self.probability(gram[:-1], gram[-1])) for gram in grams) / len(grams)
 
+    def scores(self, text: str | None) -> Scores:
+        grams, own = self.grams(text), []
+        for *context, word in grams:
+            chance = self.probability(tuple(context), word)
+            if chance <= 0.5 or word not in self.followers.get(tuple(context), ()):
+                own.append(-math.log(chance))
+        of_words = fmean(-math.log(self.probability((), gram[-1])) for gram in grams)
+        return Scores(len(grams) - 1, len(own), fmean(own) if own else None, of_words)
+
+
+class QualityJudge:
+    """A trigram model of some texts, with limits from the scores of others."""
+
+    def __init__(self, training: Iterable[str], held_out: Iterable[str], tail_share: float = 0.001):
+        self.model = KneserNey(training, 3)
+        scores = list(map(self.model.scores, held_out))
+        self.upper = self.quantile([(s.of_own or 0, s.n_own) for s in scores], tail_share)
+        self.lower = -self.quantile([(-s.of_words, s.n_words + 1) for s in scores], tail_share)
+
+    @staticmethod
+    def quantile(means: Sequence[tuple[float, int]], tail_share: float) -> float:
+        values, n = np.array(means).T
+        shown = max(min(3 / len(values), 0.25), tail_share)
+        median, octile, outermost = np.quantile(
+            values, [0.5, 0.875, 1 - shown], method="inverted_cdf", weights=n / (n + 50)
+        )
+        return outermost + (octile - median) / 2 * math.log2(shown / tail_share)
+
+    def verdict(self, text: str | None) -> tuple[float, float, bool]:
+        """A text's highest own and lowest word perplexity, and whether it is kept."""
+        n_words, n_own, of_own, of_words = self.model.scores(text)
+        unknown, end = (-math.log(self.model.probability((), word)) for word in ("?", ("end", 0)))
+        gibberish = (max(n_own - 2 + n_own / (n_words + 1), 0) * unknown + end) / max(n_own, 1)
+        trust = math.sqrt(n_own / (n_own + 50))
+        highest = trust * self.upper + (1 - trust) * max(gibberish, self.upper)
+        lowest = math.sqrt((n_words + 1) / (n_words + 51)) * self.lower
+        kept = n_words > 0 and (of_own or 0) <= highest and of_words >= lowest
+        return math.exp(highest), math.exp(lowest), bool(kept)
+
 
 def phrase_counts(rows: Iterable[tuple[str | None, str | None]], max_words: int = 5) -> Counter:
     """How often each language and tuple of words occurs in rows of language and text."""

@@ -1,5 +1,8 @@
 """Tell a corpus's rows apart, and bring findings back to them while moving few texts."""
 
+from itertools import pairwise
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,24 @@ def keyed_texts(documents: DataFrame, key: str, text: str) -> DataFrame:
     return use_all_cores(texts, "row_key")
 
 
+def input_shares(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Divide rows into up to ``count`` shares, for work that is done on one after the other.
+
+    The shares of a stored table are ranges of its files, so that all of them together read it once.
+    Any other table is divided by a hash of ``row_key``, and computed anew for each share.
+    """
+    try:
+        file = rows.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        return [rows.where(f"pmod(xxhash64(row_key), {count}) = {share}") for share in range(count)]
+    # The metadata column spells a path without a host with a single slash.
+    files = sorted(path.replace(":///", ":/", 1) for path in rows.inputFiles())
+    count = min(count, len(files))
+    firsts = ["", *(files[len(files) * share // count] for share in range(1, count))]
+    bounded = [rows.where((file >= first) & (file < stop)) for first, stop in pairwise(firsts)]
+    return [*bounded, rows.where(file >= firsts[-1])]
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """A column's type as SQL."""
     return rows.schema[column].dataType.simpleString()
