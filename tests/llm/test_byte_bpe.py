@@ -1,14 +1,20 @@
 """Byte-level BPE gives tiktoken's ids, and decoding gives the text back."""
 
 import random
+import re
+import sys
+from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import assert_rows, documents_of, odd_rows, prose, sha256, stored_rows
 from traitlens.llm import byte_bpe, jobs
+from traitlens.llm.split_patterns import pin_classes
+from traitlens.llm.staging import stage_in_buckets
 from traitlens.llm.tokenizer import vocabulary_path
 from traitlens.runtime.literals import small_table
 
@@ -57,6 +63,40 @@ def test_every_kind_of_white_space_splits_as_in_tiktoken(spark, ranks, pattern):
     assert_rows(encoded, [(key, encode(text)) for key, text in rows])
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    # Each mark merges with any byte after it, so its ids show whether the two are in one word.
+    marks = "a1!"
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [mark.encode() + byte for mark in marks for byte in tokens]
+    encoder = encoding({token: rank for rank, token in enumerate(tokens)})
+    split = regex.compile(pin_classes(byte_bpe.SPLIT_PATTERN)).findall
+    characters = [chr(code) for code in range(128, sys.maxunicode + 1) if code >> 11 != 0xD800 >> 11]
+
+    for mark in marks:
+        text = "".join(f"\t{mark}{character}" for character in characters)
+        ids = encoder.encode_ordinary(text)
+        is_joined = [token > 255 for token in ids if token > 255 or token == ord(mark)]
+        assert len(is_joined) == len(characters)
+        assert [len(word) > 1 for word in split(text) if word[0] == mark] == is_joined
+
+
+def test_recently_assigned_characters_are_encoded_as_by_tiktoken(spark, ranks):
+    codes = [*range(0x0880, 0x08A0), *range(0xA7C0, 0xA800), *range(0x11DB0, 0x11DF0)]
+    rows = [(code, f"a{chr(code)}'s 1{chr(code)}'ll") for code in codes]
+
+    encoded = byte_bpe.encode(documents_of(spark, rows), ranks)
+
+    assert_rows(encoded, zip(codes, encoding(ranks).encode_ordinary_batch([t for _, t in rows])))
+
+
+def test_the_blocks_of_each_task_get_a_bucket_of_their_own(spark):
+    stored = stage_in_buckets(spark.range(60, numPartitions=20), "block", 20)
+
+    buckets = Counter(re.search(r"_(\d+)\.c000", path)[1] for path in stored.inputFiles())
+    assert sorted(buckets.values()) == [1] * 20
+    assert len({row.block for row in stored.collect()}) == 60
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, ranks, rows):
     encoded = byte_bpe.encode(documents_of(spark, rows), ranks, round_trip=True)

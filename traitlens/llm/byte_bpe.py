@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +39,8 @@ from traitlens.llm.arrays import (
     unpack,
 )
 from traitlens.llm.rows import type_of, whole_text
-from traitlens.llm.staging import stage, stage_in_buckets
+from traitlens.llm.split_patterns import pin_classes
+from traitlens.llm.staging import MAX_BUCKETS, stage, stage_in_buckets
 from traitlens.operators.reshape import aggregate
 from traitlens.runtime.sizing import task_count, use_all_cores
 
@@ -49,7 +50,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = tuple(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
-BLOCK_BYTES = 64 * 2**20
+BLOCK_BYTES = 32 * 2**20
 
 # Within a block, texts are cut up and put together again in sections of this size.
 _SECTION_BYTES = 2**20
@@ -107,19 +108,23 @@ def encode(
 ) -> DataFrame:
     """Every row's ``key`` and token ``ids``, with each match of ``pattern`` encoded on its own.
 
-    There are no special tokens. Null and empty texts have no ids, rows with null or repeated
-    keys are encoded like any other, other columns are ignored, and no rows give no rows.
+    The pattern's Unicode classes are tiktoken's, and there are no special tokens. Null and empty
+    texts have no ids, long ones are encoded whole, rows with null or repeated keys are encoded like
+    any other, other columns are ignored, and no rows give no rows.
     ``round_trip`` adds what ``with_decoded`` would, without the ids leaving their task for it.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(quote(key)).alias("id"), whole_text(text).alias("text"))
     id_type = type_of(texts, "id")
     section = f"struct<keys: array<{id_type}>, n_words: array<bigint>, slots: binary>"
+    pinned = pin_classes(pattern)
     cut = use_all_cores(texts, "id").mapInArrow(
-        partial(_cut_into_blocks, pattern=pattern, block_bytes=block_bytes),
-        f"block bigint, words array<string>, sections array<{section}>",
+        partial(_cut_into_blocks, pattern=pattern, pinned=pinned, block_bytes=block_bytes),
+        f"words array<string>, sections array<{section}>",
     )
-    blocks = stage_in_buckets(cut, "block", task_count(spark))
+    # Spark splits the input by its bytes, so with a bucket per split no task grows with the corpus.
+    buckets = min(max(texts.rdd.getNumPartitions(), task_count(spark)), MAX_BUCKETS)
+    blocks = stage_in_buckets(cut, "block", buckets)
     shared_ranks = spark.sparkContext.broadcast(dict(ranks))
     id_code = "H" if max(ranks.values()) < 2**16 else "I"
 
@@ -135,7 +140,8 @@ def encode(
         return stage(slots.join(vocabulary, "word").drop("word"))
 
     filled = reduce(DataFrame.union, map(join_ids, range(_VOCABULARY_SHARES)))
-    answered = blocks.drop("words").join(_ids_by_slot(filled).hint("merge"), "block", "left")
+    slot_ids = _ids_by_slot(filled.repartition(buckets, "block"))
+    answered = blocks.drop("words").join(slot_ids.hint("merge"), "block", "left")
     token_bytes = _token_byte_table(spark, ranks) if round_trip else None
     schema = f"id {id_type}, ids array<int>" + (", decoded binary" if round_trip else "")
     lay_out = partial(_lay_out, id_code=id_code, token_bytes=token_bytes)
@@ -173,15 +179,14 @@ def _join_bytes(lists: pa.ListArray, token_bytes: pa.RecordBatch) -> pa.Array:
 
 
 def _cut_into_blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int
+    batches: Iterator[pa.RecordBatch], pattern: str, pinned: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     section_bytes = min(_SECTION_BYTES, block_bytes)
     numbered = enumerate(byte_batches(batches, "text", section_bytes))
-    for serial, own in groupby(numbered, lambda pair: pair[0] * section_bytes // block_bytes):
-        words, sections = _index_words((section for _, section in own), pattern)
+    for _, own in groupby(numbered, lambda pair: pair[0] * section_bytes // block_bytes):
+        words, sections = _index_words((section for _, section in own), pattern, pinned)
         yield pa.record_batch(
             {
-                "block": [TaskContext.get().partitionId() << 32 | serial],
                 "words": lists_of(words, [0, len(words)]),
                 "sections": lists_of(sections.to_struct_array(), [0, len(sections)]),
             }
@@ -189,7 +194,7 @@ def _cut_into_blocks(
 
 
 def _index_words(
-    sections: Iterator[pa.RecordBatch], pattern: str
+    sections: Iterator[pa.RecordBatch], pattern: str, pinned: str
 ) -> tuple[pa.Array, pa.RecordBatch]:
     """A block's distinct words; and per section its keys, their lengths and every word's slot."""
     keys, pieces, first_pieces = zip(
@@ -198,7 +203,7 @@ def _index_words(
     pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
     # The words become Python objects, which cannot reuse memory that Arrow holds on to.
     pa.default_memory_pool().release_unused()
-    words, slots_of_pieces = _find_words(pieces, pattern)
+    words, slots_of_pieces = _find_words(pieces, pattern, pinned)
     n_words, packed = [], []
     for own, firsts in zip(pieces, first_pieces, strict=True):
         slots = slots_of_pieces.take(own.indices)
@@ -224,15 +229,20 @@ def _cut_at_spaces(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, n
     return strings_of(data, borders).dictionary_encode(), np.searchsorted(borders, offsets)
 
 
-def _find_words(pieces: list[pa.DictionaryArray], pattern: str) -> tuple[pa.Array, pa.ListArray]:
+def _find_words(
+    pieces: list[pa.DictionaryArray], pattern: str, pinned: str
+) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words, and their slots for each entry of the pieces' common dictionary.
 
-    Frequent words get the lowest slots, which compress best.
+    Frequent words get the lowest slots, which compress best. ASCII is split without the pinned
+    classes, which are slower.
     """
-    find_all, distinct = regex.compile(pattern).findall, pieces[0].dictionary
+    in_ascii, in_any = regex.compile(pattern).findall, regex.compile(pinned).findall
+    distinct = pieces[0].dictionary
     first_seen, seen, ends = defaultdict(count().__next__), array("I"), array("q", [0])
     for some in byte_slices(distinct, _SECTION_BYTES):
         for piece in some.to_numpy(zero_copy_only=False):
+            find_all = in_ascii if piece.isascii() else in_any
             seen.extend(map(first_seen.__getitem__, find_all(piece, concurrent=False)))
             ends.append(len(seen))
     uses = sum(np.bincount(own.indices.to_numpy(), minlength=len(distinct)) for own in pieces)
@@ -244,8 +254,7 @@ def _find_words(pieces: list[pa.DictionaryArray], pattern: str) -> tuple[pa.Arra
 
 def _ids_by_slot(filled: DataFrame) -> DataFrame:
     """Each block's ``slot_ids`` in order. Collected page by page, they take little memory."""
-    by_block = filled.repartition(task_count(filled.sparkSession), "block")
-    paged = by_block.selectExpr("*", f"slot DIV {_PAGE_SLOTS} AS page")
+    paged = filled.selectExpr("*", f"slot DIV {_PAGE_SLOTS} AS page")
     pages = aggregate(paged, ["block", "page"], ids="sort_array(collect_list((slot, ids))).ids")
     in_order = "flatten(sort_array(collect_list((page, ids))).ids)"
     return aggregate(pages, ["block"], slot_ids=in_order)

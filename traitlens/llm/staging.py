@@ -2,7 +2,8 @@
 
 import pickle
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
@@ -12,28 +13,54 @@ from traitlens.runtime.storage import materialize, stage_folder
 
 Built = TypeVar("Built")
 
+MAX_BUCKETS = 100_000
+
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A bucketed row's key is its task, its place there and a free choice, in fields of this many bits.
+_KEY_BITS = 20
+
+# Among so many choices per bucket, the wanted bucket is missed once in 3,000 times.
+_CHOICES_PER_BUCKET = 8
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query of a block free its shuffle files as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` rows, and free the shuffle files behind them at once.
 
     A chain of stages thus needs the scratch space of its largest step, not of all steps.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES_SETTING)
-    conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, folder)
-    finally:
-        conf.set(_FREE_SHUFFLES_SETTING, before)
 
 
 def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Store a few large rows per task so that a later join on ``key`` does not shuffle them."""
+    """Store a few large rows per task, with a new unique ``key`` that joins without shuffling them.
+
+    Keys are chosen by their hash such that the tasks take the buckets in turn. Left to chance, some
+    buckets would get the rows of several tasks, and many none.
+    """
     spark = rows.sparkSession
+    place = f"monotonically_increasing_id() & {2**_KEY_BITS - 1}"
+    choices = f"sequence(_first, _first + {_CHOICES_PER_BUCKET * buckets})"
+    fitting = f"filter({choices}, choice -> pmod(hash(choice), {buckets}) = _task % {buckets})"
+    keyed = (
+        rows.selectExpr("*", "bigint(spark_partition_id()) AS _task", f"{place} AS _place")
+        .selectExpr("*", f"(_task << {_KEY_BITS} | _place) << {_KEY_BITS} AS _first")
+        .selectExpr(f"coalesce(get({fitting}, 0), _first) AS {key}", *rows.columns)
+    )
     name = f"traitlens_stage_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(buckets, key).format("parquet")
+    writer = keyed.write.bucketBy(buckets, key).format("parquet")
     writer.saveAsTable(name, path=stage_folder(spark), compression="zstd")
     stored = spark.table(name)
     # The resolved table knows its files and buckets, so the catalog need not keep its name.
