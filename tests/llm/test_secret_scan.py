@@ -19,7 +19,7 @@ from tests.llm.support import (
     stored_rows,
 )
 from traitlens.llm import jobs
-from traitlens.llm.randomness import ENCODINGS, discoveries, with_test_results
+from traitlens.llm.randomness import ENCODINGS, discoveries, with_fitted_null, with_test_results
 from traitlens.llm.secret_scan import redact_secrets, with_secrets
 from traitlens.runtime.literals import small_table
 
@@ -118,6 +118,29 @@ def test_short_keys_are_found_when_they_are_rare(spark):
     assert len(found - keys) <= 0.05 * len(found)
 
 
+def test_p_values_of_language_are_no_smaller_than_chance(spark):
+    # Each length class has its own null, here from 30, 300 and 3,000 names.
+    lengths = {30: range(16, 22), 300: range(32, 45), 3_000: range(23, 32)}
+    names = [name for count, own in lengths.items() for name in camel_case_names(count, own)]
+    tokens = small_table(spark, enumerate(names), "token_hash bigint, token string")
+
+    tested = with_fitted_null(with_test_results(tokens)).toPandas()
+
+    for _, p_values in tested.groupby("length_class").p_value:
+        for chance in (0.001, 0.01, 0.05):
+            expected = chance * len(p_values)
+            assert (p_values <= chance).sum() <= expected + 3 * expected**0.5
+
+
+def test_the_shortest_tested_token_can_be_chosen(spark):
+    rows = [(seed, random_token(seed, ENCODINGS[5].alphabet, 18)) for seed in range(100)]
+    documents = documents_of(spark, rows)
+
+    assert with_secrets(documents, min_random_chars=16).where("size(secrets) > 0").count() >= 50
+    with pytest.raises(ValueError, match="at least 8"):
+        with_secrets(documents, min_random_chars=7)
+
+
 def test_masses_of_serial_numbers_do_not_make_names_look_random(spark):
     serials = [f"Order{number:019}" for number in range(5_000)]
     rows = enumerate(serials + camel_case_names(1_000, range(23, 32)))

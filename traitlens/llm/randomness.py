@@ -5,7 +5,7 @@ chi-squared for even use of the alphabet, runs of digits, capitals and small let
 correlation of neighbouring symbols. Its *departure* is the length of the vector of their three
 z-scores. That stays small for a random token of any length, but grows at least with the square
 root of the length for language, which gives each token a p-value for "this is only language".
-How far language departs is fitted to the corpus wherever that has enough tokens.
+How far language departs is fitted to the corpus, the more closely the more tokens that has.
 """
 
 import math
@@ -13,7 +13,7 @@ from collections import Counter
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named
@@ -52,8 +52,10 @@ _SMALLEST_P = 1e-15
 # Half of all random tokens depart less: the median of chi with three degrees.
 _MEDIAN_DEPARTURE = math.sqrt(2.366)
 
-# Quartiles of fewer tokens than this are too noisy for a fit. They are read off a grid.
-_MIN_FITTED_TOKENS = 100
+# An encoding's constant counts as much as this many tokens of the corpus's own language.
+_PRIOR_TOKENS = 100
+
+# The quartiles of those tokens are read off a grid.
 _STEPS_PER_UNIT = 512
 _NORMAL_QUARTILE = 0.6745
 
@@ -63,6 +65,7 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
 
     They describe the column ``token``, and are null where no encoding can spell it. ``step`` is
     the departure on a scale on which that of language is about normal, whatever its length.
+    ``language_z`` and the p-value compare the departure with the encoding's constant.
     """
     cases = " ".join(
         f"WHEN btrim(token, {literal(encoding.alphabet)}) = '' THEN {_describe(encoding)}"
@@ -95,21 +98,20 @@ def with_test_results(tokens: DataFrame) -> DataFrame:
         *named({name: f"if(code IS NULL, NULL, {value})" for name, value in results.items()}),
         "hypot(uniformity_z, hypot(runs_z, serial_z)) AS departure",
         f"ceil(sqrt(departure / sqrt(n)) * {_STEPS_PER_UNIT}) AS step",
-        "departure - code.language_departure * sqrt(n) AS z",
+        "departure - code.language_departure * sqrt(n) AS language_z",
     )
-    p_value = f"if(departure > {literal(_MAX_DEPARTURE)}, 1D, {_normal('z')}) AS p_value"
-    return tested.selectExpr("* EXCEPT (z)", p_value)
+    return tested.withColumn("p_value", _p_value(_normal("language_z")))
 
 
 def with_fitted_null(tested: DataFrame) -> DataFrame:
-    """Lower each ``p_value`` to what the corpus's own language gives, per encoding and length.
+    """Take each ``p_value`` from one null per encoding and length, fitted to the corpus's language.
 
-    A normal curve is fitted to the median and upper quartile of ``step`` over all distinct values
-    of ``token_hash``. Random tokens lie below both, and can only make the fit more cautious. Where
-    they prevail or tokens are few, the p-value from the encoding's constant stands.
+    Among the distinct values of ``token_hash``, the random tokens are counted as twice those below
+    their known median. A normal curve is fitted to the quartiles of the others' ``step``. As their
+    number grows, the null moves from the encoding's constant to that curve.
 
-    Language of several sorts has a longer tail than one curve. So the random tokens are counted
-    as twice those below their known median, and any excess in the tail is taken for language.
+    Language of several sorts has a longer tail than one curve, so any excess over the random tokens
+    in the tail is taken for language too. That only ever raises a p-value.
     """
     family = ["encoding", "length_class"]
     is_low = f"departure < {literal(_MEDIAN_DEPARTURE)} AS is_low"
@@ -120,19 +122,24 @@ def with_fitted_null(tested: DataFrame) -> DataFrame:
         "*",
         f"sum(n) OVER ({members} ORDER BY step) AS rank",
         f"sum(n) OVER ({members}) AS total",
-        f"2 * sum(low) OVER ({members}) AS n_random",
-    )
-    quartiles = ranked.where(f"total >= {_MIN_FITTED_TOKENS}").selectExpr(
-        "*",
-        f"min(if(rank >= 0.5 * total, step, NULL)) OVER ({members}) AS middle",
-        f"min(if(rank >= 0.75 * total, step, NULL)) OVER ({members}) AS high",
+        f"least(2 * sum(low) OVER ({members}), sum(n) OVER ({members})) AS n_random",
+    ).selectExpr("*", "total - n_random AS n_language")
+
+    def quantile(share: float) -> str:
+        return f"min(if(rank - n_random >= {share} * n_language, step, NULL)) OVER ({members})"
+
+    width = f"greatest({quantile(0.75)} - {quantile(0.25)}, 2) AS width"
+    fitted = ranked.selectExpr("*", f"{quantile(0.5)} AS middle", width).selectExpr(
+        *family,
+        "step",
+        f"n_language / (n_language + {_PRIOR_TOKENS}) AS trust",
+        f"(step - middle) * {literal(2 * _NORMAL_QUARTILE)} / width AS fitted_z",
+        "trust * (rank - n_random) / total AS excess",
     )
-    z = f"((step - middle) * {literal(_NORMAL_QUARTILE)} / greatest(high - middle, 1))"
-    fitted_p = f"greatest({_normal(z)}, (rank - n_random) / total) AS fitted_p"
-    fitted = F.broadcast(quartiles.selectExpr(*family, "step", fitted_p))
-    lowered = F.expr("if(p_value < 1, least(p_value, fitted_p), p_value)")
-    refitted = tested.join(fitted, [*family, "step"], "left").withColumn("p_value", lowered)
-    return refitted.select(*tested.columns)
+    z = "(trust * fitted_z + (1 - trust) * language_z)"
+    refitted = tested.join(F.broadcast(fitted), [*family, "step"], "left")
+    p_value = _p_value(f"greatest({_normal(z)}, excess)")
+    return refitted.withColumn("p_value", p_value).select(*tested.columns)
 
 
 def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
@@ -154,6 +161,11 @@ def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     return accepted.select(*tested.columns)
 
 
+def _p_value(share_of_language: str) -> Column:
+    """The share of language that departs no further; 1 for a token that is plainly not random."""
+    return F.expr(f"if(departure > {literal(_MAX_DEPARTURE)}, 1D, {share_of_language})")
+
+
 def _normal(z: str) -> str:
     """The normal distribution function, to within 0.0002 (Bowling et al., 2009)."""
     return f"1 / (1 + exp(-1.5976D * {z} - 0.07056D * pow({z}, 3)))"

@@ -18,22 +18,23 @@ from traitlens.llm.staging import stage
 from traitlens.operators.reshape import aggregate
 
 FALSE_DISCOVERY_RATE = 0.05
+MIN_RANDOM_CHARS = 20
 MARKER = "[REDACTED]"
 
 _ASSIGNMENT_HEAD = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-_MIN_ASSIGNED_CHARS = 8
-_LONG_AND_PADDED = "{20,}={0,2}"
+_MIN_VALUE_CHARS = 8
 
-# What each kind of span looks like. Spans that start together are listed in this order.
+# What each known kind of span looks like.
 PATTERNS = {
     "assign": _ASSIGNMENT_HEAD + "[A-Za-z0-9+/_.=-]+",
     "access": "AKIA[A-Z0-9]{12,}",
     "hex": "[0-9a-f]{32,}",
-    "random": "[A-Za-z0-9+/_-]" + _LONG_AND_PADDED,
 }
 
-# The longest stretches of each single encoding within a match of the pattern ``random``.
-_STRETCHES = {f"in_{e.name}": f"[{re.escape(e.alphabet)}]{_LONG_AND_PADDED}" for e in ENCODINGS}
+# Spans that start together are listed in this order.
+KINDS = (*PATTERNS, "random")
+
+_ANY_ENCODING = "[A-Za-z0-9+/_-]"
 
 
 def with_secrets(
@@ -41,16 +42,19 @@ def with_secrets(
     key: str = "doc_id",
     text: str = "text",
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    min_random_chars: int = MIN_RANDOM_CHARS,
 ) -> DataFrame:
     """Add ``secrets`` to every row: the ``kind``, ``start`` and ``end`` of each, in code points.
 
+    Tokens of ``min_random_chars`` or more, which must be at least 8, are tested for randomness.
     Matches of one kind are leftmost and never overlap; those of different kinds may. An
     assignment spans its name and its value. Null and empty texts have an empty list, and long
     ones are scanned whole. Null keys and repeated rows get their spans like any other row, a
     column named ``secrets`` is replaced, and no rows give no rows.
     """
-    spans = _merge_random(_find_spans(keyed_texts(documents, key, text), false_discovery_rate))
-    rank = f"array_position(array{tuple(PATTERNS)}, kind)"
+    texts = keyed_texts(documents, key, text)
+    spans = _merge_random(_find_spans(texts, false_discovery_rate, min_random_chars))
+    rank = f"array_position(array{KINDS}, kind)"
     in_order = f"sort_array(collect_list((start, {rank}, (kind, start, end) AS span))).span"
     found = stage(aggregate(spans, ["row_key"], secrets=in_order))
     scanned = join_findings(documents.drop("secrets"), row_key(key, text), found, "left")
@@ -63,13 +67,14 @@ def redact_secrets(
     text: str = "text",
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     marker: str = MARKER,
+    min_random_chars: int = MIN_RANDOM_CHARS,
 ) -> DataFrame:
     """Put a marker in the place of everything that ``with_secrets`` finds.
 
     An assignment keeps its name, and overlapping secrets share one marker. All rows stay, and
     texts without secrets, null ones included, are unchanged, as are all other columns.
     """
-    spans = _find_spans(keyed_texts(documents, key, text), false_discovery_rate)
+    spans = _find_spans(keyed_texts(documents, key, text), false_discovery_rate, min_random_chars)
     values = spans.selectExpr("row_key", "byte_end - value_length AS start", "byte_end AS end")
     hidden = unused_name("hidden", documents.columns)
     found = stage(merge_spans(values).toDF("row_key", hidden))
@@ -80,12 +85,15 @@ def redact_secrets(
     return scanned.withColumn(text, redacted).drop(hidden)
 
 
-def _find_spans(texts: DataFrame, false_discovery_rate: float) -> DataFrame:
+def _find_spans(texts: DataFrame, false_discovery_rate: float, min_random_chars: int) -> DataFrame:
     """One row per find. Only positions and test results are stored, never a secret itself."""
+    if min_random_chars < _MIN_VALUE_CHARS:
+        raise ValueError(f"a secret has at least {_MIN_VALUE_CHARS} characters")
     value = f"if(kind = 'assign', regexp_replace(hit, {literal('^' + _ASSIGNMENT_HEAD)}, ''), hit)"
-    matches = _locate_matches(texts).selectExpr("*", f"length({value}) AS value_length")
+    located = _locate_matches(texts, min_random_chars)
+    matches = located.selectExpr("*", f"length({value}) AS value_length")
     known_up_to = "max(if(kind = 'random', 0, end)) OVER (PARTITION BY row_key ORDER BY start)"
-    candidates = matches.where(f"value_length >= {_MIN_ASSIGNED_CHARS}").selectExpr(
+    candidates = matches.where(f"value_length >= {_MIN_VALUE_CHARS}").selectExpr(
         "* EXCEPT (hit)",
         f"if(kind = 'random' AND end > {known_up_to}, replace(hit, '='), NULL) AS token",
     )
@@ -104,18 +112,19 @@ def _merge_random(spans: DataFrame) -> DataFrame:
     return known.union(merged.selectExpr("row_key", "'random'", "start", "end + 1"))
 
 
-def _locate_matches(texts: DataFrame) -> DataFrame:
+def _locate_matches(texts: DataFrame, min_random_chars: int) -> DataFrame:
     """Every match of every pattern as ``hit``, with its position in code points and in bytes.
 
     Splitting a text at a pattern gives the gaps between its matches, so a running sum of gaps
     and matches places them all in time linear in the text. Only the matches are shuffled.
-    Those of the kind ``random`` are given as their stretches, which may overlap or be the same.
+    The kind ``random`` has the longest stretches of each encoding, which may overlap or be the same.
     """
-    patterns = {kind: pattern for kind, pattern in PATTERNS.items() if kind != "random"}
-    patterns |= _STRETCHES
+    long_and_padded = f"{{{min_random_chars},}}={{0,2}}"
+    encoded = {f"in_{e.name}": f"[{re.escape(e.alphabet)}]{long_and_padded}" for e in ENCODINGS}
+    patterns = PATTERNS | encoded
 
     def steps(name: str) -> str:
-        kind = "random" if name in _STRETCHES else name
+        kind = "random" if name in encoded else name
         gaps = f"slice(split(text, {literal(patterns[name])}), 1, size({name}_hits))"
         step = (
             f"('{kind}' AS kind, '{name}' AS pattern, i AS ordinal, {name}_hits[i] AS hit,"
@@ -123,10 +132,11 @@ def _locate_matches(texts: DataFrame) -> DataFrame:
         )
         return f"transform(if(size({name}_hits) = 0, array(), {gaps}), (gap, i) -> {step})"
 
-    hits = {f"{k}_hits": f"regexp_extract_all(text, {literal(p)}, 0)" for k, p in PATTERNS.items()}
+    in_text = PATTERNS | {"random": _ANY_ENCODING + long_and_padded}
+    hits = {f"{k}_hits": f"regexp_extract_all(text, {literal(p)}, 0)" for k, p in in_text.items()}
     stretches = {
         f"{name}_hits": f"regexp_extract_all(array_join(random_hits, ' '), {literal(pattern)}, 0)"
-        for name, pattern in _STRETCHES.items()
+        for name, pattern in encoded.items()
     }
     matched = texts.selectExpr("*", *named(hits)).selectExpr("*", *named(stretches))
     stepped = matched.selectExpr("row_key", f"inline(concat({', '.join(map(steps, patterns))}))")
