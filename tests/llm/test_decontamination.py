@@ -3,7 +3,15 @@
 import pytest
 
 from tests.llm.brute_force import leaks, spans_of
-from tests.llm.support import assert_extras_kept, assert_rows, documents_of, odd_rows, prose
+from tests.llm.support import (
+    assert_extras_kept,
+    assert_rows,
+    documents_of,
+    odd_rows,
+    prose,
+    sha256,
+    stored_rows,
+)
 from tests.support.data import assert_same_rows, settings
 from traitlens.llm import jobs, jobs_sql
 from traitlens.llm.decontamination import drop_contaminated, with_contamination
@@ -49,8 +57,21 @@ def test_an_empty_benchmark_drops_nothing(spark):
     assert_rows(kept.select("doc_id", "text"), rows)
 
 
+def test_no_rows_give_no_rows(spark):
+    benchmark = small_table(spark, [(1, COUNTING)], ITEM_SCHEMA)
+
+    assert_rows(with_contamination(documents_of(spark, []), benchmark), [])
+
+
 def test_job_on_the_sample(sample):
-    expected = sample.sql(jobs_sql.FIND_BENCHMARK_LEAKS)
+    found = sample.run(jobs.find_benchmark_leaks)
 
-    assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(sample.run(jobs.find_benchmark_leaks), expected)
+    keys, texts = zip(*stored_rows(sample, "documents", "doc_id", "text"), strict=True)
+    searched = leaks(texts, stored_rows(sample, "benchmark", "item_id", "text"))
+    expected = [
+        (key, len(hit), hit.sum(), len(ids), sha256(",".join(sorted(map(str, ids)))), hit.any())
+        for key, (hit, ids) in zip(keys, searched, strict=True)
+    ]
+    assert any(row[-1] for row in expected)
+    assert_rows(found, expected)
+    assert_same_rows(found, sample.sql(jobs_sql.FIND_BENCHMARK_LEAKS))

@@ -4,6 +4,9 @@ A window of an item occurs in a document only if all its shingles do, each at it
 when the shingles are ordered by their rarity in the corpus, the necessary prefix is the single
 rarest one. Only that is joined, length and position must leave room for the window around it,
 and the few candidates that remain are compared word for word.
+
+A first pass only counts: each shingle's occurrences, and each document's. The second one joins the
+prefixes to the documents that have shingles enough for a window, so no other occurrence is stored.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -77,8 +80,11 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Da
     with temporary_stages(spark):
         item_windows = stage(_item_windows(benchmark, window_words))
         shingles = stage(_window_shingles(item_windows))
-        occurrences = stage(_occurrences(texts, shingles))
-        candidates = stage(_candidates(occurrences, stage(_prefixes(shingles, occurrences))))
+        widths = [width for (width,) in shingles.select("width").distinct().collect()]
+        frequencies, suspects = _count_occurrences(texts, shingles, widths)
+        prefixes = stage(_prefixes(shingles, frequencies))
+        suspected = join_findings(texts, F.col("row_key"), suspects, "left_semi")
+        candidates = stage(_candidates(_shingles_of(suspected, widths), prefixes))
         hits = stage(_verified(texts, candidates))
         leaked = hits.select("row_key", "passage").distinct()
         items = lookup_join(leaked, item_windows, ["passage"], "inner", ["row_key"])
@@ -126,35 +132,52 @@ def _window_shingles(item_windows: DataFrame) -> DataFrame:
     return windows.selectExpr("passage", "length", "width", shingles)
 
 
-def _occurrences(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every place in the corpus that holds a shingle of the benchmark."""
-    widths = [width for (width,) in shingles.select("width").distinct().collect()]
+def _shingles_of(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``shingle`` of every text, with its ``position`` and the text's ``n_words``."""
     by_width = ", ".join(map(_shingle_hashes, widths or [SHINGLE_WORDS]))
-    everywhere = (
+    return (
         texts.select("row_key", _words(F.col("text")))
         .selectExpr("row_key", "size(words) AS n_words", f"explode(array({by_width})) AS hashes")
         .selectExpr("row_key", "n_words", "posexplode(hashes) AS (position, shingle)")
     )
-    listed = stage(shingles.select("shingle").distinct())
+
+
+def _join_shingles(everywhere: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join the shingles of texts to a stored table of some. Hardly any other one is shuffled."""
     if word_list_fits_broadcast(listed):
-        return everywhere.join(F.broadcast(listed), "shingle", "left_semi")
+        return everywhere.join(F.broadcast(listed), "shingle")
     likely = stage(sieve(everywhere, listed, "shingle").maybe_listed)
-    return salted_join(likely, listed, ["shingle"], "left_semi", ["row_key", "position"])
+    return salted_join(likely, listed, ["shingle"], "inner", ["row_key", "position"])
+
+
+def _count_occurrences(
+    texts: DataFrame, shingles: DataFrame, widths: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``frequency`` of the benchmark's shingles, and the rows that have enough for a window."""
+    spark = texts.sparkSession
+    listed = stage(aggregate(shingles, ["shingle"], needed="min(length - width + 1)"))
+    folders = stage_folder(spark), stage_folder(spark)
+    with temporary_stages(spark):
+        occurrences = _join_shingles(_shingles_of(texts, widths), listed)
+        by_either = occurrences.groupingSets([["shingle"], ["row_key"]], "shingle", "row_key")
+        counted = by_either.agg(F.expr("count(*) AS frequency"), F.expr("min(needed) AS fewest"))
+        counts = stage(counted.where("shingle IS NOT NULL OR frequency >= fewest"))
+        frequencies = counts.where("shingle IS NOT NULL").select("shingle", "frequency")
+        suspects = counts.where("shingle IS NULL").select("row_key")
+        return stage(frequencies, folders[0]), stage(suspects, folders[1])
 
 
-def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The rarest shingle of each window whose shingles all occur somewhere."""
-    frequencies = stage(aggregate(occurrences, ["shingle"], frequency="count(*)"))
     rated = lookup_join(shingles, frequencies, ["shingle"], "left", ["passage"])
     rarest = "min((coalesce(frequency, 0) AS frequency, shingle, offset))"
     prefixes = aggregate(rated, ["passage", "length"], rarest=rarest).where("rarest.frequency > 0")
     return prefixes.select("passage", "length", "rarest.shingle", "rarest.offset")
 
 
-def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(everywhere: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per row, the windows that may occur in it, with the word at which each would start."""
-    met = lookup_join(occurrences, prefixes, ["shingle"], "inner", ["row_key", "position"])
-    placed = met.selectExpr("*", "position - offset AS start")
+    placed = _join_shingles(everywhere, prefixes).selectExpr("*", "position - offset AS start")
     fitting = placed.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
     return aggregate(fitting, ["row_key"], candidates="collect_set((start, length, passage))")
 
