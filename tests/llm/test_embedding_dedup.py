@@ -4,11 +4,12 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.support import assert_rows, documents_of, stored_rows
-from traitlens.llm import jobs
+from traitlens.llm import jobs, tiling
 from traitlens.llm.embedding_dedup import embedding_groups, principal_axes
 from traitlens.runtime.literals import small_table
 
@@ -63,6 +64,39 @@ def test_a_tight_cluster_and_lone_pairs(spark, tile_vectors):
     assert_rows(groups, expected_groups(rows))
 
 
+def test_most_pairs_of_tiles_are_skipped_among_clusters(spark, monkeypatch, caplog):
+    monkeypatch.setattr(tiling, "_FAMILY_SIZE", 6)
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(30, 64)).repeat(100, axis=0) + draw.normal(size=(3_000, 64)) * 0.3
+    rows = [(key, vector, 0) for key, vector in enumerate(draw.permutation(vectors).tolist())]
+
+    with caplog.at_level("INFO", "traitlens"):
+        groups = embedding_groups(small_table(spark, rows, SCHEMA), tile_vectors=32)
+
+    assert_rows(groups, expected_groups(rows))
+    n_tiles, n_pairs = caplog.records[-1].args
+    assert n_pairs < 0.25 * n_tiles * (n_tiles + 1) / 2
+
+
+# Few dimensions leave the proof to the box, and many to the cone.
+@pytest.mark.parametrize(("dimensions", "spread"), [(3, 0.1), (8, 0.3), (200, 0.3)])
+def test_bounds_rule_out_far_tiles_but_never_a_link(dimensions, spread):
+    draw = np.random.default_rng(5)
+    noise = draw.normal(size=(40, 20, dimensions)) * spread
+    tiles = draw.normal(size=(40, 1, dimensions)) + noise
+    tiles /= np.linalg.norm(tiles, axis=2, keepdims=True)
+    closest = np.einsum("aik,bjk->abij", tiles, tiles).max(axis=(2, 3))
+
+    lists = pa.array([tiling.Bounds.of_directions(tile).enclosing() for tile in tiles])
+    bounds = tiling.Bounds.from_lists(lists)
+    family = tiling.Bounds.from_lists(pa.array([tiling.Bounds.from_lists(lists[:2]).enclosing()]))
+
+    for threshold in (-1, 0, 0.5, 0.93, 0.999):
+        assert bounds.may_link(bounds, threshold)[closest >= threshold].all()
+        assert family.may_link(bounds, threshold)[0, closest[:2].max(axis=0) >= threshold].all()
+    assert bounds.may_link(bounds, 0.93).mean() < 0.3
+
+
 def test_a_cosine_at_the_threshold_links_and_nan_does_not(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0), (3, [3.0, -4.0 - 1e-12], 0)]
     rows += [(4, [1.0, math.nan], 0), (5, [1.0, math.nan], 0)]

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found exactly by comparing tiles in principal-component order.
 
-Distinct vectors are sorted by their angle to the first principal axis and cut into tiles. Tiles
-whose angles are too far apart never meet. The others add up their dot products a few dimensions
+Distinct vectors are sorted by their leading principal coordinates and cut into tiles. Tiles that
+lie too far apart never meet, see ``tiling``. The others add up their dot products a few dimensions
 at a time, those with the most variance first. What the remaining dimensions can add is at most
 the product of their norms, so each pair drops out as soon as it cannot reach the threshold.
 
@@ -9,6 +9,7 @@ Neighbouring tiles travel as a panel, so a tile is shuffled once per panel that
 A pair of tiles reports link counts and a spanning forest, never the linked pairs themselves.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,20 +21,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from traitlens.functions.sql import literal, named, quote
+from traitlens.functions.sql import named, quote
 from traitlens.llm.components import spanning_stars, with_leaders
 from traitlens.llm.rows import row_key
 from traitlens.llm.staging import stage
+from traitlens.llm.tiling import LEADING_AXES, Bounds, CellTree, close_pairs, leading_coordinates
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
-from traitlens.runtime.batches import reduce_batches
+from traitlens.runtime.batches import as_lists, reduce_batches
 from traitlens.runtime.sizing import task_count
 from traitlens.runtime.storage import stage_folder, temporary_stages
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.93
 TILE_VECTORS = 2_048
 
+# The order of the vectors is fitted to a sample of a few per tile, and of no more than this.
+SAMPLE_VECTORS = 2**16
+_SAMPLED_PER_TILE = 32
+
+# Only vectors that agree in these are compared.
+_GROUP = ["label", "dimensions"]
+
 # A panel holds about this many vector components, within these bounds on its number of tiles.
 _PANEL_VALUES = 2**22
 _FEWEST_PANEL_TILES, _MOST_PANEL_TILES = 2, 8
@@ -45,9 +56,8 @@ _STEPS = 4
 # While more than this share of a strip's pairs remain, a matrix product is the cheaper way on.
 _DENSE_SHARE = 1 / 64
 
-# Rotating a vector, and taking an arc cosine, err by far less than these.
+# Rotating a vector errs by far less than this.
 _COSINE_SLACK = 1e-9
-_ANGLE_SLACK = 1e-6
 
 # Rows find their distinct vector again by these 128 bits, so that the vectors need not travel.
 _DIGEST = {f"digest_{seed}": f"xxhash64({seed}, label, vector)" for seed in range(2)}
@@ -65,6 +75,7 @@ def embedding_groups(
     label: str = "label",
     threshold: float = THRESHOLD,
     tile_vectors: int = TILE_VECTORS,
+    sample_vectors: int = SAMPLE_VECTORS,
 ) -> DataFrame:
     """Per row: ``key``, ``n_links``, ``component_id`` (the smallest key it reaches) and ``kept``.
 
@@ -73,6 +84,8 @@ def embedding_groups(
     is null, or the vector is empty, zero, or has a null or non-finite component. Repeated rows
     link with each other. A row is kept if its key is its component's id, which is null only where
     all keys are. Other columns are ignored, and no rows give no rows.
+
+    ``tile_vectors`` and ``sample_vectors`` change how much work is skipped, but never the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -88,12 +101,19 @@ def embedding_groups(
     with temporary_stages(spark):
         distinct = stage(aggregate(comparable, [*_DIGEST, "label", "vector"], copies="count(*)"))
         axes = spark.sparkContext.broadcast(principal_axes(distinct))
-        nodes = _number_by_angle(distinct, axes)
-
-        def compare(tiles: pa.Table) -> pa.Table:
-            return _compare_panels(tiles, axes.value, threshold)
-
-        paired = _pair_panels(nodes, threshold, tile_vectors)
+        n_tiles = distinct.count() // tile_vectors + 1
+        n_sampled = min(n_tiles * _SAMPLED_PER_TILE, sample_vectors)
+        sample = distinct.where(f"digest_0 % {n_tiles * tile_vectors // n_sampled + 1} = 0")
+        nodes = _number_by_cell(distinct, axes, _fit_cells(sample, axes, n_sampled))
+        tiles = stage(_cut_into_tiles(nodes, axes, tile_vectors))
+        pairs = close_pairs(tiles, _GROUP, n_tiles - 1, threshold)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d tiles make %d pairs that may hold a link", tiles.count(), pairs.count())
+
+        def compare(panels: pa.Table) -> pa.Table:
+            return _compare_panels(panels, axes.value, threshold)
+
+        paired = _pair_panels(tiles, pairs, tile_vectors)
         found = stage(paired.applyInArrow(compare, "node bigint, root bigint, n_links bigint"))
         degrees = aggregate(found, ["node"], n_links="sum(n_links)")
         counted = nodes.join(degrees, "node", "left").selectExpr(
@@ -131,48 +151,60 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments)[1][:, ::-1]
 
 
-def _number_by_angle(distinct: DataFrame, axes: Broadcast) -> DataFrame:
-    """Number the vectors as ``node`` by label, length and ``angle`` to the first axis."""
+def _fit_cells(sample: DataFrame, axes: Broadcast, most: int) -> CellTree:
+    """A tree with a cell for every one or two vectors of a sample, which is cut off at ``most``."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"point": as_lists(_to_points(batch["vector"], axes.value))})
+
+    points = sample.select("vector").mapInArrow(project, "point array<double>").limit(most)
+    coordinates = points.toArrow()["point"].combine_chunks().flatten().to_numpy()
+    return CellTree.fit(coordinates.reshape(-1, LEADING_AXES + 1), depth=int(math.log2(most)))
+
+
+def _number_by_cell(distinct: DataFrame, axes: Broadcast, cells: CellTree) -> DataFrame:
+    """Number the vectors as ``node`` by label, length, cell and first principal coordinate."""
+    shared = distinct.sparkSession.sparkContext.broadcast(cells)
 
     @F.arrow_udf("double")
-    def angle_of(vectors: pa.Array) -> pa.Array:
-        lengths, angles = vectors.value_lengths().to_numpy(), np.empty(len(vectors))
-        for length in np.unique(lengths):
-            rotated = _rotate(_to_matrix(vectors.filter(lengths == length)), axes.value)
-            angles[lengths == length] = np.arccos(np.clip(rotated[:, 0], -1, 1))
-        return pa.array(angles)
+    def place_of(vectors: pa.Array) -> pa.Array:
+        points = _to_points(vectors, axes.value)
+        return pa.array(shared.value.cells_of(points) + points[:, 0] / 2)
 
-    angled = distinct.withColumns({"dimensions": F.size("vector"), "angle": angle_of("vector")})
-    return with_position(stage(angled), ["label", "dimensions", "angle", *_DIGEST], "node")
+    placed = distinct.withColumns({"dimensions": F.size("vector"), "place": place_of("vector")})
+    return with_position(stage(placed), [*_GROUP, "place", *_DIGEST], "node")
 
 
-def _pair_panels(nodes: DataFrame, threshold: float, tile_vectors: int) -> GroupedData:
-    """Group the tiles of each ``near`` panel with those of each ``far`` one within its reach.
+def _cut_into_tiles(nodes: DataFrame, axes: Broadcast, tile_vectors: int) -> DataFrame:
+    """Each ``tile`` of consecutive nodes, with its ``members`` and their ``bounds``."""
+
+    @F.arrow_udf("array<double>")
+    def bounds_of(tiles: pa.Array) -> pa.Array:
+        rotated = (_rotate(_to_matrix(vectors.values), axes.value) for vectors in tiles)
+        bounds = [Bounds.of_directions(directions).enclosing() for directions in rotated]
+        return pa.array(bounds, pa.list_(pa.float64()))
 
-    A panel also meets itself. A group never has more tiles than two panels, whatever its label.
-    """
-    group = ["label", "dimensions"]
     tiled = nodes.selectExpr("*", f"node DIV {tile_vectors} AS tile")
-    reach = f"max(angle) + {literal(math.acos(threshold) + _ANGLE_SLACK)}"
     members = "sort_array(collect_list((node, copies, vector)))"
-    tiles = stage(
-        aggregate(tiled, [*group, "tile"], low="min(angle)", reach=reach, members=members)
-    )
+    tiles = aggregate(tiled, [*_GROUP, "tile"], members=members)
+    return tiles.withColumn("bounds", bounds_of("members.vector"))
+
 
-    # In one list of all tiles' lowest angles and reaches, a reach follows the tiles within it.
+def _pair_panels(tiles: DataFrame, pairs: DataFrame, tile_vectors: int) -> GroupedData:
+    """Group the tiles of two panels that are in a pair. Each near tile lists its far ``partners``.
+
+    A panel also meets itself. A group never has more tiles than two panels, whatever its label.
+    """
     fitting = f"{_PANEL_VALUES // tile_vectors} DIV dimensions"
     width = f"least(greatest({fitting}, {_FEWEST_PANEL_TILES}), {_MOST_PANEL_TILES})"
-    panels = tiles.selectExpr("*", f"tile DIV {width} AS panel")
-    marks = "stack(2, low, false, reach, true) AS (angle, is_reach)"
-    last = "max(near) OVER (PARTITION BY label, dimensions ORDER BY angle) AS last"
-    reaches = panels.selectExpr(*group, "panel AS near", marks).selectExpr("*", last)
-    spans = aggregate(reaches.where("is_reach"), [*group, "near"], last="max(last)")
-    pairs = spans.selectExpr(*group, "near", "explode(sequence(near, last)) AS far")
-
-    sides = stage(pairs.selectExpr("*", "explode(array_distinct(array(near, far))) AS panel"))
-    dealt = panels.join(sides, [*group, "panel"])
-    pair = [*group, "near", "far"]
-    return dealt.repartition(task_count(nodes.sparkSession), *pair).groupBy(*pair)
+    panels = {"near_panel": f"near DIV {width}", "far_panel": f"far DIV {width}"}
+    ends = "stack(2, near, far, far, bigint(NULL)) AS (tile, partner)"
+    sides = pairs.selectExpr(*_GROUP, *named(panels), ends)
+    meeting = [*_GROUP, *panels]
+    invited = stage(aggregate(sides, [*meeting, "tile"], partners="collect_list(partner)"))
+    dealt = tiles.drop("bounds").join(invited, [*_GROUP, "tile"])
+    return dealt.repartition(task_count(tiles.sparkSession), *meeting).groupBy(*meeting)
 
 
 @dataclass(frozen=True)
@@ -200,19 +232,15 @@ class _Tile:
         return cls(nodes.to_numpy(), copies.to_numpy(), given, steps)
 
 
-def _compare_panels(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """Compare each near tile with the far ones that are not before it and within its reach."""
-
-    def side(name: str) -> Iterator[tuple[float, float, _Tile]]:
-        for at in np.flatnonzero(tiles["panel"].to_numpy() == tiles[name].to_numpy()):
-            tile = _Tile.of(tiles["members"][at].values, axes)
-            yield tiles["low"][at].as_py(), tiles["reach"][at].as_py(), tile
-
-    far_side, found = list(side("far")), []
-    for _, reach, near in far_side if tiles["near"].equals(tiles["far"]) else side("near"):
-        for low, _, far in far_side:
-            if near.nodes[0] <= far.nodes[0] and low <= reach:
-                found.append(_compare_tiles(near, far, threshold))
+def _compare_panels(panels: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+    """Compare each tile of two panels with its partners. Only these stay unpacked."""
+    numbers, partners = (panels[name].to_pylist() for name in ("tile", "partners"))
+    members = dict(zip(numbers, panels["members"], strict=True))
+    far_side = {far: _Tile.of(members[far].values, axes) for far in set().union(*partners)}
+    found = []
+    for number, own in zip(numbers, partners, strict=True):
+        near = far_side.get(number) or _Tile.of(members[number].values, axes)
+        found += [_compare_tiles(near, far_side[far], threshold) for far in own]
     return pa.concat_tables(found)
 
 
@@ -275,6 +303,15 @@ def _to_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _to_points(vectors: pa.Array, axes: np.ndarray) -> np.ndarray:
+    """The leading principal coordinates of the directions of vectors of any lengths."""
+    lengths, points = vectors.value_lengths().to_numpy(), np.empty((len(vectors), LEADING_AXES + 1))
+    for length in np.unique(lengths):
+        rotated = _rotate(_to_matrix(vectors.filter(lengths == length)), axes)
+        points[lengths == length] = leading_coordinates(rotated)
+    return points
+
+
 def _dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", first, second)
 
