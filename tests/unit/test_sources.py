@@ -1,6 +1,7 @@
 """Readers and stored outputs. All file contents are made up, and broken on purpose where broken."""
 
 from functools import partial
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from traitlens.operators.reshape import sum_by
 from traitlens.runtime import storage
 from traitlens.runtime.literals import small_table
 from traitlens.schema import GENDER_FILE, SCORE_FILE, measurement_file
-from traitlens.sources import deliveries, outputs, text_folder
+from traitlens.sources import batch_tables, deliveries, outputs, text_folder
 from traitlens.sources.batch_tables import MergedTable
 from traitlens.sources.delimited import read_delimited
 from traitlens.sources.outputs import read_table, replace_table
@@ -243,6 +244,44 @@ def test_a_merged_table_takes_each_batch_once_even_after_compaction(spark, tmp_p
         table.apply(rows, "../elsewhere")
 
 
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in folder.rglob("*.parquet"))
+
+
+def folders_read(table: MergedTable) -> int:
+    return len({path.split("/")[-2] for path in table.read().inputFiles()})
+
+
+def merge_ranges(spark, folder, sizes: list[int], compact_after: int) -> MergedTable:
+    """A table of consecutive keys with a digest each, merged in batches of some sizes."""
+    settings = "id bigint, digest string", "id", lambda rows: rows, compact_after
+    table = MergedTable(spark, str(folder), *settings)
+    for start, stop in pairwise([0, *accumulate(sizes)]):
+        rows = spark.range(start, stop, numPartitions=1)
+        table.apply(rows.selectExpr("id", "sha2(string(id), 256) AS digest"), str(start))
+    return MergedTable(spark, str(folder), *settings)
+
+
+def test_many_batches_take_a_small_multiple_of_their_space(spark, tmp_path):
+    table = merge_ranges(spark, tmp_path, [100] * 64, compact_after=2)
+
+    assert_same_rows(table.read().select("id"), list(zip(range(6_400))))
+    assert 6_400 < rows_on_disk(tmp_path) <= 3 * 6_400
+    assert folders_read(table) < 32
+
+
+def test_small_changes_are_rewritten_without_the_large_table_before_them(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "_PARTIAL_GROWTH", 8)
+
+    table = merge_ranges(spark, tmp_path, [5_000] + [1] * 12, compact_after=9)
+
+    assert_same_rows(table.read().select("id"), list(zip(range(5_012))))
+    assert rows_on_disk(tmp_path) == 5_012 + 10
+    assert folders_read(table) == 4
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (path,) = storage.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert storage.shared_folder(spark).removeprefix("file:") in path

@@ -9,17 +9,24 @@ not grow with the table's history. Make a new object to see what another job has
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import count
+from functools import cache, cached_property
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.operators.joins import few_matches
 from traitlens.runtime.literals import small_table
+from traitlens.runtime.storage import stored_bytes
 from traitlens.sources.outputs import Version, complete_versions, next_number, write_version
 
 _BATCH = "batch-"
+
+# A rewritten version stands for all versions before it, or for those from the one its label names.
 _COMPACTED = "compacted"
+_FROM = "-from-"
+
+# Recent versions are rewritten among themselves only into one this many times as large as any.
+_PARTIAL_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,11 @@ class MergedTable(BatchLog):
     ``combine`` reduces all rows of a key to its current state, for example by summing them or by
     keeping the latest; it must not matter in which order or grouping it sees them. Keys must not
     be null. A batch writes only the keys it changes, so its cost does not depend on the size of
-    the table. After ``compact_after`` batches the table is rewritten whole, to keep reads cheap.
+    the table.
+
+    To keep reads cheap, more than ``compact_after`` versions are rewritten as one. The whole table
+    is rewritten only once its changes outweigh it, so all its copies together are at most twice as
+    large as the batches. Until then, many small changes are rewritten among themselves.
     """
 
     key: str
@@ -90,23 +101,46 @@ class MergedTable(BatchLog):
     def apply(self, rows: DataFrame, batch: str) -> bool:
         """Merge a batch unless one of that name is already in. Tells whether it was merged."""
         merged = super().apply(self.combine(rows), batch)
-        if len(self._live_versions()) > self.compact_after:
-            self._write(self.read(), _COMPACTED)
+        live = self._live_versions()
+        if due := self._due_for_rewriting(live):
+            label = _COMPACTED if due == live else f"{_COMPACTED}{_FROM}{due[0].number}"
+            self._write(self._combined(due), label)
         return merged
 
     def read(self) -> DataFrame:
         """The current state of every key, from one scan."""
-        versions = self._live_versions()
-        rows = self._scan(versions)
-        return rows if len(versions) < 2 else self.combine(rows).select(*rows.columns)
+        return self._combined(self._live_versions())
 
     def read_changed_by(self, batch: str) -> DataFrame:
         """The current state of the keys that a batch changed. No other key's rows are combined."""
         rows, changed = self._scan(self._live_versions()), self.read_batches([batch])
         return self.combine(few_matches(rows, changed, self.key)).select(*rows.columns)
 
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self._scan(versions)
+        return rows if len(versions) < 2 else self.combine(rows).select(*rows.columns)
+
     def _live_versions(self) -> list[Version]:
-        """The last whole copy of the table and the batches after it."""
-        newest_first = reversed(range(len(self._versions)))
-        whole = next((at for at in newest_first if self._versions[at].label == _COMPACTED), 0)
-        return self._versions[whole:]
+        """The versions that no rewritten one stands for."""
+        live: list[Version] = []
+        for version in self._versions:
+            if version.label.startswith(_COMPACTED):
+                first = int(version.label.partition(_FROM)[2] or 0)
+                live = [earlier for earlier in live if earlier.number < first]
+            live.append(version)
+        return live
+
+    def _due_for_rewriting(self, live: list[Version]) -> list[Version]:
+        """All live versions, the longest run of recent ones that is worth it, or none."""
+        if len(live) <= self.compact_after:
+            return []
+        base, *changes = map(self._bytes_of, live)
+        if sum(changes) >= base:
+            return live
+        recent = enumerate(zip(accumulate(changes[::-1]), accumulate(changes[::-1], max)), 1)
+        worth_it = [n for n, (total, largest) in recent if total >= _PARTIAL_GROWTH * largest]
+        return live[-worth_it[-1] :] if worth_it and worth_it[-1] > self.compact_after else []
+
+    @cached_property
+    def _bytes_of(self) -> Callable[[Version], int]:
+        return cache(lambda version: stored_bytes(self.spark, version.path))
