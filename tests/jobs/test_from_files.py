@@ -3,6 +3,7 @@
 import io
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from tests.support import brute_force
@@ -10,9 +11,13 @@ from tests.support.awkward import awkward_tables
 from tests.support.data import assert_same_rows, assert_submission, frame
 from tests.support.raw_files import write_file, write_raw_files
 from tests.support.stores import behind_mount_table
-from traitlens.plans.from_files import predict_traits_from_audiovisual, predict_traits_from_files
+from traitlens.plans.from_files import (
+    predict_own_targets_with_own_lexicon,
+    predict_traits_from_audiovisual,
+    predict_traits_from_files,
+)
 from traitlens.plans.ingest import ingest_lexicons, ingest_transcript_folder
-from traitlens.schema import MEASUREMENTS, WORD_LIST_TABLES
+from traitlens.schema import EMOTIONS, MEASUREMENTS, WORD_LIST_TABLES
 from traitlens.sources.outputs import read_table
 
 # One of the awkward vloggers answers "NA" for their gender.
@@ -78,6 +83,43 @@ def test_main_job_takes_its_measurements_from_the_header(awkward, tmp_path, capl
     assert {"joy", "joy_", "a_b_c"} < reported and len(reported) == 26
 
 
+def test_targets_come_from_the_header_and_emotions_from_the_lexicon(awkward, tmp_path):
+    # The names clash with other columns and with each other, and the id is not the first.
+    categories = ["Calm", "calm", "calm", "it's ${x}", "0", "", "prop_i", "bit.rate", "warm`th", "é"]
+    renamed = dict(zip(EMOTIONS, categories, strict=True))
+    lexicon = [(word, renamed.get(tag, tag)) for word, tag in awkward_tables()["emotion_lexicon"]]
+    tables = awkward_tables() | {"emotion_lexicon": lexicon}
+    raw = str(write_raw_files(tmp_path / "raw", tables, MISSING))
+    usual = awkward.features
+    targets = {"warm`th": usual.agr, "Drive.1": usual.extr + usual.opn, "drive.1": usual.cons}
+    targets |= {"gender": usual.emot, "trait": -usual.extr, "self control": usual.cons + usual.emot}
+    scores = pd.DataFrame(targets)
+    scores.insert(1, "vlogId", scores.index)
+    scores.to_csv(f"{raw}/scores.csv", sep=" ", na_rep=MISSING, index=False)
+
+    returned = predict_own_targets_with_own_lexicon(
+        awkward.spark, raw, raw, str(tmp_path), missing=MISSING
+    )
+
+    table = brute_force.with_lexicon(awkward, lexicon, tmp_path / "stand-ins")
+    expected = brute_force.own_submission(table, targets)
+    assert_same_rows(returned, expected)
+    assert_submission(tmp_path, "Expected", expected)
+    assert set(frame(read_table(awkward.spark, f"{tmp_path}/model_summary")).trait) == set(targets)
+    reported = set(frame(read_table(awkward.spark, f"{tmp_path}/pruned_features")).feature)
+    assert {"Calm", "calm_", "Unusual", "prop_i_", "_"} < reported and len(reported) == 25 + 9
+
+
+@pytest.mark.parametrize("header", ["vlogId", "vlogId calm calm", "id calm", ""])
+def test_a_score_file_needs_an_id_and_different_targets(spark, raw, tmp_path, header):
+    write_file(tmp_path / "in/gender.csv", "vlogId gender\nV1 Male\n")
+    write_file(tmp_path / "in/scores.csv", f"{header}\n")
+
+    with pytest.raises(ValueError, match="scores.csv"):
+        predict_own_targets_with_own_lexicon(spark, f"{tmp_path}/in", raw, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_main_job_fails_on_a_missing_column_before_it_writes(spark, raw, tmp_path):
     write_file(tmp_path / "in/gender.csv", "vlogId gender\nV1 Male\n")
     write_file(tmp_path / "in/scores.csv", "vlogId Extr Agr Cons Emot\nV1 1 2 3 4\n")

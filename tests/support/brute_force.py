@@ -2,14 +2,15 @@
 
 import itertools
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
-from tests.support.data import Data
-from traitlens.schema import FEATURES, MEASUREMENTS, SCORES, TRAITS
+from tests.support.data import Data, write_tables
+from traitlens.schema import EMOTIONS, FEATURES, MEASUREMENTS, SCORES, TRAITS
 
 
 class LeastSquares:
@@ -65,6 +66,31 @@ def with_measurements(table: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
     return table.assign(**dict.fromkeys(MEASUREMENTS, 0.0) | others)
 
 
+def with_lexicon(data: Data, entries: Sequence[tuple[str, str]], scratch: Path) -> pd.DataFrame:
+    """The feature table under another emotion lexicon, whose categories stand in for the usual.
+
+    The spare emotions are constant, and so are pruned.
+    """
+    stand_ins = dict(zip(sorted({category for _, category in entries} - {"0"}), EMOTIONS))
+    write_tables(scratch, {"emotion_lexicon": [(w, stand_ins.get(c, c)) for w, c in entries]})
+    for table in data.folder.glob("*.parquet"):
+        if table.stem != "emotion_lexicon":
+            (scratch / table.name).symlink_to(table)
+    return Data(data.spark, scratch).features
+
+
+def own_submission(table: pd.DataFrame, targets: Mapping[str, pd.Series]) -> list[tuple]:
+    """The lines of a submission for other targets, of which the first tells who is rated."""
+    table = table.assign(extr=next(iter(targets.values())))
+    candidates, wide = kept(table), {}
+    for name, scores in targets.items():
+        own = table.assign(target=scores)
+        model = LeastSquares(rated(own), "target", screening(own, candidates, "target").index)
+        wide[name] = model.predict(unrated(own))
+    vloggers = sorted(unrated(table).index)
+    return [(f"{who}_{name}", wide[name][who]) for who in vloggers for name in sorted(targets)]
+
+
 def folds(ids: Sequence[str]) -> np.ndarray:
     return np.array([zlib.crc32(name.encode()) % 5 for name in ids])
 

@@ -13,13 +13,14 @@ from traitlens.operators.lexicons import WordLists
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.sentiment import (
     POLARITY_COLUMNS,
+    Emotions,
     emotion_columns,
     hit_counters,
     word_weights,
 )
 from traitlens.operators.style import style_columns, style_counters
 from traitlens.operators.words import join_words, tokenize
-from traitlens.schema import BASE_GENDER, ID
+from traitlens.schema import BASE_GENDER, EMOTIONS, ID
 
 
 def one_row_per_id(table: DataFrame, key: str = ID) -> DataFrame:
@@ -46,29 +47,36 @@ def entity_table(population: DataFrame, *side_tables: DataFrame, key: str = ID)
     return attach(one_row_per_id(population, key), key, *sides)
 
 
-def text_counters() -> dict[str, str]:
+def text_counters(emotions: Emotions = EMOTIONS) -> dict[str, str]:
     """The aggregates over tokens behind all text features. They add up across files and batches."""
-    return {"n_files": "count_if(coalesce(position, 1) = 1)"} | style_counters() | hit_counters()
+    n_files = {"n_files": "count_if(coalesce(position, 1) = 1)"}
+    return n_files | style_counters() | hit_counters(emotions)
 
 
-def text_counts(corpus: DataFrame, lists: WordLists, keys: Sequence[str] = (ID,)) -> DataFrame:
+def text_counts(
+    corpus: DataFrame, lists: WordLists, keys: Sequence[str] = (ID,), emotions: Emotions = EMOTIONS
+) -> DataFrame:
     """The ``text_counters`` for each key with a file.
 
     The texts are read once, each token is looked up once, and only partial counts are shuffled.
     """
-    tokens = join_words(tokenize(corpus, keep_empty=True), word_weights(lists), "left")
-    return aggregate(tokens, keys, **text_counters())
+    tokens = join_words(tokenize(corpus, keep_empty=True), word_weights(lists, emotions), "left")
+    return aggregate(tokens, keys, **text_counters(emotions))
 
 
-def features_from_counts(counts: DataFrame, key: str = ID) -> DataFrame:
+def features_from_counts(
+    counts: DataFrame, key: str = ID, emotions: Emotions = EMOTIONS
+) -> DataFrame:
     """``n_files`` and all style and sentiment features for each row of ``text_counts``."""
-    features = style_columns() | emotion_columns() | POLARITY_COLUMNS
+    features = style_columns() | emotion_columns(emotions) | POLARITY_COLUMNS
     return counts.selectExpr(key, "n_files", *named(features))
 
 
-def text_features(corpus: DataFrame, lists: WordLists, key: str = ID) -> DataFrame:
+def text_features(
+    corpus: DataFrame, lists: WordLists, key: str = ID, emotions: Emotions = EMOTIONS
+) -> DataFrame:
     """``n_files`` and all style and sentiment features for each key with a file."""
-    return features_from_counts(text_counts(corpus, lists, [key]), key)
+    return features_from_counts(text_counts(corpus, lists, [key], emotions), key, emotions)
 
 
 def features_per_text(corpus: DataFrame, lists: WordLists) -> DataFrame:
@@ -84,9 +92,12 @@ def encode_gender(entities: DataFrame) -> DataFrame:
     return entities.withColumn("gender", F.expr(encode_binary("gender", BASE_GENDER)))
 
 
-def assemble_features(entities: DataFrame, corpus: DataFrame, lists: WordLists) -> DataFrame:
+def assemble_features(
+    entities: DataFrame, corpus: DataFrame, lists: WordLists, emotions: Emotions = EMOTIONS
+) -> DataFrame:
     """The modelling table: each vlogger's side data beside their text features, gaps unfilled."""
-    return attach(encode_gender(entities), ID, text_features(corpus, lists).drop("n_files"))
+    spoken = text_features(corpus, lists, emotions=emotions).drop("n_files")
+    return attach(encode_gender(entities), ID, spoken)
 
 
 def audit_ids(

@@ -5,7 +5,7 @@ and its rows in the polarity lexicon; a lexicon that lacks the word contributes
 A negative word with three emotions thus counts as three negative hits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,9 @@ from traitlens.operators.reshape import aggregate, distinct_values, pivot_wider
 from traitlens.operators.words import drop_stop_words, join_words, tokenize
 from traitlens.schema import EMOTIONS, ID
 
+# The categories that become features. A mapping gives each one under the name of its feature.
+Emotions = Sequence[str] | Mapping[str, str]
+
 # The polarity features, from the counts n_negative and n_positive. Null if both are 0.
 POLARITY_COLUMNS = {
     "num_neg": "if(n_negative + n_positive > 0, n_negative, NULL)",
@@ -26,7 +29,12 @@ POLARITY_COLUMNS = {
 }
 
 
-def word_weights(lists: WordLists, emotions: Sequence[str] = EMOTIONS) -> DataFrame:
+def categories_of(lexicon: DataFrame) -> list[str]:
+    """The categories of an emotion lexicon in code-point order, without the tag for none."""
+    return [category for category in distinct_values(lexicon, "sentiment") if category != NO_TAG]
+
+
+def word_weights(lists: WordLists, emotions: Emotions = EMOTIONS) -> DataFrame:
     """One row per listed word: ``is_stop``, and what one token of it adds to each hit counter.
 
     Working out the combinations once per word lets a single lookup serve all features, and
@@ -37,13 +45,14 @@ def word_weights(lists: WordLists, emotions: Sequence[str] = EMOTIONS) -> DataFr
         tagged = "true" if tag is None else f"tag = {literal(tag)}"
         return f"count_if(source = '{source}' AND {tagged})"
 
+    tags = emotions if isinstance(emotions, Mapping) else {name: name for name in emotions}
     emotion_sides = f"greatest({rows_in('emotion')}, 1)"
     polarity_sides = f"greatest({rows_in('polarity')}, 1)"
     hits = {
         "n_hits": f"{emotion_sides} * {polarity_sides}",
         "n_negative": f"{emotion_sides} * {rows_in('polarity', 'negative')}",
         "n_positive": f"{emotion_sides} * {rows_in('polarity', 'positive')}",
-        **{f"hits_{e}": f"{rows_in('emotion', e)} * {polarity_sides}" for e in emotions},
+        **{f"hits_{e}": f"{rows_in('emotion', tags[e])} * {polarity_sides}" for e in emotions},
     }
     is_stop = f"{rows_in('stop')} > 0"
     weights = {name: f"if({is_stop}, 0, {count})" for name, count in hits.items()}
@@ -51,19 +60,19 @@ def word_weights(lists: WordLists, emotions: Sequence[str] = EMOTIONS) -> DataFr
     return aggregate(entries, ["word"], is_stop=is_stop, **weights)
 
 
-def hit_counters(emotions: Sequence[str] = EMOTIONS) -> dict[str, str]:
+def hit_counters(emotions: Emotions = EMOTIONS) -> dict[str, str]:
     """Aggregates over tokens that are joined to ``word_weights``. They add up across batches."""
     names = ["n_hits", "n_negative", "n_positive", *(f"hits_{emotion}" for emotion in emotions)]
     return {name: f"sum({quote(name)})" for name in names}
 
 
-def emotion_columns(emotions: Sequence[str] = EMOTIONS) -> dict[str, str]:
+def emotion_columns(emotions: Emotions = EMOTIONS) -> dict[str, str]:
     """Each emotion's share of all hits. Hits without one count too, so the sum may be below 1."""
     return {emotion: f"try_divide({quote('hits_' + emotion)}, n_hits)" for emotion in emotions}
 
 
 def hit_counts(
-    corpus: DataFrame, weights: DataFrame, key: str = ID, emotions: Sequence[str] = EMOTIONS
+    corpus: DataFrame, weights: DataFrame, key: str = ID, emotions: Emotions = EMOTIONS
 ) -> DataFrame:
     """The hit counters for each key with a hit."""
     hits = join_words(tokenize(corpus), weights.where("n_hits > 0"))
@@ -71,7 +80,7 @@ def hit_counts(
 
 
 def emotion_profile(
-    corpus: DataFrame, lists: WordLists, key: str = ID, emotions: Sequence[str] = EMOTIONS
+    corpus: DataFrame, lists: WordLists, key: str = ID, emotions: Emotions = EMOTIONS
 ) -> DataFrame:
     """The emotion shares and polarity features for each key with a hit."""
     counts = hit_counts(corpus, word_weights(lists, emotions), key, emotions)

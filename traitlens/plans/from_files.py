@@ -2,8 +2,8 @@
 
 import logging
 import re
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,21 +14,24 @@ from traitlens.models.selection import VERDICT_SCHEMA, Selection
 from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels, fit_together, save_models, train
 from traitlens.operators.features import assemble_features, entity_table
+from traitlens.operators.lexicons import WordLists
 from traitlens.operators.reshape import pivot_longer
+from traitlens.operators.sentiment import categories_of
 from traitlens.runtime.literals import small_table
 from traitlens.runtime.storage import materialize
 from traitlens.schema import (
+    EMOTIONS,
     GENDER_FILE,
     ID,
     ID_COLUMN,
     MEASUREMENTS,
+    POLARITY_FEATURES,
     SCORE_FILE,
-    SCORES,
-    TEXT_FEATURES,
+    STYLE_FEATURES,
     FileColumn,
     measurement_file,
 )
-from traitlens.sources.delimited import read_delimited, read_word_lists
+from traitlens.sources.delimited import read_delimited, read_header, read_word_lists
 from traitlens.sources.outputs import replace_table
 from traitlens.sources.submission import FILE_NAME, read_submission, write_submission
 from traitlens.sources.text_folder import read_corpus
@@ -39,6 +42,9 @@ log = logging.getLogger(__name__)
 TRANSCRIPT_FOLDER = "transcripts"
 GENDER_NAME, SCORES_NAME, MEASUREMENTS_NAME = "gender.csv", "scores.csv", "audiovisual.csv"
 
+# No column that comes from a user's header or lexicon may have one of these names.
+_RESERVED = ("", ID, "gender", "n_files", *STYLE_FEATURES, *POLARITY_FEATURES)
+
 
 def predict_traits_from_files(
     spark: SparkSession,
@@ -64,22 +70,38 @@ def predict_traits_from_files(
     its earlier version only once it is complete, so a stopped run can simply be repeated.
     ``parts`` fixes the number of files in ``predictions.csv``; with 1, it is a plain file.
     """
-    population = read_delimited(spark, f"{input_dir}/{GENDER_NAME}", GENDER_FILE, missing=missing)
-    scores = read_delimited(spark, f"{input_dir}/{SCORES_NAME}", SCORE_FILE, missing=missing)
-    measured = read_delimited(
-        spark, f"{input_dir}/{MEASUREMENTS_NAME}", _own_measurements, missing=missing
-    )
-    features = ("gender", *measured.columns[1:], *TEXT_FEATURES)
-    spec = replace(TRAIT_SPEC, features=features, cutoff=cutoff, threshold=threshold)
-    vloggers = entity_table(population, scores, measured)
-    word_lists = read_word_lists(spark, word_lists_dir)
-    corpus = read_corpus(spark, f"{input_dir}/{TRANSCRIPT_FOLDER}")
-    table = materialize(assemble_features(vloggers, corpus, word_lists))
+    raw = _RawFolder(spark, input_dir, missing)
+    emotions = {name: name for name in EMOTIONS}
+    table, spec = raw.modelling_table(SCORE_FILE, read_word_lists(spark, word_lists_dir), emotions)
+    return _fit_and_submit(table, replace(spec, cutoff=cutoff, threshold=threshold), output, parts)
 
-    selection, models = train(table, spec)
-    save_models(spark, models, f"{output}/models")
-    _report(table, selection, models, spec, output)
-    return _submit(table, models, spec, f"{output}/{FILE_NAME}", "Expected", parts)
+
+def predict_own_targets_with_own_lexicon(
+    spark: SparkSession,
+    input_dir: str,
+    word_lists_dir: str,
+    output: str,
+    cutoff: float = TRAIT_SPEC.cutoff,
+    threshold: float = TRAIT_SPEC.threshold,
+    missing: str = "NA",
+    parts: int = 0,
+) -> DataFrame:
+    """Predict whatever the score file holds, with one feature per category of the emotion lexicon.
+
+    Files, options and outputs are those of ``predict_traits_from_files``. But every column of
+    ``scores.csv`` except ``vlogId`` is a target, which the outputs name as it is written there, and
+    a vlogger counts as rated who has the first of them. Every category of ``emotion_lexicon.csv``
+    except ``0`` gives a share feature, whose name has underscores for all but letters and digits.
+    """
+    raw, word_lists = _RawFolder(spark, input_dir, missing), read_word_lists(spark, word_lists_dir)
+    categories = categories_of(word_lists.emotion)
+    emotions = dict(zip(_plain_names(categories), categories, strict=True))
+    score_file = raw.numeric_columns(SCORES_NAME, taken=emotions)
+    targets = [column.header for column in score_file[1:]]
+    if not targets or len(set(targets)) < len(targets):
+        raise ValueError(f"{SCORES_NAME} needs one or more different targets, but has {targets}")
+    table, spec = raw.modelling_table(score_file, word_lists, emotions)
+    return _fit_and_submit(table, replace(spec, cutoff=cutoff, threshold=threshold), output, parts)
 
 
 def predict_traits_from_audiovisual(
@@ -105,12 +127,47 @@ def predict_traits_from_audiovisual(
     return _submit(table, fit_together(table, spec), spec, f"{output}/{FILE_NAME}", "value", parts)
 
 
-def _own_measurements(header: Sequence[str]) -> list[FileColumn]:
-    """The id and all other fields of a header, under plain names that no other feature has."""
-    fields = [field for field in header if field != ID_COLUMN.header]
-    plain = (re.sub(r"\W", "_", field) for field in fields)
-    names = unused_names(plain, taken=[ID, "gender", *SCORES, *TEXT_FEATURES])
-    return [ID_COLUMN, *(FileColumn(*pair, "double") for pair in zip(fields, names, strict=True))]
+@dataclass(frozen=True)
+class _RawFolder:
+    """An input folder, in whose delimited files ``missing`` spells a missing value."""
+
+    spark: SparkSession
+    path: str
+    missing: str
+
+    def numeric_columns(self, file_name: str, taken: Iterable[str]) -> list[FileColumn]:
+        """The id and then all other fields of a file's header, under plain and unused names."""
+        header = read_header(self.spark, f"{self.path}/{file_name}")
+        fields = [field for field in header if field != ID_COLUMN.header]
+        named = zip(fields, _plain_names(fields, taken), strict=True)
+        return [ID_COLUMN, *(FileColumn(field, name, "double") for field, name in named)]
+
+    def modelling_table(
+        self, score_file: Sequence[FileColumn], word_lists: WordLists, emotions: Mapping[str, str]
+    ) -> tuple[DataFrame, ModelSpec]:
+        """The stored table of all vloggers, and which of its columns are features and targets."""
+        targets = {column.header: column.name for column in score_file[1:]}
+        sides = [self._read(GENDER_NAME, GENDER_FILE), self._read(SCORES_NAME, score_file)]
+        measured = self.numeric_columns(MEASUREMENTS_NAME, taken=[*emotions, *targets.values()])
+        vloggers = entity_table(*sides, self._read(MEASUREMENTS_NAME, measured))
+        corpus = read_corpus(self.spark, f"{self.path}/{TRANSCRIPT_FOLDER}")
+        table = materialize(assemble_features(vloggers, corpus, word_lists, emotions))
+        features = tuple(name for name in table.columns if name not in (ID, *targets.values()))
+        return table, ModelSpec(features, targets, label=score_file[1].name)
+
+    def _read(self, file_name: str, columns: Sequence[FileColumn]) -> DataFrame:
+        return read_delimited(self.spark, f"{self.path}/{file_name}", columns, missing=self.missing)
+
+
+def _plain_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    return unused_names((re.sub(r"\W", "_", name) for name in wanted), [*_RESERVED, *taken])
+
+
+def _fit_and_submit(table: DataFrame, spec: ModelSpec, output: str, parts: int) -> DataFrame:
+    selection, models = train(table, spec)
+    save_models(table.sparkSession, models, f"{output}/models")
+    _report(table, selection, models, spec, output)
+    return _submit(table, models, spec, f"{output}/{FILE_NAME}", "Expected", parts)
 
 
 def _report(

@@ -1,8 +1,9 @@
 """Read well-formed delimited files of any size. Files that may be dirty go to ``deliveries``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from traitlens.functions.sql import named, quote
 from traitlens.operators.lexicons import WordLists
@@ -12,41 +13,41 @@ from traitlens.schema import TABLE_SCHEMAS, FileColumn
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: Sequence[FileColumn] | Callable[[list[str]], Sequence[FileColumn]] | None = None,
+    columns: Sequence[FileColumn] | None = None,
     separator: str = " ",
     missing: str = "NA",
     multi_line: bool = False,
 ) -> DataFrame:
     """Read a file with a header, or a folder of such files.
 
-    ``columns`` are found by their header fields, in any order, and other fields are ignored. They
-    may also be given as a function of the header.
+    ``columns`` are found by their header fields, in any order, and other fields are ignored.
     A missing column, a value of the wrong type or a file with a different header fails the read.
     Without ``columns``, types are inferred in an extra pass and dots in names become underscores.
     ``multi_line`` allows line ends inside quotes, at the price of one task per file.
     """
-    reader = spark.read.options(
-        header=True,
-        sep=separator,
-        nullValue=missing,
-        escape='"',
-        multiLine=multi_line,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = _reader(spark, separator, multi_line).options(header=True, nullValue=missing)
     if columns is None:
         table = reader.csv(path, inferSchema=True)
         return table.toDF(*(name.replace(".", "_") for name in table.columns))
-    header = reader.csv(path).columns
-    columns = columns(header) if callable(columns) else columns
-    types = {column.header: column.type for column in columns}
-    absent = [field for field in types if field not in header]
+    labels = reader.csv(path).columns
+    by_position = _was_renamed(labels)
+    header = read_header(spark, path, separator, multi_line) if by_position else labels
+    absent = [column.header for column in columns if column.header not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; its header has {header}")
-    schema = ", ".join(f"{quote(field)} {types.get(field, 'string')}" for field in header)
-    renamed = {column.name: quote(column.header) for column in columns}
-    table = reader.schema(schema).csv(path, enforceSchema=_was_renamed(header))
-    return table.selectExpr(*named(renamed))
+    # Columns with the same header field take its places from left to right.
+    places = {field: compress(labels, map(field.__eq__, header)) for field in header}
+    chosen = {next(places[column.header]): column for column in columns}
+    types = (f"{quote(at)} {chosen[at].type if at in chosen else 'string'}" for at in labels)
+    table = reader.schema(", ".join(types)).csv(path, enforceSchema=by_position)
+    return table.selectExpr(*named({column.name: quote(at) for at, column in chosen.items()}))
+
+
+def read_header(
+    spark: SparkSession, path: str, separator: str = " ", multi_line: bool = False
+) -> list[str]:
+    """The fields of a file's first line as they are written, even blank and repeated ones."""
+    return [field or "" for field in _reader(spark, separator, multi_line).csv(path).first() or ()]
 
 
 def read_word_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,6 +67,12 @@ def read_word_lists(spark: SparkSession, folder: str) -> WordLists:
     return WordLists(*(read_word_list(spark, folder, name) for name in names))
 
 
+def _reader(spark: SparkSession, separator: str, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(
+        sep=separator, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
+    )
+
+
 def _was_renamed(header: Sequence[str]) -> bool:
     """Whether Spark numbered fields that are blank or equal but for case. They go by position."""
     stems = [field.removesuffix(str(place)).lower() for place, field in enumerate(header)]
