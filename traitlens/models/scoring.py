@@ -14,6 +14,8 @@ from traitlens.models.spec import TRAIT_SPEC, ModelSpec
 from traitlens.models.training import TraitModels
 from traitlens.runtime.batches import as_matrix
 
+BASELINE = "(Baseline)"
+
 # A row with a leverage this close to 1 decides its own fitted value, and has no Cook's distance.
 _FULL_LEVERAGE = 1 - 1e-10
 
@@ -69,6 +71,30 @@ def predict_with_intervals(
     )
 
 
+def explain(rows: DataFrame, models: TraitModels, spec: ModelSpec = TRAIT_SPEC) -> DataFrame:
+    """Per row, trait with a model and ``term``: the ``contribution`` to the row's prediction.
+
+    The baseline is the trait's mean over the rows that its model was fitted on. A feature adds its
+    slope times the distance of ``feature_value`` from its mean there, whatever its unit is. Both
+    are null where the value is; otherwise the contributions add up to the prediction.
+    """
+
+    def term(trait: str | None, name: str, value: str, contribution: str) -> dict[str, str]:
+        labels = {"trait": f"string({literal(trait)})", "term": literal(name)}
+        return labels | {"feature_value": value, "contribution": contribution}
+
+    terms = []
+    for trait, model in models.items():
+        terms.append(term(trait, BASELINE, NULL_DOUBLE, literal(model.target_mean)))
+        for feature, mean, slope in zip(model.estimated, model.means, model.slopes, strict=True):
+            value = f"double({quote(feature)})"
+            shift = f"{literal(slope)} * ({value} - {literal(mean)})"
+            terms.append(term(trait, feature, value, shift))
+    if not terms:
+        rows, terms = rows.limit(0), [term(None, BASELINE, NULL_DOUBLE, NULL_DOUBLE)]
+    return rows.selectExpr(quote(spec.key), stack(terms))
+
+
 def residuals(table: DataFrame, models: TraitModels, spec: ModelSpec = TRAIT_SPEC) -> DataFrame:
     """Per trait and row that its model was fitted on: the score minus the fitted value."""
 

@@ -42,6 +42,14 @@ def prediction_intervals(
     return scoring.predict_with_intervals(table.where(spec.unrated), models, spec, level)
 
 
+def explain_trait_predictions(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = TRAIT_SPEC
+) -> DataFrame:
+    """Show how far each feature moves an unrated vlogger's predictions from the training mean."""
+    table, models = table_and_models(spark, data_dir, spec)
+    return scoring.explain(table.where(spec.unrated), models, spec)
+
+
 def predict_with_filled_features(
     spark: SparkSession, data_dir: str, output: str | None = None, spec: ModelSpec = TRAIT_SPEC
 ) -> DataFrame:
