@@ -19,6 +19,9 @@ from traitlens.runtime.storage import materialize
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# About this many lists of a group's first rows meet in one task.
+_FAN_IN = 64
+
 
 def with_position(
     rows: DataFrame, order: Sequence[str | Column], name: str = "position"
@@ -44,7 +47,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int)
     """The first rows of each group under an SQL ``ORDER BY`` list, with their ``rank``.
 
     Every task first cuts its share of a group down to ``count`` rows, so a heavy group is never
-    gathered. Spark does that by itself for small counts; larger ones get a salted pass.
+    gathered. Spark does that by itself for small counts; larger ones get salted passes, with
+    fewer salts each time.
     """
 
     def leading(candidates: DataFrame, group: str) -> DataFrame:
@@ -52,9 +56,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int)
         return candidates.selectExpr("*", rank).where(f"rank <= {count}")
 
     spark = rows.sparkSession
-    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = f"pmod(xxhash64({quote_all(rows.columns)}), {task_count(spark)})"
+    is_large = count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    salts = task_count(spark) if is_large else 1
+    while salts > 1:
+        salt = f"pmod(xxhash64({quote_all(rows.columns)}), {salts})"
         rows = leading(rows, f"{quote_all(keys)}, {salt}").drop("rank")
+        salts //= _FAN_IN
     return leading(rows, quote_all(keys))
 
 
