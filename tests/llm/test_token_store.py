@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from tests.llm.brute_force import library_encoder
 from tests.llm.support import assert_rows, documents_of, odd_rows, prose, stored_rows
-from traitlens.llm import jobs
+from traitlens.llm import jobs, token_store
 from traitlens.llm.grammar import MIN_COUNT, compress
 from traitlens.llm.token_store import read_documents, read_span, write_tokens
 from traitlens.llm.tokenizer import vocabulary_path
@@ -84,10 +83,25 @@ def test_no_rows_make_an_empty_store_which_is_not_overwritten(spark, tmp_path):
     write_tokens(*arguments)
 
     assert_rows(read_documents(spark, str(tmp_path)), [])
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_tokens(*arguments)
 
 
+def test_a_write_that_stopped_between_the_two_tables_can_be_repeated(spark, tmp_path, monkeypatch):
+    arguments = vocabulary_path(jobs.WORD_TOKENIZER), str(tmp_path), 2
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(token_store, "replace_table", stop)
+        write_tokens(documents_of(spark, [(1, "first try")]), *arguments)
+    write_tokens(documents_of(spark, [(2, "second try")]), *arguments)
+
+    ids = library_encoder(jobs.WORD_TOKENIZER)("second try")
+    assert_rows(read_documents(spark, str(tmp_path)), [(2, 0, [*ids, 2])])
+
+
 def test_job_on_the_sample(sample):
     encode, expected, start = library_encoder(jobs.WORD_TOKENIZER), [], 0
     for key, text in sorted(stored_rows(sample, "documents", "doc_id", "text")):

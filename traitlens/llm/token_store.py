@@ -10,6 +10,8 @@ A store is a folder with two Parquet tables:
 ``parts``
     The tokens before each part (``part_start``) and in it. It is written last, so a store that
     has this table is complete.
+
+Each table moves into place only when it is whole, so a write that was stopped can be repeated.
 """
 
 import zlib
@@ -32,6 +34,8 @@ from traitlens.llm.staging import PerWorker
 from traitlens.llm.tokenizer import BATCH_BYTES, Tokenizer, ship_tokenizer
 from traitlens.operators.reshape import aggregate
 from traitlens.runtime.sizing import task_count
+from traitlens.runtime.storage import exists
+from traitlens.sources.outputs import publish, replace_table
 
 SHARD_TOKENS = 2**18
 
@@ -54,11 +58,14 @@ def write_tokens(
 
     Null keys come first, and rows with equal keys follow a hash of their texts. Repeated rows
     are all written. A null or empty text is its end id alone, a very long one spans several
-    grammars, other columns are ignored, and no rows make an empty store.
+    grammars, other columns are ignored, and no rows make an empty store. An unfinished store is
+    written anew, but a complete one is never replaced.
     """
     if not 0 < shard_tokens <= MAX_TOKENS:
         raise ValueError(f"shard_tokens must be from 1 to {MAX_TOKENS}")
     spark = documents.sparkSession
+    if exists(spark, f"{store}/parts"):
+        raise FileExistsError(f"a complete token store already exists at {store}")
     texts = documents.select(F.col(quote(key)).alias("id"), whole_text(text).alias("text"))
     order = ["id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
@@ -70,11 +77,11 @@ def write_tokens(
     )
     # Small row groups let a reader skip to the shards it wants.
     row_groups = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
-    shards.write.options(**row_groups).parquet(f"{store}/shards")
+    publish(spark, shards.write.format("parquet").options(**row_groups), f"{store}/shards")
 
     sizes = aggregate(spark.read.parquet(f"{store}/shards"), ["part"], part_tokens="sum(n_tokens)")
     part_start = "sum(part_tokens) OVER (ORDER BY part) - part_tokens AS part_start"
-    sizes.selectExpr("*", part_start).write.parquet(f"{store}/parts")
+    replace_table(sizes.selectExpr("*", part_start), f"{store}/parts")
 
 
 def read_documents(spark: SparkSession, store: str, key: str = "doc_id") -> DataFrame:
