@@ -36,14 +36,15 @@ def counted(trie: PhraseTrie, block: WordBlock) -> list[int]:
 @given(TEXTS, TEXTS)
 def test_a_trie_of_one_blocks_phrases_counts_them_in_another(source, texts):
     blocks = [WordBlock.of("en", pa.array(own, pa.string()), 3) for own in (["a", *source], texts)]
-    phrases = pa.concat_arrays(list(blocks[0].phrases()))
+    by_size, uses = zip(*blocks[0].phrases(), strict=True)
+    phrases = pa.concat_arrays(by_size)
     known, counts = (
         brute_force.phrase_counts((("en", text) for text in own), 3)
         for own in (["a", *source], texts)
     )
 
     keys = [("en", tuple(phrase.split(" "))) for phrase in phrases.to_pylist()]
-    assert sorted(keys) == sorted(known)
+    assert sorted(zip(keys, np.concatenate(uses), strict=True)) == sorted(known.items())
     assert counted(PhraseTrie.of(phrases), blocks[1]) == [counts[key] for key in keys]
 
 
@@ -74,6 +75,20 @@ def test_odd_rows(spark, cluster_like):
     assert_rows(found, brute_force.collocations(brute_force.phrase_counts(corpus()), 5, 150))
 
 
+def test_a_phrase_spread_thinly_over_all_chunks_is_a_candidate(spark, monkeypatch):
+    for name, size in {"_BLOCK_BYTES": 300, "_CHUNK_WORDS": 100, "_PAGE_CANDIDATES": 5}.items():
+        monkeypatch.setattr(phrase_counts, name, size)
+    rows = [("en", f"evenly spread. {prose(seed, 20)}") for seed in range(60)]
+    rows.append(("en", "only here. " * 60 + "one short. " * 59))
+
+    found = phrase_counts.frequent_phrases(documents_of(spark, rows, SCHEMA), "text", "lang", 60, 2)
+
+    counts = brute_force.phrase_counts(rows, 2)
+    frequent = {(" ".join(words), f) for (_, words), f in counts.items() if f >= 60}
+    assert {("evenly spread", 60), ("only here", 60)} < frequent
+    assert_rows(found.select("phrase", "f"), frequent)
+
+
 def test_what_exceeds_the_broadcast_limit_goes_out_in_shares(spark, monkeypatch):
     limit, sizes, broadcast = 12_000, [], spark.sparkContext.broadcast
 

@@ -118,13 +118,18 @@ def unpack(packed: bytes, dtype: type[np.integer]) -> np.ndarray:
     return np.column_stack(np.split(planes, little_endian.itemsize)).view(little_endian).ravel()
 
 
+def pack_steps(rising: np.ndarray) -> bytes:
+    """Compress rising integers as their differences, whose running sum gives them back."""
+    return pack(np.diff(rising, prepend=rising.dtype.type(0)))
+
+
 def pack_words(words: pa.Array) -> bytes:
-    """Compress strings that hold no space."""
-    joined = pc.binary_join(lists_of(words.cast(pa.binary()), [0, len(words)]), b" ")
+    """Compress strings that hold no line feed."""
+    joined = pc.binary_join(lists_of(words.cast(pa.binary()), [0, len(words)]), b"\n")
     return zstandard.compress(joined[0].as_py(), level=1)
 
 
 def unpack_words(packed: bytes) -> pa.Array:
     """The one or more strings that ``pack_words`` was given."""
     joined = zstandard.decompress(packed)
-    return pc.split_pattern(strings_of(joined, np.array([0, len(joined)])), " ").flatten()
+    return pc.split_pattern(strings_of(joined, np.array([0, len(joined)])), "\n").flatten()

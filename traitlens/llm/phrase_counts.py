@@ -3,10 +3,13 @@
 1. The texts are read once and stored as blocks of word numbers.
 2. Size by size, phrases that cannot be frequent are ruled out: those that contain a phrase that
    was ruled out (the Apriori rule), and those whose hash bucket is too empty (Park, Chen and Yu,
-   1995). Neither test loses a frequent phrase. What is left in the blocks are the candidates.
-3. The candidates become double-array tries, which are broadcast. Each task walks its blocks
+   1995). Neither test loses a frequent phrase.
+3. A frequent phrase must have, in some chunk of blocks, that chunk's share of the minimum count
+   (Savasere, Omiecinski and Navathe, 1995). Those of the remaining ones that do are the candidates.
+4. The candidates become double-array tries, which are broadcast. Each task walks its blocks
    through them and counts the accepting states, and the tasks' counts are summed.
 
+Counts travel as packed pages of consecutive numbers, added up within a chunk beforehand.
 Bucket flags and tries that exceed the broadcast limit go out in shares, one per pass over the
 blocks. Their size follows the corpus's words divided by ``min_count``, so let both grow together.
 """
@@ -19,16 +22,25 @@ from functools import cache, partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote
 from traitlens.llm import double_array, word_blocks
-from traitlens.llm.arrays import byte_batches, lists_of, pack, runs, unpack
+from traitlens.llm.arrays import (
+    byte_batches,
+    lists_of,
+    pack,
+    pack_words,
+    runs,
+    unpack,
+    unpack_words,
+)
 from traitlens.llm.double_array import PhraseTrie
 from traitlens.llm.rows import whole_text
 from traitlens.llm.staging import stage
-from traitlens.llm.word_blocks import WordBlock, read_blocks
+from traitlens.llm.word_blocks import WordBlock, read_blocks, read_chunks
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate
 from traitlens.runtime.sizing import task_count, use_all_cores
@@ -40,10 +52,15 @@ BROADCAST_BYTES = 32 * 2**20
 UNKNOWN_LANGUAGE = "und"
 
 _BLOCK_BYTES = 8 * 2**20
+_CHUNK_WORDS = 2**22
 
 # There are so many buckets that the average one holds this share of the minimum count.
 _BUCKET_LOAD = 0.08
 _PAGE_BUCKETS = 2**18
+_POSTINGS = "page int, steps binary, counts binary"
+
+# The candidates are told apart in pages of about this many.
+_PAGE_CANDIDATES = 2**17
 
 # A trie is made of this share of the broadcast limit in phrases, and packs to about as much.
 _TRIE_SHARE = 1 / 8
@@ -79,7 +96,8 @@ def frequent_phrases(
         totals = stage(aggregate(blocks, ["lang"], n="sum(n_open[0])"))
         for size in range(1, max_words + 1):
             blocks = _rule_out_rare(blocks, size, min_count, broadcast_bytes, folders)
-        counts = _count_candidates(blocks, _build_tries(blocks, broadcast_bytes), min_count)
+        tries = _build_tries(_list_candidates(blocks, min_count), broadcast_bytes)
+        counts = _count_candidates(blocks, tries, min_count)
         return stage(lookup_join(counts, totals, ["lang"], "inner", ["phrase"]), result)
 
 
@@ -102,17 +120,12 @@ def _rule_out_rare(
         return blocks
 
     def flag_page(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_PAGE_BUCKETS, np.int64)
-        for posting in (row for batch in postings for row in batch.to_pylist()):
-            buckets = np.cumsum(unpack(posting["steps"], np.int32))
-            totals[buckets] += unpack(posting["counts"], np.int32)
+        page, totals = _sum_page(postings)
         flags = np.packbits(totals >= min_count, bitorder="little").tobytes()
-        yield pa.record_batch({"page": [posting["page"]], "flags": [flags]})
+        yield pa.record_batch({"page": [page], "flags": [flags]})
 
-    post = partial(_post_buckets, size=size, n_pages=n_pages)
-    postings = blocks.mapInArrow(post, "page int, steps binary, counts binary")
-    by_page = postings.repartitionById(min(n_pages, task_count(blocks.sparkSession)), "page")
-    pages = stage(by_page.groupBy("page").applyInArrow(flag_page, "page bigint, flags binary"))
+    postings = blocks.mapInArrow(partial(_post_buckets, size=size, n_pages=n_pages), _POSTINGS)
+    pages = stage(_by_page(postings, n_pages).applyInArrow(flag_page, "page bigint, flags binary"))
     pages_per_share = max(8 * broadcast_bytes // _PAGE_BUCKETS, 1)
     for first in range(0, n_pages, pages_per_share):
         share = range(first, min(first + pages_per_share, n_pages))
@@ -146,19 +159,37 @@ def _buckets(block: WordBlock, size: int, n_pages: int) -> tuple[np.ndarray, np.
 
 
 def _post_buckets(batches: Batches, size: int, n_pages: int) -> Batches:
-    """Each block's counts by bucket, so that even the most frequent phrase sends one number."""
-    for block in read_blocks(batches):
-        buckets = np.sort(_buckets(block, size, n_pages)[1])
+    """Each chunk's counts by bucket, so that even the most frequent phrase sends one number."""
+    for chunk in read_chunks(batches, _CHUNK_WORDS):
+        buckets = np.concatenate([_buckets(block, size, n_pages)[1] for block in chunk])
+        buckets.sort()
         firsts, counts = runs(buckets)
-        pages, places = np.divmod(buckets[firsts], _PAGE_BUCKETS)
-        starts, _ = runs(pages)
-        steps = np.diff(places, prepend=0)
-        steps[starts] = places[starts]
-        packed = {
-            name: pa.array(map(pack, np.split(numbers.astype(np.int32), starts)[1:]), pa.binary())
-            for name, numbers in {"steps": steps, "counts": counts}.items()
-        }
-        yield pa.record_batch({"page": pages[starts].astype(np.int32), **packed})
+        yield _as_postings(buckets[firsts], counts)
+
+
+def _as_postings(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The counts of rising numbers, as a row of ``_POSTINGS`` for each page that has any."""
+    starts, lengths = runs(numbers // _PAGE_BUCKETS)
+    pages = [slice(start, start + length) for start, length in zip(starts, lengths, strict=True)]
+    steps = (np.diff(numbers[page] % _PAGE_BUCKETS, prepend=0) for page in pages)
+    packed = {
+        name: pa.array((pack(own.astype(np.uint32)) for own in values), pa.binary())
+        for name, values in {"steps": steps, "counts": (counts[page] for page in pages)}.items()
+    }
+    return pa.record_batch({"page": (numbers[starts] // _PAGE_BUCKETS).astype(np.int32), **packed})
+
+
+def _by_page(rows: DataFrame, n_pages: int) -> GroupedData:
+    return rows.repartitionById(min(n_pages, task_count(rows.sparkSession)), "page").groupBy("page")
+
+
+def _sum_page(postings: Batches) -> tuple[int, np.ndarray]:
+    """The page that some postings belong to, and the total count of each of its numbers."""
+    totals = np.zeros(_PAGE_BUCKETS, np.int64)
+    for posting in (row for batch in postings for row in batch.to_pylist()):
+        numbers = np.cumsum(unpack(posting["steps"], np.uint32))
+        totals[numbers] += unpack(posting["counts"], np.uint32)
+    return posting["page"], totals
 
 
 def _prune_blocks(
@@ -176,16 +207,53 @@ def _prune_blocks(
         yield block.without(starts[is_rare], size).to_batch()
 
 
-def _build_tries(blocks: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """A ``trie`` per range of candidates, with its ``phrases`` and the ``share`` it is sent in."""
+def _list_candidates(blocks: DataFrame, min_count: int) -> DataFrame:
+    """A stored table with the ``lang`` and ``phrase`` of each candidate."""
+    sums = "sum(n_open[0])", "sum(aggregate(n_open, 0L, (total, n) -> total + n))"
+    n_words, n_open = (n or 1 for n in blocks.selectExpr(*sums).first())
+    n_pages = math.ceil(n_open / min_count / _PAGE_CANDIDATES)
+
+    def unite_page(proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        different = defaultdict(set)
+        for proposal in (row for batch in proposals for row in batch.to_pylist()):
+            different[proposal["lang"]].update(unpack_words(proposal["phrases"]).to_numpy(False))
+        for lang, phrases in different.items():
+            yield pa.record_batch({"lang": [lang] * len(phrases), "phrase": sorted(phrases)})
+
+    propose = partial(_propose, min_count=min_count, n_words=n_words, n_pages=n_pages)
+    by_page = _by_page(blocks.mapInArrow(propose, "page int, lang string, phrases binary"), n_pages)
+    return stage(by_page.applyInArrow(unite_page, "lang string, phrase string"))
+
+
+def _propose(batches: Batches, min_count: int, n_words: int, n_pages: int) -> Batches:
+    """The phrases that are as frequent in a chunk as ``min_count`` is among all ``n_words``."""
+    for chunk in read_chunks(batches, _CHUNK_WORDS):
+        found, own_words = defaultdict(list), 0
+        for block in chunk:
+            found[block.lang] += block.phrases()
+            own_words += len(block.codes)
+        for lang, parts in found.items():
+            spelled, counts = zip(*parts, strict=True)
+            coded = pa.concat_arrays(spelled).dictionary_encode()
+            totals = np.bincount(coded.indices.to_numpy(), np.concatenate(counts))
+            phrases = coded.dictionary.filter(totals >= -(-min_count * own_words // n_words)).sort()
+            hashes = map(xxhash.xxh32_intdigest, phrases.cast(pa.binary()).to_numpy(False))
+            pages = (np.fromiter(hashes, np.int64) % n_pages).astype(np.int32)
+            order = np.argsort(pages, kind="stable")
+            starts, _ = runs(pages[order])
+            packed = [pack_words(phrases.take(own)) for own in np.split(order, starts)[1:]]
+            if packed:
+                columns = {"page": pages[order[starts]], "lang": [lang] * len(packed)}
+                yield pa.record_batch({**columns, "phrases": packed})
+
+
+def _build_tries(candidates: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """A trie per range of candidates, with its ``phrases`` and the ``share`` it is sent in.
+
+    The phrases of all tries are numbered through, and those of each from ``first``.
+    """
     trie_bytes = math.ceil(_TRIE_SHARE * broadcast_bytes)
 
-    def list_candidates(batches: Batches) -> Batches:
-        for block in read_blocks(batches):
-            for phrases in block.phrases():
-                languages = pa.repeat(block.lang, len(phrases))
-                yield pa.record_batch({"lang": languages, "phrase": phrases})
-
     def build(batches: Batches) -> Batches:
         for batch in byte_batches(batches, "phrase", trie_bytes):
             languages = batch["lang"].dictionary_encode().indices.to_numpy()
@@ -194,34 +262,45 @@ def _build_tries(blocks: DataFrame, broadcast_bytes: int) -> DataFrame:
                 row = pa.RecordBatch.from_pylist([{"lang": own["lang"][0], **trie.to_row()}])
                 yield row.append_column("phrases", lists_of(own["phrase"], [0, len(own)]))
 
-    candidates = stage(blocks.mapInArrow(list_candidates, "lang string, phrase string").distinct())
     (n_bytes,) = candidates.selectExpr("coalesce(sum(octet_length(phrase)), 1)").first()
-    tasks = min(math.ceil(n_bytes / trie_bytes), task_count(blocks.sparkSession))
+    tasks = min(math.ceil(n_bytes / trie_bytes), task_count(candidates.sparkSession))
     ranges = candidates.repartitionByRange(tasks, "lang", "phrase")
     tries = ranges.sortWithinPartitions("lang", "phrase").mapInArrow(
         build, f"lang string, {double_array.SCHEMA}, phrases array<string>"
     )
     size = " + ".join(f"octet_length({name})" for name, kind in tries.dtypes if kind == "binary")
-    tries = stage(tries.selectExpr("monotonically_increasing_id() AS trie", f"{size} AS size", "*"))
-    share = f"(sum(size) OVER (ORDER BY trie) - size) DIV {broadcast_bytes} AS share"
-    return tries.join(tries.selectExpr("trie", share), "trie")
+    extents = f"{size} AS size", "size(phrases) AS n_phrases"
+    tries = stage(tries.selectExpr("monotonically_increasing_id() AS trie", *extents, "*"))
+    numbered = tries.selectExpr(
+        "trie",
+        f"(sum(size) OVER (ORDER BY trie) - size) DIV {broadcast_bytes} AS share",
+        "sum(n_phrases) OVER (ORDER BY trie) - n_phrases AS first",
+    )
+    return tries.join(stage(numbered), "trie")
 
 
 def _count_candidates(blocks: DataFrame, tries: DataFrame, min_count: int) -> DataFrame:
     """The ``lang``, ``phrase`` and count ``f`` of the candidates that prove to be frequent."""
+    extent = "coalesce(max(share), 0)", "coalesce(sum(n_phrases), 0)"
+    last_share, n_candidates = tries.selectExpr(*extent).first()
+
+    def keep_frequent(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, totals = _sum_page(postings)
+        frequent = np.flatnonzero(totals >= min_count)
+        yield pa.record_batch({"entry": page * _PAGE_BUCKETS + frequent, "f": totals[frequent]})
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return aggregate(counts, ["trie", "entry"], f="sum(f)").where(f"f >= {min_count}")
+    def add_up(postings: DataFrame) -> DataFrame:
+        by_page = _by_page(postings, n_candidates // _PAGE_BUCKETS + 1)
+        return by_page.applyInArrow(keep_frequent, "entry bigint, f bigint")
 
     def count_share(share: int) -> DataFrame:
         own = tries.where(f"share = {share}").drop("phrases")
-        schema = "trie bigint, entry bigint, f bigint"
-        return _pass_with(own, blocks, _walk_blocks, schema, finish=add_up)
+        return _pass_with(own, blocks, _walk_blocks, _POSTINGS, finish=add_up)
 
-    (last_share,) = tries.selectExpr("coalesce(max(share), 0)").first()
     counts = reduce(DataFrame.union, map(count_share, range(last_share + 1)))
-    entries = tries.selectExpr("trie", "lang", "posexplode(phrases) AS (entry, phrase)")
-    return stage(entries.join(counts, ["trie", "entry"]).select("lang", "phrase", "f"))
+    listed = tries.selectExpr("first", "lang", "posexplode(phrases) AS (place, phrase)")
+    entries = listed.selectExpr("first + place AS entry", "lang", "phrase")
+    return stage(entries.join(counts, "entry").select("lang", "phrase", "f"))
 
 
 def _walk_blocks(batches: Batches, packed: pa.Table) -> Batches:
@@ -230,13 +309,12 @@ def _walk_blocks(batches: Batches, packed: pa.Table) -> Batches:
     @cache
     def tries_of(lang: str) -> dict[int, PhraseTrie]:
         rows = packed.filter(pc.equal(packed["lang"], lang)).to_pylist()
-        return {row["trie"]: PhraseTrie.from_row(row) for row in rows}
+        return {row["first"]: PhraseTrie.from_row(row) for row in rows}
 
     totals = defaultdict(int)
     for block in read_blocks(batches):
-        for number, trie in tries_of(block.lang).items():
-            totals[number] += trie.count(block.words, block.codes, block.reach)
-    for number, counts in totals.items():
+        for first, trie in tries_of(block.lang).items():
+            totals[first] += trie.count(block.words, block.codes, block.reach)
+    for first, counts in totals.items():
         seen = np.flatnonzero(counts)
-        columns = {"trie": np.full_like(seen, number), "entry": seen, "f": counts[seen]}
-        yield pa.record_batch(columns)
+        yield _as_postings(first + seen, counts[seen])

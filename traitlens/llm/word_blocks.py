@@ -6,6 +6,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,11 @@ class WordBlock:
         renumbered = order.argsort().astype(np.int32)[codes]
         return WordBlock(self.lang, words, renumbered, reach[reach > 0])
 
-    def phrases(self) -> Iterator[pa.Array]:
-        """The different phrases that are not ruled out, size by size."""
+    def phrases(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The different phrases that are not ruled out and their counts, size by size."""
         starts, numbers, spelled = np.arange(len(self.codes)), self.codes, self.words
         for size in range(1, self.reach.max(initial=0) + 1):
-            yield spelled
+            yield spelled, np.bincount(numbers, minlength=len(spelled))
             goes_on = self.reach[starts] > size
             starts, shorter = starts[goes_on], numbers[goes_on].astype(np.int64)
             pairs = pa.array(shorter * len(self.words) + self.codes[starts + size])
@@ -121,6 +122,18 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[WordBlock]:
             yield WordBlock(row["lang"], unpack_words(row["words"]), *arrays)
 
 
+def read_chunks(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[Iterator[WordBlock]]:
+    """Like ``read_blocks``, in runs of about ``n_words``. Each must be used up before the next."""
+    seen = 0
+
+    def chunk_of(block: WordBlock) -> int:
+        nonlocal seen
+        seen += len(block.codes)
+        return seen // n_words
+
+    return (chunk for _, chunk in groupby(read_blocks(batches), chunk_of))
+
+
 def _closed_downward(reach: np.ndarray) -> np.ndarray:
     """Let no phrase reach further than it would without its first word."""
     for _ in range(1, reach.max(initial=0)):
