@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 import tiktoken
 from pyspark.sql import SparkSession
 
 import corpus_pipeline
-from tests.llm.support import assert_rows, documents_of, prose, sha256
+from tests.llm.support import assert_extras_kept, assert_rows, documents_of, prose, sha256
 from traitlens.llm import byte_bpe, jobs, tables
+from traitlens.llm.resuming import resumable_table
 from traitlens.llm.tokenizer import vocabulary_path
 from traitlens.runtime.literals import small_table
 from traitlens.runtime.storage import matching_paths, shared_folder
@@ -20,7 +23,7 @@ ASSIGNMENT = "password=made.up.for.a.test"
 
 
 def write_folder(spark: SparkSession, folder: Path, rows: list[tuple]) -> str:
-    labels = [(key, 1, 0) for key in range(30)] + [(None, 1, 0), (31, None, None)]
+    labels = [(key, 1, 0) for key in range(60)] + [(None, 1, 0), (61, None, None)]
     tables = {
         "documents": documents_of(spark, [(*row, "xx", None, None) for row in rows], SCHEMA),
         "labels": small_table(spark, labels, "doc_id bigint, quality int, toxic int"),
@@ -55,15 +58,62 @@ def test_planted_cases_are_caught_and_only_the_result_is_left(spark, cluster_lik
         ids = encoding.encode_ordinary(text)
         expected.append((key, ids, len(ids), sha256(text)))
     assert_rows(result, expected)
-    assert len(set(matching_paths(spark, stages)) - before) == 1
+    assert set(matching_paths(spark, stages)) == before
+
+
+def test_a_stopped_run_goes_on_from_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    clean = [(key, prose(key, 200)) for key in range(70)]
+    secret = (500, f"{prose(500, 100)} {ASSIGNMENT} {prose(501, 100)}")
+    folder = write_folder(spark, tmp_path / "data", [])
+    plain = [(key, text, "xx") for key, text in [*clean, secret, (501, None)]]
+    documents = small_table(spark, plain, "doc_id bigint, text string, lang string")
+    documents.write.parquet(f"{folder}/documents.parquet", mode="overwrite")
+    names, begun = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def watched(name, apply):
+        def stage(*arguments):
+            begun.append(name)
+            if len(begun) == 4:
+                return arguments[1].where("assert_true(doc_id < 9, 'lost on purpose') IS NULL")
+            return apply(*arguments)
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="lost on purpose"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    results = [corpus_pipeline.run(spark, folder, f"{tmp_path}/out") for _ in range(2)]
+
+    assert begun == names[:4] + names[3:]
+    kept = [*clean, (500, secret[1].replace(ASSIGNMENT, "password=[REDACTED]"))]
+    for result in results:
+        assert_rows(result.select("doc_id", "decoded_sha256"), [(k, sha256(t)) for k, t in kept])
+    stored = [pq.read_table(f"{tmp_path}/out/{n}_{name}") for n, name in enumerate(names, 1)]
+    assert [table.num_rows for table in stored] == [len(kept)] * 5
+    assert [table.column_names for table in stored[:-1]] == [documents.columns] * 4
+
+
+def test_a_finished_table_is_made_again_only_when_a_source_has_changed(spark, tmp_path):
+    def doubled(note: str) -> list:
+        source = spark.read.parquet(f"{tmp_path}/source")
+        rows = source.selectExpr("2 * id AS id", f"'{note}' AS note")
+        return sorted(resumable_table(f"{tmp_path}/doubled", [source], lambda: rows).collect())
+
+    spark.range(1, 2).write.parquet(f"{tmp_path}/source")
+    assert doubled("first") == doubled("second") == [(2, "first")]
+
+    spark.range(2, 3).write.parquet(f"{tmp_path}/source", mode="append")
+    assert doubled("third") == [(2, "third"), (4, "third")]
 
 
 def test_redaction_updates_the_length_of_changed_texts_only(spark):
     rows = [(1, ASSIGNMENT, "xx", "a", 27), (2, "plain", None, None, None), (3, None, "xx", "a", 4)]
 
-    redacted = corpus_pipeline.redact(spark, small_table(spark, rows, SCHEMA), "unused")
+    redacted = corpus_pipeline.redact(spark, documents_of(spark, rows, SCHEMA), "unused")
 
-    assert_rows(redacted, [(1, "password=[REDACTED]", "xx", "a", 19), *rows[1:]])
+    expected = [(1, "password=[REDACTED]", "xx", "a", 19), *rows[1:]]
+    assert_rows(redacted.select(redacted.columns[:5]), expected)
+    assert_extras_kept(redacted)
 
 
 def test_stages_keep_the_columns_and_take_an_empty_table(spark, tmp_path):
