@@ -3,7 +3,7 @@
 A window of an item occurs in a document only if all its shingles do, each at its own offset. So
 when the shingles are ordered by their rarity in the corpus, the necessary prefix is the single
 rarest one. Only that is joined, length and position must leave room for the window around it,
-and the few candidates that remain are compared word for word.
+and the few places that remain are spelled out and compared with the windows.
 
 A first pass only counts: each shingle's occurrences, and each document's. The second one joins the
 prefixes to the documents that have shingles enough for a window, so no other occurrence is stored.
@@ -85,7 +85,8 @@ def _find_leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Da
         prefixes = stage(_prefixes(shingles, frequencies))
         suspected = join_findings(texts, F.col("row_key"), suspects, "left_semi")
         candidates = stage(_candidates(_shingles_of(suspected, widths), prefixes))
-        hits = stage(_verified(texts, candidates))
+        spelled = stage(_spelled_out(texts, candidates))
+        hits = stage(lookup_join(spelled, prefixes, ["passage"], "left_semi", ["row_key", "start"]))
         leaked = hits.select("row_key", "passage").distinct()
         items = lookup_join(leaked, item_windows, ["passage"], "inner", ["row_key"])
         item_ids = aggregate(items, ["row_key"], item_ids="sort_array(collect_set(item_id))")
@@ -176,17 +177,18 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def _candidates(everywhere: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Per row, the windows that may occur in it, with the word at which each would start."""
+    """Per row, the places that may hold a window: at most one per word and length of window."""
     placed = _join_shingles(everywhere, prefixes).selectExpr("*", "position - offset AS start")
     fitting = placed.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-    return aggregate(fitting, ["row_key"], candidates="collect_set((start, length, passage))")
+    return aggregate(fitting, ["row_key"], candidates="collect_set((start, length))")
 
 
-def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    suspects = join_findings(texts, F.col("row_key"), candidates, "inner")
-    occurring = f"filter(candidates, c -> {_passage('c.start', 'c.length')} = c.passage)"
+def _spelled_out(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``passage`` that a row really has at each of its candidates, from ``start`` to ``end``."""
+    place = f"({_passage('c.start', 'c.length')} AS passage, c.start AS start, c.length AS n)"
     return (
-        suspects.select("row_key", "candidates", _words(F.col("text")))
-        .selectExpr("row_key", f"inline({occurring})")
-        .selectExpr("row_key", "passage", "start", "start + length AS end")
+        join_findings(texts, F.col("row_key"), candidates, "inner")
+        .select("row_key", "candidates", _words(F.col("text")))
+        .selectExpr("row_key", f"inline(transform(candidates, c -> {place}))")
+        .selectExpr("row_key", "passage", "start", "start + n AS end")
     )
