@@ -78,6 +78,21 @@ def test_most_pairs_of_tiles_are_skipped_among_clusters(spark, monkeypatch, capl
     assert n_pairs < 0.25 * n_tiles * (n_tiles + 1) / 2
 
 
+def test_tiles_of_the_usual_size_keep_clusters_apart():
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(40, 64)).repeat(4_096, axis=0)
+    vectors = draw.permutation(vectors + draw.normal(size=vectors.shape) * 0.3)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    points = tiling.leading_coordinates(vectors)
+    cells = tiling.nearest_pivots(points, tiling.choose_pivots(points[:2_560], 640))
+    tiles = np.array_split(vectors[cells.argsort()], 77)
+    lists = pa.array([tiling.Bounds.of_directions(tile).enclosing() for tile in tiles])
+
+    bounds = tiling.Bounds.from_lists(lists)
+    assert bounds.may_link(bounds, 0.93).mean() < 0.15
+
+
 # Few dimensions leave the proof to the box, and many to the cone.
 @pytest.mark.parametrize(("dimensions", "spread"), [(3, 0.1), (8, 0.3), (200, 0.3)])
 def test_bounds_rule_out_far_tiles_but_never_a_link(dimensions, spread):

@@ -25,7 +25,14 @@ from traitlens.functions.sql import named, quote
 from traitlens.llm.components import spanning_stars, with_leaders
 from traitlens.llm.rows import row_key
 from traitlens.llm.staging import stage
-from traitlens.llm.tiling import LEADING_AXES, Bounds, CellTree, close_pairs, leading_coordinates
+from traitlens.llm.tiling import (
+    LEADING_AXES,
+    Bounds,
+    choose_pivots,
+    close_pairs,
+    leading_coordinates,
+    nearest_pivots,
+)
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
@@ -38,9 +45,9 @@ log = logging.getLogger(__name__)
 THRESHOLD = 0.93
 TILE_VECTORS = 2_048
 
-# The order of the vectors is fitted to a sample of a few per tile, and of no more than this.
+# The pivots are chosen from a sample of a few vectors per tile, and of no more than this.
 SAMPLE_VECTORS = 2**16
-_SAMPLED_PER_TILE = 32
+_SAMPLED_PER_TILE, _SAMPLED_PER_PIVOT = 32, 4
 
 # Only vectors that agree in these are compared.
 _GROUP = ["label", "dimensions"]
@@ -104,7 +111,7 @@ def embedding_groups(
         n_tiles = distinct.count() // tile_vectors + 1
         n_sampled = min(n_tiles * _SAMPLED_PER_TILE, sample_vectors)
         sample = distinct.where(f"digest_0 % {n_tiles * tile_vectors // n_sampled + 1} = 0")
-        nodes = _number_by_cell(distinct, axes, _fit_cells(sample, axes, n_sampled))
+        nodes = _number_by_cell(distinct, axes, _sample_pivots(sample, axes, n_sampled))
         tiles = stage(_cut_into_tiles(nodes, axes, tile_vectors))
         pairs = close_pairs(tiles, _GROUP, n_tiles - 1, threshold)
         if log.isEnabledFor(logging.INFO):
@@ -151,8 +158,8 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments)[1][:, ::-1]
 
 
-def _fit_cells(sample: DataFrame, axes: Broadcast, most: int) -> CellTree:
-    """A tree with a cell for every one or two vectors of a sample, which is cut off at ``most``."""
+def _sample_pivots(sample: DataFrame, axes: Broadcast, most: int) -> np.ndarray:
+    """One or more pivots from a sample of vectors, which is cut off at ``most``."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,17 +167,19 @@ def _fit_cells(sample: DataFrame, axes: Broadcast, most: int) -> CellTree:
 
     points = sample.select("vector").mapInArrow(project, "point array<double>").limit(most)
     coordinates = points.toArrow()["point"].combine_chunks().flatten().to_numpy()
-    return CellTree.fit(coordinates.reshape(-1, LEADING_AXES + 1), depth=int(math.log2(most)))
+    if not coordinates.size:
+        return np.zeros((1, LEADING_AXES + 1))
+    return choose_pivots(coordinates.reshape(-1, LEADING_AXES + 1), most // _SAMPLED_PER_PIVOT + 1)
 
 
-def _number_by_cell(distinct: DataFrame, axes: Broadcast, cells: CellTree) -> DataFrame:
+def _number_by_cell(distinct: DataFrame, axes: Broadcast, pivots: np.ndarray) -> DataFrame:
     """Number the vectors as ``node`` by label, length, cell and first principal coordinate."""
-    shared = distinct.sparkSession.sparkContext.broadcast(cells)
+    shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("double")
     def place_of(vectors: pa.Array) -> pa.Array:
         points = _to_points(vectors, axes.value)
-        return pa.array(shared.value.cells_of(points) + points[:, 0] / 2)
+        return pa.array(nearest_pivots(points, shared.value) + points[:, 0] / 2)
 
     placed = distinct.withColumns({"dimensions": F.size("vector"), "place": place_of("vector")})
     return with_position(stage(placed), [*_GROUP, "place", *_DIGEST], "node")

@@ -1,13 +1,13 @@
 """Put similar directions into the same tile, and find the pairs of tiles that may hold a link.
 
-A tree of planes over the leading principal coordinates puts all directions in an order in which
-neighbours are alike. It only decides how much can be skipped, never what is found.
+Each direction belongs to the cell of its nearest *pivot* on the leading principal axes, and the
+pivots are in an order in which neighbours are alike. That only decides how much can be skipped,
+never what is found.
 
 A tile's *bounds* enclose its directions twice: in a box on the leading principal axes and the norm
-of the rest, which is tight where few axes hold the variance, and in a cone, which is tight around
-a cluster. Either can prove that two tiles hold no link. Consecutive tiles form families with bounds
-of their own, and so on upwards. Only the members of two close families are ever compared, so the
-work follows the pairs that remain, not the square of the tiles.
+of the rest, which is tight where few axes hold the variance, and in a few cones, which are tight
+around clusters. Either can prove that two tiles hold no link. Consecutive tiles form families with
+bounds of their own, and so on upwards, so the tiles of two distant families are never paired.
 """
 
 import math
@@ -25,8 +25,11 @@ from traitlens.runtime.batches import from_lists
 
 LEADING_AXES = 32
 
-_FAMILY_SIZE = 64
-_LLOYD_STEPS = 6
+_CONES = 16
+_FAMILY_SIZE = 32
+
+# Points are held against all pivots this many at a time.
+_STRIP_POINTS = 256
 
 # Rotating a vector, and taking an arc cosine, err by far less than this.
 _SLACK = 1e-6
@@ -40,45 +43,37 @@ def leading_coordinates(rotated: np.ndarray) -> np.ndarray:
     return leading
 
 
-@dataclass(frozen=True)
-class CellTree:
-    """Level by level, the plane that halves each cell, as its normal followed by its offset."""
+def choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
+    """Take the point farthest from those taken so far (Gonzalez, 1985), ``count`` times.
 
-    levels: list[np.ndarray]
+    Each is placed right after the nearest earlier one, so that those of a cluster stay together.
+    """
+    squares, distances = np.square(points).sum(axis=1), np.full(len(points), np.inf)
+    nearest, paths = np.zeros(len(points), np.int64), []
+    for serial in range(count):
+        taken = int(distances.argmax())
+        paths.append((*(paths[nearest[taken]] if paths else ()), (-serial, taken)))
+        from_taken = squares + squares[taken] - 2 * (points @ points[taken])
+        nearest[from_taken < distances] = serial
+        np.minimum(distances, from_taken, out=distances)
+    return points[[path[-1][1] for path in sorted(paths)]]
 
-    @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> "CellTree":
-        """Halve each cell on its widest axis, and let two-means move the plane between clusters."""
-        levels, cells = [], np.zeros(len(points), np.int64)
-        for n_cells in (2**level for level in range(depth)):
-            centred = points - _means(points, cells, n_cells)[cells]
-            widest = _means(centred**2, cells, n_cells).argmax(axis=1)
-            halves = 2 * cells + (centred[np.arange(len(points)), widest[cells]] > 0)
-            for _ in range(_LLOYD_STEPS):
-                means = _means(points, halves, 2 * n_cells)
-                low, high = means[0::2], means[1::2]
-                planes = np.column_stack([high - low, (high**2 - low**2).sum(axis=1) / 2])
-                halves = _descend(points, cells, planes)
-            levels.append(planes)
-            cells = halves
-        return cls(levels)
-
-    def cells_of(self, points: np.ndarray) -> np.ndarray:
-        """The number of each point's smallest cell. Those of any larger cell are consecutive."""
-        cells = np.zeros(len(points), np.int64)
-        for planes in self.levels:
-            cells = _descend(points, cells, planes)
-        return cells
+
+def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest pivot."""
+    halves = np.square(pivots).sum(axis=1) / 2
+    strips = np.split(points, range(_STRIP_POINTS, len(points), _STRIP_POINTS))
+    return np.concatenate([(strip @ pivots.T - halves).argmax(axis=1) for strip in strips])
 
 
 @dataclass(frozen=True)
 class Bounds:
-    """Row by row: a box from ``low`` to ``high``, and a cone of a ``radius`` around a ``centre``."""
+    """Row by row: a box from ``low`` to ``high``, and cones of some ``radii`` around ``centres``."""
 
     low: np.ndarray
     high: np.ndarray
-    radius: np.ndarray
-    centre: np.ndarray
+    radii: np.ndarray
+    centres: np.ndarray
 
     @classmethod
     def of_directions(cls, rotated: np.ndarray) -> "Bounds":
@@ -90,23 +85,34 @@ class Bounds:
     def from_lists(cls, lists: pa.ListArray) -> "Bounds":
         """Some results of ``enclosing``."""
         width = LEADING_AXES + 1
-        return cls(*np.split(from_lists(lists), [width, 2 * width, 2 * width + 1], axis=1))
+        return cls(*np.split(from_lists(lists), [width, 2 * width, 2 * width + _CONES], axis=1))
 
     def enclosing(self) -> np.ndarray:
         """The bounds around all of these, as one list of numbers."""
-        total = self.centre.sum(axis=0)
-        centre = total / norm if (norm := np.linalg.norm(total)) > _SLACK else self.centre[0]
-        radius = (_angles(self.centre, centre[None]) + self.radius).max() + _SLACK
-        return np.concatenate([self.low.min(axis=0), self.high.max(axis=0), [radius], centre])
+        radii, centres = self._cones()
+        merged = choose_pivots(centres, _CONES)
+        owners = nearest_pivots(centres, merged)
+        sums = (owners == np.arange(_CONES)[:, None]) @ centres
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, norms, out=merged, where=norms > _SLACK)
+        reaches = _angles(centres, merged)[np.arange(len(centres)), owners] + radii + _SLACK
+        widest = np.zeros(_CONES)
+        np.maximum.at(widest, owners, reaches)
+        return np.concatenate([self.low.min(axis=0), self.high.max(axis=0), widest, merged.ravel()])
 
     def may_link(self, other: "Bounds", threshold: float) -> np.ndarray:
         """For each pair of rows, whether directions within them can have this cosine."""
         gaps = np.maximum(self.low[:, None] - other.high, other.low - self.high[:, None])
         distance = np.linalg.norm(np.maximum(gaps, 0), axis=2)
-        angle = _angles(self.centre, other.centre) - self.radius - other.radius.T
+        (radii, centres), (other_radii, other_centres) = self._cones(), other._cones()
+        between = _angles(centres, other_centres) - radii[:, None] - other_radii
+        angle = between.reshape(*self.radii.shape, *other.radii.shape).min(axis=(1, 3))
         longest_chord, widest_angle = math.sqrt(2 - 2 * threshold), math.acos(threshold)
         return (distance <= longest_chord + _SLACK) & (angle <= widest_angle + _SLACK)
 
+    def _cones(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.radii.ravel(), self.centres.reshape(self.radii.size, -1)
+
 
 def close_pairs(tiles: DataFrame, group: Sequence[str], last: int, threshold: float) -> DataFrame:
     """The pairs ``near`` <= ``far`` of tiles of one group whose ``bounds`` allow a cosine.
@@ -145,14 +151,5 @@ def close_pairs(tiles: DataFrame, group: Sequence[str], last: int, threshold: fl
     return stage(meetings.mapInArrow(compare, schema))
 
 
-def _means(points: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-    sums = np.column_stack([np.bincount(cells, column, n_cells) for column in points.T])
-    return sums / np.maximum(np.bincount(cells, minlength=n_cells), 1)[:, None]
-
-
-def _descend(points: np.ndarray, cells: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    return 2 * cells + (np.einsum("ij,ij->i", points, planes[cells, :-1]) > planes[cells, -1])
-
-
 def _angles(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(directions @ others.T, -1, 1))
