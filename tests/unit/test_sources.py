@@ -287,6 +287,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_partitioned_stage_frees_only_its_own_partitions(spark):
+    stage = storage.PartitionedStage(spark, "id bigint, step string", "step")
+    stage.append(spark.range(2).selectExpr("id", "'first' AS step"))
+    stage.append(stage.read(["first"]).selectExpr("id + 5 AS id", "'second' AS step"))
+
+    stage.free(["first", "absent", "first/../step=second"])
+
+    assert_same_rows(stage.read(["first", "second"]), [(5, "second"), (6, "second")])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -14,6 +14,14 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def files_behind(table: DataFrame) -> list[str]:
+    """The files of a table that only projects and filters them, and none for any other table."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return table.inputFiles() if plan.nodeName() == "LogicalRelation" else []
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table that grows with the data is within the session's broadcast threshold."""
     return size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -98,6 +98,31 @@ def rolling_folders(spark: SparkSession) -> Iterator[str]:
         yield made[-1]
 
 
+class PartitionedStage:
+    """An intermediate table that grows step by step, and whose partitions can be freed early."""
+
+    def __init__(self, spark: SparkSession, schema: str, column: str) -> None:
+        self._spark, self._schema, self._column = spark, schema, column
+        self._folder = stage_folder(spark)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store more rows."""
+        rows.write.parquet(self._folder, mode="append", partitionBy=self._column)
+
+    def read(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows that some partitions hold now."""
+        rows = self._spark.read.schema(self._schema).parquet(self._folder)
+        return rows.where(rows[self._column].isin(*partitions))
+
+    def free(self, partitions: Sequence[str]) -> None:
+        """Remove some of the partitions that this table has written."""
+        unwanted = {f"{self._column}={partition}" for partition in partitions}
+        file_system, folder = _resolve(self._spark, self._folder)
+        for written in file_system.listStatus(folder):
+            if written.getPath().getName() in unwanted:
+                file_system.delete(written.getPath(), True)
+
+
 def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Write a small file at an unused location."""
     file_system, path = _resolve(spark, location)
