@@ -2,13 +2,12 @@
 
 from itertools import pairwise
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitlens.functions.sql import quote, unused_name
 from traitlens.operators.sieve import sieve
-from traitlens.runtime.sizing import fits_broadcast, use_all_cores
+from traitlens.runtime.sizing import files_behind, fits_broadcast, use_all_cores
 
 
 def whole_text(column: str) -> Column:
@@ -37,13 +36,11 @@ def input_shares(rows: DataFrame, count: int) -> list[DataFrame]:
     The shares of a stored table are ranges of its files, so that all of them together read it once.
     Any other table is divided by a hash of ``row_key``, and computed anew for each share.
     """
-    try:
-        file = rows.metadataColumn("_metadata").file_path
-    except AnalysisException:
-        return [rows.where(f"pmod(xxhash64(row_key), {count}) = {share}") for share in range(count)]
     # The metadata column spells a path without a host with a single slash.
-    files = sorted(path.replace(":///", ":/", 1) for path in rows.inputFiles())
-    count = min(count, len(files))
+    files = sorted(path.replace(":///", ":/", 1) for path in files_behind(rows))
+    if not files:
+        return [rows.where(f"pmod(xxhash64(row_key), {count}) = {share}") for share in range(count)]
+    file, count = rows.metadataColumn("_metadata").file_path, min(count, len(files))
     firsts = ["", *(files[len(files) * share // count] for share in range(1, count))]
     bounded = [rows.where((file >= first) & (file < stop)) for first, stop in pairwise(firsts)]
     return [*bounded, rows.where(file >= firsts[-1])]
