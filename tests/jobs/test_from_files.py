@@ -85,8 +85,8 @@ def test_main_job_takes_its_measurements_from_the_header(awkward, tmp_path, capl
 
 def test_targets_come_from_the_header_and_emotions_from_the_lexicon(awkward, tmp_path):
     # The names clash with other columns and with each other, and the id is not the first.
-    categories = ["Calm", "calm", "calm", "it's ${x}", "0", "", "prop_i", "bit.rate", "warm`th", "é"]
-    renamed = dict(zip(EMOTIONS, categories, strict=True))
+    own = ["Calm", "calm", "calm", "it's ${x}", "0", "", "prop_i", "bit.rate", "warm`th", "é"]
+    renamed = dict(zip(EMOTIONS, own, strict=True))
     lexicon = [(word, renamed.get(tag, tag)) for word, tag in awkward_tables()["emotion_lexicon"]]
     tables = awkward_tables() | {"emotion_lexicon": lexicon}
     raw = str(write_raw_files(tmp_path / "raw", tables, MISSING))
