@@ -70,7 +70,7 @@ def test_every_code_point_is_split_as_by_tiktoken():
     tokens += [mark.encode() + byte for mark in marks for byte in tokens]
     encoder = encoding({token: rank for rank, token in enumerate(tokens)})
     split = regex.compile(pin_classes(byte_bpe.SPLIT_PATTERN)).findall
-    characters = [chr(code) for code in range(128, sys.maxunicode + 1) if code >> 11 != 0xD800 >> 11]
+    characters = list(map(chr, [*range(128, 0xD800), *range(0xE000, sys.maxunicode + 1)]))
 
     for mark in marks:
         text = "".join(f"\t{mark}{character}" for character in characters)

@@ -184,7 +184,7 @@ def _candidates(everywhere: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _spelled_out(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``passage`` that a row really has at each of its candidates, from ``start`` to ``end``."""
+    """The ``passage`` that a row has at each of its candidates, from ``start`` to ``end``."""
     place = f"({_passage('c.start', 'c.length')} AS passage, c.start AS start, c.length AS n)"
     return (
         join_findings(texts, F.col("row_key"), candidates, "inner")

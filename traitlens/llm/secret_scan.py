@@ -117,7 +117,7 @@ def _locate_matches(texts: DataFrame, min_random_chars: int) -> DataFrame:
 
     Splitting a text at a pattern gives the gaps between its matches, so a running sum of gaps
     and matches places them all in time linear in the text. Only the matches are shuffled.
-    The kind ``random`` has the longest stretches of each encoding, which may overlap or be the same.
+    The kind ``random`` has the longest stretches of each encoding, which may overlap or be equal.
     """
     long_and_padded = f"{{{min_random_chars},}}={{0,2}}"
     encoded = {f"in_{e.name}": f"[{re.escape(e.alphabet)}]{long_and_padded}" for e in ENCODINGS}

@@ -68,7 +68,7 @@ def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bounds:
-    """Row by row: a box from ``low`` to ``high``, and cones of some ``radii`` around ``centres``."""
+    """Row by row: a box from ``low`` to ``high``, and cones of ``radii`` around ``centres``."""
 
     low: np.ndarray
     high: np.ndarray
