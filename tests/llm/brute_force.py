@@ -175,9 +175,16 @@ class QualityJudge:
     def __init__(self, training: Iterable[str], held_out: Iterable[str], tail_share: float = 0.001):
         self.model = KneserNey(training, 3)
         scores = list(map(self.model.scores, held_out))
-        self.upper = self.quantile([(s.of_own or 0, s.n_own) for s in scores], tail_share)
+        self.unknown = -math.log(self.model.probability((), "any unknown word"))
+        self.end = -math.log(self.model.probability((), ("end", 0)))
+        self.upper = self.quantile([(self.without_end(s), s.n_own) for s in scores], tail_share)
         self.lower = -self.quantile([(-s.of_words, s.n_words + 1) for s in scores], tail_share)
 
+    def without_end(self, scores: Scores) -> float:
+        if not (scores.n_words and scores.n_own):
+            return 0
+        return (scores.of_own * (scores.n_words + 1) - self.end) / scores.n_words
+
     @staticmethod
     def quantile(means: Sequence[tuple[float, int]], tail_share: float) -> float:
         values, n = np.array(means).T
@@ -190,10 +197,11 @@ class QualityJudge:
     def verdict(self, text: str | None) -> tuple[float, float, bool]:
         """A text's highest own and lowest word perplexity, and whether it is kept."""
         n_words, n_own, of_own, of_words = self.model.scores(text)
-        unknown, end = (-math.log(self.model.probability((), word)) for word in ("?", ("end", 0)))
-        gibberish = (max(n_own - 2 + n_own / (n_words + 1), 0) * unknown + end) / max(n_own, 1)
+        n_unknown = max(n_own - 2 + n_own / (n_words + 1), 0)
+        gibberish = (n_unknown * self.unknown + self.end) / max(n_own, 1)
+        at_quantile = (n_words * self.upper + self.end) / (n_words + 1)
         trust = math.sqrt(n_own / (n_own + 50))
-        highest = trust * self.upper + (1 - trust) * max(gibberish, self.upper)
+        highest = trust * at_quantile + (1 - trust) * max(gibberish, at_quantile)
         lowest = math.sqrt((n_words + 1) / (n_words + 51)) * self.lower
         kept = n_words > 0 and (of_own or 0) <= highest and of_words >= lowest
         return math.exp(highest), math.exp(lowest), bool(kept)

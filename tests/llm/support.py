@@ -29,7 +29,7 @@ ODD_TEXTS = (
 # Names that the operators use for their own columns, in both cases.
 CLASHING_NAMES = (
     "row_key ROW_KEY_ id hash words data node root start end kind token hidden block rank spans"
-    " language n _page _words length_before role model kept _metadata"
+    " language n _page _words length_before model _metadata"
 ).split()
 
 
