@@ -27,8 +27,9 @@ from traitlens.runtime.storage import stage_folder, temporary_stages
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# Runs of ASCII letters, digits, and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits, and anything beyond ASCII. The other characters are listed one by
+# one, since Java looks those up in a table but tries ranges in turn.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def with_contamination(
