@@ -1,6 +1,7 @@
 """What a page says about its own parts: whether they are the *frame* around its article."""
 
 import re
+from collections.abc import Iterator
 from enum import IntEnum
 
 from traitlens.llm.html_tree import CONTAINERS, HEADINGS, Node
@@ -13,20 +14,34 @@ _FRAME_ROLES = frozenset(
 )
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply responses share sidebar social sponsor"
-    " sponsored subscribe widget".split()
+    " cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply respond responses share"
+    " sidebar social sponsor sponsored subscribe widget".split()
 )
 # Words that only say where a part lies or what shape it has.
 _LAYOUT_WORDS = frozenset(
-    "a area article articles bar block body bottom box buttons container entry form global inner"
-    " item leave left links list main media page post posts primary reader right section signup"
-    " site slot stories text thread top unit user wrap wrapper".split()
+    "a area article articles bar block body bottom box buttons container entry form global inline"
+    " inner item leave left links list main media page post posts primary reader right section"
+    " signup site slot stories text thread top unit user wrap wrapper".split()
 )
 # A name that begins with one of these describes its element, as ``has-comments`` does.
 _DESCRIBING_WORDS = frozenset("category has hide is no show tag topic with without".split())
 
+# The headings above reader comments, and those above other frame, in lower-cased words.
+_COMMENTS_HEADING = re.compile(
+    r"((\d+|no|one|readers?|user) )?comments?( \d+)?|(add|leave|post|write) a (comment|reply)"
+    r"|(\d+|one) (comments?|reply|replies|responses?)( (on|to) .*)?"
+)
+_FRAME_HEADING = re.compile(
+    r"(more|related) (articles|links|posts|stories)|share this( \w+)?|advertisement|sponsored"
+)
+
+# A heading with more nodes than this was left open, and holds the text that follows it.
+_MAX_HEADING_NODES = 32
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_KNOWN_WORD = "|".join(sorted(word for word in _FRAME_WORDS | _LAYOUT_WORDS if len(word) > 1))
+_TWO_KNOWN_WORDS = re.compile(f"({_KNOWN_WORD})({_KNOWN_WORD})")
 
 
 class Label(IntEnum):
@@ -54,10 +69,50 @@ def label_of(node: Node) -> Label:
 
 def label_of_name(name: str) -> Label:
     """The label that one class name, id or heading stands for."""
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words = list(_words_of(name))
     telling = set(words) - _LAYOUT_WORDS
     if telling.isdisjoint(_FRAME_WORDS) or words[0] in _DESCRIBING_WORDS:
         return Label.NONE
     if telling == {"header"}:
         return Label.HEADER
     return Label.FRAME if telling <= _FRAME_WORDS else Label.HINT
+
+
+def announced_frame(nodes: list[Node]) -> Iterator[Node]:
+    """The parts of a page that a heading calls frame, as "3 comments" or "Related posts" does.
+
+    Such a heading speaks for the container that it opens. Reader comments end an article, so their
+    heading also speaks for all that follows it, unless that includes a further section of its rank.
+    A main heading, and the first of a page, may be the title and can say anything.
+    """
+    worded = (node for node in nodes if node.tag in HEADINGS and node.chars)
+    headings = [node for node in worded if node.last - node.first <= _MAX_HEADING_NODES]
+    # Going backwards, per parent: the highest ordinary heading, and the children before comments.
+    next_rank: dict[Node, str] = {}
+    unclaimed: dict[Node, list[Node]] = {}
+    for heading in reversed(headings[1:]):
+        spelled = " ".join(node.text for node in nodes[heading.first : heading.last + 1])
+        words = " ".join(re.findall(r"\w+", spelled.lower()))
+        part = heading
+        while part.parent.parent and part.parent.chars == heading.chars:
+            part = part.parent
+        parent, is_of_comments = part.parent, _COMMENTS_HEADING.fullmatch(words)
+        if heading.tag == "h1" or not (is_of_comments or _FRAME_HEADING.fullmatch(words)):
+            next_rank[parent] = min(next_rank.get(parent, heading.tag), heading.tag)
+            continue
+        is_last = parent not in next_rank or next_rank[parent] > heading.tag
+        if is_last and part is next(child for child in parent.children if child.chars):
+            yield parent
+        elif is_last and is_of_comments:
+            siblings = unclaimed[parent] = unclaimed.get(parent) or list(parent.children)
+            while siblings and siblings[-1].first >= part.first:
+                yield siblings.pop()
+        elif not is_of_comments:
+            yield part
+
+
+def _words_of(name: str) -> Iterator[str]:
+    """A name's lower-cased words, with two known ones parted, as in ``commentlist``."""
+    for word in map(str.lower, _NAME_WORD.findall(name)):
+        compound = _TWO_KNOWN_WORDS.fullmatch(word)
+        yield from compound.groups() if compound else [word]

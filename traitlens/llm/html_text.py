@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitlens.llm.html_labels import Label, label_of, label_of_name
+from traitlens.llm.html_labels import Label, announced_frame, label_of, label_of_name
 from traitlens.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse
 from traitlens.llm.rows import whole_text
 
@@ -108,9 +108,10 @@ class Page:
                 in_code.add(node)
             if node.tag == "article" or node.parent in in_article:
                 in_article.add(node)
+        labels |= dict.fromkeys(announced_frame(self.nodes), Label.FRAME)
         for node in reversed(self.nodes):
-            titles = node.tag in ("h1", "h2") and node in in_article and self._is_title(node)
-            if titles or node.tag == "main" or node in has_story:
+            may_title = node.tag in ("h1", "h2") and node in in_article and not labels[node]
+            if (may_title and self._is_title(node)) or node.tag == "main" or node in has_story:
                 has_story.add(node.parent)
                 if node.parent not in in_article:
                     labels[node] = min(labels[node], Label.HINT)
@@ -192,8 +193,11 @@ class Page:
             return False
         running = sum(self.density[own] for own in part.children if _is_running_text(own))
         of_core = self.density_sum[self.core] / self._weight[self.core]
-        is_large = self.density[part] >= self.threshold and running >= _CONTINUING_SHARE * of_core
-        return self._is_section(part) if _opening_heading(part) else is_large
+        # Parts of one class directly under the title are one text, however it is divided.
+        is_twin = is_alike and "class" in part.attributes and title and title.parent is part.parent
+        is_enough = running > 0 if is_twin else running >= _CONTINUING_SHARE * of_core
+        is_body = is_enough and self.density[part] >= self.threshold
+        return self._is_section(part) if _opening_heading(part) else is_body
 
     def _is_section(self, part: Node) -> bool:
         densest = max(map(self.density.get, part.children), default=0)
@@ -218,7 +222,7 @@ class Page:
         waiting = [part]
         while waiting:
             node = waiting.pop()
-            if not node.tag:
+            if not (node.tag or self._label[node]):
                 yield node
             elif self._label[node] == Label.HEADER:
                 waiting.extend(own for own in self._subtree(node) if own.tag in HEADINGS)
@@ -226,6 +230,16 @@ class Page:
                 waiting.extend(node.children)
 
     def _title_of(self, story: Node) -> Node | None:
+        """A story's main heading, unless a heading of any rank stands nearer above it."""
+        main = self._main_heading_of(story)
+        around = next((node for node in story.path() if node.chars > story.chars), None)
+        above = _opening_heading(around)
+        if not above or above.parent is not around or self._label[above] or self._has_title(story):
+            return main
+        is_nearer = not main or main.first < above.first
+        return above if is_nearer and self._is_title(above) else main
+
+    def _main_heading_of(self, story: Node) -> Node | None:
         """A story's first main heading, or else the last one before it that is not the site's."""
         nearest_first = *self._subtree(story), *reversed(self.nodes[: story.first])
         for heading in (node for node in nearest_first if node.tag == "h1"):
