@@ -133,6 +133,20 @@ def test_a_late_file_is_merged_without_reading_or_shuffling_earlier_texts(
     assert_same_rows(among_earlier_ones, [("text 501",)])
 
 
+def test_late_files_in_more_parts_than_can_be_named_are_all_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_NAMED_PARTS", 2)
+    stored = incremental.current_transcripts(spark, str(tmp_path))
+
+    for names in ("a", "bcd"):
+        for name in names:
+            write_tables(tmp_path, {"transcripts": [(name, "V1", name, MARCH)]}, name)
+        transcripts = Tables(spark, str(tmp_path))["transcripts"]
+        ((batch, new),) = incremental.pending_batches(transcripts, stored, "month")
+        stored.apply(new, batch)
+
+        assert_same_rows(new.select("text"), [(name,) for name in names])
+
+
 def test_merging_scores_quarantines_each_bad_line_once(spark, tmp_path, monkeypatch):
     job, output = incremental.upsert_trait_scores, str(tmp_path / "output")
     tables = awkward_tables()

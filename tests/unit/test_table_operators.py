@@ -125,6 +125,13 @@ def test_long_and_wide_forms_turn_into_each_other(spark):
     assert reshape.distinct_values(spark.range(1_500), "id") == list(range(1_500))
 
 
+def test_too_many_values_for_columns_are_refused(spark):
+    with settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        assert reshape.distinct_values(spark.range(3), "id") == [0, 1, 2]
+        with pytest.raises(ValueError, match="pivotMaxValues"):
+            reshape.distinct_values(spark.range(4), "id")
+
+
 def test_column_ranges(spark):
     table = small_table(spark, [], "a int, b int, c int, d int")
 

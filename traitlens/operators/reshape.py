@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from traitlens.functions.sql import literal, named, quote, stack
 
+_MOST_VALUES_SETTING = "spark.sql.pivotMaxValues"
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per key, with each named aggregate expression."""
@@ -20,8 +22,15 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def distinct_values(table: DataFrame, column: str) -> list:
-    """The sorted non-null values of a category column, for making one column of each."""
-    return sorted(value for (value,) in table.select(column).dropna().distinct().collect())
+    """The sorted non-null values of a category column, for making one column of each.
+
+    As in Spark's own pivot, more of them than ``spark.sql.pivotMaxValues`` are an error.
+    """
+    most = int(table.sparkSession.conf.get(_MOST_VALUES_SETTING))
+    values = table.select(column).dropna().distinct().take(most + 1)
+    if len(values) > most:
+        raise ValueError(f"{column} has over {most} values; raise {_MOST_VALUES_SETTING} for that")
+    return sorted(value for (value,) in values)
 
 
 def column_range(table: DataFrame, first: str | int, last: str | int) -> list[str]:

@@ -26,6 +26,9 @@ from traitlens.sources.tables import Tables
 
 _NO_ORIGIN = {"modified_at": "timestamp(NULL)", "file_path": "string(NULL)", "line_no": "int(NULL)"}
 
+# A scan is narrowed down to no more than this many of a table's parts by their names.
+_MAX_NAMED_PARTS = 10_000
+
 
 def pending_batches(
     files: DataFrame, table: BatchLog, unit: str
@@ -126,17 +129,24 @@ def _unlisted(files: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of a Parquet table whose ``file_path`` is not listed.
 
     Paths alone tell which of the table's parts hold such rows, and no other part is opened again.
-    Only a part that mixes them with listed rows needs a join.
+    Only a part that mixes them with listed rows needs a join. If there are too many parts to name,
+    all are joined.
     """
     part = F.col("_metadata.file_path")
     paths = files.select("file_path", part.alias("part"))
     marked = paths.join(listed.selectExpr("file_path", "true AS is_listed"), "file_path", "left")
+
+    def new_rows_of(rows: DataFrame) -> DataFrame:
+        wanted = materialize(marked.where("is_listed IS NULL").select("file_path"))
+        return few_matches(rows, wanted, "file_path")
+
     parts = aggregate(marked, ["part"], n="count(*)", n_listed="count(is_listed)")
-    with_new_rows = parts.where("n > n_listed").collect()
+    with_new_rows = parts.where("n > n_listed").take(_MAX_NAMED_PARTS + 1)
+    if len(with_new_rows) > _MAX_NAMED_PARTS:
+        return new_rows_of(files)
     new = files.where(part.isin([row.part for row in with_new_rows if not row.n_listed]))
     if mixed := [row.part for row in with_new_rows if row.n_listed]:
-        wanted = materialize(marked.where("is_listed IS NULL").select("file_path"))
-        new = new.unionByName(few_matches(files.where(part.isin(mixed)), wanted, "file_path"))
+        new = new.unionByName(new_rows_of(files.where(part.isin(mixed))))
     return new
 
 
