@@ -19,6 +19,7 @@ from traitlens.plans import (
     ingest,
     learning,
     predictions,
+    raw_import,
     regression,
     retraining,
     selection,
@@ -32,6 +33,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     from_files,
+    raw_import,
     ingest,
     corpus,
     sentiment,

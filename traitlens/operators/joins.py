@@ -61,6 +61,15 @@ def few_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sieve(rows, keys, key).maybe_listed.join(keys, key, "left_semi")
 
 
+def all_but_few(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in a stored table, as most are not. Those are never shuffled."""
+    keys = unwanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    maybe_listed, unlisted = sieve(rows, keys, key)
+    return maybe_listed.join(keys, key, "left_anti").unionByName(unlisted)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:

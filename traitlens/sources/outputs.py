@@ -87,6 +87,19 @@ def replace_table(rows: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(output)
 
 
+def extend_table(rows: DataFrame, output: str) -> None:
+    """Add rows to a Parquet table as further parts, each of which appears whole or not at all.
+
+    Spark's own append is no substitute: it may also commit what a stopped run has left behind.
+    """
+    spark, versions = rows.sparkSession, _versions_of(output)
+    writer = rows.write.format("parquet")
+    version = write_version(writer, versions, next_number(spark, versions), "added")
+    for part in matching_paths(spark, f"{version.path}/part-*"):
+        rename(spark, part, posixpath.join(output, posixpath.basename(part)))
+    log.info("Extended %s", output)
+
+
 def read_table(spark: SparkSession, output: str) -> DataFrame:
     """Read a table that ``replace_table`` stored."""
     return spark.read.parquet(current_path(spark, output))

@@ -7,13 +7,15 @@ a flat folder of many millions of files needs the memory of one page.
 
 A folder may be mounted on all machines, or lie in any store that the session can read, such as
 HDFS, S3 or a mount table. A store is reached with the session's own connectors and credentials.
+Links in a mounted folder are followed, unless they lead in a circle.
 """
 
+import math
 import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from traitlens.functions.sql import literal
 from traitlens.functions.text import id_from_path, lines
@@ -40,8 +43,12 @@ _CONCURRENT_READS = 16
 # Opening a file costs far more than its name weighs, so a task gets no more than about this many.
 _TASK_FILES = 100_000
 
-_ENTRY = pa.schema([("file_path", pa.string()), ("is_folder", pa.bool_())])
-_FILE = pa.schema([("file_path", pa.string()), ("body", pa.string())])
+# A time is in milliseconds. Only stores tell the size and time of a file along with its name.
+_STAMP = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64()), ("time", pa.int64())])
+_ENTRY = _STAMP.append(pa.field("is_folder", pa.bool_()))
+
+# No repeat of a task mends these, unlike other errors.
+_UNREADABLE = FileNotFoundError, PermissionError
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,19 +59,23 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     Bytes that are no valid UTF-8 become the replacement character. The listing is stored before
     any file is read, so a repeated task reads the same files, whatever has arrived since.
     """
-    tree, tasks = _open(spark, root), task_count(spark)
-    levels, n_files = [], 0
-    folders = spark.sql("SELECT '' AS file_path")
-    while folders is not None:
-        found = Observation()
-        counts = F.expr("count_if(is_folder) AS folders"), F.expr("count_if(!is_folder) AS files")
-        entries = materialize(tree.entries(folders).observe(found, *counts))
-        levels.append(entries.where("NOT is_folder"))
-        n_files += found.get["files"]
-        ways = min(found.get["folders"], tasks)
-        folders = entries.where("is_folder").repartition(ways, "file_path") if ways else None
-    files = reduce(DataFrame.union, levels)
-    return tree.bodies(files.repartition(max(tasks, n_files // _TASK_FILES), "file_path"))
+    tree = _open(spark, root)
+    return tree.bodies(_walk(spark, tree).select("file_path"), strict=True)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's ``file_path``, ``n_bytes`` and ``modified_at``, without opening any of them."""
+    tree = _open(spark, root)
+    files = tree.stamped(_walk(spark, tree))
+    return files.selectExpr("file_path", "n_bytes", "timestamp_millis(time) AS modified_at")
+
+
+def with_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``body`` to some stored rows of ``list_files``, in the tasks that read the files.
+
+    It is null for a file that has gone since the listing or may not be read.
+    """
+    return _open(files.sparkSession, root).bodies(_deal_out(files, files.count()), strict=False)
 
 
 def read_corpus(
@@ -94,9 +105,12 @@ class _RemoteFolder:
     def entries(self, folders: DataFrame) -> DataFrame:
         return java.flat_map(folders, self._functions.lister(), from_arrow_schema(_ENTRY))
 
-    def bodies(self, files: DataFrame) -> DataFrame:
-        reader = self._functions.reader(_CONCURRENT_READS)
-        return java.map_partitions(files, reader, from_arrow_schema(_FILE))
+    def stamped(self, files: DataFrame) -> DataFrame:
+        return files
+
+    def bodies(self, files: DataFrame, strict: bool) -> DataFrame:
+        reader = self._functions.reader(_CONCURRENT_READS, strict)
+        return java.map_partitions(files, reader, _and_body(files.schema))
 
 
 @dataclass(frozen=True)
@@ -108,30 +122,60 @@ class _MountedFolder:
     def entries(self, folders: DataFrame) -> DataFrame:
         return folders.mapInArrow(self.list_batches, from_arrow_schema(_ENTRY))
 
-    def bodies(self, files: DataFrame) -> DataFrame:
-        return files.mapInArrow(self.read_batches, from_arrow_schema(_FILE))
+    def stamped(self, files: DataFrame) -> DataFrame:
+        return files.mapInArrow(self.stamp_batches, from_arrow_schema(_STAMP))
+
+    def bodies(self, files: DataFrame, strict: bool) -> DataFrame:
+        return files.mapInArrow(partial(self.read_batches, strict=strict), _and_body(files.schema))
 
     def list_batches(self, folders: Batches) -> Batches:
         entries = (entry for folder in _paths(folders) for entry in self._entries_of(folder))
         while page := list(islice(entries, _BATCH_NAMES)):
-            yield pa.record_batch(list(map(list, zip(*page, strict=True))), schema=_ENTRY)
-
-    def read_batches(self, paths: Batches) -> Batches:
-        files, characters = [], 0
-        for path in _paths(paths):
-            body = Path(self.path, path).read_bytes().decode("utf-8", errors="replace")
-            files.append({"file_path": path, "body": body})
-            characters += len(body)
-            if characters >= _BATCH_CHARACTERS or len(files) >= _BATCH_NAMES:
-                yield pa.RecordBatch.from_pylist(files, _FILE)
-                files, characters = [], 0
-        yield pa.RecordBatch.from_pylist(files, _FILE)
-
-    def _entries_of(self, folder: str) -> Iterator[tuple[str, bool]]:
+            yield pa.RecordBatch.from_pylist(page, _ENTRY)
+
+    def stamp_batches(self, files: Batches) -> Batches:
+        for batch in files:
+            yield pa.RecordBatch.from_pylist(list(map(self._stamp_of, _paths([batch]))), _STAMP)
+
+    def read_batches(self, files: Batches, strict: bool) -> Batches:
+        for batch in files:
+            bodies, characters = [], 0
+            for n_read, path in enumerate(_paths([batch]), 1):
+                bodies.append(self._body_of(path, strict))
+                characters += len(bodies[-1] or "")
+                if characters >= _BATCH_CHARACTERS or n_read == len(batch):
+                    rows = batch[n_read - len(bodies) : n_read]
+                    yield rows.append_column("body", pa.array(bodies, pa.string()))
+                    bodies, characters = [], 0
+
+    def _entries_of(self, folder: str) -> Iterator[dict]:
         with os.scandir(os.path.join(self.path, folder)) as listing:
             for entry in listing:
-                if entry.is_file() or entry.is_dir():
-                    yield posixpath.join(folder, entry.name), entry.is_dir()
+                if entry.is_file() or (entry.is_dir() and not self._leads_back(entry, folder)):
+                    name = os.fsencode(entry.name).decode("utf-8", errors="replace")
+                    yield {"file_path": posixpath.join(folder, name), "is_folder": entry.is_dir()}
+
+    def _leads_back(self, entry: os.DirEntry, folder: str) -> bool:
+        """Whether an entry links to a folder from which the walk would come to it again."""
+        if not entry.is_symlink():
+            return False
+        passed = (Path(self.path, step).resolve() for step in (folder, *Path(folder).parents))
+        return any(step.is_relative_to(Path(entry).resolve()) for step in passed)
+
+    def _stamp_of(self, path: str) -> dict:
+        try:
+            status = Path(self.path, path).stat()
+        except _UNREADABLE:
+            return {"file_path": path}
+        return {"file_path": path, "n_bytes": status.st_size, "time": status.st_mtime_ns // 10**6}
+
+    def _body_of(self, path: str, strict: bool) -> str | None:
+        try:
+            return Path(self.path, path).read_bytes().decode("utf-8", errors="replace")
+        except _UNREADABLE:
+            if strict:
+                raise
+            return None
 
 
 def _open(spark: SparkSession, root: str) -> _MountedFolder | _RemoteFolder:
@@ -143,5 +187,29 @@ def _open(spark: SparkSession, root: str) -> _MountedFolder | _RemoteFolder:
     return _RemoteFolder(spark, uri)
 
 
-def _paths(batches: Batches) -> Iterator[str]:
+def _walk(spark: SparkSession, tree: _MountedFolder | _RemoteFolder) -> DataFrame:
+    """Store the entries of a tree depth by depth, and deal out those that are files."""
+    levels, n_files = [], 0
+    folders = spark.sql("SELECT '' AS file_path")
+    while folders is not None:
+        found = Observation()
+        counts = F.expr("count_if(is_folder) AS folders"), F.expr("count_if(!is_folder) AS files")
+        entries = materialize(tree.entries(folders).observe(found, *counts))
+        levels.append(entries.where("NOT is_folder"))
+        n_files += found.get["files"]
+        ways = min(found.get["folders"], task_count(spark))
+        folders = entries.where("is_folder").repartition(ways, "file_path") if ways else None
+    return _deal_out(reduce(DataFrame.union, levels), n_files)
+
+
+def _deal_out(files: DataFrame, n_files: int) -> DataFrame:
+    busy = min(task_count(files.sparkSession), math.ceil(n_files / _CONCURRENT_READS))
+    return files.repartition(max(busy, n_files // _TASK_FILES, 1), "file_path")
+
+
+def _and_body(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("body", StringType())])
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["file_path"].to_pylist())
