@@ -7,6 +7,7 @@ Each distinct fingerprint is therefore sent to the anchors within 1 + d bits and
 those at home there. At most 64 are at home at one anchor, whatever the corpus holds.
 """
 
+import math
 from collections import defaultdict
 from functools import reduce
 from itertools import combinations, islice, repeat
@@ -37,6 +38,9 @@ _COVERING_RADIUS = 1
 # A fingerprint has about 700 anchors in reach at distance 2, 11,000 at 3 and 130,000 at 4.
 _LARGEST_DISTANCE = 3
 
+# A task holds its anchors' residents in a hash table that cannot spill, so it gets about this many.
+_TASK_RESIDENTS = 2**20
+
 # The shingles of a long text vote in groups of this many, which 16-bit counters can hold.
 _VOTERS = 2**15
 
@@ -59,13 +63,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Each pair of different values of ``fingerprint`` within ``max_distance`` bits, once."""
+    """Each pair of different ``fingerprint`` values within ``max_distance`` bits, once.
+
+    The table is read more than once, so it should be a stored one.
+    """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
     spark = fingerprints.sparkSession
+    tasks = max(task_count(spark), math.ceil(fingerprints.count() / _TASK_RESIDENTS))
     distinct = fingerprints.select("fingerprint").distinct()
     # The rows multiply after this shuffle, so it must not be coalesced by their present size.
-    homed = distinct.repartition(task_count(spark), F.xxhash64("fingerprint")).selectExpr(
+    homed = distinct.repartition(tasks, F.xxhash64("fingerprint")).selectExpr(
         "fingerprint",
         f"{_syndrome('fingerprint')} AS syndrome",
         "fingerprint ^ if(syndrome = 0, 0L, shiftleft(1L, syndrome)) AS home",
@@ -77,6 +85,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     visitors = visits.where("(fingerprint ^ step) <= home").selectExpr(
         "fingerprint ^ step AS anchor", "fingerprint AS visitor"
     )
+    visitors, residents = (side.repartition(tasks, "anchor") for side in (visitors, residents))
     met = visitors.join(residents.hint("shuffle_hash"), "anchor")
     close = met.where(f"bit_count(visitor ^ resident) BETWEEN 1 AND {max_distance}")
     # Two with the same home visit each other. Flipping bit 0 leads to another anchor, not home.
