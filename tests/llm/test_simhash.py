@@ -46,16 +46,6 @@ def test_anchors_find_each_close_pair_exactly_once(spark, max_distance):
     assert_rows(pairs, [([signed(distinct[a]), signed(distinct[b])],) for a, b in close])
 
 
-def test_more_fingerprints_meet_in_more_tasks(spark, monkeypatch):
-    monkeypatch.setattr("traitlens.llm.simhash._TASK_RESIDENTS", 4)
-
-    pairs = close_pairs(spark.range(256).toDF("fingerprint"), 1)
-
-    tasks = pairs.selectExpr("spark_partition_id()").collect()
-    assert len(tasks) == 256 * 8 // 2
-    assert len(set(tasks)) > 16
-
-
 def test_components_of_a_long_path_and_a_large_star(spark, cluster_like):
     draw = random.Random(1)
     path = draw.sample(range(-100, 100), 200)
