@@ -9,8 +9,8 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.data import Data, assert_same_rows, frame, write_tables
-from traitlens.models import nonlinear, vocabulary
+from tests.support.data import Data, assert_same_rows, frame, shuffled_rows, write_tables
+from traitlens.models import nonlinear, share_matrix, vocabulary
 from traitlens.models.clusters import cluster_rows
 from traitlens.models.spec import ModelSpec
 from traitlens.models.topics import learn_topics, topic_shares
@@ -181,6 +181,27 @@ def test_a_topic_can_consist_of_words_that_few_speakers_use(spark):
     assert jargon in lexicon.groupby("topic").word.agg(set).tolist()
 
 
+def test_blocks_multiply_like_the_whole_matrix_and_send_each_word_once(
+    spark, cluster_like, monkeypatch
+):
+    draw = np.random.default_rng(0)
+    n, vectors = draw.poisson(1, (300, 40)), draw.normal(size=(40, 3))
+    said = [(speaker, str(word), n[speaker, word]) for speaker, word in np.argwhere(n)]
+    counts = small_table(spark, said, "vlog_id bigint, word string, n bigint")
+    rows = [(str(word), vector) for word, vector in enumerate(vectors.tolist())]
+    pulls = spark.createDataFrame(rows, "word string, vector array<double>")
+    blocks = 5
+    monkeypatch.setattr(share_matrix, "_BLOCK_COUNTS", len(said) // blocks + 1)
+
+    sums = share_matrix.ShareMatrix(counts, "vlog_id", 3, 30).sum_pulled_speakers(pulls)
+
+    assert 0 < shuffled_rows(sums, "vector") <= (2 * blocks + 1) * len(vectors)
+    shares = n / (n.sum(axis=1, keepdims=True) + 30)
+    expected = np.c_[shares.T @ shares @ vectors, shares.sum(axis=0), (n > 0).sum(axis=0)]
+    found = sorted(sums.collect(), key=lambda row: int(row.word))
+    np.testing.assert_allclose([[*row.vector, row.use, row.n] for row in found], expected)
+
+
 def test_topic_features_cover_every_content_word_and_its_vlogger(awkward, tmp_path):
     found = awkward.run(learning.transcript_topic_features, str(tmp_path))
     shares = frame(found).set_index("vlog_id")

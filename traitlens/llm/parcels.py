@@ -11,9 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from traitlens.llm.arrays import bytes_of, runs
-from traitlens.llm.staging import freeing_shuffles
 from traitlens.runtime.sizing import task_count
-from traitlens.runtime.storage import PartitionedStage
+from traitlens.runtime.storage import PartitionedStage, freeing_shuffles
 
 SCHEMA = "shard int, sender int, label string, records binary"
 

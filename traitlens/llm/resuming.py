@@ -6,8 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from traitlens.llm.staging import freeing_shuffles
-from traitlens.runtime.storage import create_file, exists, temporary_stages
+from traitlens.runtime.storage import create_file, exists, freeing_shuffles, temporary_stages
 from traitlens.sources.outputs import replace_table
 
 log = logging.getLogger(__name__)

@@ -2,21 +2,18 @@
 
 import pickle
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from traitlens.runtime.storage import materialize, stage_folder
+from traitlens.runtime.storage import freeing_shuffles, materialize, stage_folder
 
 Built = TypeVar("Built")
 
 MAX_BUCKETS = 100_000
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # A bucketed row's key is its task, its place there and a free choice, in fields of this many bits.
 _KEY_BITS = 20
 
@@ -24,17 +21,6 @@ _KEY_BITS = 20
 _CHOICES_PER_BUCKET = 8
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let each query of a block free its shuffle files as soon as it ends."""
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
-
-
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` rows, and free the shuffle files behind them at once.
 

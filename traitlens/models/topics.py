@@ -5,7 +5,7 @@ point the same way form a topic (compare Preoţiuc-Pietro, Lampos and Aletras 20
 everybody says cannot take over the topics, and scoring is a word-list join, just as for emotions.
 
 The places come from a block power iteration on the sparse counts: a word's vector is the sum of
-its speakers' vectors and the other way round. Both sets of vectors stay tables throughout.
+its speakers' vectors and the other way round. Neither set of vectors is ever gathered.
 
 Everything starts from a table of word counts with the columns key, ``word`` and ``n``.
 """
@@ -17,12 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from traitlens.functions.sql import literal, quote
-from traitlens.operators.joins import lookup_join
+from traitlens.functions.sql import literal
+from traitlens.models.share_matrix import ShareMatrix
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.words import join_words
 from traitlens.runtime.batches import as_lists, from_lists, reduce_batches
-from traitlens.runtime.storage import materialize
+from traitlens.runtime.sizing import in_portions
+from traitlens.runtime.storage import (
+    freeing_shuffles,
+    materialize,
+    rolling_folders,
+    stage_folder,
+    temporary_stages,
+)
 from traitlens.schema import ID
 
 # A speaker's shares are shrunk as if they had said this many tokens of the usual mix besides.
@@ -43,25 +50,16 @@ def learn_topics(counts: DataFrame, topics: int, key: str = ID, steps: int = 6)
     ``strength`` says how far the word lies in its topic's direction. ``use`` is the sum of its
     shares of its speakers' tokens, so that no single talkative speaker sets what is usual.
     """
-    axes = topics - 1 + _SPARE_AXES
-    signs = ", ".join(f"sign(xxhash64({quote(key)}, {axis}))" for axis in range(axes))
-    speakers = materialize(aggregate(counts, [key], total="sum(n)", vector=f"array({signs})"))
-    totalled = lookup_join(counts, speakers.drop("vector"), [key], "inner", spread_by=["word"])
-    share = f"n / (total + {_PRIOR_TOKENS}) AS share"
-    shares = materialize(totalled.selectExpr(quote(key), "word", share))
-
-    def summed(vectors: DataFrame, of: str, by: str) -> DataFrame:
-        sums = ", ".join(f"sum(share * vector[{axis}])" for axis in range(axes))
-        met = lookup_join(shares, vectors.select(of, "vector"), [of], "inner", spread_by=[by])
-        totals = aggregate(met, [by], vector=f"array({sums})", use="sum(share)", n="count(*)")
-        return materialize(totals)
-
-    words = summed(speakers, key, "word")
-    for _ in range(steps - 1):
-        pulls = materialize(_Axes.of(words, axes).pulls(words))
-        words = summed(summed(pulls, "word", key), key, "word")
-    # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
-    places = materialize(_Axes.of(words, axes).places(words, max(topics - 1, 1)))
+    spark, axes = counts.sparkSession, topics - 1 + _SPARE_AXES
+    result = stage_folder(spark)
+    with temporary_stages(spark), freeing_shuffles(spark):
+        shares, folders = ShareMatrix(counts, key, axes, _PRIOR_TOKENS), rolling_folders(spark)
+        words = materialize(shares.sum_random_speakers(), next(folders))
+        for _ in range(steps - 1):
+            pulls = materialize(_Axes.of(words, axes).pulls(words), next(folders))
+            words = materialize(shares.sum_pulled_speakers(pulls), next(folders))
+        # Mixtures of k topics vary along k - 1 axes; any further axis would add only noise.
+        places = materialize(_Axes.of(words, axes).places(words, max(topics - 1, 1)), result)
     return _group_by_direction(places, topics)
 
 
@@ -76,7 +74,9 @@ def topic_shares(counts: DataFrame, lexicon: DataFrame, topics: int, key: str =
     for topic in range(topics):
         prior = literal(_PRIOR_TOKENS * use.get(topic, 0) / (sum(use.values()) or 1))
         shares[f"topic_{topic}"] = f"(sum(if(topic = {topic}, n, 0)) + {prior}) / ({listed})"
-    return aggregate(join_words(counts, lexicon.select("word", "topic"), "left"), [key], **shares)
+    tagged = join_words(counts, lexicon.select("word", "topic"), "left").select(key, "topic", "n")
+    # Unless a speaker's counts meet first, every task keeps a row of sums for nearly every speaker.
+    return aggregate(in_portions(tagged, key), [key], **shares)
 
 
 @dataclass(frozen=True, eq=False)

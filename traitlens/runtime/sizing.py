@@ -1,10 +1,15 @@
 """How large a table is, and what follows from that for broadcasts and parallelism."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 WORD_LIST_LIMIT_SETTING = "spark.traitlens.wordListBroadcastBytes"
 DEFAULT_WORD_LIST_LIMIT = 32 * 2**20
 
+PORTION_SETTING = "spark.traitlens.portionBytes"
+DEFAULT_PORTION = 8 * 2**20
+
 # One core is through with less than this sooner than a shuffle would be.
 _WORTH_SPREADING_BYTES = 2**19
 
@@ -49,3 +54,25 @@ def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
     if _WORTH_SPREADING_BYTES < size_in_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes():
         return rows.repartition(cores, by)
     return rows
+
+
+def portion_count(rows: DataFrame) -> int:
+    """How many portions the stored tables behind some rows make. A stream makes none."""
+    if rows.isStreaming:
+        return 0
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    # As a set, because a table that is read in several parts appears once for each of them.
+    sizes = {int(s.stats().sizeInBytes()) for s in sources if s.nodeName() == "LogicalRelation"}
+    portion = int(rows.sparkSession.conf.get(PORTION_SETTING, str(DEFAULT_PORTION)))
+    return math.ceil(sum(sizes) / portion)
+
+
+def in_portions(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out rows by a column, so that a task gets about a portion at most.
+
+    This is for work whose memory grows with a task's rows. A file split can be many portions, and
+    no split is smaller than a Parquet row group.
+    """
+    portions, cores = portion_count(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(portions / cores) * cores, by) if portions > 1 else rows

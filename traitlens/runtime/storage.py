@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The stage folders made within the innermost ``temporary_stages`` block.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_stages", default=None)
 
@@ -84,6 +86,17 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query of a block free its shuffle files as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
 def rolling_folders(spark: SparkSession) -> Iterator[str]:
     """Stage folders for a table that is rewritten step by step, each time from its last version.
 
