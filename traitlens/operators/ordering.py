@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import literal, named, quote, quote_all
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.reshape import aggregate, sum_by
-from traitlens.runtime.sizing import task_count
+from traitlens.runtime.sizing import task_count, wider_shuffle
 from traitlens.runtime.storage import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -27,7 +27,9 @@ def with_position(
     rows: DataFrame, order: Sequence[str | Column], name: str = "position"
 ) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    partitions = wider_shuffle(rows)
+    split = [partitions, *order] if partitions else order
+    ranges = rows.repartitionByRange(*split).sortWithinPartitions(*order)
     numbered = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _serial"))
     range_number = f"int(shiftright(_serial, {_ROW_BITS}))"
     sizes = dict(numbered.groupBy(F.expr(range_number)).count().collect())

@@ -12,7 +12,12 @@ from traitlens.operators.joins import salted_join, with_group_total
 from traitlens.operators.ordering import with_position
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.sieve import sieve
-from traitlens.runtime.sizing import fits_broadcast, use_all_cores, word_list_fits_broadcast
+from traitlens.runtime.sizing import (
+    fits_broadcast,
+    use_all_cores,
+    widened,
+    word_list_fits_broadcast,
+)
 from traitlens.runtime.storage import materialize
 from traitlens.schema import ID
 
@@ -75,7 +80,12 @@ def drop_stop_words(
 
 
 def word_counts(tokens: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each word's number of tokens, ``n``: in the whole corpus, or per key."""
+    """Each word's number of tokens, ``n``: in the whole corpus, or per key.
+
+    Counts per key grow with a task's text, so split the texts ``in_portions`` for them.
+    """
+    if keys:
+        tokens = widened(tokens, *keys, "word")
     return aggregate(tokens, [*keys, "word"], n="count(*)")
 
 

@@ -10,18 +10,23 @@ from traitlens.operators import style, words
 from traitlens.operators.features import in_population
 from traitlens.operators.joins import lookup_join
 from traitlens.operators.ordering import first_rows, top_per_group, with_position
+from traitlens.runtime.sizing import in_portions
 from traitlens.schema import ID, LABEL, STYLE_FEATURES
 from traitlens.sources.tables import Tables
 
 
-def known_tokens(tables: Tables) -> DataFrame:
-    """The tokens of the vloggers in the population."""
-    return words.tokenize(words.texts_of(tables["transcripts"], tables["vloggers"]))
+def known_tokens(tables: Tables, portioned: bool = False) -> DataFrame:
+    """The tokens of the vloggers in the population.
 
+    ``portioned`` shuffles the texts once to bound each task's share, as counts per vlogger need.
+    """
+    texts = words.texts_of(tables["transcripts"], tables["vloggers"])
+    return words.tokenize(in_portions(texts, "file_path") if portioned else texts)
 
-def content_tokens(tables: Tables, spare: Sequence[str] = ()) -> DataFrame:
+
+def content_tokens(tables: Tables, spare: Sequence[str] = (), portioned: bool = False) -> DataFrame:
     """The known vloggers' tokens without stop words."""
-    return words.drop_stop_words(known_tokens(tables), tables["stop_words"], spare)
+    return words.drop_stop_words(known_tokens(tables, portioned), tables["stop_words"], spare)
 
 
 def preview_transcripts(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
@@ -51,7 +56,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all vloggers' word counts in one order, most frequent first."""
-    counts = words.word_counts(known_tokens(Tables(spark, data_dir)), [ID])
+    counts = words.word_counts(known_tokens(Tables(spark, data_dir), portioned=True), [ID])
     return with_position(counts, [F.desc("n"), ID, "word"])
 
 

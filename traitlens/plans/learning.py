@@ -67,7 +67,7 @@ def transcript_topic_features(
     spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 24
 ) -> DataFrame:
     """Learn and store a ``topic_lexicon``, and give each vlogger's topic shares as features."""
-    counts = materialize(word_counts(content_tokens(Tables(spark, data_dir)), [ID]))
+    counts = materialize(word_counts(content_tokens(Tables(spark, data_dir), portioned=True), [ID]))
     path = f"{output_folder(spark, output)}/topic_lexicon"
     return topic_shares(counts, replace_table(learn_topics(counts, topics), path), topics)
 

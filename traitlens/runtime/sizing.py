@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 WORD_LIST_LIMIT_SETTING = "spark.traitlens.wordListBroadcastBytes"
 DEFAULT_WORD_LIST_LIMIT = 32 * 2**20
@@ -10,6 +10,9 @@ DEFAULT_WORD_LIST_LIMIT = 32 * 2**20
 PORTION_SETTING = "spark.traitlens.portionBytes"
 DEFAULT_PORTION = 8 * 2**20
 
+# The session's shuffle partitions are enough while each gets no more portions than this.
+_PORTIONS_PER_PARTITION = 2
+
 # One core is through with less than this sooner than a shuffle would be.
 _WORTH_SPREADING_BYTES = 2**19
 
@@ -76,3 +79,16 @@ def in_portions(rows: DataFrame, by: str) -> DataFrame:
     """
     portions, cores = portion_count(rows), rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(math.ceil(portions / cores) * cores, by) if portions > 1 else rows
+
+
+def wider_shuffle(rows: DataFrame) -> int | None:
+    """The partitions that a shuffle of all rows needs, or None if the session's are enough."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = portion_count(rows)
+    return portions if portions > _PORTIONS_PER_PARTITION * partitions else None
+
+
+def widened(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle rows ahead of a grouping on some keys, if the session's partitions are too few."""
+    partitions = wider_shuffle(rows)
+    return rows.repartition(partitions, *keys) if partitions else rows
