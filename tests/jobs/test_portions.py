@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support.data import assert_same_rows, settings
-from traitlens.operators import ordering, words
+from traitlens.operators import joins, ordering, words
 from traitlens.plans import corpus
 from traitlens.runtime.sizing import PORTION_SETTING, size_in_bytes
 from traitlens.runtime.storage import materialize
@@ -14,6 +14,7 @@ PORTIONS = 15
 
 JOBS = [
     corpus.sorted_word_counts,
+    corpus.term_frequency,
 ]
 
 
@@ -56,3 +57,11 @@ def test_positions_outgrow_too_few_shuffle_partitions(stored):
 
     assert len(numbered.inputFiles()) == PORTIONS
     assert_same_rows(numbered, stored.selectExpr("*", "id + 1 AS position").toArrow())
+
+
+def test_group_totals_outgrow_too_few_shuffle_partitions(stored):
+    totals = joins.with_group_total(stored, ["key"], "id", spread_by=["word"])
+
+    assert totals.rdd.getNumPartitions() == PORTIONS
+    plain = stored.selectExpr("key", "id", "word", "sum(id) OVER (PARTITION BY key) AS total")
+    assert_same_rows(totals, plain.toArrow())

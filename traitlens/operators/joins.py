@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import quote, quote_all
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.sieve import sieve
-from traitlens.runtime.sizing import fits_broadcast, task_count
+from traitlens.runtime.sizing import fits_broadcast, task_count, widened
 
 # At most this many keys are split. Any other key holds less than a thousandth of the table.
 MAX_HEAVY_KEYS = 1_000
@@ -104,9 +104,10 @@ def with_group_total(
     group_sum = f"sum({quote(count)})"
     heavy = F.broadcast(_heaviest_keys(rows, keys, group_sum))
     salt = f"if(_weight IS NULL, 0, xxhash64({quote_all(spread_by)}))"
-    total = f"coalesce(_weight, {group_sum} OVER (PARTITION BY {quote_all(keys)}, {salt}))"
-    marked = rows.join(heavy, list(keys), "left")
-    return marked.selectExpr("* EXCEPT (_weight)", f"{total} AS {quote(name)}")
+    total = f"coalesce(_weight, {group_sum} OVER (PARTITION BY {quote_all(keys)}, _salt))"
+    marked = rows.join(heavy, list(keys), "left").selectExpr("*", f"{salt} AS _salt")
+    grouped = widened(marked, *map(quote, keys), "_salt")
+    return grouped.selectExpr("* EXCEPT (_weight, _salt)", f"{total} AS {quote(name)}")
 
 
 def _heaviest_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:

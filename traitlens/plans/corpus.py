@@ -68,7 +68,7 @@ def top_words_per_vlogger(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each word's count and its share of everything that a vlogger says."""
-    frequencies = words.term_frequency(known_tokens(Tables(spark, data_dir)))
+    frequencies = words.term_frequency(known_tokens(Tables(spark, data_dir), portioned=True))
     return frequencies.withColumnRenamed("share", "prop_word_vlog")
 
 
