@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.data import assert_same_rows, settings
 from traitlens.operators import joins, ordering, words
-from traitlens.plans import corpus
+from traitlens.plans import corpus, learning
 from traitlens.runtime.sizing import PORTION_SETTING, size_in_bytes
 from traitlens.runtime.storage import materialize
 
@@ -15,6 +15,7 @@ PORTIONS = 15
 JOBS = [
     corpus.sorted_word_counts,
     corpus.term_frequency,
+    learning.word_based_trait_model,
 ]
 
 
@@ -65,3 +66,12 @@ def test_group_totals_outgrow_too_few_shuffle_partitions(stored):
     assert totals.rdd.getNumPartitions() == PORTIONS
     plain = stored.selectExpr("key", "id", "word", "sum(id) OVER (PARTITION BY key) AS total")
     assert_same_rows(totals, plain.toArrow())
+
+
+def test_a_salted_join_outgrows_too_few_shuffle_partitions(spark, stored):
+    lookup = spark.range(400).selectExpr("id AS key", "-id AS found")
+
+    joined = joins.salted_join(stored, lookup, ["key"], "left", spread_by=["id"])
+
+    assert joined.rdd.getNumPartitions() == PORTIONS
+    assert_same_rows(joined, stored.join(lookup, "key", "left").toArrow())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from traitlens.functions.sql import quote, quote_all
 from traitlens.operators.reshape import aggregate
 from traitlens.operators.sieve import sieve
-from traitlens.runtime.sizing import fits_broadcast, task_count, widened
+from traitlens.runtime.sizing import fits_broadcast, task_count, widened, wider_shuffle
 
 # At most this many keys are split. Any other key holds less than a thousandth of the table.
 MAX_HEAVY_KEYS = 1_000
@@ -90,6 +90,9 @@ def salted_join(
 
     divided = salted(rows, f"pmod(xxhash64({quote_all(spread_by)}), coalesce(_parts, 1))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    if partitions := wider_shuffle(rows):
+        by = [*map(quote, keys), "_salt"]
+        divided, copied = divided.repartition(partitions, *by), copied.repartition(partitions, *by)
     return divided.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

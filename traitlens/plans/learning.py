@@ -13,6 +13,7 @@ from traitlens.operators.words import tokenize, word_counts
 from traitlens.plans.corpus import content_tokens, known_tokens
 from traitlens.plans.features import modelling_table
 from traitlens.plans.sentiment import emotion_profile
+from traitlens.runtime.sizing import in_portions
 from traitlens.runtime.storage import materialize, output_folder
 from traitlens.schema import EMOTIONS, ID, SCORES
 from traitlens.sources.outputs import read_table, replace_table
@@ -41,7 +42,7 @@ def word_based_trait_model(
 ) -> DataFrame:
     """Store ``word_model`` and predict from all words, with no lexicon. One fold is held out."""
     tables = Tables(spark, data_dir)
-    counts = materialize(word_counts(known_tokens(tables), [ID]))
+    counts = materialize(word_counts(known_tokens(tables, portioned=True), [ID]))
     scores = one_row_per_id(tables["trait_scores"])
     model, predictions = fit_word_model(counts, scores.where(f"NOT {spec.held_out}"), spec)
     replace_table(model, f"{output_folder(spark, output)}/word_model")
@@ -50,7 +51,8 @@ def word_based_trait_model(
 
 def score_with_word_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Predict the traits behind any transcripts with the ``word_model`` of an earlier run."""
-    counts = materialize(word_counts(tokenize(Tables(spark, data_dir)["transcripts"]), [ID]))
+    texts = in_portions(Tables(spark, data_dir)["transcripts"], "file_path")
+    counts = materialize(word_counts(tokenize(texts), [ID]))
     return predict_from_words(counts, read_table(spark, model_dir))
 
 
