@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.data import assert_same_rows, settings
 from traitlens.operators import joins, ordering, words
-from traitlens.plans import corpus, learning
+from traitlens.plans import corpus, learning, selection
 from traitlens.runtime.sizing import PORTION_SETTING, size_in_bytes
 from traitlens.runtime.storage import materialize
 
@@ -16,6 +16,7 @@ JOBS = [
     corpus.sorted_word_counts,
     corpus.term_frequency,
     learning.word_based_trait_model,
+    selection.word_trait_correlations,
 ]
 
 
