@@ -17,6 +17,7 @@ JOBS = [
     corpus.term_frequency,
     learning.word_based_trait_model,
     selection.word_trait_correlations,
+    learning.expand_polarity_lexicon,
 ]
 
 

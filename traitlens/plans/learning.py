@@ -79,5 +79,5 @@ def expand_polarity_lexicon(
 ) -> DataFrame:
     """Propose a polarity for spoken words that the lexicon lacks, with the evidence for it."""
     tables = Tables(spark, data_dir)
-    counts = materialize(word_counts(content_tokens(tables), [ID]))
+    counts = materialize(word_counts(content_tokens(tables, portioned=True), [ID]))
     return vocabulary.propose_polarities(counts, tables["polarity_lexicon"], ID, confident_from)
