@@ -18,6 +18,7 @@ JOBS = [
     learning.word_based_trait_model,
     selection.word_trait_correlations,
     learning.expand_polarity_lexicon,
+    corpus.top_words_per_vlogger,
 ]
 
 

@@ -62,7 +62,9 @@ def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_vlogger(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank each vlogger's most common words apart from stop words."""
-    counts = words.word_counts(content_tokens(Tables(spark, data_dir)), [ID])
+    tokens = content_tokens(Tables(spark, data_dir), portioned=True)
+    # One task both counts and sorts, so its share must not grow when Spark merges partitions.
+    counts = words.word_counts(in_portions(tokens, ID, "word"), [ID])
     return top_per_group(counts, [ID], "n DESC, word", count).select(ID, "rank", "word", "n")
 
 

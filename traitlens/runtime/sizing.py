@@ -71,14 +71,14 @@ def portion_count(rows: DataFrame) -> int:
     return math.ceil(sum(sizes) / portion)
 
 
-def in_portions(rows: DataFrame, by: str) -> DataFrame:
-    """Deal out rows by a column, so that a task gets about a portion at most.
+def in_portions(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out rows by some columns, so that a task gets about a portion at most.
 
     This is for work whose memory grows with a task's rows. A file split can be many portions, and
     no split is smaller than a Parquet row group.
     """
     portions, cores = portion_count(rows), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(portions / cores) * cores, by) if portions > 1 else rows
+    return rows.repartition(math.ceil(portions / cores) * cores, *by) if portions > 1 else rows
 
 
 def wider_shuffle(rows: DataFrame) -> int | None:
