@@ -7,7 +7,7 @@ import pytest
 from tests.support.data import assert_same_rows, settings, shuffled_rows
 from traitlens.operators.sieve import SIZE_LIMIT_SETTING
 from traitlens.operators.words import texts_of
-from traitlens.plans import charts, corpus, features, ingest, sentiment
+from traitlens.plans import charts, corpus, features, ingest, regression, sentiment
 from traitlens.sources.tables import Tables
 
 
@@ -54,6 +54,22 @@ def test_all_text_features_take_one_scan_one_split_and_one_lookup(plan_of):
     assert "is_stop" in broadcast
 
 
+def test_cross_validation_splits_only_the_texts_of_rated_vloggers(sample, monkeypatch):
+    assemble, given = features.assemble_features, []
+
+    def watched(vloggers, texts, lists):
+        given.append(texts)
+        return assemble(vloggers, texts, lists)
+
+    monkeypatch.setattr(features, "assemble_features", watched)
+    sample.run(regression.cross_validate_trait_models)
+
+    (texts,) = given
+    rated = "SELECT vlog_id FROM trait_scores JOIN vloggers USING (vlog_id) WHERE isfinite(extr)"
+    expected = sample.sql(f"SELECT file_path FROM transcripts WHERE vlog_id IN ({rated})")
+    assert_same_rows(texts.select("file_path"), expected)
+
+
 def test_the_population_is_not_broadcast_beyond_the_threshold(plan_of):
     plan = plan_of(corpus.tokenize_transcripts)
 

@@ -4,8 +4,9 @@ from traitlens.functions.sql import literal
 
 # A word is a run of letters, marks, digits and underscores, which may go on across single
 # apostrophes and dots: "don't" and "3.14" stay whole, "re-do" splits. The quantifiers are
-# possessive so that a very long dotted run cannot overflow the matcher's stack.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}_]++(?:['’.][\p{L}\p{M}\p{N}_]++)*+"
+# possessive so that a very long dotted run cannot overflow the matcher's stack. The first
+# branch changes no match: it is a quicker way to a plain word that a space, comma or line end ends.
+WORD_PATTERN = r"[a-z]+(?=[ ,\n])|[\p{L}\p{M}\p{N}_]++(?:['’.][\p{L}\p{M}\p{N}_]++)*+"
 
 _LINE_END = literal(r"\r\n|\r|\n")
 _FINAL_LINE_END = literal(r"(?:\r\n|\r|\n)\z")

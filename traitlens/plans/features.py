@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitlens.functions.sql import quote
 from traitlens.functions.values import count_missing
 from traitlens.models.spec import TRAIT_SPEC
 from traitlens.operators import profiling
@@ -17,7 +18,7 @@ from traitlens.operators.joins import natural_join
 from traitlens.operators.reliability import intraclass_correlations
 from traitlens.operators.reshape import column_range
 from traitlens.operators.words import texts_of
-from traitlens.runtime.storage import output_folder
+from traitlens.runtime.storage import materialize, output_folder
 from traitlens.schema import FEATURES, ID, SCORES, TEXT_FEATURES
 from traitlens.sources.outputs import has_output, read_table, replace_table
 from traitlens.sources.tables import Tables
@@ -32,17 +33,24 @@ def vlogger_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_table(tables["vloggers"], tables["trait_scores"], tables["audiovisual"])
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_table(spark: SparkSession, data_dir: str, having: str | None = None) -> DataFrame:
     """Give the rows of the feature table, which every job on features starts from.
 
     They are derived from the input tables. A folder without transcripts may instead be the output
     of ``feature_table``, so that many jobs can share one pass over the texts.
+
+    ``having`` keeps only the vloggers with a value in that column. Unless it is a text feature,
+    the others' texts are not even split into words.
     """
+    wanted = "true" if having is None else f"{quote(having)} IS NOT NULL"
     tables, stored = Tables(spark, data_dir), f"{data_dir}/{_STORED_FEATURES}"
     if "transcripts" not in tables and has_output(spark, stored):
-        return read_table(spark, stored)
-    vloggers = vlogger_table(spark, data_dir)
-    return assemble_features(vloggers, tables["transcripts"], tables.word_lists())
+        return read_table(spark, stored).where(wanted)
+    vloggers, texts = vlogger_table(spark, data_dir), tables["transcripts"]
+    if having in vloggers.columns:
+        vloggers = materialize(vloggers.where(wanted))
+        texts = texts_of(texts, vloggers)
+    return assemble_features(vloggers, texts, tables.word_lists()).where(wanted)
 
 
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

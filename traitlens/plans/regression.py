@@ -159,7 +159,7 @@ def cross_validate_trait_models(
     spark: SparkSession, data_dir: str, spec: ModelSpec = TRAIT_SPEC
 ) -> DataFrame:
     """Estimate each model's error on unseen vloggers, selecting features anew in every fold."""
-    training = materialize(modelling_table(spark, data_dir).where(spec.rated))
+    training = materialize(modelling_table(spark, data_dir, having=spec.label))
     return validation.cross_validate(training, spec)
 
 
