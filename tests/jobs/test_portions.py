@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.data import assert_same_rows, settings
 from traitlens.operators import joins, ordering, words
-from traitlens.plans import corpus, learning, selection
+from traitlens.plans import corpus, learning, selection, sentiment
 from traitlens.runtime.sizing import PORTION_SETTING, size_in_bytes
 from traitlens.runtime.storage import materialize
 
@@ -19,6 +19,8 @@ JOBS = [
     selection.word_trait_correlations,
     learning.expand_polarity_lexicon,
     corpus.top_words_per_vlogger,
+    sentiment.emotion_hit_matrix,
+    sentiment.lexicon_hits,
 ]
 
 

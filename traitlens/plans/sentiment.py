@@ -6,6 +6,7 @@ from traitlens.operators import lexicons, sentiment
 from traitlens.operators.features import in_population
 from traitlens.operators.words import tokenize
 from traitlens.plans.corpus import content_tokens, known_tokens
+from traitlens.runtime.sizing import in_portions
 from traitlens.schema import ID, POLARITY_FEATURES, WORD_LIST_TABLES
 from traitlens.sources.tables import Tables
 
@@ -37,7 +38,7 @@ def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which words give each vlogger which emotion and polarity hits."""
     tables = Tables(spark, data_dir)
     by = [ID, "word", "sentiment", "polarity"]
-    return sentiment.count_hits(known_tokens(tables), tables.word_lists(), by)
+    return sentiment.count_hits(known_tokens(tables, portioned=True), tables.word_lists(), by)
 
 
 def emotion_hit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def emotion_hit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     is empty, or taken when case is ignored, underscores are appended to it until it is not.
     """
     tables = Tables(spark, data_dir)
-    matrix = sentiment.hit_matrix(tokenize(tables["transcripts"]), tables.word_lists())
+    tokens = tokenize(in_portions(tables["transcripts"], "file_path"))
+    matrix = sentiment.hit_matrix(tokens, tables.word_lists())
     return in_population(matrix, tables["vloggers"])
 
 
