@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from tests.llm.support import assert_extras_kept, assert_rows, documents_of, prose, sha256
-from traitlens.llm import byte_bpe, jobs, tables
+from traitlens.llm import byte_bpe, jobs, kneser_ney, tables
 from traitlens.llm.resuming import resumable_table
 from traitlens.llm.tokenizer import vocabulary_path
 from traitlens.runtime.literals import small_table
@@ -61,6 +61,23 @@ def test_planted_cases_are_caught_and_only_the_result_is_left(spark, cluster_lik
     assert set(matching_paths(spark, stages)) == before
 
 
+def test_the_quality_stage_trains_on_all_texts_that_are_not_held_out(spark, tmp_path, monkeypatch):
+    rows = [(key, prose(key, 12), "xx") for key in range(4_000)]
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    documents = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    train, n_texts = kneser_ney.train, []
+
+    def watched(texts, *arguments):
+        n_texts.append(texts.count())
+        return train(texts, *arguments)
+
+    monkeypatch.setattr(kneser_ney, "train", watched)
+    corpus_pipeline.filter_by_quality(spark, documents, str(tmp_path))
+
+    assert n_texts == [pytest.approx(0.6 * len(rows), rel=0.05)]
+
+
 def test_a_stopped_run_goes_on_from_its_unfinished_stage(spark, tmp_path, monkeypatch):
     clean = [(key, prose(key, 200)) for key in range(70)]
     secret = (500, f"{prose(500, 100)} {ASSIGNMENT} {prose(501, 100)}")
