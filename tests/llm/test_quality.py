@@ -1,6 +1,7 @@
 """The language model equals the textbook's, and the classifier holds up on unseen labels."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 
@@ -17,7 +18,7 @@ from tests.llm.support import (
     stored_rows,
 )
 from tests.support.data import assert_same_rows
-from traitlens.llm import jobs, kneser_ney, perplexity, tables
+from traitlens.llm import jobs, kneser_ney, parcels, perplexity, tables
 from traitlens.llm.quality import drop_low_quality, rate_quality
 from traitlens.llm.quality_limits import language_quantiles
 from traitlens.llm.rows import input_shares
@@ -75,6 +76,54 @@ def test_perplexities_equal_the_textbook(spark, cluster_like, monkeypatch, order
     assert roomy.n_shares < full.n_shares
 
 
+def test_a_large_model_is_trained_in_small_deliveries_and_is_the_same(spark, monkeypatch):
+    rows = [(key, key % 2, prose(key, 400)) for key in range(100)]
+    texts = small_table(spark, rows, "row_key bigint, language bigint, text string")
+    at_once = perplexity.Scorer(kneser_ney.train(texts)).score(texts).collect()
+    deliver, delivered = parcels.deliver, []
+
+    def watched(sent, *arguments):
+        delivered.append(sent.selectExpr("sum(octet_length(records))").first()[0] or 0)
+        return deliver(sent, *arguments)
+
+    n_bytes, n_shards = sum(len(row[2]) for row in rows), 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(kneser_ney, "_SHARD_BYTES", n_bytes // n_shards)
+    for module in (parcels, kneser_ney):
+        monkeypatch.setattr(module, "deliver", watched)
+    model = kneser_ney.train(texts)
+
+    # Three hashed words and two counts for each word of the texts would be 40 bytes.
+    assert max(delivered) < 30 * 400 * len(rows)
+    assert_rows(perplexity.Scorer(model).score(texts), at_once)
+
+
+def test_scoring_shuffles_no_weights_of_the_model(spark, cluster_like):
+    texts = small_table(spark, [(1, 1, prose(1, 50))], "row_key long, language long, text string")
+
+    sums = perplexity.Scorer(kneser_ney.train(texts))._sum_weights(texts)
+
+    plan = sums._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    shuffled = re.findall(r"\) Exchange\n(Input.*)", plan)
+    assert shuffled
+    assert not any("word_weight" in columns for columns in shuffled)
+
+
+def test_parcels_are_compact_and_give_their_records_back():
+    layout = np.dtype([("key", "u8"), ("language", "u2"), ("sums", "i8", 4)])
+    draw = np.random.default_rng(1)
+    keys = np.sort(draw.integers(2**64, size=20_000, dtype=np.uint64))
+    # The first parcel is tiny, and the keys of the last one fall.
+    keys[-300:] = keys[:-301:-1].copy()
+    rows = parcels.records(layout, keys, 9_999, draw.integers(3, size=(len(keys), 4)))
+
+    sent = parcels.parcels("label", rows, np.repeat([0, 1, 2], [3, len(keys) - 303, 300]))
+
+    assert sent.nbytes < rows.nbytes / 4
+    assert parcels.open_parcels(sent, layout).tobytes() == rows.tobytes()
+
+
 def test_the_shares_of_a_stored_table_read_each_file_once(spark, tmp_path):
     rows = spark.range(700, numPartitions=7).selectExpr("id AS row_key", "1 AS _metadata")
     rows.write.parquet(f"{tmp_path}/a table %20 é")

@@ -10,6 +10,11 @@ suffixes and contexts, and probabilities come back up. A shard adds up what it s
 commonest word arrives once per shard. It sends in key order and is answered in the same order, so
 answers need no keys.
 
+An n-gram of two or more words shares its last word but one with its suffix and its context, unless
+that suffix is a single word. So the n-grams are divided into waves by that word, each with shards
+of its own, and only one wave's parcels are under way at a time. Just the single words and the
+discounts belong to all waves. No weight depends on the number of waves.
+
 A *stock* word was seen in training after the same words, and is more likely than not there, as in
 a licence or a footer that the model knows by heart. The other words are a text's *own*.
 """
@@ -17,17 +22,28 @@ a licence or a footer that the model knows by heart. The other words are a text'
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from traitlens.llm.arrays import byte_batches, pack, pack_steps, ranges
+from traitlens.llm.arrays import byte_batches, offsets_of, pack, pack_steps, ranges, unpack
 from traitlens.llm.ngram_keys import END, filter_slice, keys_of, range_of, to_symbols
-from traitlens.llm.parcels import SCHEMA, Depot, Inbox, add_up, deliver, parcels, records
-from traitlens.llm.staging import stage
-from traitlens.operators.reshape import sum_by
+from traitlens.llm.parcels import (
+    SCHEMA,
+    Depot,
+    Inbox,
+    Waves,
+    add_up,
+    deliver,
+    open_parcels,
+    parcels,
+    records,
+)
+from traitlens.llm.staging import MAX_BUCKETS, PACKED_ROWS, stage, stage_by_keys
+from traitlens.operators.reshape import aggregate, sum_by
 from traitlens.runtime.literals import small_table
 from traitlens.runtime.sizing import task_count, use_all_cores
 from traitlens.runtime.storage import stage_folder, temporary_stages
@@ -47,22 +63,32 @@ UNITS_PER_NAT = 2**20
 
 _STOCK_PROBABILITY = 0.5
 
-# A shard holds the n-grams of at most so much text. While tasks would idle it holds less, down to
+# A shard holds the n-grams of about so much text. While tasks would idle it holds less, down to
 # the second figure.
 _SHARD_BYTES, _SMALL_SHARD_BYTES = 2 * 2**20, 2**19
 
+# Each wave reads the hashed words again, so their number has a bound.
+_MOST_WAVES = 8
+
+# A bucket of a large model holds so many shards on average.
+_SHARDS_PER_BUCKET = 4
+
 # The sums of an n-gram are its count and its uses in the texts. Below the longest size, the count
 # is that of the different words before it. A context sums its followers' counts, and how many of
-# them have the counts 1, 2, and more.
+# them have the counts 1, 2, and more. A language is known by its place among the model's.
 _GRAM = np.dtype(
-    [("key", "u8"), ("language", "i8"), ("sums", "i8", 2), ("context", "i4"), ("suffix", "i4")]
+    [("key", "u8"), ("language", "u2"), ("sums", "i8", 2), ("context", "i4"), ("suffix", "i4")]
 )
-_CONTEXT = np.dtype([("key", "u8"), ("language", "i8"), ("sums", "i8", 4)])
-_ASKER = np.dtype([("shard", "i4"), ("gram", "i4")])
+_CONTEXT = np.dtype([("key", "u8"), ("language", "u2"), ("sums", "i8", 4)])
+_ASKER = np.dtype([("shard", "i4"), ("place", "i4")])
 _BACKOFF = np.dtype([("total", "i8"), ("backoff", "f8")])
 _PROBABILITY = np.dtype("f8")
 _WEIGHT = np.dtype([("key", "u8"), ("sums", "i8", len(WEIGHTS) + 1)])
 
+# The packed arrays of a block of texts: its different symbols, which of them stands at each place,
+# and each text's length and language.
+_BLOCK = {"symbols": np.uint64, "codes": np.int32, "n_words": np.int64, "languages": np.int64}
+
 _CENSUS = ("total", "distinct", "ends", "n1", "n2", "n3", "n4")
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,15 +96,18 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has a row per ``shard`` with its packed ``grams`` and ``WEIGHTS``, if it has any.
+    """``shards`` has a row per ``shard`` and ``copy`` with its packed ``grams`` and ``WEIGHTS``.
 
-    ``uses`` tells how often the training texts used each shard. ``languages`` has a row per
-    ``language``, with the log-probabilities of an ``unknown_word`` and of a ``text_end`` after one.
+    It is stored in ``n_buckets`` by those two numbers, and lacks the shards without n-grams.
+    ``copies`` tells how many each shard has. ``languages`` has a row per ``language``, with the
+    log-probabilities of an ``unknown_word`` and of a ``text_end`` after one.
     """
 
     order: int
     shards: DataFrame
-    uses: np.ndarray
+    copies: np.ndarray
+    n_buckets: int
+    n_waves: int
     bloom_filter: np.ndarray
     languages: DataFrame
 
@@ -86,42 +115,118 @@ class LanguageModel:
 def train(texts: DataFrame, order: int = ORDER, filter_bytes: int = FILTER_BYTES) -> LanguageModel:
     """Estimate a model for each value of the number ``language`` from its rows' ``text``.
 
-    The texts are read twice. Only the filter and a few numbers per shard and language are gathered.
+    The texts are computed once. Only the filter and a few numbers per shard and language are
+    gathered.
     """
-    extent = "coalesce(sum(octet_length(text) + 1), 1)", "count(DISTINCT language)"
-    n_bytes, n_languages = texts.selectExpr(*extent).first()
-    if order < 1 or n_languages > MAX_LANGUAGES:
-        raise ValueError(f"a model has an order of 1 or more, and up to {MAX_LANGUAGES} languages")
-    spark, sizes = texts.sparkSession, range(1, order + 1)
-    n_small_shards = min(math.ceil(n_bytes / _SMALL_SHARD_BYTES), task_count(spark))
-    n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), n_small_shards)
+    spark = texts.sparkSession
     result = stage_folder(spark)
     with temporary_stages(spark):
-        depot, count = Depot(spark, n_shards), partial(_count, order=order, n_shards=n_shards)
-        mention = partial(_mention_grams, order=order, n_shards=n_shards)
-        mentions = use_all_cores(texts, "text").mapInArrow(mention, SCHEMA)
-        depot.receive(mentions, partial(count, size=order))
-        for size in reversed(sizes[:-1]):
-            depot.pass_on([f"mentions_{size}"], partial(count, size=size))
-        census = _Census(_take_census(depot.read([f"grams_{size}" for size in sizes])))
-
-        contexts = [f"contexts_{size}" for size in sizes]
-        for size in sizes[:-1]:
-            labels = [*_inputs(size), f"askers_{size}", *(contexts if size == 1 else ())]
-            depot.pass_on(labels, partial(_answer, size=size, order=order, census=census))
+        blocks, languages, n_bytes = _hash_texts(texts, order)
+        waves = _plan_waves(spark, n_bytes)
+        depot, n_shards = Depot(spark, waves), waves.n_shards
+        census = _count_all(blocks, languages, depot, order, waves)
+        _weigh_all(depot, census, order, waves)
+
         filter_words = max(min(census.n_grams, filter_bytes) // (8 * n_shards), 1)
-        finish = partial(_finish, order=order, census=census, filter_shape=(n_shards, filter_words))
-        arrays = ", ".join(f"{name} binary" for name in ("filter", "grams", *WEIGHTS))
-        sent = depot.read([*_inputs(order), "weights"])
-        shards = stage(deliver(sent, n_shards, finish, f"shard long, uses long, {arrays}"), result)
-
-    uses, bloom_filter = np.zeros(n_shards), np.zeros((n_shards, filter_words), np.uint64)
-    for shard, n_uses, words in shards.select("shard", "uses", "filter").collect():
-        uses[shard], bloom_filter[shard] = n_uses, np.frombuffer(words, np.uint64)
+        shards = _finish_all(depot, waves, filter_words)
+        uses, bloom_filter = np.zeros(n_shards), np.zeros((n_shards, filter_words), np.uint64)
+        for shard, n_uses, words in shards.select("shard", "uses", "filter").collect():
+            uses[shard], bloom_filter[shard] = n_uses, np.frombuffer(words, np.uint64)
+        copied, copies = _with_copies(shards.drop("uses", "filter"), uses)
+        n_buckets = min(max(task_count(spark), n_shards // _SHARDS_PER_BUCKET), MAX_BUCKETS)
+        stored = stage_by_keys(copied, ["shard", "copy"], n_buckets, result, **PACKED_ROWS)
+
     schema = "language bigint, unknown_word double, text_end double"
-    languages = small_table(spark, census.unknown_words(), schema)
-    packed = shards.drop("uses", "filter")
-    return LanguageModel(order, packed, uses, bloom_filter.ravel(), languages)
+    table = small_table(spark, census.unknown_words(), schema)
+    return LanguageModel(order, stored, copies, n_buckets, waves.count, bloom_filter.ravel(), table)
+
+
+def _hash_texts(texts: DataFrame, order: int) -> tuple[DataFrame, np.ndarray, int]:
+    """The texts as stored rows of ``_BLOCK``, their languages in order, and their size."""
+    spark = texts.sparkSession
+    result = stage_folder(spark)
+    with temporary_stages(spark):
+        texts = stage(texts.select("language", "text"))
+        extents = aggregate(texts, ["language"], n_bytes="sum(octet_length(text) + 1)")
+        n_bytes = dict(extents.limit(MAX_LANGUAGES + 1).collect())
+        if order < 1 or len(n_bytes) > MAX_LANGUAGES:
+            raise ValueError(f"a model has an order from 1, and up to {MAX_LANGUAGES} languages")
+        schema = ", ".join(f"{name} binary" for name in _BLOCK)
+        blocks = use_all_cores(texts, "text").mapInArrow(partial(_to_blocks, order=order), schema)
+        return stage(blocks, result), np.array(sorted(n_bytes), np.int64), sum(n_bytes.values())
+
+
+def _to_blocks(batches: Batches, order: int) -> Batches:
+    for batch in byte_batches(batches, "text", _SHARD_BYTES):
+        symbols, _, n_words = to_symbols(batch, order)
+        coded = pa.array(symbols).dictionary_encode()
+        arrays = map(np.asarray, (coded.dictionary, coded.indices, n_words, batch["language"]))
+        yield pa.record_batch([pa.array([pack(array)]) for array in arrays], list(_BLOCK))
+
+
+def _plan_waves(spark: SparkSession, n_bytes: int) -> Waves:
+    """The shards for so much text, in as many waves as still have a shard for every core."""
+    n_small_shards = min(math.ceil(n_bytes / _SMALL_SHARD_BYTES), task_count(spark))
+    n_shards = max(math.ceil(n_bytes / _SHARD_BYTES), n_small_shards, 1)
+    n_waves = min(max(n_shards // spark.sparkContext.defaultParallelism, 1), _MOST_WAVES)
+    return Waves(n_waves, math.ceil(n_shards / n_waves))
+
+
+def _count_all(
+    blocks: DataFrame, languages: np.ndarray, depot: Depot, order: int, waves: Waves
+) -> "_Census":
+    """Count the n-grams of one wave after the other, and then the single words of all."""
+    count = partial(_count, order=order, waves=waves)
+    for wave in range(waves.count):
+        mention = partial(_mention_grams, languages=languages, order=order, waves=waves, wave=wave)
+        depot.receive(blocks.mapInArrow(mention, SCHEMA), partial(count, size=order), wave)
+        for size in range(order - 1, 1, -1):
+            depot.pass_on([f"mentions_{size}"], partial(count, size=size), wave)
+    if order > 1:
+        depot.pass_on(["mentions_1"], partial(count, size=1))
+    grams = depot.waiting([f"grams_{size}" for size in range(1, order + 1)])
+    return _Census(_take_census(grams, languages), languages)
+
+
+def _weigh_all(depot: Depot, census: "_Census", order: int, waves: Waves) -> None:
+    """Turn the counts into ``weights``: of the single words first, and then wave by wave."""
+    known = {"order": order, "census": census, "n_shards": waves.n_shards}
+    depot.pass_on([*_inputs(1), "askers_1"], partial(_answer, size=1, **known))
+    longer = range(2, order + 1)
+    for wave in range(waves.count) if longer else ():
+        contexts = [f"contexts_{size}" for size in longer]
+        depot.pass_on(contexts, partial(_answer_for_contexts, **known), wave)
+        for size in longer:
+            labels = [*_inputs(size), f"askers_{size}"]
+            depot.pass_on(labels, partial(_answer, size=size, **known), wave)
+
+
+def _finish_all(depot: Depot, waves: Waves, filter_words: int) -> DataFrame:
+    """A row per shard of the model. The weights of each wave go as soon as they are packed."""
+    finish = partial(_finish, filter_shape=(waves.n_shards, filter_words))
+    arrays = ", ".join(f"{name} binary" for name in ("filter", "grams", *WEIGHTS))
+    finished = []
+    for wave in range(waves.count):
+        sent = depot.waiting(["weights"], wave)
+        shards = deliver(sent, waves.width, finish, f"shard long, uses long, {arrays}")
+        finished.append(stage(shards))
+        depot.use_up(["weights"], wave)
+    return reduce(DataFrame.union, finished)
+
+
+def _with_copies(shards: DataFrame, uses: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Each ``copy`` of the shards, and their numbers, by how often the training texts used them.
+
+    A shard with several tasks' share of the work has as many copies, which divide its postings.
+    There are thus fewer such shards than tasks.
+    """
+    spark = shards.sparkSession
+    work = uses / max(uses.sum(), 1) * task_count(spark)
+    copies = np.maximum(np.rint(work), 1).astype(np.int64)
+    busy = [(shard, copies[shard]) for shard in np.flatnonzero(copies > 1)]
+    busy = F.broadcast(small_table(spark, busy, "shard bigint, copies bigint"))
+    copy = "explode(sequence(0L, coalesce(copies, 1) - 1)) AS copy"
+    return shards.join(busy, "shard", "left").selectExpr("*", copy).drop("copies"), copies
 
 
 def _inputs(size: int) -> list[str]:
@@ -130,51 +235,65 @@ def _inputs(size: int) -> list[str]:
 
 
 def _mention(size: int) -> np.dtype:
-    return np.dtype([("symbols", "u8", (size,)), ("language", "i8"), ("sums", "i8", 2)])
-
+    return np.dtype([("symbols", "u8", (size,)), ("language", "u2"), ("sums", "i8", 2)])
 
-def _mention_grams(batches: Batches, order: int, n_shards: int) -> Batches:
-    """Tell each shard how often a block of texts has each of its longest n-grams."""
-    for batch in byte_batches(batches, "text", _SHARD_BYTES):
-        symbols, firsts, n_words = to_symbols(batch, order)
-        grams = symbols[ranges(firsts, n_words + 1)[:, None] - np.arange(order)[::-1]]
-        languages = np.repeat(batch["language"].to_numpy(), n_words + 1)
-        keys, distinct, _ = add_up(keys_of(grams), records(_mention(order), grams, languages, 1))
-        yield parcels(f"mentions_{order}", distinct, range_of(keys, n_shards))
 
-
-def _count(inbox: Inbox, size: int, order: int, n_shards: int) -> Batches:
+def _shards_of(keys: np.ndarray, size: int, waves: Waves, wave: int) -> np.ndarray:
+    """Where a wave counts its n-grams of one size and their contexts. Single words go anywhere."""
+    if size == 1:
+        return range_of(keys, waves.n_shards)
+    return wave * waves.width + range_of(keys, waves.width)
+
+
+def _mention_grams(
+    batches: Batches, languages: np.ndarray, order: int, waves: Waves, wave: int
+) -> Batches:
+    """Tell each shard of a wave how often a block of texts has each of its longest n-grams."""
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        symbols, codes, n_words, spoken = (unpack(block[name], _BLOCK[name]) for name in _BLOCK)
+        ends = ranges(offsets_of(order + n_words + 1)[:-1] + order, n_words + 1)
+        is_own = (range_of(symbols, waves.count) == wave)[codes[ends - (order > 1)]]
+        grams = symbols[codes[ends[is_own, None] - np.arange(order)[::-1]]]
+        spoken = np.repeat(np.searchsorted(languages, spoken), n_words + 1)
+        mentions = records(_mention(order), grams, spoken[is_own], 1)
+        keys, distinct, _ = add_up(keys_of(grams), mentions)
+        yield parcels(f"mentions_{order}", distinct, _shards_of(keys, order, waves, wave))
+
+
+def _count(inbox: Inbox, size: int, order: int, waves: Waves) -> Batches:
     """Count a shard's n-grams of one size, and pass them on to their suffixes and contexts."""
-    mentions = inbox.open(f"mentions_{size}", _mention(size))
-    keys, grams, places = add_up(keys_of(mentions["symbols"]), mentions)
+    grams = inbox.open(f"mentions_{size}", _mention(size))
+    keys, grams, places = add_up(keys_of(grams["symbols"]), grams)
     symbols, languages, (n, uses) = grams["symbols"], grams["language"], grams["sums"].T
     if size < order:
-        askers = records(_ASKER, inbox.senders(f"mentions_{size}", _mention(size)), places)
+        askers = records(_ASKER, inbox.senders(f"mentions_{size}"), places)
         yield inbox.keep(f"askers_{size}", askers)
     context = suffix = 0
     if size > 1:
-        shorter = records(_mention(size - 1), symbols[:, 1:], languages, np.c_[n > 0, uses])
-        targets, shorter, suffix = add_up(keys_of(symbols[:, 1:]), shorter)
-        yield inbox.send(f"mentions_{size - 1}", shorter, range_of(targets, n_shards))
+        shards_of = partial(_shards_of, waves=waves, wave=inbox.shard // waves.width)
+        sent = records(_mention(size - 1), symbols[:, 1:], languages, np.c_[n > 0, uses])
+        targets, sent, suffix = add_up(keys_of(symbols[:, 1:]), sent)
+        yield inbox.send(f"mentions_{size - 1}", sent, shards_of(targets, size - 1))
         followers = np.c_[n, n == 1, n == 2, n > 2]
-        contexts = records(_CONTEXT, keys_of(symbols[:, :-1]), languages, followers)
-        targets, contexts, context = add_up(contexts["key"], contexts)
-        yield inbox.send(f"contexts_{size}", contexts, range_of(targets, n_shards))
+        sent = records(_CONTEXT, keys_of(symbols[:, :-1]), languages, followers)
+        targets, sent, context = add_up(sent["key"], sent)
+        yield inbox.send(f"contexts_{size}", sent, shards_of(targets, size))
     counted = records(_GRAM, keys, languages, grams["sums"], context, suffix)
     yield inbox.keep(f"grams_{size}", counted)
 
 
-def _take_census(grams: DataFrame) -> pa.Table:
+def _take_census(grams: DataFrame, languages: np.ndarray) -> pa.Table:
     """The ``_CENSUS`` of each language and label: sums of counts, and how many are 1, 2, 3 or 4."""
+    ends = languages.view(np.uint64) ^ END
 
     def tally(batches: Batches) -> Batches:
-        for parcel in (row for batch in batches for row in batch.to_struct_array()):
-            own = np.frombuffer(parcel["records"].as_buffer(), _GRAM)
-            languages, which = np.unique(own["language"], return_inverse=True)
-            n, is_end = own["sums"][:, 0], own["key"] == own["language"].view(np.uint64) ^ END
+        for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            own = open_parcels(parcel, _GRAM)
+            which, n = own["language"].astype(np.intp), own["sums"][:, 0].copy()
+            present, is_end = np.flatnonzero(np.bincount(which)), own["key"] == ends[which]
             terms = n, n > 0, n * is_end, n == 1, n == 2, n == 3, n == 4
-            sums = [np.bincount(which, term).astype(np.int64) for term in terms]
-            columns = [languages, pa.repeat(parcel["label"], len(languages)), *sums]
+            sums = [np.bincount(which, term)[present].astype(np.int64) for term in terms]
+            columns = [present, pa.repeat(parcel["label"][0], len(present)), *sums]
             yield pa.record_batch(columns, ["language", "label", *_CENSUS])
 
     schema = "language long, label string, " + ", ".join(f"`{name}` long" for name in _CENSUS)
@@ -182,12 +301,12 @@ def _take_census(grams: DataFrame) -> pa.Table:
 
 
 class _Census:
-    """What follows from the counts of a whole language."""
+    """What follows from the counts of a whole language, which is asked for by its place."""
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, languages: np.ndarray) -> None:
         table = table.sort_by("language")
         self._columns = {name: table[name].to_numpy() for name in table.column_names}
-        self._languages = self._column("language", 1)
+        self._languages, self._all = languages, np.arange(len(languages))
         self.n_grams = int(self._columns["distinct"].sum())
 
     def discounts(self, languages: np.ndarray, size: int) -> np.ndarray:
@@ -197,19 +316,19 @@ class _Census:
             ratio = n[:, :1] / (n[:, :1] + 2 * n[:, 1:2]) * n[:, 1:] / n[:, :-1]
         estimates = times - (times + 1) * ratio
         usable = np.where((estimates > 0) & (estimates < times), estimates, times / 2)
-        return usable[np.searchsorted(self._languages, languages)]
+        return usable[languages]
 
     def empty_context(self, languages: np.ndarray) -> np.ndarray:
         """The total and the backoff of single words, and the uniform probability below them."""
         total, distinct, _, n1, n2, *_ = (self._column(name, 1) for name in _CENSUS)
-        taken = np.c_[n1, n2, distinct - n1 - n2] * self.discounts(self._languages, 1)
+        taken = np.c_[n1, n2, distinct - n1 - n2] * self.discounts(self._all, 1)
         figures = np.array([total, taken.sum(axis=1) / total, 1 / (distinct + 1)])
-        return figures[:, np.searchsorted(self._languages, languages)]
+        return figures[:, languages]
 
     def unknown_words(self) -> Iterator[tuple[int, float, float]]:
         """Each language with the log-probabilities of an unknown word, and of an end after one."""
-        total, backoff, uniform = self.empty_context(self._languages)
-        kept = _discounted(self._column("ends", 1), self.discounts(self._languages, 1))
+        total, backoff, uniform = self.empty_context(self._all)
+        kept = _discounted(self._column("ends", 1), self.discounts(self._all, 1))
         unknown = backoff * uniform
         return zip(self._languages, np.log(unknown), np.log(kept / total + unknown), strict=True)
 
@@ -221,27 +340,30 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts - discounts[np.arange(len(counts)), np.minimum(counts, 3) - 1]
 
 
-def _answer(inbox: Inbox, size: int, order: int, census: _Census) -> Batches:
+def _answer(inbox: Inbox, size: int, order: int, census: _Census, n_shards: int) -> Batches:
     """Weigh the n-grams of one size, and give their probabilities to the longer ones that asked."""
-    for longer in range(2, order + 1) if size == 1 else ():
-        yield from _answer_for_contexts(inbox, longer, census)
     weights, probabilities = _interpolate(inbox, size, census)
+    if size == order:
+        cost = np.ceil(-np.log(probabilities) * UNITS_PER_NAT)
+        is_stock = probabilities > _STOCK_PROBABILITY
+        weights["sums"][:, WEIGHTS.index("stock_cost")] = cost * is_stock
     askers = inbox.open(f"askers_{size}", _ASKER)
-    yield inbox.keep("weights", weights)
-    yield inbox.send(f"shorter_{size + 1}", probabilities[askers["gram"]], askers["shard"])
+    yield inbox.send("weights", weights, range_of(weights["key"], n_shards))
+    yield inbox.send(f"shorter_{size + 1}", probabilities[askers["place"]], askers["shard"])
 
 
-def _answer_for_contexts(inbox: Inbox, size: int, census: _Census) -> Batches:
+def _answer_for_contexts(inbox: Inbox, order: int, census: _Census, n_shards: int) -> Batches:
     """Weigh contexts by the share that they leave to a shorter one, and tell their followers."""
-    asked = inbox.open(f"contexts_{size}", _CONTEXT)
-    keys, contexts, places = add_up(asked["key"], asked)
-    total, followers = contexts["sums"][:, 0], contexts["sums"][:, 1:]
-    backoff = (followers * census.discounts(contexts["language"], size)).sum(axis=1) / total
-    weights = records(_WEIGHT, keys, 0)
-    weights["sums"][:, 0] = np.rint(np.log(backoff) * UNITS_PER_NAT)
-    yield inbox.keep("weights", weights)
-    answers = records(_BACKOFF, total, backoff)[places]
-    yield inbox.send(f"backoffs_{size}", answers, inbox.senders(f"contexts_{size}", _CONTEXT))
+    for size in range(2, order + 1):
+        contexts = inbox.open(f"contexts_{size}", _CONTEXT)
+        keys, contexts, places = add_up(contexts["key"], contexts)
+        total, followers = contexts["sums"][:, 0], contexts["sums"][:, 1:]
+        backoff = (followers * census.discounts(contexts["language"], size)).sum(axis=1) / total
+        weights = records(_WEIGHT, keys, 0)
+        weights["sums"][:, 0] = np.rint(np.log(backoff) * UNITS_PER_NAT)
+        yield inbox.send("weights", weights, range_of(keys, n_shards))
+        answers = records(_BACKOFF, total, backoff).take(places)
+        yield inbox.send(f"backoffs_{size}", answers, inbox.senders(f"contexts_{size}"))
 
 
 def _interpolate(inbox: Inbox, size: int, census: _Census) -> tuple[np.ndarray, np.ndarray]:
@@ -259,13 +381,10 @@ def _interpolate(inbox: Inbox, size: int, census: _Census) -> tuple[np.ndarray,
     return records(_WEIGHT, grams["key"], sums), direct + backoff * shorter
 
 
-def _finish(inbox: Inbox, order: int, census: _Census, filter_shape: tuple[int, int]) -> Batches:
-    """Weigh a shard's longest n-grams, and pack them with all its others."""
-    longest, probabilities = _interpolate(inbox, order, census)
-    cost = np.ceil(-np.log(probabilities) * UNITS_PER_NAT)
-    longest["sums"][:, WEIGHTS.index("stock_cost")] = cost * (probabilities > _STOCK_PROBABILITY)
-    parts = np.concatenate([longest, inbox.open("weights", _WEIGHT)])
-    keys, summed, _ = add_up(parts["key"], parts)
+def _finish(inbox: Inbox, filter_shape: tuple[int, int]) -> Batches:
+    """Add up and pack the weights that all waves have for one range of keys."""
+    summed = inbox.open("weights", _WEIGHT)
+    keys, summed, _ = add_up(summed["key"], summed)
     *weights, uses = summed["sums"].T
     row = {
         "shard": inbox.shard,

@@ -4,17 +4,26 @@ Billions of tiny rows would cost Spark far more than the work that is done on th
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from traitlens.llm.arrays import bytes_of, runs
+from traitlens.llm.arrays import pack, runs, unpack
+from traitlens.llm.staging import PACKED_ROWS
+from traitlens.runtime.literals import small_table
 from traitlens.runtime.sizing import task_count
-from traitlens.runtime.storage import PartitionedStage, freeing_shuffles
+from traitlens.runtime.storage import PartitionedStage, exists, freeing_shuffles
 
-SCHEMA = "shard int, sender int, label string, records binary"
+SCHEMA = "shard int, sender int, label string, n_records int, records binary"
+
+# A parcel of fewer records travels as it is, so the time spent on packing follows the records.
+_WORTH_PACKING = 256
+
+# Fields of these names mostly rise within a parcel, and are packed as their differences.
+_RISING = {"key", "place"}
 
 
 def records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -29,7 +38,7 @@ def add_up(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """The distinct keys in order, a record for each with its ``sums``, and each row's place."""
     order = np.argsort(keys)
     starts, sizes = runs(keys[order])
-    distinct, places = rows[order[starts]], np.empty(len(keys), np.int32)
+    distinct, places = rows.take(order[starts]), np.empty(len(keys), np.int32)
     distinct["sums"] = np.add.reduceat(rows["sums"][order], starts)
     places[order] = np.repeat(np.arange(len(starts)), sizes)
     return keys[order[starts]], distinct, places
@@ -37,19 +46,43 @@ def add_up(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def parcels(label: str, rows: np.ndarray, shards: np.ndarray, sender: int = 0) -> pa.RecordBatch:
     """Records as rows of ``SCHEMA``. Those for the same shard must lie together."""
-    starts, _ = runs(shards)
-    borders = (np.append(starts, len(rows)) * rows.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(rows.tobytes())]
+    starts, sizes = runs(shards)
+    contents = [_packed(rows[start : start + n]) for start, n in zip(starts, sizes, strict=True)]
     return pa.record_batch(
         {
             "shard": shards[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
             "label": pa.repeat(label, len(starts)),
-            "records": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+            "n_records": sizes.astype(np.int32),
+            "records": pa.array(contents, pa.binary()),
         }
     )
 
 
+def open_parcels(sent: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    """The records of one parcel after the other."""
+    contents = zip(sent["records"].to_pylist(), sent["n_records"].to_pylist(), strict=True)
+    return np.frombuffer(b"".join(_unpacked(*parcel, layout) for parcel in contents), layout)
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    if len(rows) < _WORTH_PACKING:
+        return rows.tobytes()
+    for name in _RISING.intersection(rows.dtype.names or ()):
+        rows, steps = rows.copy(), np.diff(rows[name])
+        rows[name][1:] = steps
+    return pack(rows)
+
+
+def _unpacked(content: bytes, n_records: int, layout: np.dtype) -> bytes | np.ndarray:
+    if n_records < _WORTH_PACKING:
+        return content
+    rows = unpack(content, layout)
+    for name in _RISING.intersection(layout.names or ()):
+        rows[name] = np.cumsum(rows[name])
+    return rows.view(np.uint8)
+
+
 class Inbox:
     """The parcels of one ``shard``, in the order of their senders."""
 
@@ -59,13 +92,12 @@ class Inbox:
 
     def open(self, label: str, layout: np.dtype) -> np.ndarray:
         """All records under a label."""
-        return np.frombuffer(bytes_of(self._under(label)["records"].combine_chunks())[0], layout)
+        return open_parcels(_under(label, self._received), layout)
 
-    def senders(self, label: str, layout: np.dtype) -> np.ndarray:
+    def senders(self, label: str) -> np.ndarray:
         """The sender of each of those records."""
-        own = self._under(label)
-        sizes = pc.binary_length(own["records"]).to_numpy() // layout.itemsize
-        return np.repeat(own["sender"].to_numpy(), sizes)
+        own = _under(label, self._received.drop_columns("records"))
+        return np.repeat(own["sender"].to_numpy(), own["n_records"].to_numpy())
 
     def send(self, label: str, rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
         """Parcels from this shard to others."""
@@ -75,8 +107,9 @@ class Inbox:
         """A parcel that this shard itself will need in a later step."""
         return self.send(label, rows, np.full(len(rows), self.shard))
 
-    def _under(self, label: str) -> pa.Table:
-        return self._received.filter(pc.equal(self._received["label"], label)).sort_by("sender")
+
+def _under(label: str, received: pa.Table) -> pa.Table:
+    return received.filter(pc.equal(received["label"], label)).sort_by("sender")
 
 
 Work = Callable[[Inbox], Iterator[pa.RecordBatch]]
@@ -86,25 +119,56 @@ def deliver(sent: DataFrame, n_shards: int, work: Work, schema: str = SCHEMA) ->
     """Group parcels by their shard, and give the rows that each shard makes of its own."""
 
     def receive(received: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(work(Inbox(received)))
+        made = pa.Table.from_batches(work(Inbox(received)))
+        pa.default_memory_pool().release_unused()
+        return made
 
     by_shard = sent.repartitionById(min(n_shards, task_count(sent.sparkSession)), "shard")
     return by_shard.groupBy("shard").applyInArrow(receive, schema)
 
 
-class Depot(PartitionedStage):
-    """Parcels that wait, by label, in the shared folder. They outlive any executor."""
+@dataclass(frozen=True)
+class Waves:
+    """Shards in ``count`` *waves* of ``width`` consecutive ones, which can work in turn."""
+
+    count: int
+    width: int
 
-    def __init__(self, spark: SparkSession, n_shards: int) -> None:
-        super().__init__(spark, SCHEMA, "label")
-        self._n_shards = n_shards
+    @property
+    def n_shards(self) -> int:
+        return self.count * self.width
 
-    def receive(self, sent: DataFrame, work: Work) -> None:
-        """Deliver parcels, and store those that the shards make of them."""
-        with freeing_shuffles(sent.sparkSession):
-            self.append(deliver(sent, self._n_shards, work))
 
-    def pass_on(self, labels: Sequence[str], work: Work) -> None:
+class Depot(PartitionedStage):
+    """Parcels that wait, by label and wave, in the shared folder. They outlive any executor."""
+
+    def __init__(self, spark: SparkSession, waves: Waves) -> None:
+        super().__init__(spark, SCHEMA, "box")
+        self._waves = waves
+
+    def waiting(self, labels: Sequence[str], wave: int | None = None) -> DataFrame:
+        """The parcels of some labels for one wave, or for all. No other files are listed."""
+        folders = (f"{self._folder}/box={box}" for box in self._boxes(labels, wave))
+        if filled := [folder for folder in folders if exists(self._spark, folder)]:
+            return self._spark.read.schema(SCHEMA).parquet(*filled)
+        return small_table(self._spark, [], SCHEMA)
+
+    def receive(self, sent: DataFrame, work: Work, wave: int | None = None) -> None:
+        """Deliver parcels to one wave or to all, and store those that the shards make of them."""
+        made = deliver(sent, self._waves.n_shards if wave is None else self._waves.width, work)
+        boxed = made.selectExpr("*", f"concat(label, '-', shard div {self._waves.width}) AS box")
+        with freeing_shuffles(self._spark):
+            boxed.write.options(**PACKED_ROWS).parquet(self._folder, "append", "box")
+
+    def pass_on(self, labels: Sequence[str], work: Work, wave: int | None = None) -> None:
         """Do that with the waiting parcels of some labels, which are then used up."""
-        self.receive(self.read(labels), work)
-        self.free(labels)
+        self.receive(self.waiting(labels, wave), work, wave)
+        self.use_up(labels, wave)
+
+    def use_up(self, labels: Sequence[str], wave: int | None = None) -> None:
+        """Remove the parcels of some labels for one wave, or for all."""
+        self.free(self._boxes(labels, wave))
+
+    def _boxes(self, labels: Sequence[str], wave: int | None) -> list[str]:
+        waves = range(self._waves.count) if wave is None else [wave]
+        return [f"{label}-{number}" for label in labels for number in waves]

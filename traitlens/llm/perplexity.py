@@ -1,6 +1,6 @@
 """Score texts by joining their n-grams to the shards of a Kneser-Ney model.
 
-The model is never gathered. Each block of texts sends every shard its distinct n-grams with the
+The model stays in its buckets. Each block of texts sends every shard its distinct n-grams with the
 rows that hold them, and gets back partial sums for those rows. The model's Bloom filter keeps most
 unseen n-grams at home. A model that outgrows its filter has more sent, but gives the same scores.
 """
@@ -28,8 +28,6 @@ from traitlens.llm.kneser_ney import UNITS_PER_NAT, WEIGHTS, LanguageModel
 from traitlens.llm.ngram_keys import passes_filter, passing_share, range_of, rotated, to_symbols
 from traitlens.llm.rows import type_of
 from traitlens.llm.staging import stage
-from traitlens.runtime.literals import small_table
-from traitlens.runtime.sizing import task_count
 
 _BLOCK_BYTES = 4 * 2**20
 
@@ -37,6 +35,9 @@ _BLOCK_BYTES = 4 * 2**20
 # rises within these bounds as the Bloom filter fills up and lets more n-grams through.
 _FEWEST_SHARES, _MOST_SHARES = 3, 8
 
+# A larger model knows more n-grams of every text, so it adds a share for so many of its waves.
+_WAVES_PER_SHARE = 3
+
 # What the shards of the model add up for each row.
 _SUMS = (*WEIGHTS, "n_stock")
 
@@ -48,17 +49,9 @@ class Scorer:
         spark = model.shards.sparkSession
         passing = passing_share(model.bloom_filter)
         self.n_shares = _FEWEST_SHARES + round(passing * (_MOST_SHARES - _FEWEST_SHARES))
+        self.n_shares += model.n_waves // _WAVES_PER_SHARE
         self._model, self._seen = model, spark.sparkContext.broadcast(model.bloom_filter)
 
-        # A shard with several tasks' share of the work has as many copies, which divide its
-        # postings. There are thus fewer such shards than tasks.
-        work = model.uses / max(model.uses.sum(), 1) * task_count(spark)
-        self._copies = np.maximum(np.rint(work), 1).astype(np.int64)
-        busy = [(shard, self._copies[shard]) for shard in np.flatnonzero(self._copies > 1)]
-        busy = F.broadcast(small_table(spark, busy, "shard bigint, copies bigint"))
-        copy = "explode(sequence(0L, coalesce(copies, 1) - 1)) AS copy"
-        self._shards = model.shards.join(busy, "shard", "left").selectExpr("*", copy).drop("copies")
-
     def score(self, texts: DataFrame) -> DataFrame:
         """``row_key``, ``language``, ``n_words`` and ``log_perplexity`` (natural) of every row.
 
@@ -83,23 +76,35 @@ class Scorer:
         """Each row's sums. Postings stream past their shard, so a task never holds all of them."""
         row = f"row_key {type_of(texts, 'row_key')}, language bigint, n_words bigint"
         roster = f"roster array<struct<{row}>>"
-        post = partial(_post_grams, order=self._model.order, seen=self._seen, copies=self._copies)
+        model = self._model
+        post = partial(_post_grams, order=model.order, seen=self._seen, copies=model.copies)
         # Sorted rows fall into the same blocks again if a task has to be repeated.
         postings = texts.sortWithinPartitions("row_key").mapInArrow(
             post,
             "block bigint, shard bigint, copy bigint, grams binary, counts binary, holders binary,"
             f" {roster}",
         )
-        queued = (
-            postings.unionByName(self._shards, allowMissingColumns=True)
-            .repartition(task_count(texts.sparkSession), "shard", "copy")
-            .sortWithinPartitions("shard", "copy", "block")
-        )
+        queued = _behind_their_shards(postings, model)
         sums = queued.mapInArrow(_answer_postings, f"block bigint, {roster}, sums binary")
         totals = ", ".join(f"{name} bigint" for name in _SUMS)
         return sums.groupBy("block").applyInArrow(_add_up_shards, f"{row}, {totals}")
 
 
+def _behind_their_shards(postings: DataFrame, model: LanguageModel) -> DataFrame:
+    """Postings in order, each shard's after a row without a ``block`` that holds the shard.
+
+    Only the shards' numbers are shuffled with the postings. Their arrays are joined to those.
+    """
+    keys = ["shard", "copy"]
+    headed = postings.unionByName(model.shards.select(keys), allowMissingColumns=True)
+    dealt = headed.repartition(model.n_buckets, *keys)
+    is_head = "dealt.shard = stored.shard AND dealt.copy = stored.copy AND block IS NULL"
+    joined = dealt.alias("dealt").join(model.shards.alias("stored"), F.expr(is_head), "left")
+    own = (f"dealt.{name}" for name in postings.columns if name != "grams")
+    queued = joined.selectExpr(*own, "coalesce(dealt.grams, stored.grams) AS grams", *WEIGHTS)
+    return queued.sortWithinPartitions(*keys, "block")
+
+
 def _post_grams(
     batches: Iterator[pa.RecordBatch], order: int, seen: Broadcast, copies: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

@@ -97,7 +97,7 @@ def rate_quality(
             lessons = lessons.unionByName(_pooled(pool))
         lessons = stage(lessons.select("row_key", "language"))
         training = join_findings(texts.drop("language"), F.col("row_key"), lessons, "inner")
-        model = kneser_ney.train(stage(training.distinct()), order, filter_bytes)
+        model = kneser_ney.train(training.distinct(), order, filter_bytes)
 
         scorer, judge = Scorer(model), F.expr(f"if({modelled}, language, {_POOLED})")
         shares = input_shares(texts.withColumn("language", judge), scorer.n_shares)

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
@@ -14,6 +14,15 @@ Built = TypeVar("Built")
 
 MAX_BUCKETS = 100_000
 
+# Parquet options for large rows that are compressed already. Writers and readers hold a whole row
+# group, whose size is otherwise first looked at after a hundred rows.
+PACKED_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 # A bucketed row's key is its task, its place there and a free choice, in fields of this many bits.
 _KEY_BITS = 20
 
@@ -45,9 +54,15 @@ def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
         .selectExpr("*", f"(_task << {_KEY_BITS} | _place) << {_KEY_BITS} AS _first")
         .selectExpr(f"coalesce(get({fitting}, 0), _first) AS {key}", *rows.columns)
     )
-    name = f"traitlens_stage_{uuid.uuid4().hex}"
-    writer = keyed.write.bucketBy(buckets, key).format("parquet")
-    writer.saveAsTable(name, path=stage_folder(spark), compression="zstd")
+    return stage_by_keys(keyed, [key], buckets, stage_folder(spark), compression="zstd")
+
+
+def stage_by_keys(
+    rows: DataFrame, keys: Sequence[str], buckets: int, folder: str, **options: str
+) -> DataFrame:
+    """Store rows in buckets by a hash of some columns, so that joins on them move no rows."""
+    spark, name = rows.sparkSession, f"traitlens_stage_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, *keys).format("parquet").saveAsTable(name, path=folder, **options)
     stored = spark.table(name)
     # The resolved table knows its files and buckets, so the catalog need not keep its name.
     spark.sql(f"DROP TABLE {name}")
